@@ -2,10 +2,9 @@
 
 import math
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import ElementwiseProduct, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -45,8 +44,8 @@ def sale_probabilities(listings: DataFrame) -> DataFrame:
                 VectorAssembler(inputCols=[*_SIGNALS, "term_vector"], outputCol="features"),
                 LogisticRegression(**_TRAINING),
             ]
-            rows = Pipeline(stages=stages).fit(training).transform(rows)
-            probability = vector_to_array("probability")[1]
+            rows = _with_score(rows, Pipeline(stages=stages).fit(training))
+            probability = 1 / (1 + F.exp(-F.col("score")))
         else:
             probability = F.lit((sold + 1) / (count + 2))
     return rows.select("id", "did_sell", "held_out", probability.alias("sale_probability"))
@@ -69,8 +68,20 @@ def price_estimates(listings: DataFrame) -> DataFrame:
                 term_vectorizer("features", min(_MIN_PRICE_EXAMPLES, count)),
                 LinearRegression(solver="l-bfgs", **_TRAINING),
             ]
-            rows = Pipeline(stages=stages).fit(training).transform(rows)
-            logarithm = F.greatest(F.least("prediction", F.lit(highest)), F.lit(lowest))
+            rows = _with_score(rows, Pipeline(stages=stages).fit(training))
+            logarithm = F.greatest(F.least("score", F.lit(highest)), F.lit(lowest))
         else:
             logarithm = F.lit(lowest if count else math.log(_FALLBACK_PRICE))
     return rows.select("id", "actual_price", "held_out", F.exp(logarithm).alias("estimated_price"))
+
+
+def _with_score(rows: DataFrame, pipeline: PipelineModel) -> DataFrame:
+    """Add `score`, the weighted sum of the features under the pipeline's final, linear model.
+
+    The model's own transform would ship its training summary, and the session in it, to the executors.
+    That fails in any session that has observed metrics, as every write to a store does.
+    """
+    *preparation, model = pipeline.stages
+    weigh = ElementwiseProduct(scalingVec=model.coefficients.toArray(), inputCol="features", outputCol="weighted")
+    score = F.aggregate(F.unwrap_udt("weighted")["values"], F.lit(model.intercept), lambda total, term: total + term)
+    return PipelineModel([*preparation, weigh]).transform(rows).withColumn("score", score)
