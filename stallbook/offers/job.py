@@ -16,7 +16,7 @@ APPLIED_RESPONSES = Table("applied_responses", record(response_id=LONG))
 FAILED_RESPONSES = Table("failed_responses", record(**OFFER_RESPONSES.types(), problem=TEXT))
 
 # The offers table with the sighting that each row came from; null in rows that came from elsewhere.
-_TRACED_OFFERS = Table(
+TRACED_OFFERS = Table(
     OFFERS.name,
     record(**OFFERS.types(), sighting=record(fetched_at=TIMESTAMP, response_id=LONG, position=INT)),
     OFFERS.key,
@@ -42,7 +42,7 @@ def upsert_responses(store: Store, responses: DataFrame) -> UpsertResult:
         replies = checkpointed(parse_replies(unseen(responses, transaction.read(APPLIED_RESPONSES), "response_id")))
         seen = sightings_in(replies).select(*OFFERS.columns, F.struct(*SIGHTING_ORDER).alias("sighting"))
         identified = seen.dropna(subset="offer_id")
-        stored = transaction.read(_TRACED_OFFERS).select("offer_id", F.col("sighting").alias("stored")).dropna()
+        stored = transaction.read(TRACED_OFFERS).select("offer_id", F.col("sighting").alias("stored")).dropna()
         newer = (
             last_per_key(identified, ["offer_id"], ["sighting"])
             .join(narrowed(stored, identified, ["offer_id"]), "offer_id", "left")
@@ -51,8 +51,8 @@ def upsert_responses(store: Store, responses: DataFrame) -> UpsertResult:
         transaction.append(APPLIED_RESPONSES, replies.select("response_id"))
         failed = replies.dropna(subset="problem").select(FAILED_RESPONSES.columns)
         return UpsertResult(
-            merged=transaction.merge(_TRACED_OFFERS, newer.drop("stored")),
-            added=transaction.append(_TRACED_OFFERS, seen.where(F.col("offer_id").isNull())),
+            merged=transaction.merge(TRACED_OFFERS, newer.drop("stored")),
+            added=transaction.append(TRACED_OFFERS, seen.where(F.col("offer_id").isNull())),
             failed=transaction.append(FAILED_RESPONSES, failed),
         )
 

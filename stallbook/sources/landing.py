@@ -5,6 +5,7 @@ Spark passes over files that are empty or whose name begins with `_` or `.`, and
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import BinaryType
 
 from stallbook.operators.keyed import broadcast_if_small
@@ -23,7 +24,7 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """`read_files` as a stream of the files that land below a folder."""
-    return _watcher(spark, files_per_batch).load(folder, "binaryFile", _FILE)
+    return _watcher(spark, folder, files_per_batch).load(folder, "binaryFile", _FILE)
 
 
 def read_rows(spark: SparkSession, path: str, table: Table, file_format: str = "parquet") -> DataFrame:
@@ -40,10 +41,11 @@ def watch_rows(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """`read_rows` as a stream of the files that land below a folder."""
-    return _watcher(spark, files_per_batch).load(folder, file_format, table.schema, mode="FAILFAST")
+    return _watcher(spark, folder, files_per_batch).load(folder, file_format, table.schema, mode="FAILFAST")
 
 
-def _watcher(spark: SparkSession, files_per_batch: int | None):
+def _watcher(spark: SparkSession, folder: str, files_per_batch: int | None) -> DataStreamReader:
+    Files(spark).require(folder)
     reader = spark.readStream.option("recursiveFileLookup", True)
     # By default Spark ignores a file that is a week older than the newest one it has seen.
     reader = reader.option("maxFileAge", "36500d")

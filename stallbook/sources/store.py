@@ -60,6 +60,12 @@ class Snapshot:
         current = self._last_changes(table).where(~F.col("_deleted"))
         return untouched.select(table.columns).unionByName(current.select(table.columns))
 
+    def require(self, table: Table) -> DataFrame:
+        """`read`, for callers that must not mistake a missing table, or a mistyped store, for an empty one."""
+        if not self.has(table):
+            raise FileNotFoundError(f"The store has no table {table.name}")
+        return self.read(table)
+
     def highest_id(self, table: Table) -> int:
         """The highest `id` that the table ever held, at least 0. Ids of deleted rows stay taken."""
         folders = self._tables.get(table.name, _Folders())
@@ -130,7 +136,7 @@ class Transaction(Snapshot):
 
     def compact(self, table: Table) -> Written:
         """Rewrite the table as one folder of well-sized files, so that reading it is a plain scan again."""
-        return self.replace(table, self.read(table).hint("rebalance"))
+        return self.replace(table, self.require(table).hint("rebalance"))
 
     def _folders(self, table: Table) -> _Folders:
         return self._tables.setdefault(table.name, _Folders())

@@ -14,10 +14,9 @@ from stallbook.schemas import TEXT, record
 from stallbook.sources.frames import no_rows, one_row
 from stallbook.sync.adapters import Adapters, Loader, called_actions
 from stallbook.sync.artifacts import RunFolder, Summary
-from stallbook.sync.items import COMPARED_FIELDS, KEY_COLUMNS, listing_items, present
+from stallbook.sync.items import COMPARED_FIELDS, KEY_COLUMNS, present
 from stallbook.sync.outcomes import ACTION_ROW, action_columns
 from stallbook.sync.reconcile import index_items, pair_up, planned_actions
-from stallbook.sync.remote import complete_report_items, report_items
 
 logger = logging.getLogger(__name__)
 
@@ -73,12 +72,6 @@ class _LoadError(Exception):
         self.side = side
 
 
-def listing_adapters(listings: DataFrame, reports: DataFrame, require_complete: bool = False) -> Adapters:
-    """Adapters that compare the listings with the inventory reports, perhaps only if none is missing."""
-    read_reports = complete_report_items if require_complete else report_items
-    return Adapters(partial(listing_items, listings), partial(read_reports, reports))
-
-
 def run_sync(
     spark: SparkSession, adapters: Adapters, log_dir: str, options: SyncOptions = MODES["dry_run"]
 ) -> SyncRun:
