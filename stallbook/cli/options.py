@@ -48,7 +48,9 @@ def switch(flag: str, purpose: str) -> Option:
 STORE = option("--store", "folder of the tables", required=True)
 INPUT = option("--input", "file or folder to read", required=True)
 OUTPUT = option("--output", "new folder for the whole result as Parquet; without it, a preview is printed")
-FILE_FORMAT = option("--format", "the files themselves, or Parquet with a row per file", choices=("files", "parquet"), default="files")
+FILE_FORMAT = option(
+    "--format", "the files themselves, or Parquet with a row per file", choices=("files", "parquet"), default="files"
+)
 ROW_FORMAT = option("--format", "Parquet or JSON Lines", choices=("parquet", "json"), default="parquet")
 
 

@@ -1,0 +1,12 @@
+"""Null tests."""
+
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def not_null(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike `dropna`, a filter on this reaches the Parquet scan."""
+    return reduce(and_, map(F.isnotnull, names))

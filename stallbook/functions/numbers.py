@@ -5,11 +5,11 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stallbook.functions.text import trimmed
+from stallbook.functions.text import trimmed_match
 
-# Spark's cast also takes "1d", "NaN" and hexadecimal floats, so the text is checked first.
-_STRICT_NUMBER = r"(?i)\A[-+]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[-+]?\d++)?|inf(?:inity)?)\z"
-_INTEGER = r"\A[-+]?\d++\z"
+# Spark's cast also takes "1d", "NaN" and hexadecimal floats, and is slow to fail, so text is checked first.
+_STRICT_NUMBER = r"(?i)[-+]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[-+]?\d++)?|inf(?:inity)?)"
+_INTEGER = r"[-+]?\d++"
 
 
 def is_finite(number: Column | str) -> Column:
@@ -19,8 +19,7 @@ def is_finite(number: Column | str) -> Column:
 
 def strict_number(text: Column | str) -> Column:
     """Read `12`, `-.5`, `1e3` or `inf`. Decorated numbers such as `$12.00` and `1,234` give null."""
-    bare = trimmed(text)
-    return F.when(bare.rlike(_STRICT_NUMBER), bare.try_cast("double"))
+    return trimmed_match(text, _STRICT_NUMBER).try_cast("double")
 
 
 def whole_number(text: Column | str) -> Column:
@@ -29,16 +28,20 @@ def whole_number(text: Column | str) -> Column:
     The value never passes through a double, which would lose digits beyond 2**53. It is rounded as a
     decimal, and was whole if the rounding left its significant digits as they were.
     """
-    bare = trimmed(text)
-    rounded = bare.try_cast("decimal(20,0)").try_cast("bigint")
-    digits = _significant_digits(bare)
-    return (
-        F.when(bare.rlike(_INTEGER), bare.try_cast("bigint"))
-        .when(~bare.rlike(_STRICT_NUMBER), None)
+    number = trimmed_match(text, _STRICT_NUMBER)
+    rounded = number.try_cast("decimal(20,0)").try_cast("bigint")
+    digits = _significant_digits(number)
+    in_range = F.abs(number.try_cast("double")).between(1, 1e19)
+    converted = (
+        F.when(number.isNull(), None)
         .when(digits == "", 0)
-        .when(~F.abs(bare.try_cast("double")).between(1, 1e19), None)
-        .when(digits == _significant_digits(rounded.cast("string")), rounded)
+        .when(in_range, F.when(digits == _significant_digits(rounded.cast("string")), rounded))
     )
+    return F.coalesce(_integer(text), converted)
+
+
+def _integer(text: Column | str) -> Column:
+    return trimmed_match(text, _INTEGER).try_cast("bigint")
 
 
 def _significant_digits(number_text: Column) -> Column:
@@ -47,10 +50,9 @@ def _significant_digits(number_text: Column) -> Column:
 
 def loose_number(text: Column | str) -> Column:
     """Read a price whatever surrounds it: `USD 1,204.00` gives 1204.0, the range `5.00-9.00` null."""
-    return F.regexp_replace(text, r"[^0-9.+-]+", "").try_cast("double")
+    return strict_number(F.regexp_replace(text, r"[^0-9.+-]+", ""))
 
 
 def loose_count(text: Column | str) -> Column:
     """Read an integer that may have thousands commas: `1,000` gives 1000, `1.5` null."""
-    bare = trimmed(F.replace(text, F.lit(","), F.lit("")))
-    return F.when(bare.rlike(_INTEGER), bare.try_cast("bigint"))
+    return _integer(F.replace(text, F.lit(","), F.lit("")))

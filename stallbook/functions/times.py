@@ -10,7 +10,12 @@ from stallbook.functions.text import trimmed
 
 _MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
 
-_ISO_DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
+# Looks ahead for a YYYY-M-D that exists in some year. A failed cast costs Spark as much as a thousand good
+# ones, so only 29 February is left for the cast to judge.
+_POSSIBLE_DAY = (
+    r"\A(?=(?!0000)\d{4}-(?!0?2-3\d|(?:0?[469]|11)-31)(?:0?[1-9]|1[0-2])-(?:0?[1-9]|[12]\d|3[01])(?!\d))"
+)
+_ISO_DATE = _POSSIBLE_DAY + r"\d{4}-\d\d-\d\d\z"
 
 # An export's day, then perhaps a clock time and a zone. Only one form's three groups are ever filled.
 _EXPORT_DATE = (
@@ -24,8 +29,8 @@ _EXPORT_DATE = (
 _EXPORT_YEAR_MONTH_DAY = "$1$6$9$12-$2$4$7$10-$3$5$8$11"
 
 _COMPACT_DAY = r"\A(\d{4})(\d\d)(\d\d)\z"
-_ITEM_TIME = (
-    r"\A(?!0000)(\d{4}-\d\d?-\d\d?)"
+_ITEM_TIME = _POSSIBLE_DAY + (
+    r"(\d{4}-\d\d?-\d\d?)"
     r"(?:[ T](\d\d?)(?::(\d\d?)(?::(\d\d?(?:\.\d+)?))?)?(?:Z|([-+]\d\d:?\d\d))?)?\z"
 )
 
@@ -36,7 +41,7 @@ _END_SECOND = 253_402_300_800
 
 def iso_date(text: Column | str) -> Column:
     """The day that is written exactly as `YYYY-MM-DD`, else null."""
-    return F.regexp_substr(text, F.lit(_ISO_DATE)).try_cast("date")
+    return F.get(F.regexp_extract_all(text, F.lit(_ISO_DATE), 0), 0).try_cast("date")
 
 
 def export_date(text: Column | str) -> Column:
@@ -45,7 +50,7 @@ def export_date(text: Column | str) -> Column:
     A time and a zone may follow. They never shift the day: it is the day that the seller saw.
     """
     ordered = F.regexp_replace(trimmed(text), _EXPORT_DATE, _EXPORT_YEAR_MONTH_DAY)
-    return bind(F.split(ordered, "-"), _date_of_parts)
+    return F.when(F.isnotnull(text), bind(F.split(ordered, "-"), _date_of_parts))
 
 
 def _date_of_parts(parts: Column) -> Column:
@@ -53,7 +58,7 @@ def _date_of_parts(parts: Column) -> Column:
     named_month = F.array_position(F.lit(list(_MONTHS)), F.lower(month)).cast("string")
     month_number = F.when(F.length(month) == 3, named_month).otherwise(month)
     numeric = F.concat_ws("-", F.lpad(year, 4, "20"), month_number, day)
-    return F.when(~year.isin("", "0000"), numeric.try_cast("date"))
+    return bind(numeric, lambda written: F.when(written.rlike(_POSSIBLE_DAY), written.try_cast("date")))
 
 
 def item_time(text: Column | str) -> Column:

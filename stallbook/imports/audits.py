@@ -1,6 +1,6 @@
 """Accounts of an import: what became of each file, and what it ignores or loses on the way."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.numbers import strict_number
@@ -124,21 +124,24 @@ def value_loss(uploads: DataFrame) -> DataFrame:
     """Per export and field, the filled cells that an import turns into 0 or null, with the first of them."""
     readers = {name: strict_number for name in (*AMOUNTS, *COUNTS) if name in EXPORT_HEADERS}
     readers |= dict.fromkeys(DATES, export_date)
-    checks = [
-        F.struct(F.lit(name).alias("field"), F.col(name).alias("cell"), read(name).isNull().alias("is_lost"))
-        for name, read in readers.items()
-    ]
-    lost_at = F.when(F.col("is_lost"), F.col("row_no"))
-    return (
-        field_cells(uploads, AS_MARKETPLACE)
-        .select("file_id", "row_no", F.inline(F.array(*checks)))
-        .where(F.col("cell").isNotNull())
-        .groupBy("file_id", "field")
-        .agg(
-            F.count("*").alias("filled"),
-            F.count_if("is_lost").alias("lost"),
+    lost = [F.when(read(name).isNull(), F.col(name)).alias(f"lost_{name}") for name, read in readers.items()]
+    filled = [F.isnotnull(name).alias(f"has_{name}") for name in readers]
+
+    def account(name: str) -> Column:
+        lost_at = F.when(F.isnotnull(f"lost_{name}"), F.col("row_no"))
+        return F.struct(
+            F.lit(name).alias("field"),
+            F.count_if(f"has_{name}").alias("filled"),
+            F.count(lost_at).alias("lost"),
             F.min(lost_at).alias("first_row_no"),
-            F.min_by("cell", lost_at).alias("example"),
+            F.min_by(f"lost_{name}", lost_at).alias("example"),
         )
+
+    return (
+        field_cells(uploads, AS_MARKETPLACE)
+        .select("file_id", "row_no", *lost, *filled)
+        .groupBy("file_id")
+        .agg(F.array(*map(account, readers)).alias("accounts"))
+        .select("file_id", F.inline("accounts"))
         .where(F.col("lost") > 0)
     )

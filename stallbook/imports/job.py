@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from stallbook.functions.nulls import not_null
 from stallbook.imports.ledger import new_entries, with_hash
 from stallbook.imports.rows import BY_ROUTE, RECORD_ORDER, Reading, listing_rows, with_stored_sku
 from stallbook.operators.keyed import broadcast_if_small, first_per_key, narrowed
@@ -91,7 +92,7 @@ def plan_import(snapshot: Snapshot, uploads: DataFrame, options: ImportOptions =
             F.when(F.col("rejected"), F.struct("file_name", "file_hash", "cells")).alias("evidence"),
         )
     )
-    stored = snapshot.read(options.table).dropna(subset=BUSINESS_KEY)
+    stored = snapshot.read(options.table).where(not_null(*BUSINESS_KEY))
     return ImportPlan(entries, records, narrowed(stored, records, BUSINESS_KEY))
 
 

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.functions.nulls import not_null
 from stallbook.functions.status import has_status
 from stallbook.functions.times import run_time_text
 from stallbook.imports.rows import AS_MARKETPLACE, RECORD_ORDER, listing_rows, with_stored_sku
@@ -28,7 +29,7 @@ def merge_orders(store: Store, uploads: DataFrame, run_time: datetime | None = N
     """Mark listed goods sold as the uploads report. Returns the changed listings with `file_id` and `row_no`."""
     sales = checkpointed(reported_sales(uploads))
     with store.transaction() as transaction:
-        listed = transaction.read(LISTINGS).where(has_status("listed")).dropna(subset=BUSINESS_KEY)
+        listed = transaction.read(LISTINGS).where(has_status("listed")).where(not_null(*BUSINESS_KEY))
         candidates = narrowed(listed, sales, BUSINESS_KEY).drop(*SALE_FIELDS)
         sold = salted_join(candidates, sales, BUSINESS_KEY).withColumns(
             {"status": F.lit("sold"), "last_updated": F.lit(run_time_text(run_time))}

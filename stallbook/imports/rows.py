@@ -1,14 +1,12 @@
 """Typed listing rows from the records of uploads, marketplace exports and templates in one pass."""
 
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.numbers import loose_number, strict_number, whole_number
-from stallbook.functions.once import with_columns_once
+from stallbook.functions.once import bind, with_columns_once
 from stallbook.functions.status import normalized_status
 from stallbook.functions.times import export_date
 from stallbook.imports import layout
@@ -82,18 +80,33 @@ def typed_records(uploads: DataFrame, reading: Reading = BY_ROUTE) -> DataFrame:
         # Numbers that no export has start at 0; the others stay null unless the file has their column.
         return F.when(is_export & _position(name).isNotNull() if name in EXPORT_HEADERS else is_export, 0)
 
-    def amount(name: str) -> Column:
-        lenient = [loose_number(name)] if reading.lenient_money else []
-        return F.coalesce(strict_number(name), *lenient, default(name))
+    def read_amount(cell: Column) -> Column:
+        return F.coalesce(strict_number(cell), loose_number(cell)) if reading.lenient_money else strict_number(cell)
 
-    counts = {f"_{name}": whole_number(name) for name in COUNTS}
-    broken = {name: F.col(f"_{name}").isNull() & strict_number(name).isNotNull() for name in COUNTS}
+    def read_count(cell: Column) -> Column:
+        def judge(whole: Column) -> Column:
+            return F.struct(whole.alias("value"), (whole.isNull() & strict_number(cell).isNotNull()).alias("broken"))
+
+        return bind(whole_number(cell), judge)
+
+    # One reader per kind of column, not one per column, keeps the generated code small enough for the JIT.
+    read = {
+        "amounts": F.transform(F.array(*AMOUNTS), read_amount),
+        "counts": F.transform(F.array(*COUNTS), read_count),
+        "dates": F.transform(
+            F.array(*DATES), lambda cell: F.when(is_export, export_date(cell).cast("string")).otherwise(cell)
+        ),
+    }
+    amounts, counts, dates = map(F.col, read)
     typed = {
-        "id": F.col("id").try_cast("bigint"),
-        **{name: amount(name) for name in AMOUNTS},
-        **{name: F.when(~broken[name], F.coalesce(f"_{name}", default(name))) for name in COUNTS},
-        **{name: F.when(is_export, export_date(name).cast("string")).otherwise(F.col(name)) for name in DATES},
-        "rejected": reduce(or_, broken.values()),
+        "id": F.regexp_substr("id", F.lit(r"\A-?\d+\z")).try_cast("bigint"),
+        **{name: F.coalesce(amounts[index], default(name)) for index, name in enumerate(AMOUNTS)},
+        **{
+            name: F.when(~counts[index]["broken"], F.coalesce(counts[index]["value"], default(name)))
+            for index, name in enumerate(COUNTS)
+        },
+        **{name: dates[index] for index, name in enumerate(DATES)},
+        "rejected": F.array_contains(counts["broken"], True),
     }
     status = (
         F.when(~is_export, F.col("status"))
@@ -102,8 +115,8 @@ def typed_records(uploads: DataFrame, reading: Reading = BY_ROUTE) -> DataFrame:
         .when((F.col("sold_price") > 0) | F.col("sold_date").isNotNull(), "sold")
         .otherwise("listed")
     )
-    records = field_cells(uploads, reading).withColumns(counts)
-    return records.withColumns(typed).withColumn("status", status).drop(*counts)
+    records = field_cells(uploads, reading).withColumns(read)
+    return records.withColumns(typed).withColumn("status", status).drop(*read)
 
 
 def listing_rows(uploads: DataFrame, reading: Reading = BY_ROUTE) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.functions.nulls import not_null
 from stallbook.functions.times import utc_text
 from stallbook.listings.effects import ACTIONS, EDIT_ORDER, Effects, cleaned_form
 from stallbook.operators.keyed import narrowed, unseen
@@ -40,7 +41,7 @@ class EditResult:
 def edited_listings(listings: DataFrame, edits: DataFrame, actions: Collection[str] = ACTIONS) -> DataFrame:
     """The listings that `edits` (without copies) touch, as they are after all of them, with `is_deleted`."""
     edits = edits.where(F.col("action").isin(*actions) & (F.col("action") != "add"))
-    edits = edits.withColumnRenamed("listing_id", "id").dropna(subset="id")
+    edits = edits.withColumnRenamed("listing_id", "id").where(not_null("id"))
     targets = narrowed(listings, edits, ["id"])
     after_last_form = True
     if "edit" in actions and {"metrics", "relist"} & set(actions):
@@ -98,7 +99,7 @@ def apply_forms(store: Store, log: DataFrame) -> EditResult:
 
 
 def _key_clashes(edited: DataFrame, listings: DataFrame) -> DataFrame:
-    asked = edited.select(REFUSED_EDITS.columns).dropna(subset=BUSINESS_KEY)
+    asked = edited.select(REFUSED_EDITS.columns).where(not_null(*BUSINESS_KEY))
     holders = narrowed(listings.select("id", *BUSINESS_KEY), asked, BUSINESS_KEY)
     moving = asked.join(holders, ["id", *BUSINESS_KEY], "left_anti")
     first_claims = moving.groupBy(*BUSINESS_KEY).agg(F.min("id").alias("id"))

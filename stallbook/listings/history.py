@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.functions.nulls import not_null
 from stallbook.functions.text import blank_to_null
 from stallbook.listings.effects import EDIT_ORDER
 from stallbook.operators.ordering import fold_in_order, following, previous, sum_before
@@ -22,7 +23,7 @@ def status_history(listings: DataFrame, log: DataFrame) -> DataFrame:
         .when(action == "relist", "listed")
         .otherwise("deleted")
     )
-    events = log.where(action.isin("edit", "sold", "relist", "delete")).dropna(subset="listing_id")
+    events = log.where(action.isin("edit", "sold", "relist", "delete")).where(not_null("listing_id"))
     events = events.select(
         "listing_id", *EDIT_ORDER, new_status.alias("status"), (action == "delete").alias("is_delete")
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.functions.nulls import not_null
 from stallbook.functions.status import STATUSES, has_status, shows_no_sale
 from stallbook.functions.text import is_blank
 from stallbook.functions.times import iso_date
@@ -39,7 +40,7 @@ def quality_report(listings: DataFrame) -> DataFrame:
     dated = listings.withColumns({"listed_on": iso_date("list_date"), "sold_on": iso_date("sold_date")})
     by_row = dated.agg(F.array(*results).alias("results")).select(F.inline("results"))
     repeated = (
-        listings.dropna(subset=BUSINESS_KEY)
+        listings.where(not_null(*BUSINESS_KEY))
         .groupBy(*BUSINESS_KEY)
         .agg(F.count("*").alias("holders"), F.min("id").alias("id"))
         .where(F.col("holders") > 1)

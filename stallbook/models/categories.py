@@ -7,12 +7,16 @@ limited by the memory of one machine.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.functions.nulls import not_null
 from stallbook.functions.text import blank_to_null, folded, trimmed, words
 from stallbook.models.features import is_held_out
+from stallbook.operators.keyed import fits_broadcast
 from stallbook.operators.skew import salted_join
 from stallbook.session import checkpointed
 
-# Counter-examples that every word is charged with, so that one seen only once or twice has little say.
+# Words seen less often, such as model numbers, have no vote.
+_MIN_EXAMPLES = 2
+# Counter-examples that every word is charged with, so that a rare one has little say.
 _DOUBT = 3
 # Votes are whole numbers up to this, which makes their sums independent of the order of addition.
 _FULL_VOTE = 1_000_000
@@ -29,7 +33,10 @@ def word_votes(examples: DataFrame) -> DataFrame:
         .agg(
             F.max_by("known_category", F.struct("count", "known_category")).alias("category"),
             (sure * sure * _FULL_VOTE).cast("bigint").alias("weight"),
+            F.sum("count").alias("examples"),
         )
+        .where(F.col("examples") >= _MIN_EXAMPLES)
+        .drop("examples")
     )
 
 
@@ -47,16 +54,19 @@ def suggest_categories(listings: DataFrame) -> DataFrame:
             words("title").alias("words"),
         )
     )
-    examples = titles.where(~F.col("held_out")).dropna(subset="known_category")
+    examples = titles.where(~F.col("held_out")).where(not_null("known_category"))
     sizes = examples.groupBy("known_category").count()
     commonest = sizes.agg(F.max_by("known_category", F.struct("count", "known_category"))).scalar()
 
     listing = ["id", "known_category", "held_out"]
     title_words = titles.select(*listing, F.explode_outer("words").alias("word"))
+    votes = checkpointed(word_votes(examples))
+    if fits_broadcast(votes):
+        ballots = title_words.join(F.broadcast(votes), "word", "left")
+    else:
+        ballots = salted_join(title_words, votes, ["word"], "left")
     return (
-        salted_join(title_words, word_votes(examples), ["word"], "left")
-        .repartition("id")
-        .groupBy(*listing, "category")
+        ballots.groupBy(*listing, "category")
         .agg(F.sum("weight").alias("votes"))
         .groupBy(listing)
         .agg(F.max_by("category", F.struct("votes", "category")).alias("winner"))

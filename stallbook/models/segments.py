@@ -10,6 +10,9 @@ from stallbook.models.features import log_size
 
 COORDINATES = ("list_price", "views", "watchers", "bids")
 
+# A few points with very many copies can leave a segment empty; a longer search for starting points follows.
+_SEEDING_STEPS = (2, 8)
+
 
 def standardized_points(listings: DataFrame) -> DataFrame:
     """The active listings' coordinates on a log scale, each with mean 0 and variance 1, or 0 if constant."""
@@ -27,8 +30,13 @@ def segment_listings(listings: DataFrame, segments: int = 6, seed: int = 1) -> D
     points = standardized_points(listings).withColumn("features", array_to_vector(F.array(*COORDINATES)))
     if points.isEmpty():
         return points.select("id", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
-    assigned = KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, predictionCol="segment").fit(points).transform(points)
-    # The model's centres lag one step behind its assignment, so the means are taken anew: one row per segment.
-    means = assigned.groupBy("segment").agg(*[F.avg(name).alias(f"mean_{name}") for name in COORDINATES])
-    distance = F.sqrt(sum((F.col(name) - F.col(f"mean_{name}")) ** 2 for name in COORDINATES))
-    return assigned.join(F.broadcast(means), "segment").select("id", "segment", distance.alias("distance"))
+    kmeans = KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, predictionCol="segment")
+    for steps in _SEEDING_STEPS:
+        assigned = kmeans.setInitSteps(steps).fit(points).transform(points)
+        # The model's centres lag one step behind its assignment, so the means are taken anew.
+        means = dict(assigned.groupBy("segment").agg(F.array(*map(F.avg, COORDINATES))).collect())
+        if len(means) == segments:
+            break
+    own_mean = F.coalesce(*[F.when(F.col("segment") == segment, F.lit(mean)) for segment, mean in means.items()])
+    distance = F.sqrt(sum((F.col(name) - own_mean[axis]) ** 2 for axis, name in enumerate(COORDINATES)))
+    return assigned.select("id", "segment", distance.alias("distance"))

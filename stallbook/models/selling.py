@@ -9,6 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.functions.nulls import not_null
 from stallbook.functions.numbers import is_finite
 from stallbook.functions.status import has_status
 from stallbook.models.features import is_held_out, log_size, term_vectorizer, terms
@@ -36,7 +37,7 @@ def sale_probabilities(listings: DataFrame) -> DataFrame:
         *[log_size(name).alias(name) for name in _SIGNALS],
     )
     examples = rows.where(~F.col("held_out")).withColumn("label", F.col("did_sell").cast("double"))
-    with cached(examples.dropna(subset="label")) as training:
+    with cached(examples.where(not_null("label"))) as training:
         count, sold = training.agg(F.count("*"), F.count_if("did_sell")).first()
         if 0 < sold < count:
             stages = [
@@ -61,7 +62,7 @@ def price_estimates(listings: DataFrame) -> DataFrame:
         "id", actual.alias("actual_price"), is_held_out(actual.isNotNull()).alias("held_out"), terms().alias("terms")
     )
     examples = rows.where(~F.col("held_out")).select("terms", F.log("actual_price").alias("label"))
-    with cached(examples.dropna(subset="label")) as training:
+    with cached(examples.where(not_null("label"))) as training:
         count, lowest, highest = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
         if count and lowest < highest:
             stages = [

@@ -6,6 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.functions.nulls import not_null
 from stallbook.functions.status import has_status
 from stallbook.functions.times import item_time, utc_midnight
 from stallbook.offers.replies import SIGHTING_ORDER
@@ -25,7 +26,8 @@ def _active(offers: DataFrame) -> DataFrame:
 def price_changes(sightings: DataFrame) -> DataFrame:
     """Each sighting whose price differs from the offer's previous one in the same currency."""
     series = ["offer_id", "price_currency"]
-    prices = sightings.select(*SIGHTING_ORDER, *series, F.col("price_value").alias("new_price")).dropna()
+    priced = sightings.where(not_null(*series, "price_value"))
+    prices = priced.select(*SIGHTING_ORDER, *series, F.col("price_value").alias("new_price"))
     stepped = fold_in_order(checkpointed(prices), series, SIGHTING_ORDER, {"old_price": previous(F.col("new_price"))})
     return stepped.where(F.col("old_price") != F.col("new_price")).select(
         "response_id",
@@ -40,8 +42,8 @@ def price_changes(sightings: DataFrame) -> DataFrame:
 
 def listing_drift(offers: DataFrame, listings: DataFrame) -> DataFrame:
     """Active offers that disagree with the newest listing of their item number and SKU, and how."""
-    live = _active(offers).dropna(subset="offer_id").withColumnRenamed("listing_id", "market_item_id")
-    stored = listings.select("id", *BUSINESS_KEY, "status", "list_price", "quantity").dropna(subset=BUSINESS_KEY)
+    live = _active(offers).where(not_null("offer_id")).withColumnRenamed("listing_id", "market_item_id")
+    stored = listings.select("id", *BUSINESS_KEY, "status", "list_price", "quantity").where(not_null(*BUSINESS_KEY))
     problem = (
         F.when(F.col("id").isNull(), "no_listing")
         .when(~F.col("status").eqNullSafe("listed"), "not_listed")
@@ -51,7 +53,7 @@ def listing_drift(offers: DataFrame, listings: DataFrame) -> DataFrame:
     return (
         salted_join(live, last_per_key(stored, BUSINESS_KEY, ["id"]), BUSINESS_KEY, "left")
         .select("offer_id", "sku", F.col("id").alias("local_id"), problem.alias("problem"))
-        .dropna(subset="problem")
+        .where(not_null("problem"))
     )
 
 
@@ -74,7 +76,7 @@ def refresh_queue(offers: DataFrame, cutoff: date) -> DataFrame:
 
 def stock_position(listings: DataFrame, reports: DataFrame, offers: DataFrame) -> DataFrame:
     """The units on sale per SKU according to the listings, the reports and the offers, and if they agree."""
-    reported = index_items(report_items(reports), ["sku", "available_quantity"]).dropna(subset="item_key")
+    reported = index_items(report_items(reports), ["sku", "available_quantity"]).where(not_null("item_key"))
     sources = {
         "local_units": (listings.where(has_status("listed")), "quantity"),
         "report_units": (reported.select("item.*"), "available_quantity"),

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.functions.nulls import not_null
 from stallbook.offers.replies import SIGHTING_ORDER, parse_replies, sightings, sightings_in
 from stallbook.operators.keyed import last_per_key, narrowed, unseen
 from stallbook.operators.skew import salted_join
@@ -41,15 +42,16 @@ def upsert_responses(store: Store, responses: DataFrame) -> UpsertResult:
     with store.transaction() as transaction:
         replies = checkpointed(parse_replies(unseen(responses, transaction.read(APPLIED_RESPONSES), "response_id")))
         seen = sightings_in(replies).select(*OFFERS.columns, F.struct(*SIGHTING_ORDER).alias("sighting"))
-        identified = seen.dropna(subset="offer_id")
-        stored = transaction.read(TRACED_OFFERS).select("offer_id", F.col("sighting").alias("stored")).dropna()
+        identified = seen.where(not_null("offer_id"))
+        traced = transaction.read(TRACED_OFFERS).where(not_null("offer_id", "sighting"))
+        stored = traced.select("offer_id", F.col("sighting").alias("stored"))
         newer = (
             last_per_key(identified, ["offer_id"], ["sighting"])
             .join(narrowed(stored, identified, ["offer_id"]), "offer_id", "left")
             .where(F.col("stored").isNull() | (F.col("sighting") > F.col("stored")))
         )
         transaction.append(APPLIED_RESPONSES, replies.select("response_id"))
-        failed = replies.dropna(subset="problem").select(FAILED_RESPONSES.columns)
+        failed = replies.where(not_null("problem")).select(FAILED_RESPONSES.columns)
         return UpsertResult(
             merged=transaction.merge(TRACED_OFFERS, newer.drop("stored")),
             added=transaction.append(TRACED_OFFERS, seen.where(F.col("offer_id").isNull())),
@@ -60,7 +62,7 @@ def upsert_responses(store: Store, responses: DataFrame) -> UpsertResult:
 def current_offers(offers: DataFrame, responses: DataFrame) -> DataFrame:
     """The table that `upsert_responses` would leave, without writing it."""
     seen = checkpointed(sightings(responses))
-    identified = seen.dropna(subset="offer_id")
+    identified = seen.where(not_null("offer_id"))
     untouched = salted_join(offers, identified.select("offer_id").distinct(), ["offer_id"], "left_anti")
     latest = last_per_key(identified, ["offer_id"], SIGHTING_ORDER)
     new_rows = latest.unionByName(seen.where(F.col("offer_id").isNull()))

@@ -33,7 +33,7 @@ def parse_replies(responses: DataFrame) -> DataFrame:
 
 def sightings_in(replies: DataFrame) -> DataFrame:
     """One row per offer in parsed replies: `SIGHTING_ORDER` and the columns of the offers table."""
-    listed = replies.select("*", F.posexplode("offers").alias("index", "offer"))
+    listed = replies.select("*", F.posexplode_outer("offers").alias("index", "offer"))
     return listed.where(F.col("offer").isNotNull()).select(
         "fetched_at",
         "response_id",

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.functions.nulls import not_null
 from stallbook.functions.numbers import is_finite
 from stallbook.reports.sales import sales, with_subtotals
 from stallbook.schemas import TEXT, record
@@ -22,7 +23,7 @@ _SKETCH_GROUPS = 256
 def distinct_buyers(listings: DataFrame) -> DataFrame:
     """The estimated number of different buyers by category and month, with subtotals from merged sketches."""
     sketch = F.hll_sketch_agg("buyer", _BUYER_SKETCH_BITS).alias("sketch")
-    detail = sales(listings).dropna(subset="buyer").groupBy("category", "sale_month")
+    detail = sales(listings).where(not_null("buyer")).groupBy("category", "sale_month")
     return with_subtotals(
         detail.agg(F.count("*").alias("sold"), sketch),
         F.zeroifnull(F.sum("sold")).alias("sold"),

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.money import cents, dollars, money_sum, net_profit_cents
+from stallbook.functions.nulls import not_null
 from stallbook.functions.status import has_status
 from stallbook.functions.text import blank_to_null, folded
 from stallbook.functions.times import iso_date
@@ -68,7 +69,7 @@ def _totals_in_cents() -> list[Column]:
 
 def daily_trend(listings: DataFrame) -> DataFrame:
     """Per category and calendar day: the sales, their trailing 30-day sum and the profit to date."""
-    daily = sales(listings).dropna(subset="sale_day").groupBy("category", "sale_day").agg(*_totals_in_cents())
+    daily = sales(listings).where(not_null("sale_day")).groupBy("category", "sale_day").agg(*_totals_in_cents())
     by_day = Window.partitionBy("category").orderBy("sale_day")
     trailing = by_day.rowsBetween(1 - TRAILING_DAYS, Window.currentRow)
     return fill_days(daily, "category", "sale_day").select(
@@ -118,7 +119,7 @@ def cohorts(listings: DataFrame) -> DataFrame:
     """Per month of first purchase, how many of those buyers bought in each later month."""
     monthly = (
         sales(listings)
-        .dropna(subset=["sale_day", "buyer"])
+        .where(not_null("sale_day", "buyer"))
         .groupBy("buyer", F.trunc("sale_day", "month").alias("month"))
         .agg(F.count("*").alias("sold"), F.sum(cents("sold_price")).alias("gross"))
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stallbook.functions.nulls import not_null
 from stallbook.functions.times import item_time, seconds_between, utc_stamp
 from stallbook.runs.pushes import outcomes
 from stallbook.schemas import LONG, TEXT, record
@@ -49,7 +50,7 @@ def publish_rollups(runs: DataFrame, results: DataFrame, log_dir: str) -> DataFr
     grouped.hint("rebalance", "runs").write.partitionBy("runs").json(actions_path, mode="append")
 
     summary = checkpointed(rollups(runs, actions))
-    new_lines = summary.select("log_line").dropna()
+    new_lines = summary.select("log_line").where(not_null("log_line"))
     if files.exists(log_path):
         new_lines = new_lines.exceptAll(spark.read.text(log_path))
     new_lines.sortWithinPartitions("log_line").write.mode("append").text(log_path)

@@ -90,9 +90,10 @@ class Dialect:
         unquoted_line = F.split(line, F.col("delimiter"))
         return F.when(line.contains('"'), F.transform(raw, _unquoted)).otherwise(unquoted_line)
 
-    @staticmethod
-    def _pattern(template: str) -> Column:
-        return F.replace(F.lit(template), F.lit("¦"), "delimiter")
+    def _pattern(self, template: str) -> Column:
+        *others, last = self.delimiters
+        choices = [F.when(F.col("delimiter") == mark, template.replace("¦", mark)) for mark in others]
+        return F.coalesce(*choices, F.lit(template.replace("¦", last)))
 
 
 def header_positions(headers: Column | str, aliases: Sequence[Sequence[str]]) -> Column:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from stallbook.functions.money import EXPENSES, INCOME
+from stallbook.functions.nulls import not_null
 from stallbook.listings.effects import ACTIONS, Effects
 from stallbook.operators.keyed import narrowed
 from stallbook.reports.dashboard import contributions, in_dollars
@@ -45,7 +46,7 @@ def watch_kpis(store: Store, listings: DataFrame, edits: DataFrame, every: str |
         }
     )
     effects = Effects(columns=_COLUMNS)
-    overwrites = targeted.dropna(subset="origin_id").groupBy(*_KEY).agg(*effects.aggregates())
+    overwrites = targeted.where(not_null("origin_id")).groupBy(*_KEY).agg(*effects.aggregates())
     return start_job(overwrites, store, LIVE_KPIS.name, lambda batch: _apply(store, effects, batch), every)
 
 
@@ -61,7 +62,7 @@ def _apply(store: Store, effects: Effects, overwrites: DataFrame) -> None:
         edited = joined.where(F.col("is_added") | F.col("before").isNotNull()).withColumns(effects.results())
         rows = edited.select(*LIVE_LISTINGS.columns, "before", "is_deleted")
         changed = transaction.merge(LIVE_LISTINGS, rows, deleted=F.col("is_deleted")).rows
-        lost = _shares(changed.dropna(subset="before").select("before.*"), -1)
+        lost = _shares(changed.where(not_null("before")).select("before.*"), -1)
         gained = _shares(changed.where(~F.col("is_deleted")), 1)
         _publish(transaction, transaction.read(LIVE_KPIS).unionByName(lost).unionByName(gained))
 

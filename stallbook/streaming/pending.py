@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stallbook.functions.nulls import not_null
 from stallbook.operators.keyed import narrowed
 from stallbook.schemas import LISTINGS, TEXT, Table, record
 from stallbook.sources.store import Store
@@ -36,6 +37,6 @@ def watch_reports(store: Store, listings: DataFrame, reports: DataFrame, every:
             actions = planned_actions(remote.join(local, "item_key", "left"))
             transaction.merge(PENDING_ACTIONS, actions, deleted=F.col("action") == "skipped")
 
-    latest = index_items(report_items(reports).dropna(subset="item_key"), COMPARED_FIELDS)
+    latest = index_items(report_items(reports).where(not_null("item_key")), COMPARED_FIELDS)
     remote = latest.select("item_key", F.col("item").alias("remote"))
     return start_job(remote, store, PENDING_ACTIONS.name, compare, every)

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.functions.nulls import not_null
 from stallbook.functions.text import is_blank
 from stallbook.session import checkpointed
 from stallbook.sync.items import COMPARED_FIELDS, item_key, listing_items
@@ -17,7 +18,7 @@ _SKETCH_GROUPS = 256
 
 def field_changes(listings: DataFrame, reports: DataFrame) -> DataFrame:
     """For each item that a sync would update, the fields that differ and both sides' values."""
-    pairs = pair_listings(listings, reports).dropna(subset=["local", "remote"])
+    pairs = pair_listings(listings, reports).where(not_null("local", "remote"))
     sides = {side: compared_values(pairs, side) for side in ("local", "remote")}
     values = [sides[side][name].alias(f"{side}_{name}") for name in COMPARED_FIELDS for side in sides]
     listing_id, changed = F.col("local.id").alias("listing_id"), changed_fields(pairs).alias("changed")
@@ -35,7 +36,7 @@ def _keyed_sides(listings: DataFrame, reports: DataFrame) -> list[DataFrame]:
 def key_collisions(listings: DataFrame, reports: DataFrame) -> DataFrame:
     """Keys that several rows of one side share. A sync keeps one of them, whose SKU is `kept_sku`."""
     local, remote = (
-        items.dropna(subset="item_key")
+        items.where(not_null("item_key"))
         .groupBy("side", "item_key", "sku")
         .agg(F.count("*").alias("rows"), F.max("ordinal").alias("ordinal"))
         .groupBy("side", "item_key")

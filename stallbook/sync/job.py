@@ -71,6 +71,10 @@ class _LoadError(Exception):
         super().__init__(str(cause).strip().partition("\n\tat ")[0] or type(cause).__name__)
         self.side = side
 
+    def as_actions(self, spark: SparkSession) -> DataFrame:
+        row = {"id": f"__{self.side}__", "action": "errors", "reason": f"{self.side}-load", "error": str(self)}
+        return one_row(spark, ACTION_ROW, **row)
+
 
 def run_sync(
     spark: SparkSession, adapters: Adapters, log_dir: str, options: SyncOptions = MODES["dry_run"]
@@ -100,8 +104,7 @@ def run_sync(
                 actions = actions.union(spark.range(local.keyless).select(unknown))
         except _LoadError as error:
             logger.error("The %s items did not load: %s", error.side, error)
-            reason = f"{error.side}-load"
-            actions = one_row(spark, ACTION_ROW, id=f"__{error.side}__", action="errors", reason=reason, error=str(error))
+            actions = error.as_actions(spark)
         counts = folder.write_actions(actions)
     summary = Summary(started_at, datetime.now(UTC), counts, adapters.names(), *local_rows)
     folder.write_summary(summary, options.summary_csv)

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.functions.nulls import not_null
 from stallbook.schemas import LISTINGS, LONG, TEXT, Table, record
 from stallbook.sources.store import Store, Written
 from stallbook.sync.items import COMPARED_FIELDS
@@ -26,7 +27,7 @@ def update_mirror(store: Store, listings: DataFrame, reports: DataFrame) -> Writ
     """
     with store.transaction() as transaction:
         if not transaction.has(MIRROR):
-            latest = index_items(report_items(reports), _FIELDS).dropna(subset="item_key")
+            latest = index_items(report_items(reports), _FIELDS).where(not_null("item_key"))
             transaction.append(MIRROR, latest.select("item_key", "item.*"))
         mirrored = transaction.read(MIRROR).select("item_key", F.struct(*_FIELDS).alias("item"))
         changes = with_action(pair_up(listing_index(listings), mirrored)).where(F.col("action") != "skipped")

@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.functions.nulls import not_null
 from stallbook.functions.numbers import loose_number, strict_number
 from stallbook.functions.status import normalized_status
 from stallbook.functions.text import blank_to_null
@@ -47,8 +48,8 @@ def pair_up(local: DataFrame, remote: DataFrame, deletes: bool = True) -> DataFr
 
     Keys that are only remote appear if `deletes` is on; keys with only old local rows never do.
     """
-    local = local.dropna(subset="item_key").select("item_key", "recent", F.col("item").alias("local"))
-    remote = remote.dropna(subset="item_key").select("item_key", F.col("item").alias("remote"))
+    local = local.where(not_null("item_key")).select("item_key", "recent", F.col("item").alias("local"))
+    remote = remote.where(not_null("item_key")).select("item_key", F.col("item").alias("remote"))
     pairs = local.join(remote, "item_key", "full" if deletes else "left")
     return pairs.where(~F.col("recent").eqNullSafe(0)).drop("recent")
 

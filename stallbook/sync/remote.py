@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.documents import json_object
+from stallbook.functions.nulls import not_null
 from stallbook.functions.numbers import loose_count, loose_number
 from stallbook.functions.once import with_columns_once
 from stallbook.functions.text import first_filled
@@ -35,7 +36,7 @@ class IncompleteReports(Exception):
 
 
 def _blocks(reports: DataFrame) -> DataFrame:
-    files = REPORT_CSV.with_headers(reports.select("report_id", "fetched_at", "content").dropna(subset="content"))
+    files = REPORT_CSV.with_headers(reports.select("report_id", "fetched_at", "content").where(not_null("content")))
     located = with_columns_once(files, {"positions": header_positions("headers", list(REPORT_HEADERS.values()))})
     return REPORT_CSV.blocks(located.drop("headers"), "report_id")
 
@@ -79,7 +80,7 @@ def numbered_items(reports: DataFrame) -> DataFrame:
 
 def latest_items(reports: DataFrame) -> DataFrame:
     """The marketplace's current state: each key's latest record, whole, and its number of `records`."""
-    keyed = numbered_items(reports).dropna(subset="item_key")
+    keyed = numbered_items(reports).where(not_null("item_key"))
     order = ("fetched_at", "report_id", "row_no")
     return last_per_key(keyed, ["item_key"], order, F.count("*").alias("records")).drop("fetched_at")
 

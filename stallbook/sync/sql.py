@@ -23,7 +23,8 @@ _REPORT_FILES = r"""(
 
 REMOTE_ITEMS = f"""
 WITH lines AS ({csv_lines(_REPORT_FILES)}), texts AS (
-    SELECT file_id, row_no AS line_no, {each("max(nullif(cells[position], '')) FILTER (field = '@') AS @", REPORT_HEADERS)}
+    SELECT file_id, row_no AS line_no,
+           {each("max(nullif(cells[position], '')) FILTER (field = '@') AS @", REPORT_HEADERS)}
     FROM lines JOIN ({header_positions("lines", REPORT_HEADERS)}) USING (file_id)
     WHERE row_no > 0 GROUP BY file_id, row_no
 )
