@@ -14,22 +14,25 @@ COORDINATES = ("list_price", "views", "watchers", "bids")
 _SEEDING_STEPS = (2, 8)
 
 
-def standardized_points(listings: DataFrame) -> DataFrame:
-    """The active listings' coordinates on a log scale, each with mean 0 and variance 1, or 0 if constant."""
+def segment_listings(listings: DataFrame, segments: int = 6, seed: int = 1) -> DataFrame:
+    """Each active listing's k-means `segment`, and its `distance` from the mean of that segment.
+
+    The coordinates are on a log scale, each with mean 0 and variance 1, or 0 if it is constant.
+    """
     sizes = listings.where(has_status("listed")).select("id", *[log_size(name).alias(name) for name in COORDINATES])
     spreads = [F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in COORDINATES]
     scaled = {
-        name: (F.col(name) - mean) / deviation if varies else F.lit(0.0)
+        name: (F.col(name) - mean) / deviation
         for name, (mean, deviation, varies) in zip(COORDINATES, sizes.agg(*spreads).first())
+        if varies
     }
-    return sizes.withColumns(scaled)
+    if not scaled:
+        return sizes.select("id", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
+    return _clustered(sizes.withColumns(dict.fromkeys(COORDINATES, F.lit(0.0)) | scaled), segments, seed)
 
 
-def segment_listings(listings: DataFrame, segments: int = 6, seed: int = 1) -> DataFrame:
-    """Each active listing's k-means `segment`, and its `distance` from the mean of that segment."""
-    points = standardized_points(listings).withColumn("features", array_to_vector(F.array(*COORDINATES)))
-    if points.isEmpty():
-        return points.select("id", F.lit(0).alias("segment"), F.lit(0.0).alias("distance"))
+def _clustered(coordinates: DataFrame, segments: int, seed: int) -> DataFrame:
+    points = coordinates.withColumn("features", array_to_vector(F.array(*COORDINATES)))
     kmeans = KMeans(k=segments, seed=seed, maxIter=50, tol=0.02, predictionCol="segment")
     for steps in _SEEDING_STEPS:
         assigned = kmeans.setInitSteps(steps).fit(points).transform(points)

@@ -1,11 +1,13 @@
 """From replies about one SKU's offers to one typed row per offer seen."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.documents import json_object
 from stallbook.functions.numbers import strict_number, whole_number
-from stallbook.functions.once import with_columns_once
+from stallbook.functions.once import bind, with_columns_once
 from stallbook.functions.times import utc_text
 
 SIGHTING_ORDER = ("fetched_at", "response_id", "position")
@@ -19,16 +21,25 @@ _OFFER = """struct<
 
 
 def parse_replies(responses: DataFrame) -> DataFrame:
-    """Add `offers`, and `problem` (http_error, unreadable or null). Only a reply with a problem keeps its `body`.
-
-    The list's entries pass through variants, so one of the wrong shape is null and spoils no other.
-    """
+    """Add `offers`, and `problem` (http_error, unreadable or null). Only a reply with a problem keeps its `body`."""
     succeeded = F.col("http_status") < 400
-    reply = F.when(succeeded, json_object("body", "offers array<variant>"))
-    offers = F.transform("reply.offers", lambda offer: F.try_variant_get(offer, "$", _OFFER))
-    problem = F.when(~succeeded, "http_error").when(F.col("reply").isNull(), "unreadable")
-    parsed = {"offers": offers, "problem": problem, "body": F.when(problem.isNotNull(), F.col("body"))}
-    return with_columns_once(responses, {"reply": reply}).withColumns(parsed).drop("reply")
+    # A variant tells an object from text that looks like one, but cannot hold an object with a repeated member.
+    offers = F.coalesce(
+        _offer_list("variant", lambda entry: F.try_variant_get(entry, "$", _OFFER)),
+        _offer_list("string", lambda entry: F.when(entry.startswith("{"), F.from_json(entry, _OFFER))),
+    )
+    problem = F.when(~succeeded, "http_error").when(F.col("offers").isNull(), "unreadable")
+    judged = {"problem": problem, "body": F.when(problem.isNotNull(), F.col("body"))}
+    return with_columns_once(responses, {"offers": F.when(succeeded, offers)}).withColumns(judged)
+
+
+def _offer_list(entry_type: str, as_offer: Callable[[Column], Column]) -> Column:
+    """The body's offers, or null if it is unreadable. An entry of the wrong shape is null and spoils no other."""
+
+    def offers_in(reply: Column) -> Column:
+        return F.when(reply.isNotNull(), F.coalesce(F.transform(reply["offers"], as_offer), F.array()))
+
+    return bind(json_object("body", f"offers array<{entry_type}>"), offers_in)
 
 
 def sightings_in(replies: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from stallbook.operators.skew import hot_keys, is_hot
+from stallbook.operators.skew import HotKeys, hot_keys, is_hot
 from stallbook.session import checkpointed
 
 # monotonically_increasing_id counts a partition's rows in its lower 33 bits.
@@ -94,7 +94,7 @@ def fold_in_order(
     keys: Sequence[str],
     order: Sequence[str],
     folds: dict[str, Fold],
-    hot: Sequence[int] | None = None,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Add a column per fold, over each key's rows by `order`, which must not tie within a key.
 

@@ -18,7 +18,7 @@ from stallbook.session import checkpointed
 # Sets count as small as long as a similar set can lack at most this many of their members.
 _MAX_DROPPED = 2
 # In a many-to-many join the work grows with the product of both sides, so keys are split early.
-_HOT_MEETING_ROWS = 1_000
+HOT_MEETING_ROWS = 1_000
 
 
 def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -50,7 +50,7 @@ def _reaches(part: Column, whole: Column, share: Fraction) -> Column:
 
 
 def _meet(larger: DataFrame, smaller: DataFrame, keys: list[str]) -> DataFrame:
-    return salted_join(larger, smaller, keys, hot=hot_keys(larger, keys, _HOT_MEETING_ROWS))
+    return salted_join(larger, smaller, keys, hot=hot_keys(larger, keys, HOT_MEETING_ROWS))
 
 
 def _subset_meetings(sets: DataFrame, threshold: Fraction) -> DataFrame:

@@ -1,7 +1,9 @@
 """Joins in which a few keys hold a large share of one side."""
 
+import math
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -10,23 +12,31 @@ HOT_KEY_ROWS = 50_000
 # Any key beyond the largest thousand holds less than a thousandth of the rows, and is handled unsplit.
 MAX_HOT_KEYS = 1_000
 
+# Parts land on tasks by their hash, so it takes several per task to load the tasks evenly.
+_PARTS_PER_TASK = 16
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> list[int]:
-    """The hashes of the keys that are too large for one task, from an exact count."""
+# The hash of each key that is too large for one task, and the number of parts to cut it into.
+HotKeys = dict[int, int]
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> HotKeys:
+    """Find the hot keys by an exact count, which shuffles only hashes. The larger a key, the more parts."""
+    min_rows = min_rows or HOT_KEY_ROWS
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sizes = rows.groupBy(F.xxhash64(*keys).alias("hash")).count()
-    large = sizes.where(F.col("count") >= (min_rows or HOT_KEY_ROWS))
-    return [row["hash"] for row in large.orderBy(F.desc("count"), "hash").take(MAX_HOT_KEYS)]
+    largest = sizes.where(F.col("count") >= min_rows).orderBy(F.desc("count"), "hash").take(MAX_HOT_KEYS)
+    return {key_hash: math.ceil(_PARTS_PER_TASK * min(tasks, count / min_rows)) for key_hash, count in largest}
 
 
-def is_hot(keys: Sequence[str], hot: Sequence[int]) -> Column:
-    """Whether a row's key is among those that `hot_keys` found."""
+def is_hot(keys: Sequence[str], hot: HotKeys) -> Column:
+    """Whether a row's key is among the hot ones."""
     return F.xxhash64(*keys).isin(*hot)
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: Sequence[int] | None = None
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:
-    """`rows.join(lookup, keys, how)`, with each hot key of `rows` spread over all shuffle partitions.
+    """`rows.join(lookup, keys, how)`, with each hot key of `rows` spread over as many tasks as it needs.
 
     `how` is inner, left, left_semi or left_anti, and the keys have the same types on both sides. Only the
     lookup rows of hot keys are copied; without hot keys this is the plain join. Adaptive execution cannot
@@ -35,9 +45,9 @@ def salted_join(
     hot = hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(lookup, list(keys), how)
-    salts = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts_by_hash = F.map_from_arrays(F.lit(np.fromiter(hot, np.int64)), F.lit(np.fromiter(hot.values(), np.int32)))
+    parts = F.when(is_hot(keys, hot), parts_by_hash[F.xxhash64(*keys)]).otherwise(1)
     # The salt comes from the row's values, so a retried task sends each row where it went before.
-    own_salt = F.when(is_hot(keys, hot), F.pmod(F.hash(*rows.columns), F.lit(salts))).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot(keys, hot), salts - 1).otherwise(0))
-    copies = lookup.withColumn("_salt", F.explode(every_salt))
-    return rows.withColumn("_salt", own_salt).join(copies, [*keys, "_salt"], how).drop("_salt")
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), parts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from stallbook.functions.nulls import not_null
 from stallbook.functions.numbers import is_finite
 from stallbook.reports.sales import sales, with_subtotals
-from stallbook.schemas import TEXT, record
-from stallbook.sources.frames import one_row
 
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9, "p99": 0.99}
 CATCH_ALL_SHARE = 0.0002
@@ -51,17 +49,17 @@ def frequent_skus(listings: DataFrame, share: float = CATCH_ALL_SHARE) -> DataFr
     than a quarter of `share`, and SKUs are reported from three quarters of it.
     """
     counters, most_reported = round(16 / share), round(2 / share)
-    # Spark fails to merge no sketches at all; a row without a SKU makes sure of one.
-    no_sku = one_row(listings.sparkSession, record(sku=TEXT))
-    skus = listings.select("sku").where(F.col("sku") != "").union(no_sku)
+    skus = listings.select("sku").where(F.col("sku") != "")
     sketch = F.call_function("approx_top_k_accumulate", F.col("sku"), F.lit(counters))
     merged = F.call_function("approx_top_k_combine", F.col("sketch"), F.lit(counters))
-    commonest = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most_reported + 1))
+    commonest = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(most_reported))
     return (
         skus.withColumn("group", F.spark_partition_id() % _SKETCH_GROUPS)
         .groupBy("group")
         .agg(sketch.alias("sketch"), F.count("sku").alias("total"))
+        # Without any grouping key, Spark's merge fails in tasks that receive no sketch.
+        .groupBy(F.lit("all"))
         .agg(merged.alias("sketch"), F.sum("total").alias("total"))
         .select(F.inline(commonest).alias("sku", "listings"), "total")
-        .where(F.col("sku").isNotNull() & (F.col("listings") >= 0.75 * share * F.col("total")))
+        .where(F.col("listings") >= 0.75 * share * F.col("total"))
     )

@@ -6,10 +6,11 @@ from pyspark.sql.types import StructType
 # A file with quoted line breaks cannot be split, so it is kept to a size that suits one task.
 ROWS_PER_FILE = 200_000
 
-# By default Spark escapes quotes with a backslash, trims cells and rewrites line breaks inside them.
+# By default Spark takes backslash and NUL as escapes, trims cells and rewrites line breaks inside them.
 _VERBATIM = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

@@ -10,12 +10,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampType
 
-from stallbook.functions.text import first_filled
+from stallbook.functions.once import with_columns_once
+from stallbook.functions.text import first_filled, folded
 from stallbook.functions.times import epoch_time, item_time
 from stallbook.operators.ordering import number_rows
 from stallbook.schemas import ITEM_TIME_FIELDS, TEXT, TIMESTAMP, record
+from stallbook.sources.delimited import Dialect, header_positions
 from stallbook.sources.files import Files
 from stallbook.sources.frames import no_rows
+from stallbook.sources.landing import read_files
 from stallbook.sync.view import for_sync
 
 # The columns that can match an item with the marketplace's, and those that can give it an id; best first.
@@ -27,6 +30,8 @@ COMPARED_FIELDS = ("sku", "title", "status", "list_price")
 # What a tool that prints a missing value leaves in an identifier.
 _PRINTED_NULL = "None"
 
+_ITEM_CSV = Dialect()
+
 
 def present(items: DataFrame, names: Iterable[str]) -> list[str]:
     """Those of `names` that the items have, in any case."""
@@ -84,18 +89,25 @@ def table_items(table: DataFrame) -> DataFrame:
     useful = present(table, (*KEY_COLUMNS, *COMPARED_FIELDS, *ITEM_TIME_FIELDS))
     numeric = {field.name.lower() for field in table.schema if isinstance(field.dataType, NumericType)}
     order = next((F.col(name) for name in ("line_no", "id") if name in numeric), F.monotonically_increasing_id())
-    return with_normal_ids(table.select(*useful, order.alias("_order")), ["_order"]).drop("_order", "id_source")
+    return _in_order(table, useful, order)
 
 
-def csv_items(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
-    """An item CSV, or a folder of parts with one header, as an item set of unchanged text cells.
+def csv_items(spark: SparkSession, path: str) -> DataFrame:
+    """An item CSV as an item set of unchanged text cells, under its headers in lower case.
 
-    A file whose cells may hold line breaks is read by one task. Pass `multiline=False` for a large file
-    without them, or deliver it in parts, which count in the order of their names.
+    A large list comes as a folder of parts with the same columns, which count in the order of their names.
     """
-    rows = spark.read.csv(path, header=True, enforceSchema=False, multiLine=multiline, escape='"')
-    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    return with_normal_ids(rows.withColumn("_order", place), ["_order"]).drop("_order", "id_source")
+    texts = read_files(spark, path).select("path", F.col("content").cast("string").alias("content"))
+    files = _ITEM_CSV.with_headers(texts).where(F.size("headers") > 0)
+    header = files.select(F.array_distinct(F.transform("headers", folded))).first()
+    names = header[0] if header else ["id"]
+    located = with_columns_once(files, {"positions": header_positions("headers", [[name] for name in names])})
+    cells = [F.try_element_at("cells", F.col("positions")[index]).alias(name) for index, name in enumerate(names)]
+    return _in_order(_ITEM_CSV.records(located, "path"), cells, F.struct("path", "row_no"))
+
+
+def _in_order(rows: DataFrame, columns: Sequence[Column | str], order: Column) -> DataFrame:
+    return with_normal_ids(rows.select(*columns, order.alias("_order")), ["_order"]).drop("_order", "id_source")
 
 
 def load_items(spark: SparkSession, csv_path: str | None = None, table_name: str | None = None) -> DataFrame:
