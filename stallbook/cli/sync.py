@@ -2,6 +2,7 @@
 
 import pkgutil
 from argparse import Namespace
+from dataclasses import fields
 from datetime import date
 from functools import partial
 
@@ -58,6 +59,7 @@ def _log_dir(store: Store, options: Namespace) -> str:
     _DELETES,
     option("--since", "sync only items changed on or after this day", metavar="YYYY-MM-DD"),
     option("--summary-csv", "file for the one-row summary"),
+    option("--key-columns", "columns that identify an item, best first", nargs="+", default=items.KEY_COLUMNS),
     _LOG_DIR,
     _function("--load-local", "loader of the local items"),
     _function("--load-remote", "loader of the marketplace's items"),
@@ -70,7 +72,7 @@ def sync(spark: SparkSession, options: Namespace) -> int:
         raise ValueError("Give --reports or --load-remote, or choose --dry-run or --offline")
     store = Store(spark, options.store)
     adapters = _adapters(store, options)
-    settings = SyncOptions(options.dry_run, options.offline, options.deletes, options.since, options.summary_csv)
+    settings = SyncOptions(**{setting.name: getattr(options, setting.name) for setting in fields(SyncOptions)})
     run_id = None if options.dry_run else log.begin_run(store, adapters.names()["load_local"])
     run = run_sync(spark, adapters, _log_dir(store, options), settings)
     if run_id is not None:

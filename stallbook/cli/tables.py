@@ -44,7 +44,7 @@ TABLES = {
     )
 }
 
-_TABLE = option("--table", "the table", choices=TABLES, required=True)
+_TABLE = option("--table", f"one of {', '.join(TABLES)}, or another target of an import", required=True)
 _QUERY_PACKAGES = ("imports", "listings", "models", "offers", "plans", "reports", "runs", "sync")
 
 
@@ -59,29 +59,47 @@ def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-@command(STORE, _TABLE, INPUT)
+def _table(options: Namespace) -> schemas.Table:
+    return TABLES.get(options.table) or schemas.LISTINGS.named(options.table)
+
+
+@command(STORE, option("--table", "the table", choices=TABLES, required=True), INPUT)
 def attach(spark: SparkSession, options: Namespace) -> None:
     """Start a table from existing Parquet data, without copying it."""
     with Store(spark, options.store).transaction() as transaction:
-        transaction.attach(TABLES[options.table], options.input)
+        transaction.attach(_table(options), options.input)
 
 
 @command(STORE, _TABLE, OUTPUT)
 def show(spark: SparkSession, options: Namespace) -> None:
     """Read a table."""
-    deliver(Store(spark, options.store).snapshot().require(TABLES[options.table]), options)
+    deliver(Store(spark, options.store).snapshot().require(_table(options)), options)
 
 
 @command(STORE, _TABLE)
 def compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite a table as one folder, which makes reading it cheaper after many changes."""
     with Store(spark, options.store).transaction() as transaction:
-        print(f"rows={transaction.compact(TABLES[options.table]).count}")
+        print(f"rows={transaction.compact(_table(options)).count}")
+
+
+@command(STORE)
+def unused_folders(spark: SparkSession, options: Namespace) -> None:
+    """List the folders that no table needs any more. Nothing is removed."""
+    for path in Store(spark, options.store).unused_folders():
+        print(path)
+
+
+@command()
+def queries(spark: SparkSession, options: Namespace) -> None:
+    """List the named queries and what each returns."""
+    for name, function in named_queries().items():
+        print(f"{name:26}{inspect.getdoc(function).splitlines()[0]}")
 
 
 @command(
     option("name", "the query", choices=sorted(named_queries()), metavar="NAME"),
-    option("--data", "folder with one TABLE.parquet per input table", required=True),
+    option("--data", "a store, or a folder with one TABLE.parquet per input table", required=True),
     OUTPUT,
 )
 def query(spark: SparkSession, options: Namespace) -> None:

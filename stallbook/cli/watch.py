@@ -56,11 +56,11 @@ def watch_reports(spark: SparkSession, options: Namespace) -> None:
     pending.watch_reports(store, store.snapshot().require(LISTINGS), reports, options.every).awaitTermination()
 
 
-@command(*_STREAM, ROW_FORMAT)
+@command(*_STREAM, ROW_FORMAT, option("--max-delay", 'ignore results later than this, such as "7 days"'))
 def watch_error_rates(spark: SparkSession, options: Namespace) -> None:
     """Keep the share of failing marketplace calls per sliding hour."""
-    results = _landed(spark, options, schemas.PUSH_RESULTS)
-    monitors.watch_error_rates(Store(spark, options.store), results, options.every).awaitTermination()
+    store, results = Store(spark, options.store), _landed(spark, options, schemas.PUSH_RESULTS)
+    monitors.watch_error_rates(store, results, options.every, options.max_delay).awaitTermination()
 
 
 @command(*_STREAM, ROW_FORMAT)

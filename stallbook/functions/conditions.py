@@ -1,7 +1,8 @@
-"""Null tests."""
+"""Conditions over several columns."""
 
+from collections.abc import Iterable
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -10,3 +11,8 @@ from pyspark.sql import functions as F
 def not_null(*names: str) -> Column:
     """Whether none of the columns is null. Unlike `dropna`, a filter on this reaches the Parquet scan."""
     return reduce(and_, map(F.isnotnull, names))
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """Whether any of the conditions holds; false if there are none."""
+    return reduce(or_, conditions, F.lit(False))

@@ -5,11 +5,12 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stallbook.functions.text import trimmed_match
+from stallbook.functions.once import bind
+from stallbook.functions.text import matches, trimmed
 
-# Spark's cast also takes "1d", "NaN" and hexadecimal floats, and is slow to fail, so text is checked first.
-_STRICT_NUMBER = r"(?i)[-+]?(?:(?:\d++\.?\d*+|\.\d++)(?:e[-+]?\d++)?|inf(?:inity)?)"
 _INTEGER = r"[-+]?\d++"
+_DECIMAL = r"[-+]?(?:\d++\.?\d*+|\.\d++)"
+_STRICT_NUMBER = rf"{_DECIMAL}(?:[eE]{_INTEGER})?|[-+]?(?i:inf|infinity)"
 
 
 def is_finite(number: Column | str) -> Column:
@@ -17,42 +18,47 @@ def is_finite(number: Column | str) -> Column:
     return F.abs(number) < math.inf
 
 
+def is_number(text: Column | str) -> Column:
+    """Whether `strict_number` can read the text; never null."""
+    return matches(trimmed(text), _STRICT_NUMBER).eqNullSafe(True)
+
+
 def strict_number(text: Column | str) -> Column:
     """Read `12`, `-.5`, `1e3` or `inf`. Decorated numbers such as `$12.00` and `1,234` give null."""
-    return trimmed_match(text, _STRICT_NUMBER).try_cast("double")
+    return _cast_if(trimmed(text), _STRICT_NUMBER, "double")
 
 
 def whole_number(text: Column | str) -> Column:
-    """Read a strict number that is exactly a 64-bit integer: `2.0` and `1e3`, but not `1.5`.
+    """Read a strict number that is exactly a 64-bit integer: `2.0` and `1e3`, but not `1.5`."""
+    bare = trimmed(text)
+    return F.coalesce(_cast_if(bare, _INTEGER, "bigint"), F.when(is_number(text), bind(bare, _exactly_whole)))
 
-    The value never passes through a double, which would lose digits beyond 2**53. It is rounded as a
-    decimal, and was whole if the rounding left its significant digits as they were.
-    """
-    number = trimmed_match(text, _STRICT_NUMBER)
-    rounded = number.try_cast("decimal(20,0)").try_cast("bigint")
-    digits = _significant_digits(number)
-    in_range = F.abs(number.try_cast("double")).between(1, 1e19)
-    converted = (
-        F.when(number.isNull(), None)
-        .when(digits == "", 0)
-        .when(in_range, F.when(digits == _significant_digits(rounded.cast("string")), rounded))
-    )
-    return F.coalesce(_integer(text), converted)
 
+def loose_number(text: Column | str) -> Column:
+    """Read a price whatever surrounds it: `USD 1,204.00` gives 1204.0, the range `5.00-9.00` null."""
+    undecorated = F.regexp_replace(text, r"[^0-9.+-]+", "")
+    # Most prices are plain, and are spared the replacement.
+    return F.coalesce(_cast_if(trimmed(text), _DECIMAL, "double"), _cast_if(undecorated, _DECIMAL, "double"))
 
-def _integer(text: Column | str) -> Column:
-    return trimmed_match(text, _INTEGER).try_cast("bigint")
 
+def loose_count(text: Column | str) -> Column:
+    """Read an integer that may have thousands commas: `1,000` gives 1000, `1.5` null."""
+    return _cast_if(trimmed(F.replace(text, F.lit(","), F.lit(""))), _INTEGER, "bigint")
 
-def _significant_digits(number_text: Column) -> Column:
-    return F.btrim(F.regexp_replace(number_text, r"[eE].*|[-+.]", ""), F.lit("0"))
 
+def _cast_if(text: Column, pattern: str, kind: str) -> Column:
+    # Spark's cast also takes "1d", "NaN" and hexadecimal floats, and is slow to fail, so text is checked first.
+    return F.when(matches(text, pattern), text.try_cast(kind))
 
-def loose_number(text: Column | str) -> Column:
-    """Read a price whatever surrounds it: `USD 1,204.00` gives 1204.0, the range `5.00-9.00` null."""
-    return strict_number(F.regexp_replace(text, r"[^0-9.+-]+", ""))
+
+def _exactly_whole(number: Column) -> Column:
+    """A double would lose digits beyond 2**53, so this rounds as a decimal and checks that no digit changed."""
+    rounded = number.try_cast("decimal(20,0)").try_cast("bigint")
+    digits = _significant_digits(number)
+    in_range = F.abs(number.try_cast("double")).between(1, 1e19)
+    unchanged = digits == _significant_digits(rounded.cast("string"))
+    return F.when(digits == "", 0).when(in_range, F.when(unchanged, rounded))
 
 
-def loose_count(text: Column | str) -> Column:
-    """Read an integer that may have thousands commas: `1,000` gives 1000, `1.5` null."""
-    return _integer(F.replace(text, F.lit(","), F.lit("")))
+def _significant_digits(number: Column) -> Column:
+    return F.btrim(F.regexp_replace(number, r"[eE].*|[-+.]", ""), F.lit("0"))

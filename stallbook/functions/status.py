@@ -9,17 +9,20 @@ STATUSES = ("draft", "listed", "sold", "returned", "archived")
 
 # The marketplace's other words for a status.
 STATUS_SYNONYMS = {
-    "listed": ("active", "live"),
-    "archived": ("unsold", "ended", "completed"),
-    "returned": ("return",),
+    "active": "listed",
+    "live": "listed",
+    "unsold": "archived",
+    "ended": "archived",
+    "completed": "archived",
+    "return": "returned",
 }
 
 
 def normalized_status(text: Column | str) -> Column:
     """A status trimmed, in lower case and in the table's own words. Unknown words and null stay."""
     word = folded(text)
-    renamed = [F.when(word.isin(*synonyms), status) for status, synonyms in STATUS_SYNONYMS.items()]
-    return F.coalesce(*renamed, word)
+    synonyms = F.map_from_arrays(F.lit(list(STATUS_SYNONYMS)), F.lit(list(STATUS_SYNONYMS.values())))
+    return F.coalesce(F.try_element_at(synonyms, word), word)
 
 
 def has_status(*statuses: str) -> Column:

@@ -3,21 +3,28 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space at either end; Spark's own trim knows only the space. The look-behind keeps it linear.
-_PADDING = r"(?U)\A\s++|(?<!\s)\s++\z"
+# The characters that Unicode counts as white space; Spark's own trim knows only the space.
+WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 BYTE_ORDER_MARK = "\ufeff"
 
 
 def trimmed(text: Column | str) -> Column:
     """The text without Unicode white space at either end."""
-    return F.regexp_replace(text, _PADDING, "")
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
-def trimmed_match(text: Column | str, pattern: str) -> Column:
-    """The trimmed text if all of it matches a pattern that has no white space at its ends; else null."""
-    padded = rf"\A\p{{IsWhite_Space}}*+({pattern})\p{{IsWhite_Space}}*+\z"
-    return F.get(F.regexp_extract_all(text, F.lit(padded), 1), 0)
+def matches(text: Column | str, pattern: str) -> Column:
+    """Whether the whole text matches a regular expression."""
+    return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))
+
+
+def captured(text: Column | str, pattern: str) -> Column:
+    """The first group of a regular expression that matches the whole text; else null."""
+    return F.get(F.regexp_extract_all(text, F.lit(rf"\A(?:{pattern})\z"), 1), 0)
 
 
 def folded(text: Column | str) -> Column:

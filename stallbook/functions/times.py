@@ -5,32 +5,29 @@ from datetime import UTC, date, datetime, time
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from stallbook.functions.once import bind
-from stallbook.functions.text import trimmed
+from stallbook.functions.text import captured, matches, trimmed
 
-_MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec")
+_YEAR = r"(?!0000)\d{4}"
 
 # Looks ahead for a YYYY-M-D that exists in some year. A failed cast costs Spark as much as a thousand good
 # ones, so only 29 February is left for the cast to judge.
-_POSSIBLE_DAY = (
-    r"\A(?=(?!0000)\d{4}-(?!0?2-3\d|(?:0?[469]|11)-31)(?:0?[1-9]|1[0-2])-(?:0?[1-9]|[12]\d|3[01])(?!\d))"
-)
-_ISO_DATE = _POSSIBLE_DAY + r"\d{4}-\d\d-\d\d\z"
-
-# An export's day, then perhaps a clock time and a zone. Only one form's three groups are ever filled.
-_EXPORT_DATE = (
-    r"(?s)\A(?:(\d{4})-(\d\d)-(\d\d)"
-    r"|(\d\d?)/(\d\d?)/(\d{4})"
-    r"|([A-Za-z]{3}) (\d\d?), (\d{4})"
-    r"|([A-Za-z]{3})-(\d\d)-(\d\d))"
-    r"(?:[ T]\d\d?(?::\d\d?){0,2}(?:\.\d+)?(?: ?[AaPp][Mm])?(?: ?[A-Z]{1,5})?(?: ?[-+]\d\d?(?::?\d\d)?)?)?"
-    r"\z|.+"
-)
-_EXPORT_YEAR_MONTH_DAY = "$1$6$9$12-$2$4$7$10-$3$5$8$11"
+_POSSIBLE_DAY = rf"(?={_YEAR}-(?!0?2-3\d|(?:0?[469]|11)-31)(?:0?[1-9]|1[0-2])-(?:0?[1-9]|[12]\d|3[01])(?!\d))"
+_ISO_DAY = _POSSIBLE_DAY + r"\d{4}-\d\d-\d\d"
+
+# The forms in which exports write a day, each with its Spark format, and the time and zone that may follow.
+_EXPORT_DAYS = {
+    _ISO_DAY: "yyyy-MM-dd",
+    r"\d\d?/\d\d?/" + _YEAR: "M/d/yyyy",
+    r"[A-Za-z]{3} \d\d?, " + _YEAR: "MMM d, yyyy",
+    r"[A-Za-z]{3}-\d\d-\d\d": "MMM-dd-yy",
+}
+_EXPORT_CLOCK = r"[ T]\d\d?(?::\d\d?){0,2}(?:\.\d+)?(?: ?[AaPp][Mm])?(?: ?[A-Z]{1,5})?(?: ?[-+]\d\d?(?::?\d\d)?)?"
 
 _COMPACT_DAY = r"\A(\d{4})(\d\d)(\d\d)\z"
-_ITEM_TIME = _POSSIBLE_DAY + (
-    r"(\d{4}-\d\d?-\d\d?)"
+_USUAL_TIME = _ISO_DAY + r"[ T]\d\d:\d\d:\d\d"
+# The groups are the day, the hour, the minute, the second and the offset from UTC.
+_ITEM_TIME = (
+    rf"\A{_POSSIBLE_DAY}(\d{{4}}-\d\d?-\d\d?)"
     r"(?:[ T](\d\d?)(?::(\d\d?)(?::(\d\d?(?:\.\d+)?))?)?(?:Z|([-+]\d\d:?\d\d))?)?\z"
 )
 
@@ -41,7 +38,7 @@ _END_SECOND = 253_402_300_800
 
 def iso_date(text: Column | str) -> Column:
     """The day that is written exactly as `YYYY-MM-DD`, else null."""
-    return F.get(F.regexp_extract_all(text, F.lit(_ISO_DATE), 0), 0).try_cast("date")
+    return captured(text, f"({_ISO_DAY})").try_cast("date")
 
 
 def export_date(text: Column | str) -> Column:
@@ -49,28 +46,24 @@ def export_date(text: Column | str) -> Column:
 
     A time and a zone may follow. They never shift the day: it is the day that the seller saw.
     """
-    ordered = F.regexp_replace(trimmed(text), _EXPORT_DATE, _EXPORT_YEAR_MONTH_DAY)
-    return F.when(F.isnotnull(text), bind(F.split(ordered, "-"), _date_of_parts))
-
-
-def _date_of_parts(parts: Column) -> Column:
-    year, month, day = (F.get(parts, index) for index in range(3))
-    named_month = F.array_position(F.lit(list(_MONTHS)), F.lower(month)).cast("string")
-    month_number = F.when(F.length(month) == 3, named_month).otherwise(month)
-    numeric = F.concat_ws("-", F.lpad(year, 4, "20"), month_number, day)
-    return bind(numeric, lambda written: F.when(written.rlike(_POSSIBLE_DAY), written.try_cast("date")))
+    bare = trimmed(text)
+    days = [F.try_to_date(captured(bare, f"({day})(?:{_EXPORT_CLOCK})?"), form) for day, form in _EXPORT_DAYS.items()]
+    return F.coalesce(*days)
 
 
 def item_time(text: Column | str) -> Column:
     """Read `YYYYMMDD`, or `YYYY-M-D` with an optional time and zone, as an instant; else null.
 
     No time means midnight and no zone UTC. Spark's cast alone would also take `2025` and `10:11`, and
-    sees a zone only after seconds, so the text is checked and completed first.
+    sees a zone only after seconds, so the text is checked and completed first. The usual form lacks only
+    its zone, and takes a shorter way.
     """
-    dashed = F.regexp_replace(trimmed(text), _COMPACT_DAY, "$1-$2-$3")
+    bare = trimmed(text)
+    dashed = F.regexp_replace(bare, _COMPACT_DAY, "$1-$2-$3")
     with_gaps = F.regexp_replace(dashed, _ITEM_TIME, "$1 $2:$3:$4UTC$5")
-    complete = F.regexp_replace(with_gaps, r"(?<=[ :])(?!\d)", "0")
-    return F.when(dashed.rlike(_ITEM_TIME), complete.try_cast("timestamp"))
+    with_zeros = F.regexp_replace(with_gaps, r"(?<=[ :])(?!\d)", "0")
+    complete = F.when(matches(bare, _USUAL_TIME), F.concat(bare, F.lit("Z"))).when(dashed.rlike(_ITEM_TIME), with_zeros)
+    return complete.try_cast("timestamp")
 
 
 def epoch_time(seconds: Column) -> Column:

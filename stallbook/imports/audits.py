@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.numbers import strict_number
+from stallbook.functions.numbers import is_number
 from stallbook.functions.times import export_date
 from stallbook.imports import layout
 from stallbook.imports.job import ImportPlan, ImportResult, plan_import
@@ -16,7 +16,8 @@ from stallbook.imports.rows import (
     DATES,
     FILE_ORDER,
     Reading,
-    field_cells,
+    field_cell,
+    mapped_records,
     typed_records,
 )
 from stallbook.operators.keyed import first_per_key
@@ -122,10 +123,10 @@ def conflicts(plan: ImportPlan) -> DataFrame:
 
 def value_loss(uploads: DataFrame) -> DataFrame:
     """Per export and field, the filled cells that an import turns into 0 or null, with the first of them."""
-    readers = {name: strict_number for name in (*AMOUNTS, *COUNTS) if name in EXPORT_HEADERS}
-    readers |= dict.fromkeys(DATES, export_date)
-    lost = [F.when(read(name).isNull(), F.col(name)).alias(f"lost_{name}") for name, read in readers.items()]
-    filled = [F.isnotnull(name).alias(f"has_{name}") for name in readers]
+    readable = {name: is_number(field_cell(name)) for name in (*AMOUNTS, *COUNTS) if name in EXPORT_HEADERS}
+    readable |= {name: export_date(field_cell(name)).isNotNull() for name in DATES}
+    lost = [F.when(~is_readable, field_cell(name)).alias(f"lost_{name}") for name, is_readable in readable.items()]
+    filled = [field_cell(name).isNotNull().alias(f"has_{name}") for name in readable]
 
     def account(name: str) -> Column:
         lost_at = F.when(F.isnotnull(f"lost_{name}"), F.col("row_no"))
@@ -138,10 +139,10 @@ def value_loss(uploads: DataFrame) -> DataFrame:
         )
 
     return (
-        field_cells(uploads, AS_MARKETPLACE)
+        mapped_records(uploads, AS_MARKETPLACE)
         .select("file_id", "row_no", *lost, *filled)
         .groupBy("file_id")
-        .agg(F.array(*map(account, readers)).alias("accounts"))
+        .agg(F.array(*map(account, readable)).alias("accounts"))
         .select("file_id", F.inline("accounts"))
         .where(F.col("lost") > 0)
     )

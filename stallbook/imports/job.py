@@ -1,4 +1,10 @@
-"""The import: new files' records go into the listings table unless their business key is taken."""
+"""The import: new files' records go into the listings table unless their business key is taken.
+
+1. Files are hashed, and those that the ledger knows are left out before anything is parsed.
+2. The others are parsed and typed once. Each record gets its `position` in the order of the import.
+3. Keys and positions alone decide which records go in, and under which ids.
+4. The whole records join their ids, and are committed together with the quarantine and the ledger.
+"""
 
 from dataclasses import dataclass
 from datetime import datetime
@@ -7,19 +13,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from stallbook.functions.nulls import not_null
+from stallbook.functions.conditions import not_null
 from stallbook.imports.ledger import new_entries, with_hash
-from stallbook.imports.rows import BY_ROUTE, RECORD_ORDER, Reading, listing_rows, with_stored_sku
-from stallbook.operators.keyed import broadcast_if_small, first_per_key, narrowed
+from stallbook.imports.rows import BY_ROUTE, FILE_ORDER, Reading, listing_rows, with_stored_sku
+from stallbook.operators.keyed import broadcast_if_small, narrowed
 from stallbook.operators.ordering import number_rows
 from stallbook.schemas import BUSINESS_KEY, IMPORT_LEDGER, LISTING_VALUES, LISTINGS, LONG, TEXT, Table, record
 from stallbook.session import checkpointed
-from stallbook.sources.store import Snapshot, Store, Written
+from stallbook.sources.store import Snapshot, Store, Written, gathered
 
 REJECTED_RECORDS = Table(
     "rejected_records", record(file_id=LONG, row_no=LONG, file_name=TEXT, file_hash=TEXT, cells=ArrayType(TEXT))
 )
 
+# A file is one cell of less than 2 GB, so it has fewer records than this.
+_POSITIONS_PER_FILE = 2**30
+
 
 @dataclass(frozen=True)
 class ImportOptions:
@@ -40,11 +49,13 @@ class ImportPlan:
 
     ledger_entries: one per new content, with its first file's `file_id`.
     records: the typed records of the files to read, rejected ones included.
-    stored: the stored listings that the records may collide with.
+    claims: the key and `position` of each key's first accepted record, and of all without an item number.
+    stored: the stored listings that the claims may collide with.
     """
 
     ledger_entries: DataFrame
     records: DataFrame
+    claims: DataFrame
     stored: DataFrame
 
     def rejected(self) -> DataFrame:
@@ -53,19 +64,16 @@ class ImportPlan:
 
     def keyed(self) -> DataFrame:
         """The accepted records that have an item number, and so can collide."""
-        return self._accepted().where(F.col("market_item_id").isNotNull())
+        return self.records.where(~F.col("rejected") & not_null("market_item_id"))
 
     def stored_keys(self) -> DataFrame:
         return self.stored.select(*BUSINESS_KEY).distinct()
 
     def insertions(self) -> DataFrame:
-        """The first record of each key that is not stored, and every record without an item number."""
-        firsts = first_per_key(self.keyed(), BUSINESS_KEY, RECORD_ORDER)
-        free = firsts.join(self.stored_keys(), list(BUSINESS_KEY), "left_anti")
-        return free.unionByName(self._accepted().where(F.col("market_item_id").isNull()))
-
-    def _accepted(self) -> DataFrame:
-        return self.records.where(~F.col("rejected")).drop("rejected", "evidence")
+        """The `position` and `file_id` of each record to insert: the claims that no stored listing blocks."""
+        keyed = not_null("market_item_id")
+        free = self.claims.where(keyed).join(self.stored_keys(), list(BUSINESS_KEY), "left_anti")
+        return free.unionByName(self.claims.where(~keyed)).select("position", "file_id")
 
 
 @dataclass(frozen=True)
@@ -81,19 +89,33 @@ class ImportResult:
 def plan_import(snapshot: Snapshot, uploads: DataFrame, options: ImportOptions = DEFAULT_IMPORT) -> ImportPlan:
     """Find the new files and parse only those, or all of them with `force`. No table is changed."""
     entries = new_entries(snapshot, uploads, options.run_time)
-    if not options.force:
-        uploads = uploads.join(broadcast_if_small(entries.select("file_id")), "file_id", "left_semi")
+    files = number_rows(uploads.select(*FILE_ORDER), FILE_ORDER, "file_no") if options.force else entries
+    to_read = with_hash(uploads.join(broadcast_if_small(files.select("file_id", "file_no")), "file_id"))
     records = checkpointed(
-        with_stored_sku(listing_rows(with_hash(uploads), options.reading)).select(
-            *RECORD_ORDER,
+        with_stored_sku(listing_rows(to_read, options.reading)).select(
+            (F.col("file_no") * _POSITIONS_PER_FILE + F.col("row_no")).alias("position"),
+            "file_id",
+            "row_no",
             F.col("id").alias("former_id"),
             *LISTING_VALUES,
             "rejected",
             F.when(F.col("rejected"), F.struct("file_name", "file_hash", "cells")).alias("evidence"),
         )
     )
+    claims = checkpointed(_first_claims(records))
     stored = snapshot.read(options.table).where(not_null(*BUSINESS_KEY))
-    return ImportPlan(entries, records, narrowed(stored, records, BUSINESS_KEY))
+    return ImportPlan(entries, records, claims, narrowed(stored, claims, BUSINESS_KEY))
+
+
+def _first_claims(records: DataFrame) -> DataFrame:
+    # A null item number equals nothing, so such a record is a group of its own.
+    alone = F.when(F.isnull("market_item_id"), F.col("position")).alias("alone")
+    return (
+        records.where(~F.col("rejected"))
+        .groupBy(*BUSINESS_KEY, alone)
+        .agg(F.min("position").alias("position"), F.min_by("file_id", "position").alias("file_id"))
+        .drop("alone")
+    )
 
 
 def import_uploads(store: Store, uploads: DataFrame, options: ImportOptions = DEFAULT_IMPORT) -> ImportResult:
@@ -105,12 +127,13 @@ def import_uploads(store: Store, uploads: DataFrame, options: ImportOptions = DE
     """
     with store.transaction() as transaction:
         plan = plan_import(transaction, uploads, options)
-        highest_id = transaction.highest_id(options.table)
-        numbered = number_rows(plan.insertions(), RECORD_ORDER, "id", after=highest_id)
+        positions = plan.insertions().select("position")
+        ids = number_rows(positions, ["position"], "id", after=transaction.highest_id(options.table))
+        numbered = plan.records.join(broadcast_if_small(ids), "position")
         new_listings = numbered.select("file_id", "row_no", "former_id", *LISTINGS.columns)
         return ImportResult(
             plan,
             inserted=transaction.append(options.table, new_listings),
-            rejected=transaction.append(REJECTED_RECORDS, plan.rejected()),
-            new_files=transaction.append(IMPORT_LEDGER, plan.ledger_entries.drop("file_id")),
+            rejected=transaction.append(REJECTED_RECORDS, gathered(plan.rejected())),
+            new_files=transaction.append(IMPORT_LEDGER, plan.ledger_entries.select(IMPORT_LEDGER.columns)),
         )

@@ -123,6 +123,7 @@ def header_mapping(uploads: DataFrame) -> DataFrame:
 
 def text_records(uploads: DataFrame) -> DataFrame:
     """Every record of every upload as one text cell per header; no type is guessed."""
-    files = EXPORT_CSV.with_headers(uploads).withColumn("width", F.size("headers"))
-    per_header = F.transform(F.sequence(F.lit(1), "width"), lambda position: F.try_element_at("cells", position))
-    return EXPORT_CSV.records(files, "file_id").select("file_id", "row_no", per_header.alias("cells"))
+    blocks = EXPORT_CSV.blocks(uploads, "file_id").withColumn("width", F.size("headers"))
+    padding = F.array_repeat(F.lit(None).cast("string"), F.col("width") - F.size("cells"))
+    per_header = F.slice(F.concat("cells", padding), 1, F.col("width"))
+    return EXPORT_CSV.records(blocks).select("file_id", "row_no", per_header.alias("cells"))

@@ -19,17 +19,24 @@ def with_hash(uploads: DataFrame) -> DataFrame:
 
 
 def new_entries(snapshot: Snapshot, uploads: DataFrame, run_time: datetime | None = None) -> DataFrame:
-    """The ledger entry of each content that the ledger lacks, with the `file_id` of its first upload."""
+    """The ledger entry of each content that the ledger lacks.
+
+    `file_id` is that of the content's first upload, and `file_no` counts the entries in upload order.
+    """
     firsts = first_per_key(with_hash(uploads).drop("content"), ["file_hash"], FILE_ORDER)
     unknown = firsts.join(snapshot.read(IMPORT_LEDGER).select("file_hash"), "file_hash", "left_anti")
-    entries = number_rows(unknown, FILE_ORDER, "id", after=snapshot.highest_id(IMPORT_LEDGER))
-    stamped = entries.withColumn("imported_at", F.lit(run_time_text(run_time)))
-    return stamped.select(*IMPORT_LEDGER.columns, "file_id")
+    return (
+        number_rows(unknown, FILE_ORDER, "file_no")
+        .withColumn("id", F.col("file_no") + snapshot.highest_id(IMPORT_LEDGER))
+        .withColumn("imported_at", F.lit(run_time_text(run_time)))
+        .select(*IMPORT_LEDGER.columns, "file_id", "file_no")
+    )
 
 
 def record_uploads(store: Store, uploads: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """Enter unseen uploads in the ledger without importing them. Returns the ledger, with `is_new`."""
     with store.transaction() as transaction:
         stored = transaction.read(IMPORT_LEDGER)
-        added = transaction.append(IMPORT_LEDGER, new_entries(transaction, uploads, run_time).drop("file_id"))
+        entries = new_entries(transaction, uploads, run_time)
+        added = transaction.append(IMPORT_LEDGER, entries.select(IMPORT_LEDGER.columns))
     return stored.withColumn("is_new", F.lit(False)).unionByName(added.rows.withColumn("is_new", F.lit(True)))

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.nulls import not_null
+from stallbook.functions.conditions import not_null
 from stallbook.functions.status import has_status
 from stallbook.functions.times import run_time_text
 from stallbook.imports.rows import AS_MARKETPLACE, RECORD_ORDER, listing_rows, with_stored_sku

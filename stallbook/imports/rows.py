@@ -5,8 +5,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.numbers import loose_number, strict_number, whole_number
-from stallbook.functions.once import bind, with_columns_once
+from stallbook.functions.conditions import any_of
+from stallbook.functions.numbers import is_number, loose_number, strict_number, whole_number
+from stallbook.functions.once import with_columns_once
 from stallbook.functions.status import normalized_status
 from stallbook.functions.times import export_date
 from stallbook.imports import layout
@@ -47,76 +48,48 @@ BY_ROUTE = Reading()
 AS_MARKETPLACE = Reading(as_marketplace=True)
 
 
-def field_cells(uploads: DataFrame, reading: Reading = BY_ROUTE) -> DataFrame:
-    """One row per record, with a text column for each listing column and the upload's other columns.
+def mapped_records(uploads: DataFrame, reading: Reading = BY_ROUTE) -> DataFrame:
+    """One row per record, with the upload's other columns. `field_cell` finds a field among its `cells`.
 
-    Headers are resolved once per file. `mapped` is false for the records of a file with no usable header.
+    Headers are resolved per block, not per record. `mapped` is false in a file with no usable header.
     """
-    route = F.lit("marketplace") if reading.as_marketplace else layout.route()
-    exact = F.transform(F.lit(list(_FIELDS)), lambda name: F.nullifzero(F.array_position("headers", name)))
-    by_alias = header_positions("headers", [EXPORT_HEADERS.get(name, ()) for name in _FIELDS])
-    files = with_columns_once(
-        EXPORT_CSV.with_headers(uploads),
+    blocks = EXPORT_CSV.blocks(uploads, "file_id").withColumns(
         {
-            "route": route,
+            "route": F.lit("marketplace") if reading.as_marketplace else layout.route(),
             "status_rule": F.lit(reading.status_rule) if reading.status_rule else layout.status_rule(),
-            "positions": F.when(route == "marketplace", by_alias).otherwise(exact.cast("array<int>")),
-        },
+        }
     )
+    positions = header_positions("headers", [EXPORT_HEADERS.get(name, ()) for name in _FIELDS])
+    if not reading.as_marketplace:
+        by_name = F.transform(F.lit(list(_FIELDS)), lambda name: F.nullifzero(F.array_position("headers", name)))
+        positions = F.when(_is_export(), positions).otherwise(by_name.cast("array<int>"))
     mapped = (F.col("route") != "unmapped") & F.array_max("positions").isNotNull()
-    records = EXPORT_CSV.records(files.withColumn("mapped", mapped), "file_id")
-    return records.withColumns({name: F.try_element_at("cells", _position(name)) for name in LISTINGS.columns})
+    return EXPORT_CSV.records(with_columns_once(blocks, {"positions": positions}).withColumn("mapped", mapped))
+
+
+def field_cell(name: str) -> Column:
+    """The text that a row of `mapped_records` holds for a field; null if it is missing or has no header."""
+    return F.try_element_at("cells", _position(name))
 
 
 def typed_records(uploads: DataFrame, reading: Reading = BY_ROUTE) -> DataFrame:
-    """`field_cells` with the listing columns' types, and `rejected` for a count that is not whole.
+    """`mapped_records` with the typed listing columns, and `rejected` for a count that is not whole.
 
     Exports are cleaned: dates become ISO, statuses follow the file's rule and missing numbers become 0.
     Templates are taken as written. `id` is the id that a template carries, which an import never keeps.
     """
-    is_export = F.col("route") == "marketplace"
-
-    def default(name: str) -> Column:
-        # Numbers that no export has start at 0; the others stay null unless the file has their column.
-        return F.when(is_export & _position(name).isNotNull() if name in EXPORT_HEADERS else is_export, 0)
-
-    def read_amount(cell: Column) -> Column:
-        return F.coalesce(strict_number(cell), loose_number(cell)) if reading.lenient_money else strict_number(cell)
-
-    def read_count(cell: Column) -> Column:
-        def judge(whole: Column) -> Column:
-            return F.struct(whole.alias("value"), (whole.isNull() & strict_number(cell).isNotNull()).alias("broken"))
-
-        return bind(whole_number(cell), judge)
-
-    # One reader per kind of column, not one per column, keeps the generated code small enough for the JIT.
-    read = {
-        "amounts": F.transform(F.array(*AMOUNTS), read_amount),
-        "counts": F.transform(F.array(*COUNTS), read_count),
-        "dates": F.transform(
-            F.array(*DATES), lambda cell: F.when(is_export, export_date(cell).cast("string")).otherwise(cell)
-        ),
-    }
-    amounts, counts, dates = map(F.col, read)
-    typed = {
-        "id": F.regexp_substr("id", F.lit(r"\A-?\d+\z")).try_cast("bigint"),
-        **{name: F.coalesce(amounts[index], default(name)) for index, name in enumerate(AMOUNTS)},
-        **{
-            name: F.when(~counts[index]["broken"], F.coalesce(counts[index]["value"], default(name)))
-            for index, name in enumerate(COUNTS)
-        },
-        **{name: dates[index] for index, name in enumerate(DATES)},
-        "rejected": F.array_contains(counts["broken"], True),
-    }
-    status = (
-        F.when(~is_export, F.col("status"))
-        .when(F.col("status_rule") == "active", "listed")
-        .when(F.col("status_rule") == "column", normalized_status("status"))
-        .when((F.col("sold_price") > 0) | F.col("sold_date").isNotNull(), "sold")
-        .otherwise("listed")
-    )
-    records = field_cells(uploads, reading).withColumns(read)
-    return records.withColumns(typed).withColumn("status", status).drop(*read)
+    cells = {name: field_cell(name) for name in LISTINGS.columns}
+    typed = cells | {"id": whole_number(cells["id"])}
+    for name in AMOUNTS:
+        readers = (strict_number, loose_number) if reading.lenient_money else (strict_number,)
+        typed[name] = F.coalesce(*[read(cells[name]) for read in readers], _default_number(name))
+    for name in COUNTS:
+        typed[name] = F.coalesce(whole_number(cells[name]), F.when(~is_number(cells[name]), _default_number(name)))
+    for name in DATES:
+        typed[name] = F.when(_is_export(), export_date(cells[name]).cast("string")).otherwise(cells[name])
+    rejected = any_of(F.isnull(name) & is_number(cells[name]) for name in COUNTS)
+    records = mapped_records(uploads, reading).withColumns(typed)
+    return records.withColumns({"status": _status(), "rejected": rejected})
 
 
 def listing_rows(uploads: DataFrame, reading: Reading = BY_ROUTE) -> DataFrame:
@@ -129,5 +102,24 @@ def with_stored_sku(rows: DataFrame) -> DataFrame:
     return rows.withColumn("sku", F.coalesce("sku", F.lit("")))
 
 
+def _is_export() -> Column:
+    return F.col("route") == "marketplace"
+
+
 def _position(name: str) -> Column:
     return F.col("positions")[_FIELDS.index(name)]
+
+
+def _default_number(name: str) -> Column:
+    """0 in an export that has the field's column, and for fields that no export can have; else null."""
+    return F.when(_is_export() & _position(name).isNotNull() if name in EXPORT_HEADERS else _is_export(), 0)
+
+
+def _status() -> Column:
+    return (
+        F.when(~_is_export(), F.col("status"))
+        .when(F.col("status_rule") == "active", "listed")
+        .when(F.col("status_rule") == "column", normalized_status("status"))
+        .when((F.col("sold_price") > 0) | F.col("sold_date").isNotNull(), "sold")
+        .otherwise("listed")
+    )

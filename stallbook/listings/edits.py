@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.nulls import not_null
+from stallbook.functions.conditions import not_null
 from stallbook.functions.times import utc_text
 from stallbook.listings.effects import ACTIONS, EDIT_ORDER, Effects, cleaned_form
-from stallbook.operators.keyed import narrowed, unseen
+from stallbook.operators.keyed import narrowed
 from stallbook.operators.ordering import number_rows
 from stallbook.operators.skew import salted_join
 from stallbook.schemas import BUSINESS_KEY, LISTING_EDITS, LISTING_VALUES, LISTINGS, LONG, TEXT, Table, record
@@ -17,8 +17,10 @@ from stallbook.session import checkpointed
 from stallbook.sources.store import Store, Transaction, Written
 
 # Every edit that was applied or refused: an audit trail, and the reason why a rerun applies none twice.
-APPLIED_EDITS = LISTING_EDITS.named("applied_edits")
+APPLIED_EDITS = Table("applied_edits", LISTING_EDITS.schema, key=("edit_id",))
 REFUSED_EDITS = Table("refused_edits", record(id=LONG, market_item_id=TEXT, sku=TEXT, last_updated=TEXT))
+# The listings with the edit that added each. It is null for other listings, and once a row is rewritten.
+TRACED_LISTINGS = Table(LISTINGS.name, record(**LISTINGS.types(), edit_id=LONG), LISTINGS.key)
 
 # The amounts that a form lacks and a hand-entered listing starts with.
 _STARTING_AMOUNTS = ("shipping_cost_buyer", "shipping_cost_seller", "market_fees", "tax_collected")
@@ -109,4 +111,4 @@ def _key_clashes(edited: DataFrame, listings: DataFrame) -> DataFrame:
 
 def _take_pending(transaction: Transaction, log: DataFrame, actions: Collection[str]) -> DataFrame:
     wanted = log.where(F.col("action").isin(*actions))
-    return transaction.append(APPLIED_EDITS, unseen(wanted, transaction.read(APPLIED_EDITS), "edit_id")).rows
+    return transaction.append(APPLIED_EDITS, transaction.unseen(APPLIED_EDITS, wanted)).rows

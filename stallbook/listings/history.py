@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.nulls import not_null
+from stallbook.functions.conditions import not_null
 from stallbook.functions.text import blank_to_null
 from stallbook.listings.effects import EDIT_ORDER
 from stallbook.operators.ordering import fold_in_order, following, previous, sum_before

@@ -11,7 +11,7 @@ from stallbook.functions.text import is_blank
 from stallbook.functions.times import run_time_text
 from stallbook.schemas import BUSINESS_KEY, LISTINGS
 from stallbook.session import checkpointed
-from stallbook.sources.store import Store, Written
+from stallbook.sources.store import Store, Written, gathered
 
 
 @dataclass(frozen=True)
@@ -26,9 +26,9 @@ class DedupeResult:
 def repair_statuses(store: Store, run_time: datetime | None = None) -> Written:
     """Put listings back to listed that are sold, or have no status, although nothing shows a sale."""
     with store.transaction() as transaction:
-        doubtful = transaction.read(LISTINGS).where((has_status("sold") | is_blank("status")) & shows_no_sale())
+        doubtful = transaction.require(LISTINGS).where((has_status("sold") | is_blank("status")) & shows_no_sale())
         repairs = {"status": F.lit("listed"), "last_updated": F.lit(run_time_text(run_time))}
-        return transaction.merge(LISTINGS, doubtful.withColumns(repairs))
+        return transaction.merge(LISTINGS, gathered(doubtful.withColumns(repairs)))
 
 
 def remove_duplicates(store: Store) -> DedupeResult:
@@ -37,7 +37,7 @@ def remove_duplicates(store: Store) -> DedupeResult:
     Only the keys and ids are shuffled, never whole listings.
     """
     with store.transaction() as transaction:
-        listings = transaction.read(LISTINGS)
+        listings = transaction.require(LISTINGS)
         groups = listings.groupBy(*BUSINESS_KEY).agg(F.min("id").alias("id"), (F.count("*") - 1).alias("removed"))
         kept = checkpointed(groups.select("id", "removed"))
         deleted = transaction.delete(LISTINGS, listings.select("id").join(kept, "id", "left_anti"))
@@ -47,7 +47,7 @@ def remove_duplicates(store: Store) -> DedupeResult:
 def delete_ids(store: Store, ids: DataFrame) -> int:
     """Delete the listings whose `id` is in `ids`, and return their number. Other ids do no harm."""
     with store.transaction() as transaction:
-        stored = transaction.read(LISTINGS).join(ids.select("id").distinct(), "id", "left_semi")
+        stored = transaction.require(LISTINGS).join(ids.select("id").distinct(), "id", "left_semi")
         return transaction.delete(LISTINGS, stored).count
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.nulls import not_null
+from stallbook.functions.conditions import not_null
 from stallbook.functions.status import STATUSES, has_status, shows_no_sale
 from stallbook.functions.text import is_blank
 from stallbook.functions.times import iso_date

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.listings import duplicates, history, quality
-from stallbook.listings.edits import apply_edits, apply_forms
+from stallbook.listings.edits import TRACED_LISTINGS, apply_edits, apply_forms
 from stallbook.listings.maintenance import delete_ids, flagged, remove_duplicates, repair_statuses
 from stallbook.listings.search import ListingFilter, label, label_id, search
 from stallbook.schemas import LISTING_EDITS, LISTINGS
@@ -67,10 +67,9 @@ def delete_listings(spark: SparkSession, data_dir: str) -> DataFrame:
 def replay_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the whole log in event order, and return all listings, each with its origin."""
     store = working_store(spark, data_dir, LISTINGS)
-    added = apply_edits(store, load(spark, data_dir, LISTING_EDITS)).added.rows
-    traced = store.read(LISTINGS).join(added.select("id", F.col("edit_id").alias("added_by")), "id", "left")
-    stored_id = F.when(F.col("added_by").isNull(), F.col("id"))
-    return traced.select(stored_id.alias("stored_id"), "added_by", *LISTINGS.columns)
+    apply_edits(store, load(spark, data_dir, LISTING_EDITS))
+    stored_id = F.when(F.col("edit_id").isNull(), F.col("id")).alias("stored_id")
+    return store.read(TRACED_LISTINGS).select(stored_id, F.col("edit_id").alias("added_by"), *LISTINGS.columns)
 
 
 def fix_statuses(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:

@@ -7,7 +7,7 @@ limited by the memory of one machine.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.nulls import not_null
+from stallbook.functions.conditions import not_null
 from stallbook.functions.text import blank_to_null, folded, trimmed, words
 from stallbook.models.features import is_held_out
 from stallbook.operators.keyed import fits_broadcast
@@ -59,12 +59,13 @@ def suggest_categories(listings: DataFrame) -> DataFrame:
     commonest = sizes.agg(F.max_by("known_category", F.struct("count", "known_category"))).scalar()
 
     listing = ["id", "known_category", "held_out"]
-    title_words = titles.select(*listing, F.explode_outer("words").alias("word"))
+    word = F.explode_outer("words").alias("word")
     votes = checkpointed(word_votes(examples))
     if fits_broadcast(votes):
-        ballots = title_words.join(F.broadcast(votes), "word", "left")
+        # One shuffle of whole titles serves both aggregations below.
+        ballots = titles.repartition("id").select(*listing, word).join(F.broadcast(votes), "word", "left")
     else:
-        ballots = salted_join(title_words, votes, ["word"], "left")
+        ballots = salted_join(titles.select(*listing, word), votes, ["word"], "left")
     return (
         ballots.groupBy(*listing, "category")
         .agg(F.sum("weight").alias("votes"))

@@ -9,7 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.nulls import not_null
+from stallbook.functions.conditions import not_null
 from stallbook.functions.numbers import is_finite
 from stallbook.functions.status import has_status
 from stallbook.models.features import is_held_out, log_size, term_vectorizer, terms

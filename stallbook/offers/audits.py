@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.nulls import not_null
+from stallbook.functions.conditions import not_null
 from stallbook.functions.status import has_status
 from stallbook.functions.times import item_time, utc_midnight
 from stallbook.offers.replies import SIGHTING_ORDER

@@ -5,15 +5,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.nulls import not_null
+from stallbook.functions.conditions import not_null
 from stallbook.offers.replies import SIGHTING_ORDER, parse_replies, sightings, sightings_in
-from stallbook.operators.keyed import last_per_key, narrowed, unseen
+from stallbook.operators.keyed import last_per_key, narrowed
 from stallbook.operators.skew import salted_join
 from stallbook.schemas import INT, LONG, OFFER_RESPONSES, OFFERS, TEXT, TIMESTAMP, Table, record
 from stallbook.session import checkpointed
-from stallbook.sources.store import Store, Written
+from stallbook.sources.store import Store, Written, gathered
 
-APPLIED_RESPONSES = Table("applied_responses", record(response_id=LONG))
+APPLIED_RESPONSES = Table("applied_responses", record(response_id=LONG), key=("response_id",))
 FAILED_RESPONSES = Table("failed_responses", record(**OFFER_RESPONSES.types(), problem=TEXT))
 
 # The offers table with the sighting that each row came from; null in rows that came from elsewhere.
@@ -40,7 +40,7 @@ def upsert_responses(store: Store, responses: DataFrame) -> UpsertResult:
     never overwrites a later sighting. So the table does not depend on how the log is cut into runs.
     """
     with store.transaction() as transaction:
-        replies = checkpointed(parse_replies(unseen(responses, transaction.read(APPLIED_RESPONSES), "response_id")))
+        replies = checkpointed(parse_replies(transaction.unseen(APPLIED_RESPONSES, responses)))
         seen = sightings_in(replies).select(*OFFERS.columns, F.struct(*SIGHTING_ORDER).alias("sighting"))
         identified = seen.where(not_null("offer_id"))
         traced = transaction.read(TRACED_OFFERS).where(not_null("offer_id", "sighting"))
@@ -54,8 +54,8 @@ def upsert_responses(store: Store, responses: DataFrame) -> UpsertResult:
         failed = replies.where(not_null("problem")).select(FAILED_RESPONSES.columns)
         return UpsertResult(
             merged=transaction.merge(TRACED_OFFERS, newer.drop("stored")),
-            added=transaction.append(TRACED_OFFERS, seen.where(F.col("offer_id").isNull())),
-            failed=transaction.append(FAILED_RESPONSES, failed),
+            added=transaction.append(TRACED_OFFERS, gathered(seen.where(F.col("offer_id").isNull()))),
+            failed=transaction.append(FAILED_RESPONSES, gathered(failed)),
         )
 
 

@@ -23,8 +23,10 @@ _OFFER = """struct<
 def parse_replies(responses: DataFrame) -> DataFrame:
     """Add `offers`, and `problem` (http_error, unreadable or null). Only a reply with a problem keeps its `body`."""
     succeeded = F.col("http_status") < 400
-    # A variant tells an object from text that looks like one, but cannot hold an object with a repeated member.
+    # One misshapen entry fails a typed read of the whole list, which is then read entry by entry. A variant
+    # tells an object from text that looks like one, but cannot hold an object with a repeated member.
     offers = F.coalesce(
+        _offer_list(_OFFER, lambda entry: entry),
         _offer_list("variant", lambda entry: F.try_variant_get(entry, "$", _OFFER)),
         _offer_list("string", lambda entry: F.when(entry.startswith("{"), F.from_json(entry, _OFFER))),
     )

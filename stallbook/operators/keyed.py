@@ -57,8 +57,3 @@ def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFra
     """
     wanted = batch.select(*keys)
     return table.join(F.broadcast(wanted), list(keys), "left_semi") if fits_broadcast(wanted) else table
-
-
-def unseen(log: DataFrame, seen: DataFrame, key: str) -> DataFrame:
-    """Each entry of `log` once, unless its key is in `seen`. Rows of a log with equal keys are copies."""
-    return log.dropDuplicates([key]).join(narrowed(seen.select(key), log, [key]), key, "left_anti")

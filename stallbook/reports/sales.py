@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stallbook.functions.conditions import not_null
 from stallbook.functions.money import cents, dollars, money_sum, net_profit_cents
-from stallbook.functions.nulls import not_null
 from stallbook.functions.status import has_status
 from stallbook.functions.text import blank_to_null, folded
 from stallbook.functions.times import iso_date

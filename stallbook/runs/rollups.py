@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.functions.nulls import not_null
+from stallbook.functions.conditions import not_null
 from stallbook.functions.times import item_time, seconds_between, utc_stamp
 from stallbook.runs.pushes import outcomes
 from stallbook.schemas import LONG, TEXT, record

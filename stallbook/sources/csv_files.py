@@ -1,27 +1,83 @@
-"""Folders of CSV files with one known header, written and read without changing any text."""
+"""CSV files that share one header, written and read without changing any text."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from stallbook.functions.once import with_columns_once
+from stallbook.functions.text import WHITE_SPACE, blank_to_null, matches
+from stallbook.schemas import TEXT, record
+from stallbook.sources.delimited import Dialect, header_positions
+from stallbook.sources.frames import column_named
+from stallbook.sources.landing import read_files
+
 # A file with quoted line breaks cannot be split, so it is kept to a size that suits one task.
-ROWS_PER_FILE = 200_000
+ROWS_PER_FILE = 50_000
 
-# By default Spark takes backslash and NUL as escapes, trims cells and rewrites line breaks inside them.
+# By default Spark takes backslash and NUL as escapes and trims cells.
 _VERBATIM = {
     "header": True,
     "escape": '"',
     "charToEscapeQuoteEscaping": '"',
-    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# Unless the line end is named, Spark rewrites the line breaks inside cells.
+_LINE_END = "\n"
+
+# A line that is one whole record with regular quoting. Spark would skip one that holds only white space.
+_REGULAR_CELL = r'(?:"[^"]*")++|[^",]*+'
+_REGULAR_LINE = rf"(?![\x00-\x20]++\z)(?:{_REGULAR_CELL})(?:,(?:{_REGULAR_CELL}))*+"
+
+_COMMAS = Dialect()
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write a new folder of UTF-8 files with headers. Null and empty text are both an empty cell."""
-    rows.write.options(**_VERBATIM, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
+    rows.write.options(**_VERBATIM, lineSep=_LINE_END, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """Read what `write_csv` wrote. Another header or a malformed record is an error."""
-    return spark.read.options(**_VERBATIM, multiLine=True, enforceSchema=False, mode="FAILFAST").csv(folder, schema)
+    reader = spark.read.options(**_VERBATIM, lineSep=_LINE_END, multiLine=True, enforceSchema=False, mode="FAILFAST")
+    return reader.csv(folder, schema)
+
+
+def read_text_cells(spark: SparkSession, path: str, order: str) -> DataFrame:
+    """Read a file, or a folder of parts, as text columns named by the trimmed headers in lower case.
+
+    The column `order` sorts the records by file name and then as they stand in the file. If every line is
+    a regular record, Spark's reader splits the files, whatever their size. Otherwise, as with quoted line
+    breaks, each file (of up to 2 GB) is first cut into blocks of whole records.
+    """
+    lines = spark.read.text(path, recursiveFileLookup=True).toDF("content").where(F.col("content") != "")
+    if lines.where(~matches("content", _REGULAR_LINE)).isEmpty():
+        headers = _first_headers(lines)
+        if headers and all(headers) and len(set(map(_column_name, headers))) == len(headers):
+            return _read_by_lines(spark, path, headers, order)
+    return _read_by_blocks(spark, path, order)
+
+
+def _read_by_lines(spark: SparkSession, path: str, headers: list[str], order: str) -> DataFrame:
+    reader = spark.read.options(**_VERBATIM, enforceSchema=False, recursiveFileLookup=True)
+    position = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
+    cells = [blank_to_null(column_named(header)).alias(_column_name(header)) for header in headers]
+    return reader.csv(path, record(**dict.fromkeys(headers, TEXT))).select(*cells, position.alias(order))
+
+
+def _read_by_blocks(spark: SparkSession, path: str, order: str) -> DataFrame:
+    texts = read_files(spark, path).select("path", F.col("content").cast("string").alias("content"))
+    names = list(dict.fromkeys(map(_column_name, _first_headers(texts))))
+    positions = header_positions("headers", [[name] for name in names]) if names else F.lit(None)
+    blocks = with_columns_once(_COMMAS.blocks(texts, "path"), {"positions": positions})
+    cells = [F.try_element_at("cells", F.col("positions")[index]).alias(name) for index, name in enumerate(names)]
+    return _COMMAS.records(blocks).select(*cells, F.struct("path", "row_no").alias(order))
+
+
+def _first_headers(texts: DataFrame) -> list[str]:
+    first = _COMMAS.with_headers(texts).select("headers").where(F.size("headers") > 0).first()
+    return first["headers"] if first else []
+
+
+def _column_name(header: str) -> str:
+    return header.strip(WHITE_SPACE).lower()

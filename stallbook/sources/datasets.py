@@ -1,25 +1,35 @@
-"""A data folder: one `<table>.parquet` file or folder per table."""
+"""A data folder: one `<table>.parquet` file or folder per table.
+
+The folder may also be a store. Its committed tables then take the place of Parquet paths of the same name,
+so every report can run on the live tables, and every job can be rehearsed on them without changing them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.schemas import Table
 from stallbook.session import scratch_folder
+from stallbook.sources.files import Files
 from stallbook.sources.store import Store
 
 
-def table_path(data_dir: str, table: Table) -> str:
-    return f"{data_dir}/{table.name}.parquet"
-
-
 def load(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read a table with its declared schema."""
-    return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
+    """Read a table with its declared schema. A missing one raises FileNotFoundError."""
+    committed = Store(spark, data_dir).snapshot()
+    if committed.has(table):
+        return committed.read(table)
+    Files(spark).require(_path(data_dir, table))
+    return spark.read.schema(table.schema).parquet(_path(data_dir, table))
 
 
 def working_store(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
     """A new store in the shared folder that starts from these tables, so that jobs leave the data as it is."""
+    committed = Store(spark, data_dir).snapshot()
     store = Store(spark, scratch_folder(spark, "store"))
     with store.transaction() as transaction:
         for table in tables:
-            transaction.attach(table, table_path(data_dir, table))
+            transaction.attach(table, committed if committed.has(table) else _path(data_dir, table))
     return store
+
+
+def _path(data_dir: str, table: Table) -> str:
+    return f"{data_dir}/{table.name}.parquet"

@@ -1,9 +1,10 @@
 """Delimited files in which every file has a header of its own.
 
 Spark's CSV reader applies one schema to all files by position, and nearly every export has its own
-choice and order of columns. Here a file is a row with a `content` column, and native regular expressions
-cut it up, so one plan reads any number of layouts. A file is cut into blocks of whole records before its
-cells are split, which lets many tasks share a large one.
+choice and order of columns. Here a file is a row with a `content` column, and built-in functions cut it
+up, so one plan reads any number of layouts:
+
+    files --blocks()--> blocks of whole records, spread over tasks --records()--> one row per record
 
 The dialect: an optional byte order mark; LF or CRLF; empty lines are no records; double quotes around a
 cell protect delimiters, line breaks and doubled quotes; any other quote or backslash is plain text.
@@ -22,10 +23,13 @@ BLOCK_RECORDS = 2_000
 # Files up to this many bytes stay one block, which saves a pass over their text.
 SMALL_FILE_BYTES = 256 * 1024
 
-# "¦" stands for the delimiter. Possessive repeats keep matching linear and off the call stack.
-_RECORD = r'(?:[^"\r\n]+|(?<![^¦\n])(?:"[^"]*")++|"|\r(?!\n))++'
+# In these patterns "¦" stands for the delimiter. Possessive repeats keep matching linear and off the call stack.
+_PLAIN_TEXT = r'[^"\r\n]+'
+_QUOTED_CELL = r'(?<![^¦\n])(?:"[^"]*")++'
+_STRAY_MARK = r'"|\r(?!\n)'
+_RECORD = f"(?:{_PLAIN_TEXT}|{_QUOTED_CELL}|{_STRAY_MARK})++"
 _CELL = r'((?:"[^"]*")*+[^¦]*)¦'
-_PREAMBLE = rf"\A{BYTE_ORDER_MARK}?(?:\r?\n)*+"
+_LINE_ENDS = r"(?:\r?\n)*+"
 
 
 @dataclass(frozen=True)
@@ -36,48 +40,55 @@ class Dialect:
     missing: Sequence[str] = ("",)
 
     def with_headers(self, files: DataFrame) -> DataFrame:
-        """Replace `content` by `delimiter`, `headers` (as written) and `body`, the text after them."""
+        """Add each file's `delimiter` and its `headers` as written, and take the byte order mark off `content`."""
+        content = F.col("content")
+        unmarked = F.when(content.startswith(BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
         located = (
-            files.withColumn("text", F.regexp_replace("content", _PREAMBLE, ""))
-            .withColumn("delimiter", self._delimiter(F.substring_index("text", "\n", 1)))
-            .withColumn("header", F.regexp_substr("text", self._pattern(_RECORD)))
+            files.withColumn("content", unmarked)
+            .withColumn("delimiter", self._delimiter(content))
+            .withColumn("header", F.regexp_substr(content, self._pattern(_RECORD)))
         )
-        parts = {
-            "headers": F.coalesce(self._cells(F.col("header")), F.array().cast("array<string>")),
-            "body": F.substr("text", F.length("header") + 1),
-        }
-        return with_columns_once(located, parts).drop("content", "text", "header")
+        headers = F.coalesce(self._cells(F.col("header")), F.array().cast("array<string>"))
+        return with_columns_once(located, {"headers": headers}).drop("header")
 
     def blocks(self, files: DataFrame, file_key: str) -> DataFrame:
-        """Replace `body` by numbered blocks of whole records (`block_no`, `block`), spread over tasks."""
-        block = self._pattern(rf"(?:(?:\r?\n)++{_RECORD}){{1,{BLOCK_RECORDS}}}+|[\r\n]+")
-        pieces = F.when(is_large("body"), F.regexp_extract_all("body", block, 0)).otherwise(F.array("body"))
-        cut = files.select("*", F.posexplode(pieces).alias("block_no", "block")).drop("body")
-        return cut.repartition(file_key, "block_no")
+        """`with_headers`, with `content` cut into blocks of whole records (`block_no`, `block`).
+
+        The blocks are spread over all tasks, so many share a large file, and a few input splits do not
+        limit the work that follows.
+        """
+        block = self._pattern(rf"(?:{_LINE_ENDS}{_RECORD}){{1,{BLOCK_RECORDS}}}+|[\r\n]+")
+        pieces = F.when(is_large("content"), F.regexp_extract_all("content", block, 0)).otherwise(F.array("content"))
+        cut = self.with_headers(files).select("*", F.posexplode(pieces).alias("block_no", "block"))
+        return cut.drop("content").repartition(file_key, "block_no")
 
     def block_records(self) -> Column:
-        """The records of a row of `blocks`, each an array of cells with the missing ones null."""
+        """The records in a row of `blocks`, without the header, each an array of its cells as written."""
+        lines = F.regexp_extract_all("block", self._pattern(_RECORD), 0)
+        return F.transform(F.filter(lines, lambda line, place: F.col("block_no") + place > 0), self._cells)
 
-        def present(cell: Column) -> Column:
-            return F.when(~cell.isin(*self.missing), cell)
+    def records(self, blocks: DataFrame) -> DataFrame:
+        """One row per record: the block's other columns, `row_no` from 1, and `cells` with missing ones null."""
 
-        lines = F.regexp_extract_all("block", self._pattern(_RECORD), 0)
-        return F.transform(lines, lambda line: F.transform(self._cells(line), present))
+        def present(cells: Column) -> Column:
+            return F.transform(cells, lambda cell: F.when(~cell.isin(*self.missing), cell))
 
-    def records(self, files: DataFrame, file_key: str) -> DataFrame:
-        """One row per record of files from `with_headers`: the file's columns, `row_no` from 1 and `cells`."""
-        records = self.blocks(files, file_key).select(
-            "*", F.posexplode(self.block_records()).alias("place", "cells")
+        # The header takes up the first block's first place.
+        first_row_no = F.greatest(F.col("block_no").cast("bigint") * BLOCK_RECORDS, F.lit(1))
+        return (
+            blocks.select("*", F.posexplode(F.transform(self.block_records(), present)).alias("place", "cells"))
+            .withColumn("row_no", first_row_no + F.col("place"))
+            .drop("delimiter", "block_no", "block", "place")
         )
-        row_no = F.col("block_no").cast("bigint") * BLOCK_RECORDS + F.col("place") + 1
-        return records.withColumn("row_no", row_no).drop("delimiter", "block_no", "block", "place")
 
-    def _delimiter(self, header_line: Column) -> Column:
+    def _delimiter(self, content: Column) -> Column:
+        """The delimiter that is most frequent in the header line."""
         if len(self.delimiters) == 1:
             return F.lit(self.delimiters[0])
+        header_line = F.regexp_extract(content, rf"\A{_LINE_ENDS}([^\n]*)", 1)
         candidates = [
             F.struct(
-                F.length(F.replace(header_line, F.lit(delimiter))).alias("other_characters"),
+                F.octet_length(F.replace(header_line, F.lit(delimiter))).alias("other_bytes"),
                 F.lit(preference).alias("preference"),
                 F.lit(delimiter).alias("delimiter"),
             )
@@ -86,9 +97,9 @@ class Dialect:
         return F.least(*candidates)["delimiter"]
 
     def _cells(self, line: Column) -> Column:
-        raw = F.regexp_extract_all(F.concat(line, "delimiter"), self._pattern(_CELL), 1)
-        unquoted_line = F.split(line, F.col("delimiter"))
-        return F.when(line.contains('"'), F.transform(raw, _unquoted)).otherwise(unquoted_line)
+        with_quotes = F.regexp_extract_all(F.concat(line, "delimiter"), self._pattern(_CELL), 1)
+        plain = F.split(line, F.col("delimiter"))
+        return F.when(line.contains('"'), F.transform(with_quotes, _unquoted)).otherwise(plain)
 
     def _pattern(self, template: str) -> Column:
         *others, last = self.delimiters

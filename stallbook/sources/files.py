@@ -22,6 +22,7 @@ class Files:
         return system.makeQualified(location).toString()
 
     def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
         system, location = self._locate(path)
         return system.exists(location)
 
@@ -30,7 +31,14 @@ class Files:
         if not self.exists(path):
             raise FileNotFoundError(f"Input not found: {path}")
 
+    def children(self, folder: str) -> list[str]:
+        """The paths directly inside a folder, sorted; none if it does not exist."""
+        system, location = self._locate(folder)
+        entries = system.listStatus(location) if system.exists(location) else []
+        return sorted(entry.getPath().toString() for entry in entries)
+
     def read_text(self, path: str) -> str:
+        """A small file's whole content."""
         system, location = self._locate(path)
         stream = system.open(location)
         try:

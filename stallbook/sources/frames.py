@@ -1,6 +1,6 @@
-"""Constant DataFrames that the optimizer can see through, unlike those made from Python lists."""
+"""Constant DataFrames that the optimizer can see through, and columns with arbitrary names."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,3 +14,8 @@ def one_row(spark: SparkSession, schema: StructType, **values) -> DataFrame:
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty DataFrame, which joins and unions drop from their plans."""
     return spark.range(1).select(F.lit(None).cast(schema).alias("row")).select("row.*").where(F.lit(False))
+
+
+def column_named(name: str) -> Column:
+    """The column with exactly this name, even if it holds dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")

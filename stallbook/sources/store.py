@@ -2,21 +2,28 @@
 
 Plain Parquet has neither MERGE nor an atomic overwrite. So a job only ever writes new folders, and then
 publishes one small commit file that lists each table's folders. A job that stops earlier has changed
-nothing. An update writes just the changed rows, which a read lays over the older ones; its cost follows
-the size of the change, not of the table. Nothing is ever deleted from disk.
+nothing:
+
+    <store>/listings/<random name>/        what one write produced; never changed afterwards
+    <store>/_commits/000000000007.json     the folders that make up each table
+
+An update writes just the changed rows, which a read lays over the older ones with an anti join, so its
+cost follows the size of the change and not of the table. Nothing is ever deleted from disk.
 """
 
 import json
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from stallbook.operators.keyed import last_per_key
+from stallbook.operators.keyed import last_per_key, narrowed
 from stallbook.schemas import BOOLEAN, INT, Table, record
 from stallbook.sources.files import Files
 from stallbook.sources.frames import no_rows
@@ -34,9 +41,11 @@ class Written(NamedTuple):
 
 @dataclass
 class _Folders:
+    """A table's entry in a commit. `highest_id` is None for attached data that nobody has measured yet."""
+
     rows: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
-    highest_id: int = 0
+    highest_id: int | None = field(default=0, compare=False)
 
 
 class Snapshot:
@@ -47,6 +56,7 @@ class Snapshot:
         self._tables = tables
 
     def has(self, table: Table) -> bool:
+        """Whether the table was ever created."""
         return table.name in self._tables
 
     def read(self, table: Table) -> DataFrame:
@@ -66,15 +76,25 @@ class Snapshot:
             raise FileNotFoundError(f"The store has no table {table.name}")
         return self.read(table)
 
+    def unseen(self, table: Table, log: DataFrame) -> DataFrame:
+        """Each entry of a log once, unless the table holds its key. Entries with equal keys are copies."""
+        key = list(table.key)
+        entries = log.dropDuplicates(key)
+        if not self.has(table):
+            return entries
+        return entries.join(narrowed(self.read(table).select(key), log, key), key, "left_anti")
+
     def highest_id(self, table: Table) -> int:
-        """The highest `id` that the table ever held, at least 0. Ids of deleted rows stay taken."""
+        """The highest `id` that the table ever held, at least 0. Ids of deleted rows stay taken.
+
+        Every commit records it, so only freshly attached data is scanned.
+        """
         folders = self._tables.get(table.name, _Folders())
-        if not folders.rows and not folders.changes:
-            return folders.highest_id
-        stored = self._scan(table.schema, folders.rows + folders.changes).agg(F.max("id")).first()[0]
-        return max(folders.highest_id, stored or 0)
+        if folders.highest_id is None:
+            folders.highest_id = self._scan(table.schema, folders.rows + folders.changes).agg(_highest_id()).first()[0]
+        return folders.highest_id
 
-    def _scan(self, schema, paths: list[str]) -> DataFrame:
+    def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
     def _changes(self, table: Table) -> DataFrame:
@@ -95,13 +115,16 @@ class Transaction(Snapshot):
         super().__init__(spark, tables)
         self._root = root
 
-    def attach(self, table: Table, path: str) -> None:
-        """Start a table from existing Parquet data, which is neither copied nor ever changed."""
+    def attach(self, table: Table, source: str | Snapshot) -> None:
+        """Start a table from a Parquet path or from another store. The data is neither copied nor ever changed."""
         if self.has(table):
             raise ValueError(f"Table {table.name} exists already")
-        files = Files(self.spark)
-        files.require(path)
-        self._tables[table.name] = _Folders(rows=[files.absolute(path)])
+        if isinstance(source, Snapshot):
+            self._tables[table.name] = deepcopy(source._tables[table.name])
+        else:
+            files = Files(self.spark)
+            files.require(source)
+            self._tables[table.name] = _Folders(rows=[files.absolute(source)], highest_id=None)
 
     def append(self, table: Table, rows: DataFrame) -> Written:
         """Add rows under keys that the table never held, creating it if it is missing."""
@@ -126,7 +149,7 @@ class Transaction(Snapshot):
 
     def delete(self, table: Table, keys: DataFrame) -> Written:
         """Remove the rows with these keys, each given once."""
-        return self.merge(table, keys.select(*table.key), deleted=F.lit(True))
+        return self.merge(table, gathered(keys.select(*table.key)), deleted=F.lit(True))
 
     def replace(self, table: Table, rows: DataFrame) -> Written:
         """Make `rows` the table's whole content."""
@@ -136,23 +159,29 @@ class Transaction(Snapshot):
 
     def compact(self, table: Table) -> Written:
         """Rewrite the table as one folder of well-sized files, so that reading it is a plain scan again."""
-        return self.replace(table, self.require(table).hint("rebalance"))
+        return self.replace(table, gathered(self.require(table)))
 
     def _folders(self, table: Table) -> _Folders:
         return self._tables.setdefault(table.name, _Folders())
 
     def _write(self, table: Table, rows: DataFrame, listed_in: list[str]) -> Written:
         path = f"{self._root}/{table.name}/{uuid.uuid4().hex}"
-        tally = Observation()
-        rows.observe(tally, F.count("*").alias("rows")).write.parquet(path)
-        count = tally.get["rows"]
-        paths = [path] if count else []
+        tally, highest_id = Observation(), _highest_id() if table.has_ids else F.lit(0)
+        rows.observe(tally, F.count("*").alias("rows"), highest_id.alias("highest_id")).write.parquet(path)
+        measured, folders = tally.get, self._folders(table)
+        if folders.highest_id is not None:
+            folders.highest_id = max(folders.highest_id, measured["highest_id"])
+        paths = [path] if measured["rows"] else []
         listed_in.extend(paths)
-        return Written(self._scan(rows.schema, paths), count)
+        return Written(self._scan(rows.schema, paths), measured["rows"])
 
 
 class Store:
-    """A folder of tables. Of two jobs that write at once, the later commit fails with FileExistsError."""
+    """A folder of tables, for one writer at a time and any number of readers.
+
+    If two jobs do write at once, the later commit fails with FileExistsError. That is certain only on a
+    file system whose rename never overwrites, such as HDFS.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -173,20 +202,32 @@ class Store:
         return found
 
     def snapshot(self) -> Snapshot:
+        """All tables as of the latest commit."""
         return Snapshot(self.spark, self._load(self.version()))
 
     def read(self, table: Table) -> DataFrame:
+        """One table as of the latest commit; no rows if it does not exist yet."""
         return self.snapshot().read(table)
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the block's writes if it ends normally and changed anything."""
         version = self.version()
-        tables = self._load(version)
-        before = _describe(tables)
-        yield Transaction(self.spark, self.root, tables)
-        if _describe(tables) != before:
-            self._files.publish_text(self._commit_path(version + 1), _describe(tables))
+        before = self._load(version)
+        after = deepcopy(before)
+        yield Transaction(self.spark, self.root, after)
+        if after != before:
+            listed = {name: asdict(folders) for name, folders in after.items()}
+            self._files.publish_text(self._commit_path(version + 1), json.dumps(listed, indent=2, sort_keys=True))
+
+    def unused_folders(self) -> list[str]:
+        """The tables' folders that the latest commit does not list: replaced data, and writes of stopped jobs.
+
+        Their owner may remove them while no job is running.
+        """
+        tables = self._load(self.version())
+        used = {path for folders in tables.values() for path in folders.rows + folders.changes}
+        return [path for name in tables for path in self._files.children(f"{self.root}/{name}") if path not in used]
 
     def _commit_path(self, version: int) -> str:
         return f"{self.root}/_commits/{version:012d}.json"
@@ -196,5 +237,10 @@ class Store:
         return {name: _Folders(**folders) for name, folders in listed.items()}
 
 
-def _describe(tables: dict[str, _Folders]) -> str:
-    return json.dumps({name: asdict(folders) for name, folders in tables.items()}, indent=2, sort_keys=True)
+def gathered(rows: DataFrame) -> DataFrame:
+    """Rows in well-sized partitions. Without this, a few rows picked from a large scan make a file per task."""
+    return rows.hint("rebalance")
+
+
+def _highest_id() -> Column:
+    return F.greatest(F.max("id"), F.lit(0))

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from stallbook.functions.conditions import not_null
 from stallbook.functions.money import EXPENSES, INCOME
-from stallbook.functions.nulls import not_null
 from stallbook.listings.effects import ACTIONS, Effects
 from stallbook.operators.keyed import narrowed
 from stallbook.reports.dashboard import contributions, in_dollars

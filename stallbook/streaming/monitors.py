@@ -24,11 +24,20 @@ RUN_STATES = Table(
 )
 
 
-def watch_error_rates(store: Store, results: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the share of failing calls per kind in sliding windows. A repeated result counts once."""
-    calls = results.select("result_id", "answered_at", "call_kind", "error").dropDuplicates(["result_id"])
+def watch_error_rates(
+    store: Store, results: DataFrame, every: str | None = None, max_delay: str | None = None
+) -> StreamingQuery:
+    """Keep the share of failing calls per kind in sliding windows. A repeated result counts once.
+
+    By default a result counts however late it is, so every id is remembered. A `max_delay` such as
+    "7 days" bounds that state, at the price of ignoring results that are later still.
+    """
+    calls = results.select("result_id", "answered_at", "call_kind", "error")
+    if max_delay:
+        calls = calls.withWatermark("answered_at", max_delay)
     rates = (
-        calls.groupBy(F.window("answered_at", WINDOW_LENGTH, WINDOW_STEP), "call_kind")
+        calls.dropDuplicates(["result_id", "answered_at"])
+        .groupBy(F.window("answered_at", WINDOW_LENGTH, WINDOW_STEP), "call_kind")
         .agg(F.count("*").alias("calls"), F.count("error").alias("failures"))
         .withColumns({"window_start": F.col("window.start"), "failure_rate": F.col("failures") / F.col("calls")})
     )

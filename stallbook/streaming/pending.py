@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from stallbook.functions.nulls import not_null
+from stallbook.functions.conditions import not_null
 from stallbook.operators.keyed import narrowed
 from stallbook.schemas import LISTINGS, TEXT, Table, record
 from stallbook.sources.store import Store

@@ -3,8 +3,8 @@
 After a stop Spark may deliver the last batch again. Every job here makes that harmless by what it writes
 (the ledger, the applied ids, or totals that replace the earlier ones), so each row takes effect once.
 
-No stream sets a watermark, because rows count however late they are. State therefore grows with the number
-of keys, and belongs in the RocksDB state store, which `build_session` selects.
+By default no stream sets a watermark, because rows count however late they are. State therefore grows with
+the number of keys, and belongs in the RocksDB state store, which `build_session` selects.
 """
 
 from collections.abc import Callable

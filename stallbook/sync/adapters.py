@@ -65,7 +65,7 @@ def call_per_row(rows: DataFrame, call: Callable[[dict], object], keep: list[str
 
     def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            answers = [answer(row) for row in batch.to_pylist()]
+            answers = [answer(row) for row in _python_values(batch.to_struct_array())]
             replies = pa.array([reply for reply, _ in answers], pa.string())
             errors = pa.array([error for _, error in answers], pa.string())
             yield batch.select(keep).append_column("reply", replies).append_column("error", errors)
@@ -74,6 +74,18 @@ def call_per_row(rows: DataFrame, call: Callable[[dict], object], keep: list[str
     return rows.mapInArrow(answer_all, record(**kept, reply=TEXT, error=TEXT))
 
 
+def _python_values(column: pa.Array) -> list:
+    """`column.to_pylist()`, but with text converted a whole column at a time, which is several times faster."""
+    if pa.types.is_string(column.type):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    if not pa.types.is_struct(column.type) or not column.type.num_fields:
+        return column.to_pylist()
+    names = [field.name for field in column.type]
+    rows = zip(*map(_python_values, column.flatten()))
+    is_valid = column.is_valid().to_numpy(zero_copy_only=False)
+    return [dict(zip(names, row)) if valid else None for row, valid in zip(rows, is_valid)]
+
+
 def called_actions(pairs: DataFrame, adapters: Adapters) -> DataFrame:
     """Call the adapters for all pairs, and return the action rows of their answers."""
     upsert, delete = adapters.upsert, adapters.delete

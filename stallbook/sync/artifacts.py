@@ -77,15 +77,17 @@ class RunFolder:
         name = f"sync-{started_at.strftime(_STAMP)}-{uuid.uuid4().hex[:8]}"
         self.path = f"{log_dir}/{name}"
         self._log_entry = f"{log_dir}/{ROLLING_LOG}/{name}.txt"
+        self.counts = dict.fromkeys(ACTIONS, 0)
 
-    def write_actions(self, actions: DataFrame) -> dict[str, int]:
-        """Write the action rows, and count them by action in the same pass."""
+    def add_actions(self, actions: DataFrame) -> None:
+        """Write action rows, and add them to `counts` in the same pass."""
         tally = Observation()
-        actions.observe(tally, *action_counts()).write.json(f"{self.path}/actions")
-        counts = tally.get
-        return {action: counts[action] for action in ACTIONS}
+        actions.observe(tally, *action_counts()).write.json(f"{self.path}/actions", mode="append")
+        for action, count in tally.get.items():
+            self.counts[action] += count
 
     def read_actions(self) -> DataFrame:
+        """All action rows as they were written."""
         return self._spark.read.json(f"{self.path}/actions", ACTION_ROW)
 
     def write_summary(self, summary: Summary, csv_path: str | None = None) -> None:

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.nulls import not_null
+from stallbook.functions.conditions import any_of, not_null
 from stallbook.functions.text import is_blank
 from stallbook.session import checkpointed
 from stallbook.sync.items import COMPARED_FIELDS, item_key, listing_items
-from stallbook.sync.reconcile import changed_fields, compared_values, pair_listings
+from stallbook.sync.reconcile import compared_values, differences, pair_listings
 from stallbook.sync.remote import report_items
 
 # 2**16 registers: a standard error of 0.4%, in at most 64 KB.
@@ -21,8 +21,13 @@ def field_changes(listings: DataFrame, reports: DataFrame) -> DataFrame:
     pairs = pair_listings(listings, reports).where(not_null("local", "remote"))
     sides = {side: compared_values(pairs, side) for side in ("local", "remote")}
     values = [sides[side][name].alias(f"{side}_{name}") for name in COMPARED_FIELDS for side in sides]
-    listing_id, changed = F.col("local.id").alias("listing_id"), changed_fields(pairs).alias("changed")
-    return pairs.select("item_key", listing_id, changed, *values).where(F.size("changed") > 0)
+    differs = differences(pairs)
+    changed = F.array_compact(F.array(*[F.when(condition, name) for name, condition in differs.items()]))
+    return (
+        pairs.where(any_of(differs.values()))
+        .select("item_key", F.col("local.id").alias("listing_id"), changed.alias("changed"), *values)
+        .replace("", None)
+    )
 
 
 def _keyed_sides(listings: DataFrame, reports: DataFrame) -> list[DataFrame]:

@@ -10,15 +10,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampType
 
-from stallbook.functions.once import with_columns_once
-from stallbook.functions.text import first_filled, folded
+from stallbook.functions.text import first_filled
 from stallbook.functions.times import epoch_time, item_time
 from stallbook.operators.ordering import number_rows
 from stallbook.schemas import ITEM_TIME_FIELDS, TEXT, TIMESTAMP, record
-from stallbook.sources.delimited import Dialect, header_positions
+from stallbook.sources.csv_files import read_text_cells
 from stallbook.sources.files import Files
 from stallbook.sources.frames import no_rows
-from stallbook.sources.landing import read_files
 from stallbook.sync.view import for_sync
 
 # The columns that can match an item with the marketplace's, and those that can give it an id; best first.
@@ -30,13 +28,11 @@ COMPARED_FIELDS = ("sku", "title", "status", "list_price")
 # What a tool that prints a missing value leaves in an identifier.
 _PRINTED_NULL = "None"
 
-_ITEM_CSV = Dialect()
-
 
 def present(items: DataFrame, names: Iterable[str]) -> list[str]:
     """Those of `names` that the items have, in any case."""
     columns = {name.lower() for name in items.columns}
-    return [name for name in dict.fromkeys(names) if name in columns]
+    return [name for name in dict.fromkeys(names) if name.lower() in columns]
 
 
 def _first_text(items: DataFrame, names: Iterable[str]) -> Column:
@@ -69,13 +65,16 @@ def with_normal_ids(items: DataFrame, order: Sequence[str]) -> DataFrame:
 
     Adds `id_source`, which says which it was, and the row number as `ordinal`.
     """
-    identifier = F.nullif(_first_text(items, ID_COLUMNS), F.lit(_PRINTED_NULL))
-    sku = F.nullif(_first_text(items, ["sku"]), F.lit(_PRINTED_NULL))
+    identifier, sku = _own_ids(items)
     source = F.when(identifier.isNotNull(), "identifier").when(sku.isNotNull(), "sku").otherwise("position")
     normal_id = F.coalesce(identifier, sku, F.col("ordinal").cast("string"))
     return number_rows(items, order, "ordinal").withColumns({"id_source": source, "id": normal_id})
 
 
+def _own_ids(items: DataFrame) -> list[Column]:
+    return [F.nullif(_first_text(items, names), F.lit(_PRINTED_NULL)) for names in (ID_COLUMNS, ["sku"])]
+
+
 def listing_items(listings: DataFrame) -> DataFrame:
     """The listings as an item set, in which the highest id wins a key."""
     return for_sync(listings).withColumn("ordinal", F.col("id"))
@@ -89,25 +88,23 @@ def table_items(table: DataFrame) -> DataFrame:
     useful = present(table, (*KEY_COLUMNS, *COMPARED_FIELDS, *ITEM_TIME_FIELDS))
     numeric = {field.name.lower() for field in table.schema if isinstance(field.dataType, NumericType)}
     order = next((F.col(name) for name in ("line_no", "id") if name in numeric), F.monotonically_increasing_id())
-    return _in_order(table, useful, order)
+    return _identified(table.select(*useful, order.alias("_order")))
 
 
 def csv_items(spark: SparkSession, path: str) -> DataFrame:
     """An item CSV as an item set of unchanged text cells, under its headers in lower case.
 
-    A large list comes as a folder of parts with the same columns, which count in the order of their names.
+    The list may come as a folder of parts with the same header, which count in the order of their names.
     """
-    texts = read_files(spark, path).select("path", F.col("content").cast("string").alias("content"))
-    files = _ITEM_CSV.with_headers(texts).where(F.size("headers") > 0)
-    header = files.select(F.array_distinct(F.transform("headers", folded))).first()
-    names = header[0] if header else ["id"]
-    located = with_columns_once(files, {"positions": header_positions("headers", [[name] for name in names])})
-    cells = [F.try_element_at("cells", F.col("positions")[index]).alias(name) for index, name in enumerate(names)]
-    return _in_order(_ITEM_CSV.records(located, "path"), cells, F.struct("path", "row_no"))
+    return _identified(read_text_cells(spark, path, "_order"))
 
 
-def _in_order(rows: DataFrame, columns: Sequence[Column | str], order: Column) -> DataFrame:
-    return with_normal_ids(rows.select(*columns, order.alias("_order")), ["_order"]).drop("_order", "id_source")
+def _identified(rows: DataFrame) -> DataFrame:
+    """`with_normal_ids` by `_order`. Numbering takes a sort, which is spared unless some row needs its number."""
+    own_id = F.coalesce(*_own_ids(rows))
+    if rows.drop("_order").where(own_id.isNull()).isEmpty():
+        return rows.withColumns({"id": own_id, "ordinal": F.col("_order")}).drop("_order")
+    return with_normal_ids(rows, ["_order"]).drop("_order", "id_source")
 
 
 def load_items(spark: SparkSession, csv_path: str | None = None, table_name: str | None = None) -> DataFrame:

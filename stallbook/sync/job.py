@@ -1,16 +1,16 @@
 """A sync run: load and check both sides, compare or call the adapters, and leave the artifacts."""
 
 import logging
-from collections.abc import Sequence
-from contextlib import ExitStack
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import UTC, date, datetime
-from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.schemas import TEXT, record
+from stallbook.session import checkpointed
 from stallbook.sources.frames import no_rows, one_row
 from stallbook.sync.adapters import Adapters, Loader, called_actions
 from stallbook.sync.artifacts import RunFolder, Summary
@@ -58,17 +58,12 @@ class SyncRun:
     folder: str
 
 
-@dataclass(frozen=True)
-class _Side:
-    index: DataFrame
-    rows: int
-    recent: int
-    keyless: int
-
-
 class _LoadError(Exception):
+    """One side of the sync could not be read."""
+
     def __init__(self, side: str, cause: Exception):
-        super().__init__(str(cause).strip().partition("\n\tat ")[0] or type(cause).__name__)
+        without_stack_trace = str(cause).strip().partition("\n\tat ")[0]
+        super().__init__(without_stack_trace or type(cause).__name__)
         self.side = side
 
     def as_actions(self, spark: SparkSession) -> DataFrame:
@@ -76,9 +71,7 @@ class _LoadError(Exception):
         return one_row(spark, ACTION_ROW, **row)
 
 
-def run_sync(
-    spark: SparkSession, adapters: Adapters, log_dir: str, options: SyncOptions = MODES["dry_run"]
-) -> SyncRun:
+def run_sync(spark: SparkSession, adapters: Adapters, log_dir: str, options: SyncOptions = MODES["dry_run"]) -> SyncRun:
     """Run a sync, by default as a dry run. `summary.failed` tells whether any action is an error.
 
     Both sides are read to the end before the first action. If one does not load, the run's only action is
@@ -86,32 +79,50 @@ def run_sync(
     """
     started_at = datetime.now(UTC)
     folder = RunFolder(spark, log_dir, started_at)
-    local_rows = ()
-    with ExitStack() as cached:
-        load = partial(_load_side, cached, adapters, options)
-        try:
-            local = load("local", adapters.load_local, _since_day(options.since))
-            local_rows = (local.rows, local.recent)
-            logger.info("Local rows: %d, of which %d are synced", *local_rows)
-            if options.dry_run:
-                actions = _rehearsed(local)
-            else:
-                reachable = adapters.load_remote and not options.offline
-                remote = load("remote", adapters.load_remote if reachable else partial(_no_items, spark, options))
-                actions = _reconciled(local, remote, adapters, options)
-            if local.keyless:
-                unknown = action_columns("(unknown)", "skipped", "no-id-key")
-                actions = actions.union(spark.range(local.keyless).select(unknown))
-        except _LoadError as error:
-            logger.error("The %s items did not load: %s", error.side, error)
-            actions = error.as_actions(spark)
-        counts = folder.write_actions(actions)
-    summary = Summary(started_at, datetime.now(UTC), counts, adapters.names(), *local_rows)
+    try:
+        with _indexes(spark, adapters, options) as indexes:
+            local_rows = _write_actions(folder, indexes, adapters, options)
+    except _LoadError as error:
+        logger.error("The %s items did not load: %s", error.side, error)
+        # A new folder, which no task of the failed attempt can still write to.
+        folder, local_rows = RunFolder(spark, log_dir, started_at), ()
+        folder.add_actions(error.as_actions(spark))
+    summary = Summary(started_at, datetime.now(UTC), folder.counts, adapters.names(), *local_rows)
     folder.write_summary(summary, options.summary_csv)
     logger.log(logging.ERROR if summary.failed else logging.INFO, "Sync ended: %s", summary.log_line())
     return SyncRun(summary, folder.read_actions(), folder.path)
 
 
+@contextmanager
+def _indexes(spark: SparkSession, adapters: Adapters, options: SyncOptions) -> Iterator[dict[str, DataFrame]]:
+    """The index of each side that the run reads. A failure that a side causes becomes its `_LoadError`.
+
+    Spark reads lazily, so a damaged file shows only inside the block. Each side is then read on its own,
+    the local one first, to find which is at fault; a healthy run reads every source just once.
+    """
+    indexes = {}
+    try:
+        with _blaming("local"):
+            indexes["local"] = _index(adapters.load_local, adapters, options, _since_day(options.since))
+        if not options.dry_run:
+            with _blaming("remote"):
+                indexes["remote"] = _index(_remote_loader(spark, adapters, options), adapters, options)
+        yield indexes
+    except Exception:
+        for side, index in indexes.items():
+            with _blaming(side):
+                index.write.save(format="noop", mode="append")
+        raise
+
+
+@contextmanager
+def _blaming(side: str) -> Iterator[None]:
+    try:
+        yield
+    except Exception as error:
+        raise _LoadError(side, error) from error
+
+
 def _since_day(text: str | None) -> date | None:
     try:
         return datetime.strptime(text, "%Y-%m-%d").date() if text else None
@@ -120,44 +131,53 @@ def _since_day(text: str | None) -> date | None:
         return None
 
 
-def _no_items(spark: SparkSession, options: SyncOptions) -> DataFrame:
-    return no_rows(spark, record(**dict.fromkeys(options.key_columns, TEXT)))
-
-
-def _load_side(
-    cached: ExitStack, adapters: Adapters, options: SyncOptions, side: str, loader: Loader, since: date | None = None
-) -> _Side:
-    """Read one side to its end and keep its index. Cached, it stays partitioned by key for the join."""
-    try:
-        items = loader()
-        if not isinstance(items, DataFrame):
-            raise TypeError(f"The loader returned {type(items).__name__}, not a DataFrame")
-        if not present(items, options.key_columns):
-            raise ValueError(f"No identifying column: expected one of {', '.join(options.key_columns)}")
-        index = index_items(items, _needed_fields(items, adapters, options), since, options.key_columns)
-        cached.callback(index.persist().unpersist)
-        keyless = F.when(F.col("item_key").isNull(), F.col("recent"))
-        totals = index.agg(F.sum("rows"), F.sum("recent"), F.sum(keyless)).first()
-    except Exception as error:
-        raise _LoadError(side, error) from error
-    return _Side(index, *(total or 0 for total in totals))
+def _remote_loader(spark: SparkSession, adapters: Adapters, options: SyncOptions) -> Loader:
+    if adapters.load_remote and not options.offline:
+        return adapters.load_remote
+    return lambda: no_rows(spark, record(**dict.fromkeys(options.key_columns, TEXT)))
 
 
-def _needed_fields(items: DataFrame, adapters: Adapters, options: SyncOptions) -> list[str]:
+def _index(loader: Loader, adapters: Adapters, options: SyncOptions, since: date | None = None) -> DataFrame:
+    """Check what a loader returns, and index it with just the fields that this run needs."""
+    items = loader()
+    if not isinstance(items, DataFrame):
+        raise TypeError(f"The loader returned {type(items).__name__}, not a DataFrame")
+    if not present(items, options.key_columns):
+        raise ValueError(f"No identifying column: expected one of {', '.join(options.key_columns)}")
     if options.dry_run:
-        return []
-    if adapters.upsert:
-        return [name for name in items.columns if name != "ordinal"]
-    return present(items, COMPARED_FIELDS) or present(items, options.key_columns)
-
-
-def _rehearsed(local: _Side) -> DataFrame:
-    keys = local.index.where(F.col("item_key").isNotNull() & (F.col("recent") > 0))
+        fields = []
+    elif adapters.upsert:
+        fields = [name for name in items.columns if name != "ordinal"]
+    else:
+        fields = present(items, COMPARED_FIELDS) or present(items, options.key_columns)
+    return index_items(items, fields, since, options.key_columns)
+
+
+def _write_actions(
+    folder: RunFolder, indexes: dict[str, DataFrame], adapters: Adapters, options: SyncOptions
+) -> tuple[int, int]:
+    """Work out and write the run's actions. Returns the number of local rows before and after `since`."""
+    tally = Observation()
+    totals = {"rows": "rows", "kept": "recent", "keyless": F.when(F.isnull("item_key"), F.col("recent"))}
+    local = indexes["local"].observe(tally, *[F.zeroifnull(F.sum(rows)).alias(name) for name, rows in totals.items()])
+    actions = _rehearsed(local) if options.dry_run else _reconciled(local, indexes["remote"], adapters, options)
+    folder.add_actions(actions)
+    rows, kept, keyless = (tally.get[name] for name in totals)
+    if keyless:
+        unknown = action_columns("(unknown)", "skipped", "no-id-key")
+        folder.add_actions(local.sparkSession.range(keyless).select(unknown))
+    logger.info("Local rows: %d, of which %d are synced", rows, kept)
+    return rows, kept
+
+
+def _rehearsed(local: DataFrame) -> DataFrame:
+    keys = local.where(F.col("item_key").isNotNull() & (F.col("recent") > 0))
     return keys.select(action_columns(F.col("item_key"), "skipped", "dry-run"))
 
 
-def _reconciled(local: _Side, remote: _Side, adapters: Adapters, options: SyncOptions) -> DataFrame:
+def _reconciled(local: DataFrame, remote: DataFrame, adapters: Adapters, options: SyncOptions) -> DataFrame:
     if adapters.upsert is None:
-        return planned_actions(pair_up(local.index, remote.index, options.deletes))
-    deletes = options.deletes and adapters.delete is not None
-    return called_actions(pair_up(local.index, remote.index, deletes), adapters)
+        return planned_actions(pair_up(local, remote, options.deletes))
+    # Checkpointed, so that both sides have loaded in full before the first call goes out.
+    pairs = checkpointed(pair_up(local, remote, options.deletes and adapters.delete is not None))
+    return called_actions(pairs, adapters)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.nulls import not_null
+from stallbook.functions.conditions import not_null
 from stallbook.schemas import LISTINGS, LONG, TEXT, Table, record
 from stallbook.sources.store import Store, Written
 from stallbook.sync.items import COMPARED_FIELDS

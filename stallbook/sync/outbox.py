@@ -25,7 +25,7 @@ from stallbook.sync.remote import report_items
 
 WAVE_SIZE = 1_000_000
 # Beyond this, waves grow instead of multiplying.
-MAX_WAVES = 1_000
+MAX_WAVES = 64
 
 REQUEST = record(
     request_id=TEXT, item_key=TEXT, call_kind=TEXT, had_remote=BOOLEAN, **LISTINGS.types(*COMPARED_FIELDS)
@@ -77,9 +77,12 @@ def push_changes(
     with store.transaction() as transaction:
         requests = checkpointed(_requests(_changes(listings, reports, deletes), transaction.read(LAST_PUSHES)))
         waves = min(MAX_WAVES, math.ceil(requests.count() / wave_size)) or 1
-        wave = F.format_string(f"{uuid.uuid4().hex}-%04d", F.pmod(F.xxhash64("item_key"), F.lit(waves)))
-        # Sorted, so that reading one wave skips the others' row groups.
-        transaction.replace(OUTBOX, requests.withColumn("wave", wave).sort("wave", "request_id"))
+        key_hash = F.xxhash64("item_key")
+        wave_no = F.pmod(key_hash, F.lit(waves))
+        # Each wave gets files of its own, so reading one skips the others.
+        by_wave = requests.repartitionByRange(wave_no, key_hash)
+        wave = F.concat_ws("-", F.lit(uuid.uuid4().hex), wave_no.cast("string"))
+        transaction.replace(OUTBOX, by_wave.withColumn("wave", wave))
     _send_open_waves(store, connector)
     return store.read(LAST_PUSHES).drop("wave", "change")
 
@@ -94,7 +97,7 @@ def _changes(listings: DataFrame, reports: DataFrame, deletes: bool) -> DataFram
         F.when(action == "deleted", "delete").otherwise("upsert").alias("call_kind"),
         (action != "added").alias("had_remote"),
         *wanted,
-        F.sha2(F.to_json(F.struct("item_key", action, "remote.report_id", *wanted)), 256).alias("change"),
+        F.md5(F.to_json(F.struct("item_key", action, "remote.report_id", *wanted))).alias("change"),
     )
 
 
@@ -102,7 +105,7 @@ def _requests(changes: DataFrame, last_pushes: DataFrame) -> DataFrame:
     last = last_pushes.select("item_key", F.struct("change", "request_id", "action").alias("last"))
     is_repeat = F.equal_null("change", "last.change")
     # Chained to the key's previous request, an id is new even when a price goes back to an earlier value.
-    chained = F.sha2(F.concat_ws("/", "change", "last.request_id"), 256)
+    chained = F.coalesce(F.md5(F.concat("change", "last.request_id")), "change")
     return (
         changes.join(last, "item_key", "left")
         .where(~is_repeat | (F.col("last.action") == "errors"))
@@ -112,6 +115,7 @@ def _requests(changes: DataFrame, last_pushes: DataFrame) -> DataFrame:
 
 
 def _send_open_waves(store: Store, connector: Connector) -> None:
+    """Send each of the at most `MAX_WAVES` waves whose answers are not committed yet."""
     snapshot = store.snapshot()
     outbox = snapshot.read(OUTBOX)
     answered = snapshot.read(LAST_PUSHES).select("wave").distinct()

@@ -6,12 +6,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.nulls import not_null
+from stallbook.functions.conditions import any_of, not_null
 from stallbook.functions.numbers import loose_number, strict_number
+from stallbook.functions.once import with_columns_once
 from stallbook.functions.status import normalized_status
-from stallbook.functions.text import blank_to_null
 from stallbook.functions.times import utc_midnight
 from stallbook.schemas import TEXT
+from stallbook.sources.frames import column_named
 from stallbook.sync.items import COMPARED_FIELDS, KEY_COLUMNS, change_time, item_key, listing_items
 from stallbook.sync.outcomes import action_columns, call_reason
 from stallbook.sync.remote import report_items
@@ -29,7 +30,7 @@ def index_items(
     ordinal = F.col("ordinal") if "ordinal" in items.columns else F.monotonically_increasing_id()
     rows = items.select(
         item_key(items, key_columns).alias("item_key"),
-        F.struct(*[F.col(_quoted(name)) for name in fields]).alias("item"),
+        F.struct(*map(column_named, fields)).alias("item"),
         is_recent.alias("is_recent"),
         ordinal.alias("ordinal"),
     )
@@ -39,10 +40,6 @@ def index_items(
     return rows.groupBy("item_key").agg(*aggregates)
 
 
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
-
-
 def pair_up(local: DataFrame, remote: DataFrame, deletes: bool = True) -> DataFrame:
     """Join two indexes into `item_key`, `local` and `remote`, where the side that lacks the key is null.
 
@@ -65,14 +62,14 @@ def pair_listings(listings: DataFrame, reports: DataFrame) -> DataFrame:
 
 
 def compared_values(pairs: DataFrame, side: str) -> dict[str, Column]:
-    """The compared fields that one side has, as they are compared: status normalized, empty text as null."""
+    """The compared fields that one side has, as they are compared: status normalized, null text as empty."""
     types = {field.name.lower(): field.dataType for field in pairs.schema[side].dataType}
     values = {}
     for name in filter(types.__contains__, COMPARED_FIELDS):
         value = F.col(side)[name]
         if name != "list_price":
-            text = value.cast("string")
-            values[name] = blank_to_null(normalized_status(text) if name == "status" else text)
+            text = F.coalesce(value.cast("string"), F.lit(""))
+            values[name] = normalized_status(text) if name == "status" else text
         elif types[name] == TEXT:
             values[name] = F.coalesce(strict_number(value), loose_number(value))
         else:
@@ -80,11 +77,10 @@ def compared_values(pairs: DataFrame, side: str) -> dict[str, Column]:
     return values
 
 
-def changed_fields(pairs: DataFrame) -> Column:
-    """The names of the compared fields that both sides have and that differ. Null equals null."""
+def differences(pairs: DataFrame) -> dict[str, Column]:
+    """For each compared field that both sides have, whether it differs. Null equals null."""
     local, remote = compared_values(pairs, "local"), compared_values(pairs, "remote")
-    differing = [F.when(~local[name].eqNullSafe(remote[name]), name) for name in local if name in remote]
-    return F.array_compact(F.array(*differing).cast("array<string>"))
+    return {name: ~local[name].eqNullSafe(remote[name]) for name in local if name in remote}
 
 
 def with_action(pairs: DataFrame) -> DataFrame:
@@ -92,10 +88,10 @@ def with_action(pairs: DataFrame) -> DataFrame:
     action = (
         F.when(F.col("local").isNull(), "deleted")
         .when(F.col("remote").isNull(), "added")
-        .when(F.size(changed_fields(pairs)) > 0, "updated")
+        .when(any_of(differences(pairs).values()), "updated")
         .otherwise("skipped")
     )
-    return pairs.withColumn("action", action)
+    return with_columns_once(pairs, {"action": action})
 
 
 def planned_actions(pairs: DataFrame) -> DataFrame:

@@ -3,11 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stallbook.functions.conditions import not_null
 from stallbook.functions.documents import json_object
-from stallbook.functions.nulls import not_null
 from stallbook.functions.numbers import loose_count, loose_number
 from stallbook.functions.once import with_columns_once
-from stallbook.functions.text import first_filled
+from stallbook.functions.text import blank_to_null, first_filled
 from stallbook.operators.keyed import last_per_key
 from stallbook.sources.delimited import Dialect, header_positions, is_large
 
@@ -36,24 +36,28 @@ class IncompleteReports(Exception):
 
 
 def _blocks(reports: DataFrame) -> DataFrame:
-    files = REPORT_CSV.with_headers(reports.select("report_id", "fetched_at", "content").where(not_null("content")))
-    located = with_columns_once(files, {"positions": header_positions("headers", list(REPORT_HEADERS.values()))})
-    return REPORT_CSV.blocks(located.drop("headers"), "report_id")
+    downloaded = reports.select("report_id", "fetched_at", "content").where(not_null("content"))
+    positions = header_positions("headers", list(REPORT_HEADERS.values()))
+    return with_columns_once(REPORT_CSV.blocks(downloaded, "report_id"), {"positions": positions})
 
 
 def _block_items() -> Column:
-    def fields_of(cells: Column) -> Column:
-        return F.transform("positions", lambda position: F.try_element_at(cells, position))
+    """A block's records in which any of the fields is filled."""
 
-    records = F.transform(REPORT_CSV.block_records(), fields_of)
-    return F.filter(records, lambda fields: F.exists(fields, F.isnotnull))
+    def says_anything(cells: Column) -> Column:
+        return F.exists("positions", lambda position: F.try_element_at(cells, position) != "")
+
+    return F.filter(REPORT_CSV.block_records(), says_anything)
 
 
 def _items(blocks: DataFrame) -> DataFrame:
-    cells = {name: F.col("fields")[index] for index, name in enumerate(REPORT_HEADERS)}
-    typed = cells | {name: read(cells[name]) for name, read in _NUMBERS.items()}
-    typed["item_key"] = F.coalesce(cells["market_item_id"], cells["sku"])
-    return blocks.select("*", F.posexplode(_block_items()).alias("place", "fields")).withColumns(typed)
+    texts = {
+        name: blank_to_null(F.try_element_at("cells", F.col("positions")[index]))
+        for index, name in enumerate(REPORT_HEADERS)
+    }
+    typed = {name: read(name) for name, read in _NUMBERS.items()} | {"item_key": F.coalesce("market_item_id", "sku")}
+    records = blocks.select("*", F.posexplode(_block_items()).alias("place", "cells"))
+    return records.withColumns(texts).withColumns(typed)
 
 
 def report_items(reports: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ FILES = st.lists(st.lists(CELLS, max_size=4), max_size=9)
 
 
 def read(spark, *contents, dialect=VERBATIM):
-    return dialect.records(dialect.with_headers(uploads(spark, *contents)), "file_id")
+    return dialect.records(dialect.blocks(uploads(spark, *contents), "file_id"))
 
 
 @settings(max_examples=12, deadline=None, derandomize=True, database=None, suppress_health_check=list(HealthCheck))
