@@ -1,6 +1,6 @@
 """Declaring commands, and the options and readers that several of them share."""
 
-from argparse import Namespace
+from argparse import Namespace, RawTextHelpFormatter
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +30,9 @@ class Commands:
     def add_to(self, subcommands) -> None:
         for handler, options in self._declared:
             name = handler.__name__.rstrip("_").replace("_", "-")
-            parser = subcommands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+            parser = subcommands.add_parser(
+                name, help=handler.__doc__, description=handler.__doc__, formatter_class=RawTextHelpFormatter
+            )
             for flag, settings in options:
                 parser.add_argument(flag, **settings)
             parser.add_argument("-v", "--verbose", action="count", default=0, help="log more; -vv logs all")

@@ -90,15 +90,12 @@ def unused_folders(spark: SparkSession, options: Namespace) -> None:
         print(path)
 
 
-@command()
-def queries(spark: SparkSession, options: Namespace) -> None:
-    """List the named queries and what each returns."""
-    for name, function in named_queries().items():
-        print(f"{name:26}{inspect.getdoc(function).splitlines()[0]}")
+def _query_list() -> str:
+    return "\n".join(f"{name:26}{inspect.getdoc(function)}" for name, function in named_queries().items())
 
 
 @command(
-    option("name", "the query", choices=sorted(named_queries()), metavar="NAME"),
+    option("name", _query_list(), choices=sorted(named_queries()), metavar="NAME"),
     option("--data", "a store, or a folder with one TABLE.parquet per input table", required=True),
     OUTPUT,
 )

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.functions.numbers import is_number
+from stallbook.functions.money import money_sum
+from stallbook.functions.numbers import is_number, loose_number
 from stallbook.functions.times import export_date
 from stallbook.imports import layout
 from stallbook.imports.job import ImportPlan, ImportResult, plan_import
@@ -146,3 +147,20 @@ def value_loss(uploads: DataFrame) -> DataFrame:
         .select("file_id", F.inline("accounts"))
         .where(F.col("lost") > 0)
     )
+
+
+def lenient_gains(uploads: DataFrame) -> DataFrame:
+    """Per export and amount field, the decorated cells such as `$1,200.00` and the money that they hold.
+
+    An import stores these as 0 unless it reads with `lenient_money`.
+    """
+    cells = [field_cell(name).alias(name) for name in AMOUNTS if name in EXPORT_HEADERS]
+    return (
+        mapped_records(uploads, AS_MARKETPLACE)
+        .select("file_id", *cells)
+        .unpivot("file_id", None, "field", "cell")
+        .select("file_id", "field", F.when(~is_number("cell"), loose_number("cell")).alias("amount"))
+        .where(F.col("amount").isNotNull())
+        .groupBy("file_id", "field")
+        .agg(F.count("*").alias("cells"), money_sum("amount").alias("amount"))
+    )

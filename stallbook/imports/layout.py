@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.text import folded, trimmed
-from stallbook.schemas import LISTING_VALUES
+from stallbook.schemas import LISTING_VALUES, LISTINGS
 from stallbook.sources.delimited import Dialect, header_positions
 
 # The headers under which marketplace exports carry each field, best first.
@@ -121,6 +121,24 @@ def header_mapping(uploads: DataFrame) -> DataFrame:
     )
 
 
+def unknown_headers(uploads: DataFrame) -> DataFrame:
+    """The headers that mean nothing on their file's route, with how many files have them and the first of those.
+
+    An import drops such columns silently, so a renamed header shows here before anyone misses its values.
+    """
+    aliases = [name.lower() for names in EXPORT_HEADERS.values() for name in names]
+    is_known = F.when(F.col("route") == "marketplace", folded("header").isin(aliases)).otherwise(
+        F.col("header").isin(LISTINGS.columns)
+    )
+    return (
+        file_routes(uploads)
+        .select("file_id", "route", F.explode(F.array_distinct("headers")).alias("header"))
+        .where(~is_known)
+        .groupBy("route", "header")
+        .agg(F.count("*").alias("files"), F.min("file_id").alias("first_file_id"))
+    )
+
+
 def text_records(uploads: DataFrame) -> DataFrame:
     """Every record of every upload as one text cell per header; no type is guessed."""
     blocks = EXPORT_CSV.blocks(uploads, "file_id").withColumn("width", F.size("headers"))

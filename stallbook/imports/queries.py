@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.imports import audits, layout
-from stallbook.imports.job import ImportOptions, import_uploads, plan_import
+from stallbook.imports.job import REJECTED_RECORDS, ImportOptions, import_uploads, plan_import
 from stallbook.imports.ledger import record_uploads
 from stallbook.imports.orders import merge_orders
 from stallbook.imports.rows import AS_MARKETPLACE, listing_rows
@@ -33,6 +33,11 @@ def export_header_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     return layout.header_mapping(load(spark, data_dir, EXPORT_FILES))
 
 
+def unknown_export_headers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headers whose columns an import drops, and how many uploads have each."""
+    return layout.unknown_headers(load(spark, data_dir, EXPORT_FILES))
+
+
 def marketplace_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """All uploads read as marketplace exports, into typed and cleaned listing rows."""
     return listing_rows(load(spark, data_dir, EXPORT_FILES), AS_MARKETPLACE).select(*_ROW_COLUMNS)
@@ -86,6 +91,18 @@ def import_value_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.value_loss(load(spark, data_dir, EXPORT_FILES))
 
 
+def import_recoverable_money(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The amounts that only a lenient import can read, per upload and field."""
+    return audits.lenient_gains(load(spark, data_dir, EXPORT_FILES))
+
+
+def import_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Import the new uploads, and return the records that were set aside, with their cells."""
+    store = working_store(spark, data_dir, LISTINGS, IMPORT_LEDGER)
+    import_uploads(store, load(spark, data_dir, EXPORT_FILES))
+    return store.read(REJECTED_RECORDS)
+
+
 def merge_order_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark listed goods sold from uploaded order reports, and return the sales that were recorded."""
     changed = merge_orders(working_store(spark, data_dir, LISTINGS), load(spark, data_dir, EXPORT_FILES))

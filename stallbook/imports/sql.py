@@ -1,10 +1,14 @@
 """What the import's queries return, as DuckDB SQL for the tests."""
 
+from itertools import chain
+
 from stallbook.functions.sql import (
     csv_lines,
     each,
     export_date,
     header_positions,
+    loose_number,
+    money_sum,
     normalized_status,
     quoted,
     strict_number,
@@ -48,6 +52,14 @@ FROM files"""
 
 EXPORT_HEADER_MAPPING = header_positions(f"({_LINES})", EXPORT_HEADERS)
 
+UNKNOWN_EXPORT_HEADERS = f"""
+SELECT route, header, count(DISTINCT file_id) AS files, min(file_id) AS first_file_id
+FROM (SELECT file_id, route, unnest(headers) AS header FROM ({EXPORT_FILE_ROUTES}))
+WHERE if(route = 'marketplace',
+         lower({trimmed("header")}) NOT IN ({quoted(chain(*EXPORT_HEADERS.values())).lower()}),
+         header NOT IN ('id', {quoted(LISTING_VALUES)}))
+GROUP BY route, header"""
+
 _MAPPED_CELLS = f"""
 SELECT file_id, row_no, field, cells[position] AS cell, {strict_number("cell")} AS number,
        {whole_number("cell")} AS whole, {export_date("cell")} AS iso_day
@@ -176,6 +188,17 @@ SELECT file_id, field, count(*) AS filled, count(*) FILTER (is_lost) AS lost,
        min(row_no) FILTER (is_lost) AS first_row_no, arg_min(cell, row_no) FILTER (is_lost) AS example
 FROM checked GROUP BY file_id, field HAVING bool_or(is_lost)"""
 
+IMPORT_RECOVERABLE_MONEY = f"""
+SELECT file_id, field, count(*) AS cells, {money_sum("found")} AS amount
+FROM (SELECT *, {loose_number("cell")} AS found FROM ({_MAPPED_CELLS}))
+WHERE field IN ({quoted(_EXPORTED_AMOUNTS)}) AND number IS NULL AND found IS NOT NULL
+GROUP BY file_id, field"""
+
+IMPORT_QUARANTINE = f"""
+SELECT file_id, row_no, file_name, file_hash,
+       list_transform(cells, lambda cell: if(list_contains([{quoted(MISSING_TOKENS)}], cell), NULL, cell)) AS cells
+FROM ({RECORD_FATES}) JOIN ({_LINES}) USING (file_id, row_no) WHERE fate = 'rejected'"""
+
 MERGE_ORDER_EXPORTS = f"""
 WITH sales AS (
     FROM ({MARKETPLACE_ROWS}) JOIN export_files USING (file_id)

@@ -1 +1 @@
-"""Keeping the listings table: edits, repairs, search, export and duplicate detection."""
+"""Keeping the listings table: edits, repairs, search and duplicate detection."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.offers import audits
 from stallbook.offers.job import current_offers, upsert_responses
-from stallbook.offers.replies import sightings
+from stallbook.offers.replies import failures, sightings
 from stallbook.schemas import INVENTORY_REPORTS, LISTINGS, OFFER_RESPONSES, OFFERS
 from stallbook.sources.datasets import load, working_store
 
@@ -22,6 +22,11 @@ def offer_sightings(spark: SparkSession, data_dir: str) -> DataFrame:
     return sightings(load(spark, data_dir, OFFER_RESPONSES)).drop("fetched_at")
 
 
+def failed_offer_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The replies that failed or cannot be read, whose SKUs have to be asked for again."""
+    return failures(load(spark, data_dir, OFFER_RESPONSES))
+
+
 def upsert_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the replies into the offers table, and return it."""
     store = working_store(spark, data_dir, OFFERS)

@@ -68,3 +68,9 @@ def sightings_in(replies: DataFrame) -> DataFrame:
 def sightings(responses: DataFrame) -> DataFrame:
     """The offers seen in a log of responses, in which a repeated response counts once."""
     return sightings_in(parse_replies(responses.dropDuplicates(["response_id"])))
+
+
+def failures(responses: DataFrame) -> DataFrame:
+    """Each response that an upsert sets aside, once, with its `problem`."""
+    failed = parse_replies(responses).where(F.col("problem").isNotNull())
+    return failed.select("response_id", "sku", "fetched_at", "http_status", "problem").distinct()

@@ -22,6 +22,13 @@ FROM entries WHERE json_type(offer) = 'OBJECT'"""
 
 OFFER_SIGHTINGS = f"SELECT * EXCLUDE (fetched_at) FROM ({_TIMED_SIGHTINGS})"
 
+FAILED_OFFER_REPLIES = f"""
+SELECT DISTINCT response_id, sku, {utc("fetched_at")} AS fetched_at, http_status,
+       if(http_status >= 400, 'http_error', 'unreadable') AS problem
+FROM (SELECT *, try_cast(body AS JSON) AS reply FROM offer_responses)
+WHERE http_status >= 400 OR json_type(reply) IS DISTINCT FROM 'OBJECT'
+   OR json_type(reply, '$.offers') NOT IN ('ARRAY', 'NULL')"""
+
 UPSERT_OFFERS = f"""
 WITH seen AS ({_TIMED_SIGHTINGS})
 SELECT * FROM offers WHERE NOT EXISTS (FROM seen WHERE seen.offer_id = offers.offer_id)

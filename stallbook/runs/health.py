@@ -1,10 +1,11 @@
-"""How many runs finish and fail, and how long they take."""
+"""How many runs finish and fail, how long they take, and which get in each other's way."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.times import item_time, seconds_between, utc_day
 from stallbook.operators.medians import histogram_median, ranked_histogram
+from stallbook.operators.ordering import fold_in_order, sum_before
 
 
 def daily_health(runs: DataFrame, results: DataFrame) -> DataFrame:
@@ -32,3 +33,19 @@ def daily_health(runs: DataFrame, results: DataFrame) -> DataFrame:
         histogram_median().alias("median_sec"),
         F.max("value").alias("max_sec"),
     )
+
+
+def overlaps(runs: DataFrame) -> DataFrame:
+    """The finished runs that began while others of their source were `running`, and so may have sent twice.
+
+    A run is two steps, up at its start and down at its end, so a running sum replaces a join of all pairs.
+    At the same instant ends come first, and then starts by id.
+    """
+    timed = runs.withColumns({"start": item_time("started_at"), "end": item_time("ended_at")})
+    ends = [F.struct(F.col(name).alias("at"), F.lit(step).alias("step")) for name, step in (("start", 1), ("end", -1))]
+    steps = timed.select("id", "source", F.inline(F.when(F.col("start") < F.col("end"), F.array(*ends))))
+    return (
+        fold_in_order(steps, ["source"], ["at", "step", "id"], {"running": sum_before(F.col("step"))})
+        .where((F.col("step") > 0) & (F.col("running") > 0))
+        .select(F.col("id").alias("run_id"), "source", F.col("at").alias("began_at"), "running")
+    )

@@ -35,3 +35,8 @@ def run_health_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day and source, how many runs finish and fail, and how long they take."""
     runs = log.current_runs(load(spark, data_dir, SYNC_RUNS), load(spark, data_dir, RUN_EVENTS))
     return health.daily_health(runs, load(spark, data_dir, PUSH_RESULTS))
+
+
+def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The logged runs that began while another run of the same source was still going."""
+    return health.overlaps(load(spark, data_dir, SYNC_RUNS))

@@ -62,3 +62,11 @@ SELECT started::DATE AS run_day, source, count(*) AS runs, count(*) FILTER (ende
        sum(coalesce(items_seen, 0))::BIGINT AS items_seen,
        median(seconds) FILTER (seconds >= 0) AS median_sec, max(seconds) FILTER (seconds >= 0) AS max_sec
 FROM ({_timed(f"({RECORD_SYNC_RUNS})")}) GROUP BY run_day, source"""
+
+OVERLAPPING_RUNS = f"""
+WITH spans AS (FROM ({_timed("sync_runs")}) WHERE started < ended)
+SELECT r.id AS run_id, r.source, r.started AS began_at, count(*) AS running
+FROM spans r JOIN spans other
+  ON other.source IS NOT DISTINCT FROM r.source AND (other.started, other.id) < (r.started, r.id)
+ AND other.ended > r.started
+GROUP BY ALL"""

@@ -14,7 +14,7 @@ from stallbook.sources.datasets import load, working_store
 from stallbook.sync import audits, preflight, remote, view
 from stallbook.sync.adapters import Adapters
 from stallbook.sync.artifacts import SUMMARY_ROW
-from stallbook.sync.items import ID_COLUMNS, change_time, item_key, listing_items, with_normal_ids
+from stallbook.sync.items import ID_COLUMNS, change_time, item_key, listing_items, load_items, with_normal_ids
 from stallbook.sync.job import MODES, SyncOptions, run_sync
 from stallbook.sync.mirror import MIRROR, update_mirror
 from stallbook.sync.outbox import feed_connector, push_changes
@@ -62,6 +62,14 @@ def sync_since(spark: SparkSession, data_dir: str, since: date = SINCE) -> DataF
     return _sync(spark, data_dir, SyncOptions(deletes=True, since=since.isoformat()))
 
 
+def sync_from_view(spark: SparkSession, data_dir: str, since: date = SINCE) -> DataFrame:
+    """Rehearse a sync of recent changes whose local side is the published view, found by its name."""
+    view.publish_view(load(spark, data_dir, LISTINGS))
+    adapters = Adapters(partial(load_items, spark, table_name=view.SYNC_VIEW))
+    options = SyncOptions(dry_run=True, since=since.isoformat())
+    return run_sync(spark, adapters, scratch_folder(spark, "logs"), options).actions
+
+
 def sync_load_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sync only if every inventory report was downloaded; else the one action is the error."""
     return _sync(spark, data_dir, MODES["full"], _complete_reports)

@@ -93,6 +93,8 @@ SYNC_LISTINGS = f"SELECT {_ACTION_ROW} FROM ({_COMPARED})"
 SYNC_DRY_RUN = f"""
 SELECT DISTINCT item_key AS id, 'skipped' AS action, 'dry-run' AS reason, '' AS error FROM ({_KEYED_LISTINGS})"""
 
+SYNC_FROM_VIEW = f"{SYNC_DRY_RUN} WHERE {item_time('updated_at')} >= TIMESTAMP '2025-10-01'"
+
 SYNC_SINCE = f"""
 SELECT {_ACTION_ROW}
 FROM ({_compared(_newest_listings(item_time("updated_at") + " >= TIMESTAMP '2025-10-01'"))})

@@ -3,13 +3,14 @@
 import os
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from stallbook.operators import components, keyed, skew
 from stallbook.session import build_session
 from stallbook.sources import delimited
 from stallbook.sources.store import Store
 from tests.awkward_data import awkward_tables
-from tests.support import INPUT_TABLES, write_tables
+from tests.support import INPUT_TABLES, bottlenecks, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -69,9 +70,29 @@ def as_if_large(spark, monkeypatch):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def scalable_plans(monkeypatch):
+    """Fails the test if any plan that it runs, inside a job or for a result, has a step that cannot scale."""
+    found = set()
+
+    def checked(action):
+        def run(rows, *arguments, **options):
+            found.update(bottlenecks(rows))
+            return action(rows, *arguments, **options)
+
+        return run
+
+    for name in ("checkpoint", "collect", "toArrow"):
+        monkeypatch.setattr(DataFrame, name, checked(getattr(DataFrame, name)))
+    monkeypatch.setattr(DataFrame, "write", property(checked(DataFrame.write.fget)))
+    yield
+    assert not found
+
+
 @pytest.fixture(params=["small", "awkward", "empty"])
 def data_dir(request):
-    """Each kind of data in turn. The awkward tables are treated as if they were large."""
+    """Each kind of data in turn. The awkward tables are treated as if they were large, and their plans checked."""
     if request.param == "awkward":
         request.getfixturevalue("as_if_large")
+        request.getfixturevalue("scalable_plans")
     return request.getfixturevalue(f"{request.param}_data")

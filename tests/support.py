@@ -1,7 +1,10 @@
 """Building small tables and comparing results."""
 
+import io
 import math
+import re
 from collections import Counter
+from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -18,6 +21,12 @@ from stallbook.sources.store import Store
 INPUT_TABLES = {table.name: table for table in vars(schemas).values() if isinstance(table, Table)}
 READY_TASK = '{"status": "COMPLETED", "resultFileUrl": "https://reports.example/1"}'
 
+_BOTTLENECKS = {
+    "all pairs": "CartesianProduct|BroadcastNestedLoopJoin",
+    "Python per row": "BatchEvalPython",
+    "a window in one task": r"Window .*\n.*Sort .*\n.*Exchange SinglePartition",
+}
+
 
 class Stopped(Exception):
     """Stands for the loss of a job."""
@@ -96,6 +105,18 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     assert (found - wanted, wanted - found) == ({}, {})
 
 
+def plan_of(rows: DataFrame, mode: str = "simple") -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain(mode)
+    return printed.getvalue()
+
+
+def bottlenecks(rows: DataFrame) -> set[str]:
+    """The kinds of step in the physical plan that would not survive large data."""
+    plan = plan_of(rows)
+    return {name for name, pattern in _BOTTLENECKS.items() if re.search(pattern, plan)}
+
+
 def _comparable(value):
     if isinstance(value, dict | list):
         return tuple(map(_comparable, value.values() if isinstance(value, dict) else value))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stallbook.schemas import LONG, TEXT, Table, record
 from stallbook.sources import store as store_module
+from stallbook.sources.datasets import load, working_store
 from stallbook.sources.store import Store
 from tests.support import Stopped, frame, put, values
 
@@ -91,3 +92,36 @@ def test_attached_data_is_never_changed(spark, store, tmp_path):
         with pytest.raises(ValueError):
             transaction.attach(NOTES, source)
     assert (values(spark.read.parquet(source)), values(store.read(NOTES))) == ([(1, "old")], [(1, "new")])
+
+
+def test_attached_data_is_scanned_for_its_highest_id_only_once(spark, store, tmp_path):
+    notes(spark, {-5: "a", 7: "b"}).coalesce(1).write.parquet(str(tmp_path / "source"))
+    with store.transaction() as transaction:
+        transaction.attach(NOTES, str(tmp_path / "source"))
+        transaction.append(NOTES, notes(spark, {transaction.highest_id(NOTES) + 1: "c"}))
+    # Deliberately damaged, so that another scan would fail.
+    next((tmp_path / "source").glob("*.parquet")).write_text("made up")
+    assert store.snapshot().highest_id(NOTES) == 8
+
+
+def test_a_store_serves_as_a_data_folder_and_rehearsals_leave_it_alone(spark, store):
+    put(store, NOTES, [{"id": 1, "text": "old"}, {"id": 2}])
+    with store.transaction() as transaction:
+        transaction.delete(NOTES, notes(spark, {2: None}))
+    rehearsal = working_store(spark, store.root, NOTES)
+    with rehearsal.transaction() as transaction:
+        transaction.merge(NOTES, notes(spark, {1: "new"}))
+    assert (values(load(spark, store.root, NOTES)), values(rehearsal.read(NOTES))) == ([(1, "old")], [(1, "new")])
+    with pytest.raises(FileNotFoundError):
+        load(spark, store.root, OTHER)
+
+
+def test_unused_folders_are_those_of_replaced_data_and_stopped_jobs(spark, store):
+    put(store, NOTES, [{"id": 1, "text": "replaced"}])
+    with store.transaction() as transaction:
+        transaction.replace(NOTES, notes(spark, {2: "current"}))
+        transaction.merge(NOTES, notes(spark, {3: "current"}))
+    with pytest.raises(Stopped), store.transaction() as transaction:
+        transaction.append(NOTES, notes(spark, {4: "stopped"}))
+        raise Stopped
+    assert values(spark.read.parquet(*store.unused_folders()), "text") == ["replaced", "stopped"]

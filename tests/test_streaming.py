@@ -124,6 +124,15 @@ def test_error_rates_count_late_results_and_repeats_once(store, feed):
     assert [window[2:] for window in windows] == [(1, 0, 0.0), *[(2, 1, 0.5)] * 3, (1, 1, 1.0), *[(1, 0, 0.0)] * 4]
 
 
+def test_a_max_delay_ignores_only_results_that_are_later_still(store, feed):
+    def results(*minutes):
+        return [{"result_id": minute, "call_kind": "upsert", "answered_at": at(minute)} for minute in minutes]
+
+    job = partial(monitors.watch_error_rates, store, max_delay="1 day")
+    feed(job, schemas.PUSH_RESULTS, results(6_000), results(0, 5_000, 6_000))
+    assert values(store.read(monitors.ERROR_RATES), "calls") == [1] * 8
+
+
 def test_runs_are_paired_whichever_event_comes_first(store, feed):
     def events(*triples):
         return [{"run_id": run_id, "kind": kind, "happened_at": at(minute)} for run_id, kind, minute in triples]

@@ -132,6 +132,23 @@ def test_each_item_is_called_once_however_often_the_actions_are_read(sync, loade
     assert values(run.actions, "action") == values(run.actions, "action") == ["added", "deleted", "updated", "updated"]
 
 
+def test_adapters_get_items_as_plain_python_values(spark, sync):
+    def describe(item, match):
+        raise ValueError(f"{item} {match}")
+
+    items = spark.sql("VALUES ('a', NULL, 7L, 1.5D), ('b', 'é', NULL, NULL)").toDF("id", "title", "count", "price")
+    assert values(sync(Adapters(lambda: items, upsert=describe), MODES["full"]).actions, "error") == [
+        "{'id': 'a', 'title': None, 'count': 7, 'price': 1.5} None",
+        "{'id': 'b', 'title': 'é', 'count': None, 'price': None} None",
+    ]
+
+
+def test_a_failure_of_neither_side_is_raised(spark, loaders, tmp_path):
+    (tmp_path / "logs").write_text("a file where the log folder should be")
+    with pytest.raises(Exception, match="logs"):
+        run_sync(spark, Adapters(*loaders), str(tmp_path / "logs"), MODES["full"])
+
+
 def test_other_key_columns_match_by_sku_and_text_prices_compare_as_numbers(spark, sync):
     local = frame(spark, LOCAL_ITEMS, [{"id": "5", "sku": "A", "list_price": "1,200.50"}])
     adapters = Adapters(lambda: local, partial(report_items, reports(spark, "Item ID;SKU;Price\n8;A;1200.5")))
