@@ -4,7 +4,6 @@ import pkgutil
 from argparse import Namespace
 from dataclasses import fields
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -47,6 +46,12 @@ def _log_dir(store: Store, options: Namespace) -> str:
     return options.log_dir or f"{store.root}/logs"
 
 
+def _publish_view(store: Store) -> None:
+    snapshot = store.snapshot()
+    if snapshot.has(LISTINGS):
+        view.publish_view(snapshot.read(LISTINGS))
+
+
 @command(
     STORE,
     option("--reports", "file or folder of the inventory reports"),
@@ -89,8 +94,11 @@ def _adapters(store: Store, options: Namespace) -> Adapters:
         read = remote.complete_report_items if options.require_complete else remote.report_items
         return read(read_reports(store.spark, options))
 
-    other_items = partial(items.load_items, store.spark, options.items_csv, options.items_table)
-    load_local = other_items if options.items_csv or options.items_table else stored_listings
+    def item_list() -> DataFrame:
+        _publish_view(store)
+        return items.load_items(store.spark, options.items_csv, options.items_table, required=options.deletes)
+
+    load_local = item_list if options.items_csv or options.items_table else stored_listings
     return Adapters(
         options.load_local or load_local, options.load_remote or downloaded_reports, options.upsert, options.delete
     )
@@ -134,9 +142,7 @@ def mirror(spark: SparkSession, options: Namespace) -> None:
 )
 def verify_view(spark: SparkSession, options: Namespace) -> None:
     """Check that a sync source exists and has usable change times."""
-    snapshot = Store(spark, options.store).snapshot()
-    if snapshot.has(LISTINGS):
-        view.publish_view(snapshot.read(LISTINGS))
+    _publish_view(Store(spark, options.store))
     deliver(view.profile_view(spark, options.since, options.name), options)
 
 

@@ -76,11 +76,11 @@ def show(spark: SparkSession, options: Namespace) -> None:
     deliver(Store(spark, options.store).snapshot().require(_table(options)), options)
 
 
-@command(STORE, _TABLE)
+@command(STORE, _TABLE, option("--buckets", "bucket the rows by their key, at about 1 GB per bucket", type=int))
 def compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite a table as one folder, which makes reading it cheaper after many changes."""
     with Store(spark, options.store).transaction() as transaction:
-        print(f"rows={transaction.compact(_table(options)).count}")
+        print(f"rows={transaction.compact(_table(options), options.buckets).count}")
 
 
 @command(STORE)

@@ -4,6 +4,8 @@ Whole cents are held in doubles. Those add exactly up to 2**53 cents (90 trillio
 where a result in dollars stops having cents; they cannot overflow, and they sum much faster than decimals.
 """
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -34,6 +36,7 @@ def money_sum(amount: Column | str) -> Column:
     return dollars(F.sum(cents(amount)))
 
 
+@cache
 def net_profit_cents() -> Column:
     """What a listing's buyer paid, less shipping, fees and the cost of the goods. Tax plays no role."""
     return sum(map(cents, INCOME)) - sum(map(cents, EXPENSES))

@@ -28,10 +28,18 @@ def strict_number(text: Column | str) -> Column:
     return _cast_if(trimmed(text), _STRICT_NUMBER, "double")
 
 
-def whole_number(text: Column | str) -> Column:
-    """Read a strict number that is exactly a 64-bit integer: `2.0` and `1e3`, but not `1.5`."""
-    bare = trimmed(text)
-    return F.coalesce(_cast_if(bare, _INTEGER, "bigint"), F.when(is_number(text), bind(bare, _exactly_whole)))
+def plain_integer(text: Column | str) -> Column:
+    """Read digits with an optional sign as a 64-bit integer."""
+    return _cast_if(trimmed(text), _INTEGER, "bigint")
+
+
+def whole_number(text: Column | str, otherwise: Column | None = None) -> Column:
+    """Read a strict number that is exactly a 64-bit integer: `2.0` and `1e3`, while `1.5` gives null.
+
+    Text that is no number at all gives `otherwise`.
+    """
+    other_forms = F.when(is_number(text), bind(trimmed(text), _exactly_whole)).otherwise(otherwise)
+    return F.coalesce(plain_integer(text), other_forms)
 
 
 def loose_number(text: Column | str) -> Column:
@@ -43,7 +51,7 @@ def loose_number(text: Column | str) -> Column:
 
 def loose_count(text: Column | str) -> Column:
     """Read an integer that may have thousands commas: `1,000` gives 1000, `1.5` null."""
-    return _cast_if(trimmed(F.replace(text, F.lit(","), F.lit(""))), _INTEGER, "bigint")
+    return plain_integer(F.replace(text, F.lit(","), F.lit("")))
 
 
 def _cast_if(text: Column, pattern: str, kind: str) -> Column:
@@ -52,7 +60,7 @@ def _cast_if(text: Column, pattern: str, kind: str) -> Column:
 
 
 def _exactly_whole(number: Column) -> Column:
-    """A double would lose digits beyond 2**53, so this rounds as a decimal and checks that no digit changed."""
+    """A double would lose digits beyond 2**53. So the number is rounded as a decimal, and no digit may change."""
     rounded = number.try_cast("decimal(20,0)").try_cast("bigint")
     digits = _significant_digits(number)
     in_range = F.abs(number.try_cast("double")).between(1, 1e19)

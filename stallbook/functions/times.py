@@ -21,7 +21,10 @@ _EXPORT_DAYS = {
     r"[A-Za-z]{3} \d\d?, " + _YEAR: "MMM d, yyyy",
     r"[A-Za-z]{3}-\d\d-\d\d": "MMM-dd-yy",
 }
-_EXPORT_CLOCK = r"[ T]\d\d?(?::\d\d?){0,2}(?:\.\d+)?(?: ?[AaPp][Mm])?(?: ?[A-Z]{1,5})?(?: ?[-+]\d\d?(?::?\d\d)?)?"
+_EXPORT_CLOCK = (
+    r"[ T]\d\d?(?::\d\d?){0,2}(?:\.\d+)?(?: ?[AaPp][Mm])?"
+    r"(?: ?[A-Za-z][A-Za-z_/]*+)?(?: ?[-+]\d\d?(?::?\d\d)?)?"
+)
 
 _COMPACT_DAY = r"\A(\d{4})(\d\d)(\d\d)\z"
 _USUAL_TIME = _ISO_DAY + r"[ T]\d\d:\d\d:\d\d"

@@ -1,5 +1,7 @@
 """What an upload's header says: the kind of file it is, and which column holds which field."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -82,6 +84,7 @@ def _has_any(headers: Column | str, names) -> Column:
     return F.arrays_overlap(headers, F.lit(list(names)))
 
 
+@cache
 def route() -> Column:
     """The kind of file that `headers` belong to: marketplace, template (the table's own) or unmapped."""
     return (
@@ -91,6 +94,7 @@ def route() -> Column:
     )
 
 
+@cache
 def status_rule() -> Column:
     """Where an export's statuses come from: all are active, a column has them, or they are inferred."""
     bare = F.transform("headers", trimmed)

@@ -1,12 +1,13 @@
 """Typed listing rows from the records of uploads, marketplace exports and templates in one pass."""
 
 from dataclasses import dataclass
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.functions.conditions import any_of
-from stallbook.functions.numbers import is_number, loose_number, strict_number, whole_number
+from stallbook.functions.numbers import is_number, loose_number, plain_integer, strict_number, whole_number
 from stallbook.functions.once import with_columns_once
 from stallbook.functions.status import normalized_status
 from stallbook.functions.times import export_date
@@ -59,14 +60,12 @@ def mapped_records(uploads: DataFrame, reading: Reading = BY_ROUTE) -> DataFrame
             "status_rule": F.lit(reading.status_rule) if reading.status_rule else layout.status_rule(),
         }
     )
-    positions = header_positions("headers", [EXPORT_HEADERS.get(name, ()) for name in _FIELDS])
-    if not reading.as_marketplace:
-        by_name = F.transform(F.lit(list(_FIELDS)), lambda name: F.nullifzero(F.array_position("headers", name)))
-        positions = F.when(_is_export(), positions).otherwise(by_name.cast("array<int>"))
+    located = with_columns_once(blocks, {"positions": _positions(reading.as_marketplace)})
     mapped = (F.col("route") != "unmapped") & F.array_max("positions").isNotNull()
-    return EXPORT_CSV.records(with_columns_once(blocks, {"positions": positions}).withColumn("mapped", mapped))
+    return EXPORT_CSV.records(located.withColumn("mapped", mapped))
 
 
+@cache
 def field_cell(name: str) -> Column:
     """The text that a row of `mapped_records` holds for a field; null if it is missing or has no header."""
     return F.try_element_at("cells", _position(name))
@@ -78,18 +77,8 @@ def typed_records(uploads: DataFrame, reading: Reading = BY_ROUTE) -> DataFrame:
     Exports are cleaned: dates become ISO, statuses follow the file's rule and missing numbers become 0.
     Templates are taken as written. `id` is the id that a template carries, which an import never keeps.
     """
-    cells = {name: field_cell(name) for name in LISTINGS.columns}
-    typed = cells | {"id": whole_number(cells["id"])}
-    for name in AMOUNTS:
-        readers = (strict_number, loose_number) if reading.lenient_money else (strict_number,)
-        typed[name] = F.coalesce(*[read(cells[name]) for read in readers], _default_number(name))
-    for name in COUNTS:
-        typed[name] = F.coalesce(whole_number(cells[name]), F.when(~is_number(cells[name]), _default_number(name)))
-    for name in DATES:
-        typed[name] = F.when(_is_export(), export_date(cells[name]).cast("string")).otherwise(cells[name])
-    rejected = any_of(F.isnull(name) & is_number(cells[name]) for name in COUNTS)
-    records = mapped_records(uploads, reading).withColumns(typed)
-    return records.withColumns({"status": _status(), "rejected": rejected})
+    records = mapped_records(uploads, reading).withColumns(_typed_fields(reading.lenient_money))
+    return records.withColumns({"status": _status(), "rejected": _has_broken_count()})
 
 
 def listing_rows(uploads: DataFrame, reading: Reading = BY_ROUTE) -> DataFrame:
@@ -102,19 +91,49 @@ def with_stored_sku(rows: DataFrame) -> DataFrame:
     return rows.withColumn("sku", F.coalesce("sku", F.lit("")))
 
 
+@cache
 def _is_export() -> Column:
     return F.col("route") == "marketplace"
 
 
+@cache
+def _positions(as_marketplace: bool) -> Column:
+    """The column number of each of `_FIELDS`: by its aliases in an export, by its exact name in a template."""
+    if as_marketplace:
+        return header_positions("headers", [EXPORT_HEADERS.get(name, ()) for name in _FIELDS])
+    by_name = F.transform(F.lit(list(_FIELDS)), lambda name: F.nullifzero(F.array_position("headers", name)))
+    return F.when(_is_export(), _positions(True)).otherwise(by_name.cast("array<int>"))
+
+
 def _position(name: str) -> Column:
-    return F.col("positions")[_FIELDS.index(name)]
+    return F.get("positions", _FIELDS.index(name))
+
+
+@cache
+def _typed_fields(lenient_money: bool) -> dict[str, Column]:
+    cells = {name: field_cell(name) for name in LISTINGS.columns}
+    typed = cells | {"id": plain_integer(cells["id"])}
+    for name in AMOUNTS:
+        readers = (strict_number, loose_number) if lenient_money else (strict_number,)
+        typed[name] = F.coalesce(*[read(cells[name]) for read in readers], _default_number(name))
+    for name in COUNTS:
+        typed[name] = whole_number(cells[name], otherwise=_default_number(name))
+    for name in DATES:
+        typed[name] = F.when(_is_export(), export_date(cells[name]).cast("string")).otherwise(cells[name])
+    return typed
 
 
 def _default_number(name: str) -> Column:
     """0 in an export that has the field's column, and for fields that no export can have; else null."""
-    return F.when(_is_export() & _position(name).isNotNull() if name in EXPORT_HEADERS else _is_export(), 0)
+    return F.when(_is_export() & F.isnotnull(_position(name)) if name in EXPORT_HEADERS else _is_export(), 0)
+
+
+@cache
+def _has_broken_count() -> Column:
+    return any_of(F.isnull(name) & is_number(field_cell(name)) for name in COUNTS)
 
 
+@cache
 def _status() -> Column:
     return (
         F.when(~_is_export(), F.col("status"))

@@ -9,7 +9,7 @@ from stallbook.functions.status import has_status
 from stallbook.functions.text import is_blank, words
 from stallbook.operators.components import with_components
 from stallbook.operators.similarity import similar_sets
-from stallbook.operators.skew import salted_join
+from stallbook.operators.skew import hot_keys, salted_join
 from stallbook.session import checkpointed
 
 TITLE_SIMILARITY = Fraction(4, 5)
@@ -24,7 +24,7 @@ def identity_groups(listings: DataFrame) -> DataFrame:
     members = listings.select("id", "market_item_id", "sku")
     for name in ("market_item_id", "sku"):
         firsts = listings.where(~is_blank(name)).groupBy(name).agg(F.min("id").alias(f"first_by_{name}"))
-        members = salted_join(members, firsts, [name], "left").drop(name)
+        members = salted_join(members, firsts, [name], "left", hot_keys(listings, [name])).drop(name)
     by_item, by_sku = F.col("first_by_market_item_id"), F.col("first_by_sku")
     members = checkpointed(members.select("id", F.coalesce(by_sku, by_item, "id").alias("node"), by_item))
 

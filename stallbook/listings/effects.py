@@ -7,6 +7,7 @@ plus the additions that came later, and both parts are aggregates that Spark red
 
 from collections.abc import Collection, Iterable
 from dataclasses import dataclass
+from functools import cache, cached_property
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ ACTIONS = ("add", "edit", "metrics", "sold", "relist", "delete")
 EDIT_ORDER = ("edited_at", "edit_id")
 
 
+@cache
 def cleaned_form() -> dict[str, Column]:
     """An edit's form as it is stored: what was left as '' or as a price of 0 is null, a missing cost is 0."""
     typed = {name: F.col(f"form.{name}") for name in FORM_FIELDS}
@@ -35,10 +37,12 @@ class _Overwrite:
     values: dict[str, Column]
     only_if: Column | bool = True
 
+    @cached_property
     def applies(self) -> Column:
         return (F.col("action") == self.action) & self.only_if
 
 
+@cache
 def _overwrites() -> list[_Overwrite]:
     sale = {name: F.col(f"sale.{name}") for name in SALE_FIELDS}
     sale |= {name: blank_to_null(sale[name]) for name in ("buyer_username", "order_id")}
@@ -51,6 +55,7 @@ def _overwrites() -> list[_Overwrite]:
     ]
 
 
+@cache
 def _additions() -> dict[str, tuple[str, Column]]:
     return {
         **{name: ("metrics", F.zeroifnull(f"metrics.{name}")) for name in INTEREST_FIELDS},
@@ -84,11 +89,11 @@ class Effects:
         for writers, names in self._groups.items():
             written = F.coalesce(
                 *[
-                    F.when(writer.applies(), F.struct(*[writer.values[name].alias(name) for name in names]))
+                    F.when(writer.applies, F.struct(*[writer.values[name].alias(name) for name in names]))
                     for writer in writers
                 ]
             )
-            position = F.coalesce(*[F.when(writer.applies(), F.struct(*EDIT_ORDER)) for writer in writers])
+            position = F.coalesce(*[F.when(writer.applies, F.struct(*EDIT_ORDER)) for writer in writers])
             folded.append(F.max_by(written, position).alias(f"set_{names[0]}"))
         for name, (action, amount) in self._additions.items():
             stands = after_last_form if name in FORM_FIELDS else True
@@ -100,9 +105,9 @@ class Effects:
         """The new value of each column that these edits can change."""
         values = {}
         for names in self._groups.values():
-            last = F.col(f"set_{names[0]}")
-            values |= {name: F.when(last.isNotNull(), last[name]).otherwise(F.col(name)) for name in names}
+            last = f"set_{names[0]}"
+            values |= {name: F.nvl2(last, f"{last}.{name}", name) for name in names}
         for name in self._additions:
-            base = values.get(name, F.col(name))
+            base = values.get(name, name)
             values[name] = F.coalesce(F.zeroifnull(base) + F.col(f"added_{name}"), base)
         return values

@@ -10,7 +10,7 @@ from stallbook.functions.conditions import not_null
 from stallbook.functions.status import has_status
 from stallbook.functions.times import item_time, utc_midnight
 from stallbook.offers.replies import SIGHTING_ORDER
-from stallbook.operators.keyed import last_per_key
+from stallbook.operators.keyed import last_per_key, narrowed
 from stallbook.operators.ordering import fold_in_order, previous
 from stallbook.operators.skew import salted_join
 from stallbook.schemas import BUSINESS_KEY
@@ -43,7 +43,9 @@ def price_changes(sightings: DataFrame) -> DataFrame:
 def listing_drift(offers: DataFrame, listings: DataFrame) -> DataFrame:
     """Active offers that disagree with the newest listing of their item number and SKU, and how."""
     live = _active(offers).where(not_null("offer_id")).withColumnRenamed("listing_id", "market_item_id")
+    live = checkpointed(live.select("offer_id", *BUSINESS_KEY, "price_value", "price_currency", "available_quantity"))
     stored = listings.select("id", *BUSINESS_KEY, "status", "list_price", "quantity").where(not_null(*BUSINESS_KEY))
+    newest = last_per_key(narrowed(stored, live, BUSINESS_KEY), BUSINESS_KEY, ["id"])
     problem = (
         F.when(F.col("id").isNull(), "no_listing")
         .when(~F.col("status").eqNullSafe("listed"), "not_listed")
@@ -51,7 +53,7 @@ def listing_drift(offers: DataFrame, listings: DataFrame) -> DataFrame:
         .when(F.col("available_quantity") != F.col("quantity"), "quantity")
     )
     return (
-        salted_join(live, last_per_key(stored, BUSINESS_KEY, ["id"]), BUSINESS_KEY, "left")
+        salted_join(live, newest, BUSINESS_KEY, "left")
         .select("offer_id", "sku", F.col("id").alias("local_id"), problem.alias("problem"))
         .where(not_null("problem"))
     )

@@ -1,6 +1,7 @@
 """From replies about one SKU's offers to one typed row per offer seen."""
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,16 +24,20 @@ _OFFER = """struct<
 def parse_replies(responses: DataFrame) -> DataFrame:
     """Add `offers`, and `problem` (http_error, unreadable or null). Only a reply with a problem keeps its `body`."""
     succeeded = F.col("http_status") < 400
+    problem = F.when(~succeeded, "http_error").when(F.col("offers").isNull(), "unreadable")
+    judged = {"problem": problem, "body": F.when(problem.isNotNull(), F.col("body"))}
+    return with_columns_once(responses, {"offers": F.when(succeeded, _offers())}).withColumns(judged)
+
+
+@cache
+def _offers() -> Column:
     # One misshapen entry fails a typed read of the whole list, which is then read entry by entry. A variant
     # tells an object from text that looks like one, but cannot hold an object with a repeated member.
-    offers = F.coalesce(
+    return F.coalesce(
         _offer_list(_OFFER, lambda entry: entry),
         _offer_list("variant", lambda entry: F.try_variant_get(entry, "$", _OFFER)),
         _offer_list("string", lambda entry: F.when(entry.startswith("{"), F.from_json(entry, _OFFER))),
     )
-    problem = F.when(~succeeded, "http_error").when(F.col("offers").isNull(), "unreadable")
-    judged = {"problem": problem, "body": F.when(problem.isNotNull(), F.col("body"))}
-    return with_columns_once(responses, {"offers": F.when(succeeded, offers)}).withColumns(judged)
 
 
 def _offer_list(entry_type: str, as_offer: Callable[[Column], Column]) -> Column:

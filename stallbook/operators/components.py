@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.operators.skew import salted_join
+from stallbook.operators.skew import HotKeys, hot_keys, salted_join
 from stallbook.session import checkpointed, ship_by_value
 
 # A task works through its edges in chunks of about this many, which bounds its memory.
@@ -32,8 +32,9 @@ def with_components(rows: DataFrame, edges: DataFrame) -> DataFrame:
     renamings = []
     while not edges.isEmpty():
         renamings.append(checkpointed(_lowest_visible(edges)))
+        hubs = hot_keys(edges.select(F.explode(F.array("a", "b")).alias("node")), ["node"])
         for end in ("a", "b"):
-            edges = _renamed(edges, end, renamings[-1])
+            edges = _renamed(edges, end, renamings[-1], hot=hubs)
         edges = edges.where(F.col("a") != F.col("b"))
         edges = checkpointed(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     if not renamings:
@@ -46,12 +47,14 @@ def with_components(rows: DataFrame, edges: DataFrame) -> DataFrame:
     return _renamed(rows, "node", composed, len(renamings)).withColumnRenamed("node", "component")
 
 
-def _renamed(rows: DataFrame, column: str, renaming: DataFrame, passes: int = 1) -> DataFrame:
+def _renamed(
+    rows: DataFrame, column: str, renaming: DataFrame, passes: int = 1, hot: HotKeys | None = None
+) -> DataFrame:
     # A node that a pass did not see is just hashed. On one bigint, xxhash64 is a permutation: no collisions.
     unmerged = F.col(column)
     for _ in range(passes):
         unmerged = F.xxhash64(unmerged)
-    joined = salted_join(rows, renaming.select("node", "name").toDF(column, "_new"), [column], "left")
+    joined = salted_join(rows, renaming.select("node", "name").toDF(column, "_new"), [column], "left", hot)
     return joined.withColumn(column, F.coalesce("_new", unmerged)).drop("_new")
 
 

@@ -40,8 +40,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     Spark's own estimate of a derived table is often far too high, and adaptive execution learns the true
     size only after it has shuffled the other side.
     """
-    size = sum(F.zeroifnull(F.octet_length(rows[name].cast("string"))) + _CELL_BYTES for name in rows.columns)
-    return (rows.agg(F.sum(size)).first()[0] or 0) <= BROADCAST_BYTES
+    return rows.agg(_total_bytes(rows)).first()[0] <= BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -50,10 +49,20 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
 
 
 def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """`table` cut down to the keys of `batch` if these fit a broadcast, else all of it.
+    """`table` cut down to the keys of `batch` if these fit a broadcast, else only to their range.
 
     An outer or anti join from a batch to a table shuffles the whole table, however small the batch. After
     this step it shuffles only the rows that match. `batch` is read twice, so it should be cheap to read.
     """
     wanted = batch.select(*keys)
-    return table.join(F.broadcast(wanted), list(keys), "left_semi") if fits_broadcast(wanted) else table
+    numbers = [name for name, kind in wanted.dtypes if kind == "bigint"]
+    size, *ranges = wanted.agg(_total_bytes(wanted), *[F.struct(F.min(name), F.max(name)) for name in numbers]).first()
+    # Ids rise over time, so the range of a recent batch lets the scan skip the table's older files.
+    for name, (lowest, highest) in zip(numbers, ranges):
+        table = table.where(F.col(name).between(lowest, highest))
+    return table.join(F.broadcast(wanted), list(keys), "left_semi") if size <= BROADCAST_BYTES else table
+
+
+def _total_bytes(rows: DataFrame) -> Column:
+    text = F.concat_ws("", *[rows[name].cast("string") for name in rows.columns])
+    return F.zeroifnull(F.sum(F.octet_length(text) + _CELL_BYTES * len(rows.columns)))

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stallbook.operators.ordering import fold_in_order, sum_before, sum_overall
+from stallbook.session import checkpointed
 
 
 def ranked_histogram(rows: DataFrame, keys: Sequence[str], value: Column, *partials: Column) -> DataFrame:
@@ -15,7 +16,8 @@ def ranked_histogram(rows: DataFrame, keys: Sequence[str], value: Column, *parti
     """
     histogram = rows.groupBy(*keys, value.alias("value")).agg(F.count(value).alias("_times"), *partials)
     times = F.col("_times")
-    return fold_in_order(histogram, keys, ["value"], {"_below": sum_before(times), "_size": sum_overall(times)})
+    ranks = {"_below": sum_before(times), "_size": sum_overall(times)}
+    return fold_in_order(checkpointed(histogram), keys, ["value"], ranks)
 
 
 def histogram_median() -> Column:

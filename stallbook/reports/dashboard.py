@@ -1,5 +1,7 @@
 """The dashboard's headline figures."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from stallbook.functions.status import has_status
 from stallbook.listings.search import ListingFilter
 
 
+@cache
 def contributions() -> dict[str, Column]:
     """What one listing adds to each figure. Money is in whole cents, so it can be taken off again exactly."""
     is_sold = has_status("sold")

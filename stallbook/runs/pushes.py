@@ -12,7 +12,7 @@ _ANSWER_ORDER = ("answered_at", "result_id")
 
 def outcomes(results: DataFrame) -> DataFrame:
     """Each answer once, as one of a sync's five actions with its reason and error."""
-    answers = results.dropDuplicates(["result_id"]).withColumns(reply_outcome())
+    answers = results.drop("answered_at").distinct().withColumns(reply_outcome())
     return answers.select("result_id", "run_id", "item_key", "action", "reason", "error")
 
 
@@ -24,8 +24,7 @@ def retry_queue(results: DataFrame) -> DataFrame:
     position = F.struct(*_ANSWER_ORDER)
     failed = results.where(F.col("error").isNotNull()).drop("had_remote", "reply")
     successes = results.where(F.col("error").isNull()).groupBy("item_key").agg(F.max(position).alias("success"))
-    failures = failed.dropDuplicates(["result_id"])
-    compared = salted_join(failures, successes, ["item_key"], "left", hot_keys(failed, ["item_key"]))
+    compared = salted_join(failed.distinct(), successes, ["item_key"], "left", hot_keys(failed, ["item_key"]))
     series = compared.where(F.col("success").isNull() | (position > F.col("success"))).drop("success")
     totals = F.count("*").alias("failures"), F.min("answered_at").alias("failing_since")
     queue = last_per_key(series, ["item_key"], _ANSWER_ORDER, *totals)

@@ -23,11 +23,12 @@ def load(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 def working_store(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
     """A new store in the shared folder that starts from these tables, so that jobs leave the data as it is."""
-    committed = Store(spark, data_dir).snapshot()
     store = Store(spark, scratch_folder(spark, "store"))
     with store.transaction() as transaction:
+        transaction.attach_all(Store(spark, data_dir).snapshot())
         for table in tables:
-            transaction.attach(table, committed if committed.has(table) else _path(data_dir, table))
+            if not transaction.has(table):
+                transaction.attach(table, _path(data_dir, table))
     return store
 
 

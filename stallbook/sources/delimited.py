@@ -12,6 +12,7 @@ cell protect delimiters, line breaks and doubled quotes; any other quote or back
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,11 +46,10 @@ class Dialect:
         unmarked = F.when(content.startswith(BYTE_ORDER_MARK), F.substr(content, F.lit(2))).otherwise(content)
         located = (
             files.withColumn("content", unmarked)
-            .withColumn("delimiter", self._delimiter(content))
-            .withColumn("header", F.regexp_substr(content, self._pattern(_RECORD)))
+            .withColumn("delimiter", self._delimiter)
+            .withColumn("header", F.regexp_substr(content, self._record_pattern))
         )
-        headers = F.coalesce(self._cells(F.col("header")), F.array().cast("array<string>"))
-        return with_columns_once(located, {"headers": headers}).drop("header")
+        return with_columns_once(located, {"headers": self._header_cells}).drop("header")
 
     def blocks(self, files: DataFrame, file_key: str) -> DataFrame:
         """`with_headers`, with `content` cut into blocks of whole records (`block_no`, `block`).
@@ -62,30 +62,43 @@ class Dialect:
         cut = self.with_headers(files).select("*", F.posexplode(pieces).alias("block_no", "block"))
         return cut.drop("content").repartition(file_key, "block_no")
 
-    def block_records(self) -> Column:
-        """The records in a row of `blocks`, without the header, each an array of its cells as written."""
-        lines = F.regexp_extract_all("block", self._pattern(_RECORD), 0)
-        return F.transform(F.filter(lines, lambda line, place: F.col("block_no") + place > 0), self._cells)
-
     def records(self, blocks: DataFrame) -> DataFrame:
         """One row per record: the block's other columns, `row_no` from 1, and `cells` with missing ones null."""
-
-        def present(cells: Column) -> Column:
-            return F.transform(cells, lambda cell: F.when(~cell.isin(*self.missing), cell))
-
         # The header takes up the first block's first place.
         first_row_no = F.greatest(F.col("block_no").cast("bigint") * BLOCK_RECORDS, F.lit(1))
         return (
-            blocks.select("*", F.posexplode(F.transform(self.block_records(), present)).alias("place", "cells"))
+            blocks.select("*", F.posexplode(self._block_values).alias("place", "cells"))
             .withColumn("row_no", first_row_no + F.col("place"))
             .drop("delimiter", "block_no", "block", "place")
         )
 
-    def _delimiter(self, content: Column) -> Column:
+    @cached_property
+    def block_records(self) -> Column:
+        """The records in a row of `blocks`, without the header, each an array of its cells as written."""
+        lines = F.regexp_extract_all("block", self._record_pattern, 0)
+        return F.transform(F.filter(lines, lambda line, place: F.col("block_no") + place > 0), self._cells)
+
+    @cached_property
+    def _block_values(self) -> Column:
+        def without_missing(cells: Column) -> Column:
+            return F.transform(cells, lambda cell: F.when(~cell.isin(*self.missing), cell))
+
+        return F.transform(self.block_records, without_missing)
+
+    @cached_property
+    def _header_cells(self) -> Column:
+        return F.coalesce(self._cells(F.col("header")), F.array().cast("array<string>"))
+
+    @cached_property
+    def _record_pattern(self) -> Column:
+        return self._pattern(_RECORD)
+
+    @cached_property
+    def _delimiter(self) -> Column:
         """The delimiter that is most frequent in the header line."""
         if len(self.delimiters) == 1:
             return F.lit(self.delimiters[0])
-        header_line = F.regexp_extract(content, rf"\A{_LINE_ENDS}([^\n]*)", 1)
+        header_line = F.regexp_extract("content", rf"\A{_LINE_ENDS}([^\n]*)", 1)
         candidates = [
             F.struct(
                 F.octet_length(F.replace(header_line, F.lit(delimiter))).alias("other_bytes"),

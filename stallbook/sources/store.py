@@ -12,11 +12,13 @@ cost follows the size of the change and not of the table. Nothing is ever delete
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -25,9 +27,12 @@ from pyspark.sql.types import StructType
 
 from stallbook.operators.keyed import last_per_key, narrowed
 from stallbook.schemas import BOOLEAN, INT, Table, record
+from stallbook.sources.buckets import read_buckets, write_buckets
 from stallbook.sources.files import Files
 from stallbook.sources.frames import no_rows
 
+logger = logging.getLogger(__name__)
+
 # With more folders of changes than this, a merge first folds them into one.
 MAX_CHANGE_FOLDERS = 16
 
@@ -41,10 +46,16 @@ class Written(NamedTuple):
 
 @dataclass
 class _Folders:
-    """A table's entry in a commit. `highest_id` is None for attached data that nobody has measured yet."""
+    """A table's entry in a commit.
+
+    rows: folders of appended rows. If `buckets` is set, the first has that many buckets by the table's key.
+    changes: folders of replaced and deleted rows, oldest first.
+    highest_id: None for attached data that nobody has measured yet.
+    """
 
     rows: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
+    buckets: int | None = None
     highest_id: int | None = field(default=0, compare=False)
 
 
@@ -62,13 +73,13 @@ class Snapshot:
     def read(self, table: Table) -> DataFrame:
         """The table's rows; none if it does not exist yet."""
         folders = self._tables.get(table.name, _Folders())
-        rows = self._scan(table.schema, folders.rows)
-        if not folders.changes:
-            return rows
-        # The anti join is against plain files, so Spark broadcasts them by their size or splits hot keys.
-        untouched = rows.join(self._changes(table).select(*table.key), list(table.key), "left_anti")
-        current = self._last_changes(table).where(~F.col("_deleted"))
-        return untouched.select(table.columns).unionByName(current.select(table.columns))
+        parts = self._appended(table, folders)
+        if folders.changes:
+            # The anti join is against plain files, so Spark broadcasts them by their size or splits hot keys.
+            changed_keys = self._changes(table).select(*table.key)
+            untouched = [rows.join(changed_keys, list(table.key), "left_anti") for rows in parts]
+            parts = [*untouched, self._last_changes(table).where(~F.col("_deleted"))]
+        return reduce(DataFrame.union, [rows.selectExpr(table.columns) for rows in parts])
 
     def require(self, table: Table) -> DataFrame:
         """`read`, for callers that must not mistake a missing table, or a mistyped store, for an empty one."""
@@ -97,6 +108,13 @@ class Snapshot:
     def _scan(self, schema: StructType, paths: list[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*paths) if paths else no_rows(self.spark, schema)
 
+    def _appended(self, table: Table, folders: _Folders) -> list[DataFrame]:
+        if not folders.buckets:
+            return [self._scan(table.schema, folders.rows)]
+        first, *later = folders.rows
+        bucketed = read_buckets(self.spark, first, table.schema, table.key, folders.buckets)
+        return [bucketed, self._scan(table.schema, later)]
+
     def _changes(self, table: Table) -> DataFrame:
         schema = record(**table.types(), _deleted=BOOLEAN, _change_no=INT)
         return self._scan(schema, self._tables[table.name].changes)
@@ -115,16 +133,17 @@ class Transaction(Snapshot):
         super().__init__(spark, tables)
         self._root = root
 
-    def attach(self, table: Table, source: str | Snapshot) -> None:
-        """Start a table from a Parquet path or from another store. The data is neither copied nor ever changed."""
+    def attach(self, table: Table, path: str) -> None:
+        """Start a table from existing Parquet data, which is neither copied nor ever changed."""
         if self.has(table):
             raise ValueError(f"Table {table.name} exists already")
-        if isinstance(source, Snapshot):
-            self._tables[table.name] = deepcopy(source._tables[table.name])
-        else:
-            files = Files(self.spark)
-            files.require(source)
-            self._tables[table.name] = _Folders(rows=[files.absolute(source)], highest_id=None)
+        files = Files(self.spark)
+        files.require(path)
+        self._tables[table.name] = _Folders(rows=[files.absolute(path)], highest_id=None)
+
+    def attach_all(self, other: Snapshot) -> None:
+        """Take on all tables of another store, whose data is neither copied nor ever changed."""
+        self._tables.update(deepcopy(other._tables))
 
     def append(self, table: Table, rows: DataFrame) -> Written:
         """Add rows under keys that the table never held, creating it if it is missing."""
@@ -151,24 +170,39 @@ class Transaction(Snapshot):
         """Remove the rows with these keys, each given once."""
         return self.merge(table, gathered(keys.select(*table.key)), deleted=F.lit(True))
 
-    def replace(self, table: Table, rows: DataFrame) -> Written:
-        """Make `rows` the table's whole content."""
-        highest_id = self.highest_id(table) if table.has_ids else 0
-        self._tables[table.name] = _Folders(highest_id=highest_id)
-        return self.append(table, rows)
-
-    def compact(self, table: Table) -> Written:
-        """Rewrite the table as one folder of well-sized files, so that reading it is a plain scan again."""
-        return self.replace(table, gathered(self.require(table)))
+    def replace(self, table: Table, rows: DataFrame, buckets: int | None = None) -> Written:
+        """Make `rows` the table's whole content, in this many `buckets` by its key if any are given."""
+        if buckets and not table.key:
+            raise ValueError(f"Table {table.name} has no key to bucket by")
+        folders = _Folders(highest_id=self.highest_id(table) if table.has_ids else 0)
+        self._tables[table.name] = folders
+        written = self._write(table, rows, folders.rows, buckets)
+        folders.buckets = buckets if written.count else None
+        return written
+
+    def compact(self, table: Table, buckets: int | None = None) -> Written:
+        """Rewrite the table as one folder of well-sized files, so that reading it is a plain scan again.
+
+        With `buckets`, reads do not shuffle these rows however many changes follow. A table keeps its
+        number of buckets from one compaction to the next.
+        """
+        rows = self.require(table)
+        buckets = buckets or self._folders(table).buckets
+        return self.replace(table, rows if buckets else gathered(rows), buckets)
 
     def _folders(self, table: Table) -> _Folders:
         return self._tables.setdefault(table.name, _Folders())
 
-    def _write(self, table: Table, rows: DataFrame, listed_in: list[str]) -> Written:
+    def _write(self, table: Table, rows: DataFrame, listed_in: list[str], buckets: int | None = None) -> Written:
         path = f"{self._root}/{table.name}/{uuid.uuid4().hex}"
         tally, highest_id = Observation(), _highest_id() if table.has_ids else F.lit(0)
-        rows.observe(tally, F.count("*").alias("rows"), highest_id.alias("highest_id")).write.parquet(path)
+        observed = rows.observe(tally, F.count("*").alias("rows"), highest_id.alias("highest_id"))
+        if buckets:
+            write_buckets(observed, path, table.key, buckets)
+        else:
+            observed.write.parquet(path)
         measured, folders = tally.get, self._folders(table)
+        logger.info("Wrote %d rows for %s", measured["rows"], table.name)
         if folders.highest_id is not None:
             folders.highest_id = max(folders.highest_id, measured["highest_id"])
         paths = [path] if measured["rows"] else []
@@ -219,6 +253,7 @@ class Store:
         if after != before:
             listed = {name: asdict(folders) for name, folders in after.items()}
             self._files.publish_text(self._commit_path(version + 1), json.dumps(listed, indent=2, sort_keys=True))
+            logger.info("Committed version %d of %s", version + 1, self.root)
 
     def unused_folders(self) -> list[str]:
         """The tables' folders that the latest commit does not list: replaced data, and writes of stopped jobs.

@@ -4,6 +4,7 @@ An item set is any DataFrame with at least one of `KEY_COLUMNS`. Of items with t
 the highest `ordinal` counts, or the last one read if there is no such column.
 """
 
+import logging
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,6 +20,8 @@ from stallbook.sources.files import Files
 from stallbook.sources.frames import no_rows
 from stallbook.sync.view import for_sync
 
+logger = logging.getLogger(__name__)
+
 # The columns that can match an item with the marketplace's, and those that can give it an id; best first.
 KEY_COLUMNS = ("item_key", "market_item_id", "id", "sku", "itemid", "item_id")
 ID_COLUMNS = ("id", "market_item_id", "item_id", "itemid")
@@ -107,10 +110,20 @@ def _identified(rows: DataFrame) -> DataFrame:
     return with_normal_ids(rows, ["_order"]).drop("_order", "id_source")
 
 
-def load_items(spark: SparkSession, csv_path: str | None = None, table_name: str | None = None) -> DataFrame:
-    """The items of the CSV if it exists, else those of the table or view if that exists, else none."""
+def load_items(
+    spark: SparkSession, csv_path: str | None = None, table_name: str | None = None, required: bool = False
+) -> DataFrame:
+    """The items of the CSV if it exists, else those of the table or view if that exists, else none.
+
+    With `required`, having no source raises FileNotFoundError. A sync that deletes should ask for that, or
+    a mistyped path would make every item on the marketplace look removed.
+    """
     if csv_path and Files(spark).exists(csv_path):
         return csv_items(spark, csv_path)
     if table_name and spark.catalog.tableExists(table_name):
         return table_items(spark.table(table_name))
+    problem = f"Found no item source: CSV {csv_path!r}, table {table_name!r}"
+    if required:
+        raise FileNotFoundError(problem)
+    logger.warning(problem)
     return no_rows(spark, record(id=TEXT))

@@ -1,5 +1,7 @@
 """Action rows, and how a connector's raw reply becomes one of the five actions."""
 
+from functools import cache
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,6 +50,7 @@ def reply_outcome(
     }
 
 
-def action_counts() -> list[Column]:
+@cache
+def action_counts() -> tuple[Column, ...]:
     """Aggregates: the number of rows with each action."""
-    return [F.count(F.when(F.col("action") == action, 1)).alias(action) for action in ACTIONS]
+    return tuple(F.count(F.when(F.col("action") == action, 1)).alias(action) for action in ACTIONS)

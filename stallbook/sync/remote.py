@@ -1,5 +1,7 @@
 """The marketplace's side of a sync: downloaded inventory reports and the replies about their tasks."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,27 +39,33 @@ class IncompleteReports(Exception):
 
 def _blocks(reports: DataFrame) -> DataFrame:
     downloaded = reports.select("report_id", "fetched_at", "content").where(not_null("content"))
-    positions = header_positions("headers", list(REPORT_HEADERS.values()))
-    return with_columns_once(REPORT_CSV.blocks(downloaded, "report_id"), {"positions": positions})
+    return with_columns_once(REPORT_CSV.blocks(downloaded, "report_id"), {"positions": _positions()})
+
+
+@cache
+def _positions() -> Column:
+    return header_positions("headers", list(REPORT_HEADERS.values()))
 
 
+@cache
 def _block_items() -> Column:
     """A block's records in which any of the fields is filled."""
 
     def says_anything(cells: Column) -> Column:
         return F.exists("positions", lambda position: F.try_element_at(cells, position) != "")
 
-    return F.filter(REPORT_CSV.block_records(), says_anything)
+    return F.filter(REPORT_CSV.block_records, says_anything)
+
+
+@cache
+def _item_fields() -> dict[str, Column]:
+    cells = {name: F.try_element_at("cells", F.get("positions", index)) for index, name in enumerate(REPORT_HEADERS)}
+    fields = {name: _NUMBERS.get(name, blank_to_null)(cell) for name, cell in cells.items()}
+    return fields | {"item_key": F.coalesce(fields["market_item_id"], fields["sku"])}
 
 
 def _items(blocks: DataFrame) -> DataFrame:
-    texts = {
-        name: blank_to_null(F.try_element_at("cells", F.col("positions")[index]))
-        for index, name in enumerate(REPORT_HEADERS)
-    }
-    typed = {name: read(name) for name, read in _NUMBERS.items()} | {"item_key": F.coalesce("market_item_id", "sku")}
-    records = blocks.select("*", F.posexplode(_block_items()).alias("place", "cells"))
-    return records.withColumns(texts).withColumns(typed)
+    return blocks.select("*", F.posexplode(_block_items()).alias("place", "cells")).withColumns(_item_fields())
 
 
 def report_items(reports: DataFrame) -> DataFrame:

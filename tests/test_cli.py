@@ -83,6 +83,14 @@ def test_sync_reports_counts_logs_the_run_and_fails_on_errors(run, lamp, landed,
     assert "added=1 updated=0 skipped=0 deleted=0 errors=1" in printed
 
 
+def test_a_missing_item_source_is_empty_unless_that_would_delete_everything(run, lamp, landed, tmp_path):
+    missing = ("sync", "--reports", landed(REPORT), "--items-csv", tmp_path / "mistyped.csv")
+    assert "added=0 updated=0 skipped=0 deleted=0 errors=0" in run(*missing)
+    assert "skipped=0 deleted=0 errors=0" in run(*missing, "--dry-run")
+    assert "deleted=0 errors=1" in run(*missing, "--deletes", status=1)
+    assert "skipped=1 deleted=1 errors=0" in run(*missing, "--deletes", "--items-table", "listings_for_sync")
+
+
 def test_push_mirror_and_view(run, lamp, landed, tmp_path):
     reports = landed(REPORT)
     assert "deleted=1 errors=0" in run("push", "--reports", reports, "--deletes", "--feed-folder", tmp_path / "feeds")
@@ -127,6 +135,8 @@ def test_attach_compact_show_and_query(spark, run, small_data, tmp_path):
     count = spark.read.parquet(f"{small_data}/offers.parquet").count()
     run("attach", "--table", "offers", "--input", f"{small_data}/offers.parquet")
     assert f"rows={count}" in run("compact", "--table", "offers")
+    assert f"rows={count}" in run("compact", "--table", "offers", "--buckets", 2)
+    assert len(run("unused-folders").splitlines()) == 1
     run("show", "--table", "offers", "--output", tmp_path / "offers")
     assert main(["query", "dashboard_kpis", "--data", small_data, "--output", str(tmp_path / "kpis")]) == 0
     assert [spark.read.parquet(str(tmp_path / name)).count() for name in ("offers", "kpis")] == [count, 3]

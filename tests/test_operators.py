@@ -17,7 +17,7 @@ from stallbook.operators.medians import histogram_median, ranked_histogram
 from stallbook.operators.skew import hot_keys, salted_join
 from stallbook.schemas import LONG, TEXT, Table, record
 from tests.by_hand import connected_sets
-from tests.support import bag, frame, values
+from tests.support import bag, frame, plan_of, values
 
 
 @pytest.fixture
@@ -50,10 +50,14 @@ def test_only_large_keys_are_hot(skewed):
 
 
 def test_narrowing_broadcasts_only_a_batch_that_fits(spark, skewed, request):
-    batch = spark.range(3)
-    assert narrowed(skewed, batch, ["id"]).count() == 3
+    batch = spark.range(10, 40, 10)
+    assert values(narrowed(skewed, batch, ["id"]), "id") == [10, 20, 30]
+    assert narrowed(skewed, spark.range(0), ["id"]).isEmpty()
     request.getfixturevalue("as_if_large")
-    assert narrowed(skewed, batch, ["id"]) is skewed
+    in_range = narrowed(skewed, batch, ["id"])
+    assert "Join" not in plan_of(in_range) and values(in_range, "id") == list(range(10, 31))
+    by_text = skewed.select(F.col("id").cast("string"))
+    assert narrowed(by_text, batch.select(F.col("id").cast("string")), ["id"]) is by_text
 
 
 def test_rows_are_numbered_without_gaps_across_tasks(skewed, as_if_large):

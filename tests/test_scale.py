@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from stallbook.reports import queries as reports
 from stallbook.schemas import INVENTORY_REPORTS, LISTINGS
 from stallbook.sources.datasets import load
+from stallbook.sources.store import Store
 from stallbook.sync.reconcile import pair_listings, planned_actions
-from tests.support import bottlenecks, frame, plan_of, put
+from tests.support import bottlenecks, frame, plan_of, put, values
 
 
 def scanned_columns(rows) -> list[set[str]]:
@@ -60,3 +61,30 @@ def test_a_table_with_few_changes_is_read_without_a_shuffle_and_filtered_at_the_
     assert shuffle_keys(sold) == []
     assert scanned_columns(sold)[0] == {"id", "sku", "status"}
     assert sum("EqualTo(status,sold)" in filters for filters in pushed_filters(sold)) == 2
+
+
+def test_a_bucketed_table_is_never_shuffled_for_its_changes(spark, tmp_path, as_if_large):
+    store = Store(spark, str(tmp_path / "the shop's store"))
+    put(store, LISTINGS, [{"id": number, "title": "old"} for number in range(1, 21)])
+    with store.transaction() as transaction:
+        assert transaction.compact(LISTINGS, buckets=5).count == 20
+        transaction.merge(LISTINGS, frame(spark, LISTINGS, [{"id": number, "title": "new"} for number in range(1, 9)]))
+        transaction.delete(LISTINGS, spark.range(9, 20))
+    straight_into_the_join = r"SortMergeJoin .*LeftAnti\n.*Sort .*\n.*FileScan .*Bucketed: true"
+    assert re.search(straight_into_the_join, plan_of(store.read(LISTINGS)))
+
+    put(store, LISTINGS, [{"id": 21, "title": "appended"}])
+    expected = [*enumerate(["new"] * 8, 1), (20, "old"), (21, "appended")]
+    assert values(store.read(LISTINGS), "id", "title") == expected
+    with store.transaction() as transaction:
+        transaction.compact(LISTINGS)
+    assert values(store.read(LISTINGS), "id", "title") == expected
+    assert shuffle_keys(store.read(LISTINGS).groupBy("id").count()) == []
+
+
+def test_an_empty_table_can_be_bucketed(store):
+    put(store, LISTINGS, [])
+    with store.transaction() as transaction:
+        assert transaction.compact(LISTINGS, buckets=2).count == 0
+    put(store, LISTINGS, [{"id": 1}])
+    assert values(store.read(LISTINGS), "id") == [1]
