@@ -14,6 +14,7 @@ _LOG_LEVELS = (logging.WARNING, logging.INFO, logging.DEBUG)
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands. The parsed options hold the command's function as `run`."""
     parser = argparse.ArgumentParser(prog="stallbook", description="Marketplace listing jobs on Apache Spark.")
     subcommands = parser.add_subparsers(required=True, metavar="COMMAND")
     for module in (imports, listings, sync, watch, tables):

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallbook.schemas import EXPORT_FILES, INVENTORY_REPORTS
 from stallbook.sources.landing import as_reports, as_uploads, read_files, read_rows
+from stallbook.sync.remote import require_complete
 
 Handler = Callable[[SparkSession, Namespace], int | None]
 Option = tuple[str, dict]
@@ -28,6 +29,7 @@ class Commands:
         return declare
 
     def add_to(self, subcommands) -> None:
+        """Add the declared commands to the result of `add_subparsers`."""
         for handler, options in self._declared:
             name = handler.__name__.rstrip("_").replace("_", "-")
             parser = subcommands.add_parser(
@@ -40,10 +42,12 @@ class Commands:
 
 
 def option(flag: str, purpose: str, **settings) -> Option:
+    """An argument of a command; `settings` are those of `add_argument`."""
     return flag, {"help": purpose, **settings}
 
 
 def switch(flag: str, purpose: str) -> Option:
+    """An option that is either given or not."""
     return option(flag, purpose, action="store_true")
 
 
@@ -57,15 +61,18 @@ ROW_FORMAT = option("--format", "Parquet or JSON Lines", choices=("parquet", "js
 
 
 def read_uploads(spark: SparkSession, options: Namespace) -> DataFrame:
+    """The uploads at `--input`, one row per file."""
     if options.format == "files":
         return as_uploads(read_files(spark, options.input))
     return read_rows(spark, options.input, EXPORT_FILES)
 
 
 def read_reports(spark: SparkSession, options: Namespace) -> DataFrame:
+    """The inventory reports at `--reports`, one row per file. Files that have landed count as complete."""
     if options.format == "files":
         return as_reports(read_files(spark, options.reports))
-    return read_rows(spark, options.reports, INVENTORY_REPORTS)
+    reports = read_rows(spark, options.reports, INVENTORY_REPORTS)
+    return require_complete(reports) if options.require_complete else reports
 
 
 def deliver(result: DataFrame, options: Namespace) -> None:

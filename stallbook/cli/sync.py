@@ -34,6 +34,7 @@ from stallbook.sync.outcomes import action_counts
 command = Commands()
 
 _REPORTS = option("--reports", "file or folder of the inventory reports", required=True)
+_COMPLETE = switch("--require-complete", "fail unless every report was downloaded")
 _DELETES = switch("--deletes", "also act on items that are only on the marketplace")
 _LOG_DIR = option("--log-dir", "folder for the artifacts; by default the store's logs")
 
@@ -56,7 +57,7 @@ def _publish_view(store: Store) -> None:
     STORE,
     option("--reports", "file or folder of the inventory reports"),
     FILE_FORMAT,
-    switch("--require-complete", "fail unless every report was downloaded"),
+    _COMPLETE,
     option("--items-csv", "item CSV to sync instead of the listings, if it exists"),
     option("--items-table", "catalog table or view to sync instead of the listings"),
     switch("--dry-run", "neither read nor call the marketplace"),
@@ -91,8 +92,7 @@ def _adapters(store: Store, options: Namespace) -> Adapters:
         return items.listing_items(store.snapshot().require(LISTINGS))
 
     def downloaded_reports() -> DataFrame:
-        read = remote.complete_report_items if options.require_complete else remote.report_items
-        return read(read_reports(store.spark, options))
+        return remote.report_items(read_reports(store.spark, options))
 
     def item_list() -> DataFrame:
         _publish_view(store)
@@ -108,6 +108,7 @@ def _adapters(store: Store, options: Namespace) -> Adapters:
     STORE,
     _REPORTS,
     FILE_FORMAT,
+    _COMPLETE,
     _DELETES,
     option("--feed-folder", "folder in which to deliver bulk feeds"),
     _function("--send", "function that sends one request, instead of feeds"),
@@ -126,7 +127,7 @@ def push(spark: SparkSession, options: Namespace) -> int:
     return int(counts["errors"] > 0)
 
 
-@command(STORE, _REPORTS, FILE_FORMAT)
+@command(STORE, _REPORTS, FILE_FORMAT, _COMPLETE)
 def mirror(spark: SparkSession, options: Namespace) -> None:
     """Merge a sync's changes into the stored copy of the marketplace's inventory."""
     store = Store(spark, options.store)

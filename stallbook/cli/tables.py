@@ -4,6 +4,7 @@ import importlib
 import inspect
 from argparse import Namespace
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -97,8 +98,13 @@ def _query_list() -> str:
 @command(
     option("name", _query_list(), choices=sorted(named_queries()), metavar="NAME"),
     option("--data", "a store, or a folder with one TABLE.parquet per input table", required=True),
+    option("--day", "the report day, since date or cutoff of a query that has one", type=date.fromisoformat),
     OUTPUT,
 )
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a report, an audit, a model or the rehearsal of a job on a data folder."""
-    deliver(named_queries()[options.name](spark, options.data), options)
+    function = named_queries()[options.name]
+    days = {name: options.day for name, kind in function.__annotations__.items() if kind is date and options.day}
+    if options.day and not days:
+        raise ValueError(f"{options.name} takes no --day")
+    deliver(function(spark, options.data, **days), options)

@@ -67,6 +67,7 @@ class ImportPlan:
         return self.records.where(~F.col("rejected") & not_null("market_item_id"))
 
     def stored_keys(self) -> DataFrame:
+        """Each business key of `stored` once, so that a join with them has no hot key on this side."""
         return self.stored.select(*BUSINESS_KEY).distinct()
 
     def insertions(self) -> DataFrame:

@@ -46,6 +46,7 @@ def _check_pattern(spark: SparkSession, name: str, pattern: str) -> None:
 
 
 def with_net_profit(listings: DataFrame) -> DataFrame:
+    """Add each listing's `net_profit`, whatever its status."""
     return listings.withColumn("net_profit", net_profit())
 
 

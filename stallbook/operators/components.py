@@ -7,6 +7,7 @@ component analysis", 2020). Here a node sees not just its neighbours but all tha
 connect it to, which saves most of the passes.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +19,7 @@ from stallbook.operators.skew import HotKeys, hot_keys, salted_join
 from stallbook.session import checkpointed, ship_by_value
 
 # A task works through its edges in chunks of about this many, which bounds its memory.
-EDGES_PER_CHUNK = 2_000_000
+EDGES_PER_CHUNK = 500_000
 
 ship_by_value(__name__)
 
@@ -26,17 +27,17 @@ ship_by_value(__name__)
 def with_components(rows: DataFrame, edges: DataFrame) -> DataFrame:
     """Replace the bigint column `node` by `component`, a number that exactly the connected nodes share.
 
-    `edges` has two bigint columns. Both inputs are read several times, so they should be cheap to read.
+    `edges` has two bigint columns. `rows` are read twice, so they should be cheap to read.
     """
-    edges = edges.toDF("a", "b")
+    edges = _simplified(edges.toDF("a", "b"))
     renamings = []
-    while not edges.isEmpty():
-        renamings.append(checkpointed(_lowest_visible(edges)))
+    while count := edges.count():
+        # The fuller the chunks, the more each contracts.
+        renamings.append(checkpointed(_lowest_visible(edges.coalesce(math.ceil(count / EDGES_PER_CHUNK)))))
         hubs = hot_keys(edges.select(F.explode(F.array("a", "b")).alias("node")), ["node"])
         for end in ("a", "b"):
             edges = _renamed(edges, end, renamings[-1], hot=hubs)
-        edges = edges.where(F.col("a") != F.col("b"))
-        edges = checkpointed(edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+        edges = _simplified(edges)
     if not renamings:
         return rows.withColumnRenamed("node", "component")
 
@@ -47,6 +48,12 @@ def with_components(rows: DataFrame, edges: DataFrame) -> DataFrame:
     return _renamed(rows, "node", composed, len(renamings)).withColumnRenamed("node", "component")
 
 
+def _simplified(edges: DataFrame) -> DataFrame:
+    """The edges without loops and repeats, checkpointed so that no pass carries the lineage of earlier ones."""
+    ordered = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b"), F.greatest("a", "b"))
+    return checkpointed(ordered.toDF("a", "b").distinct())
+
+
 def _renamed(
     rows: DataFrame, column: str, renaming: DataFrame, passes: int = 1, hot: HotKeys | None = None
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A key with fewer rows than this is no burden for one task.
-HOT_KEY_ROWS = 50_000
+HOT_KEY_ROWS = 10_000
 # Any key beyond the largest thousand holds less than a thousandth of the rows, and is handled unsplit.
 MAX_HOT_KEYS = 1_000
 
@@ -47,7 +47,8 @@ def salted_join(
         return rows.join(lookup, list(keys), how)
     parts_by_hash = F.map_from_arrays(F.lit(np.fromiter(hot, np.int64)), F.lit(np.fromiter(hot.values(), np.int32)))
     parts = F.when(is_hot(keys, hot), parts_by_hash[F.xxhash64(*keys)]).otherwise(1)
-    # The salt comes from the row's values, so a retried task sends each row where it went before.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), parts))
+    # Nothing in the salt is random, so a retried task sends each row where it went before. The partition
+    # number spreads even rows that are exact copies.
+    salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), parts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")

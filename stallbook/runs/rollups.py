@@ -46,8 +46,8 @@ def publish_rollups(runs: DataFrame, results: DataFrame, log_dir: str) -> DataFr
     if files.exists(actions_path):
         new_actions = actions.join(spark.read.json(actions_path, _RUN_ACTION), "result_id", "left_anti")
     grouped = new_actions.withColumn("runs", F.shiftright("run_id", _RUN_GROUP_BITS))
-    # Unlike a repartition, a rebalance splits the folder of a huge run over several tasks.
-    grouped.hint("rebalance", "runs").write.partitionBy("runs").json(actions_path, mode="append")
+    # Ranges keep a folder's rows in few files, and still split a huge run over several tasks.
+    grouped.repartitionByRange("run_id", "result_id").write.partitionBy("runs").json(actions_path, mode="append")
 
     summary = checkpointed(rollups(runs, actions))
     new_lines = summary.select("log_line").where(not_null("log_line"))

@@ -16,6 +16,10 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Even a megabyte of compressed CSV or JSON is seconds of parsing, and worth sharing among idle cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Spark describes the whole plan again after every stage, which is slow in the default format.
+    "spark.sql.ui.explainMode": "simple",
     # The JVM never compiles a longer method, and the listings' many columns easily make one.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # One batch of a streaming job needs more generated classes than the default of 100.

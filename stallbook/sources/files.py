@@ -1,6 +1,7 @@
 """Small control files (commits, summaries) on any file system that the cluster can reach."""
 
 import uuid
+from contextlib import suppress
 
 from pyspark.sql import SparkSession
 
@@ -67,6 +68,18 @@ class Files:
         self.write_text(draft, text)
         self.publish(draft, path)
 
+    def claim(self, path: str, text: str) -> bool:
+        """Create a file together with its folder, and tell whether this call was the first to do so.
+
+        Some file systems let a rename replace a file, but none lets it replace a folder with content.
+        """
+        folder, _, name = path.rpartition("/")
+        draft = draft_beside(folder)
+        self.write_text(f"{draft}/{name}", text)
+        with suppress(FileExistsError):
+            self.publish(draft, folder)
+        return self.read_text(path) == text
+
 
 def draft_beside(path: str) -> str:
     """An unused path in the same folder, with a name that Spark's readers pass over."""

@@ -4,8 +4,8 @@ Plain Parquet has neither MERGE nor an atomic overwrite. So a job only ever writ
 publishes one small commit file that lists each table's folders. A job that stops earlier has changed
 nothing:
 
-    <store>/listings/<random name>/        what one write produced; never changed afterwards
-    <store>/_commits/000000000007.json     the folders that make up each table
+    <store>/listings/<random name>/              what one write produced; never changed afterwards
+    <store>/_commits/000000000007/tables.json    the folders that make up each table
 
 An update writes just the changed rows, which a read lays over the older ones with an anti join, so its
 cost follows the size of the change and not of the table. Nothing is ever deleted from disk.
@@ -37,6 +37,10 @@ logger = logging.getLogger(__name__)
 MAX_CHANGE_FOLDERS = 16
 
 
+class ConcurrentWriteError(FileExistsError):
+    """Another job changed a table while this one was writing it. Nothing was committed; run it again."""
+
+
 class Written(NamedTuple):
     """Rows as they were just written, with any columns beyond the table's, and how many they are."""
 
@@ -211,10 +215,9 @@ class Transaction(Snapshot):
 
 
 class Store:
-    """A folder of tables, for one writer at a time and any number of readers.
+    """A folder of tables. Jobs may write different tables at once; on the same table the later one fails.
 
-    If two jobs do write at once, the later commit fails with FileExistsError. That is certain only on a
-    file system whose rename never overwrites, such as HDFS.
+    That needs a file system that renames atomically. On an object store, run one writing job at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -246,14 +249,11 @@ class Store:
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the block's writes if it ends normally and changed anything."""
-        version = self.version()
-        before = self._load(version)
+        before = self._load(self.version())
         after = deepcopy(before)
         yield Transaction(self.spark, self.root, after)
-        if after != before:
-            listed = {name: asdict(folders) for name, folders in after.items()}
-            self._files.publish_text(self._commit_path(version + 1), json.dumps(listed, indent=2, sort_keys=True))
-            logger.info("Committed version %d of %s", version + 1, self.root)
+        if changed := {name: folders for name, folders in after.items() if folders != before.get(name)}:
+            self._commit(before, changed)
 
     def unused_folders(self) -> list[str]:
         """The tables' folders that the latest commit does not list: replaced data, and writes of stopped jobs.
@@ -264,8 +264,19 @@ class Store:
         used = {path for folders in tables.values() for path in folders.rows + folders.changes}
         return [path for name in tables for path in self._files.children(f"{self.root}/{name}") if path not in used]
 
+    def _commit(self, before: dict[str, _Folders], changed: dict[str, _Folders]) -> None:
+        while True:
+            version = self.version()
+            latest = self._load(version)
+            if clashes := [name for name in changed if latest.get(name) != before.get(name)]:
+                raise ConcurrentWriteError(f"Another job has changed {', '.join(clashes)} in {self.root}")
+            listed = {name: asdict(folders) for name, folders in (latest | changed).items()}
+            if self._files.claim(self._commit_path(version + 1), json.dumps(listed, indent=2, sort_keys=True)):
+                logger.info("Committed version %d of %s", version + 1, self.root)
+                return
+
     def _commit_path(self, version: int) -> str:
-        return f"{self.root}/_commits/{version:012d}.json"
+        return f"{self.root}/_commits/{version:012d}/tables.json"
 
     def _load(self, version: int) -> dict[str, _Folders]:
         listed = json.loads(self._files.read_text(self._commit_path(version))) if version else {}

@@ -40,17 +40,21 @@ class Summary:
 
     @property
     def duration_sec(self) -> float:
+        """The run's length, to the millisecond."""
         return round((self.ended_at - self.started_at).total_seconds(), 3)
 
     @property
     def failed(self) -> bool:
+        """Whether any action is an error."""
         return self.counts["errors"] > 0
 
     def log_line(self) -> str:
+        """The run's line in the rolling log."""
         counts = (self.counts[action] for action in ACTIONS)
         return LOG_LINE % (self.ended_at.strftime(_STAMP), *counts, self.duration_sec)
 
     def as_json(self) -> str:
+        """The content of `summary.json`."""
         return json.dumps(asdict(self) | self._times(), indent=2)
 
     def as_csv(self) -> str:

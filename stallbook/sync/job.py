@@ -79,40 +79,89 @@ def run_sync(spark: SparkSession, adapters: Adapters, log_dir: str, options: Syn
     """
     started_at = datetime.now(UTC)
     folder = RunFolder(spark, log_dir, started_at)
+    sync = _Sync(spark, adapters, options)
     try:
-        with _indexes(spark, adapters, options) as indexes:
-            local_rows = _write_actions(folder, indexes, adapters, options)
+        sync.write_actions(folder)
     except _LoadError as error:
         logger.error("The %s items did not load: %s", error.side, error)
         # A new folder, which no task of the failed attempt can still write to.
-        folder, local_rows = RunFolder(spark, log_dir, started_at), ()
+        folder = RunFolder(spark, log_dir, started_at)
         folder.add_actions(error.as_actions(spark))
-    summary = Summary(started_at, datetime.now(UTC), folder.counts, adapters.names(), *local_rows)
+    summary = Summary(started_at, datetime.now(UTC), folder.counts, adapters.names(), *sync.local_rows)
     folder.write_summary(summary, options.summary_csv)
     logger.log(logging.ERROR if summary.failed else logging.INFO, "Sync ended: %s", summary.log_line())
     return SyncRun(summary, folder.read_actions(), folder.path)
 
 
-@contextmanager
-def _indexes(spark: SparkSession, adapters: Adapters, options: SyncOptions) -> Iterator[dict[str, DataFrame]]:
-    """The index of each side that the run reads. A failure that a side causes becomes its `_LoadError`.
-
-    Spark reads lazily, so a damaged file shows only inside the block. Each side is then read on its own,
-    the local one first, to find which is at fault; a healthy run reads every source just once.
-    """
-    indexes = {}
-    try:
-        with _blaming("local"):
-            indexes["local"] = _index(adapters.load_local, adapters, options, _since_day(options.since))
-        if not options.dry_run:
-            with _blaming("remote"):
-                indexes["remote"] = _index(_remote_loader(spark, adapters, options), adapters, options)
-        yield indexes
-    except Exception:
-        for side, index in indexes.items():
+class _Sync:
+    """The work of one run. `local_rows` counts before and after `since`, once the local side is read."""
+
+    def __init__(self, spark: SparkSession, adapters: Adapters, options: SyncOptions):
+        self._spark = spark
+        self._adapters = adapters
+        self._options = options
+        self._indexes: dict[str, DataFrame] = {}
+        self.local_rows: tuple[int, ...] = ()
+
+    def write_actions(self, folder: RunFolder) -> None:
+        """Work out and write the actions. A failure that a side causes is raised as its `_LoadError`."""
+        try:
+            self._open("local", self._adapters.load_local, _since_day(self._options.since))
+            if not self._options.dry_run:
+                self._open("remote", self._remote_items)
+            local, tally = _counted(self._indexes["local"])
+            folder.add_actions(_rehearsed(local) if self._options.dry_run else self._reconciled(local))
+        except Exception:
+            # Spark reads lazily, so a damaged file shows only now. A healthy run reads each side just once.
+            self._read_each_side()
+            raise
+        self._note_local_rows(tally)
+        if keyless := tally.get["keyless"]:
+            folder.add_actions(self._spark.range(keyless).select(action_columns("(unknown)", "skipped", "no-id-key")))
+
+    def _open(self, side: str, loader: Loader, since: date | None = None) -> None:
+        key_columns = self._options.key_columns
+        with _blaming(side):
+            items = loader()
+            if not isinstance(items, DataFrame):
+                raise TypeError(f"The loader returned {type(items).__name__}, not a DataFrame")
+            if not present(items, key_columns):
+                raise ValueError(f"No identifying column: expected one of {', '.join(key_columns)}")
+            self._indexes[side] = index_items(items, self._needed_fields(items), since, key_columns)
+
+    def _remote_items(self) -> DataFrame:
+        if self._adapters.load_remote and not self._options.offline:
+            return self._adapters.load_remote()
+        return no_rows(self._spark, record(**dict.fromkeys(self._options.key_columns, TEXT)))
+
+    def _needed_fields(self, items: DataFrame) -> list[str]:
+        if self._options.dry_run:
+            return []
+        if self._adapters.upsert:
+            return [name for name in items.columns if name != "ordinal"]
+        return present(items, COMPARED_FIELDS) or present(items, self._options.key_columns)
+
+    def _reconciled(self, local: DataFrame) -> DataFrame:
+        remote, deletes = self._indexes["remote"], self._options.deletes
+        if self._adapters.upsert is None:
+            return planned_actions(pair_up(local, remote, deletes))
+        # Checkpointed, so that both sides have loaded in full before the first call goes out.
+        pairs = checkpointed(pair_up(local, remote, deletes and self._adapters.delete is not None))
+        return called_actions(pairs, self._adapters)
+
+    def _read_each_side(self) -> None:
+        """Read the opened sides on their own, the local one first, to find whether one is at fault."""
+        for side, index in self._indexes.items():
+            counted, tally = _counted(index)
             with _blaming(side):
-                index.write.save(format="noop", mode="append")
-        raise
+                counted.write.save(format="noop", mode="append")
+            if side == "local":
+                self._note_local_rows(tally)
+
+    def _note_local_rows(self, tally: Observation) -> None:
+        totals = tally.get
+        self.local_rows = (totals["rows"], totals["kept"])
+        logger.info("Local rows: %d, of which %d are synced", *self.local_rows)
 
 
 @contextmanager
@@ -131,53 +180,13 @@ def _since_day(text: str | None) -> date | None:
         return None
 
 
-def _remote_loader(spark: SparkSession, adapters: Adapters, options: SyncOptions) -> Loader:
-    if adapters.load_remote and not options.offline:
-        return adapters.load_remote
-    return lambda: no_rows(spark, record(**dict.fromkeys(options.key_columns, TEXT)))
-
-
-def _index(loader: Loader, adapters: Adapters, options: SyncOptions, since: date | None = None) -> DataFrame:
-    """Check what a loader returns, and index it with just the fields that this run needs."""
-    items = loader()
-    if not isinstance(items, DataFrame):
-        raise TypeError(f"The loader returned {type(items).__name__}, not a DataFrame")
-    if not present(items, options.key_columns):
-        raise ValueError(f"No identifying column: expected one of {', '.join(options.key_columns)}")
-    if options.dry_run:
-        fields = []
-    elif adapters.upsert:
-        fields = [name for name in items.columns if name != "ordinal"]
-    else:
-        fields = present(items, COMPARED_FIELDS) or present(items, options.key_columns)
-    return index_items(items, fields, since, options.key_columns)
-
-
-def _write_actions(
-    folder: RunFolder, indexes: dict[str, DataFrame], adapters: Adapters, options: SyncOptions
-) -> tuple[int, int]:
-    """Work out and write the run's actions. Returns the number of local rows before and after `since`."""
+def _counted(index: DataFrame) -> tuple[DataFrame, Observation]:
+    """The index, and the totals that reading it will give."""
     tally = Observation()
     totals = {"rows": "rows", "kept": "recent", "keyless": F.when(F.isnull("item_key"), F.col("recent"))}
-    local = indexes["local"].observe(tally, *[F.zeroifnull(F.sum(rows)).alias(name) for name, rows in totals.items()])
-    actions = _rehearsed(local) if options.dry_run else _reconciled(local, indexes["remote"], adapters, options)
-    folder.add_actions(actions)
-    rows, kept, keyless = (tally.get[name] for name in totals)
-    if keyless:
-        unknown = action_columns("(unknown)", "skipped", "no-id-key")
-        folder.add_actions(local.sparkSession.range(keyless).select(unknown))
-    logger.info("Local rows: %d, of which %d are synced", rows, kept)
-    return rows, kept
+    return index.observe(tally, *[F.zeroifnull(F.sum(rows)).alias(name) for name, rows in totals.items()]), tally
 
 
 def _rehearsed(local: DataFrame) -> DataFrame:
     keys = local.where(F.col("item_key").isNotNull() & (F.col("recent") > 0))
     return keys.select(action_columns(F.col("item_key"), "skipped", "dry-run"))
-
-
-def _reconciled(local: DataFrame, remote: DataFrame, adapters: Adapters, options: SyncOptions) -> DataFrame:
-    if adapters.upsert is None:
-        return planned_actions(pair_up(local, remote, options.deletes))
-    # Checkpointed, so that both sides have loaded in full before the first call goes out.
-    pairs = checkpointed(pair_up(local, remote, options.deletes and adapters.delete is not None))
-    return called_actions(pairs, adapters)

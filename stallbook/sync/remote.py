@@ -33,7 +33,7 @@ REPORT_CSV = Dialect(delimiters=(",", "\t", ";"))
 _NUMBERS = {"list_price": loose_number, "sold_quantity": loose_count, "available_quantity": loose_count}
 
 
-class IncompleteReports(Exception):
+class IncompleteReports(ValueError):
     """Some inventory reports were not downloaded, so the marketplace's side is not fully known."""
 
 
@@ -49,19 +49,19 @@ def _positions() -> Column:
 
 @cache
 def _block_items() -> Column:
-    """A block's records in which any of the fields is filled."""
+    """A block's records as arrays of the fields' cells, without the records in which all are empty."""
 
-    def says_anything(cells: Column) -> Column:
-        return F.exists("positions", lambda position: F.try_element_at(cells, position) != "")
+    def fields_of(cells: Column) -> Column:
+        return F.transform("positions", lambda position: blank_to_null(F.try_element_at(cells, position)))
 
-    return F.filter(REPORT_CSV.block_records, says_anything)
+    return F.filter(F.transform(REPORT_CSV.block_records, fields_of), lambda fields: F.exists(fields, F.isnotnull))
 
 
 @cache
 def _item_fields() -> dict[str, Column]:
-    cells = {name: F.try_element_at("cells", F.get("positions", index)) for index, name in enumerate(REPORT_HEADERS)}
-    fields = {name: _NUMBERS.get(name, blank_to_null)(cell) for name, cell in cells.items()}
-    return fields | {"item_key": F.coalesce(fields["market_item_id"], fields["sku"])}
+    cells = {name: F.get("cells", index) for index, name in enumerate(REPORT_HEADERS)}
+    numbers = {name: read(cells[name]) for name, read in _NUMBERS.items()}
+    return cells | numbers | {"item_key": F.coalesce(cells["market_item_id"], cells["sku"])}
 
 
 def _items(blocks: DataFrame) -> DataFrame:
@@ -112,10 +112,15 @@ def with_task_results(reports: DataFrame) -> DataFrame:
     return with_columns_once(reports, {"reply": json_object("task", members)}).withColumns(results).drop("reply")
 
 
-def complete_report_items(reports: DataFrame) -> DataFrame:
-    """`report_items`, but only if every report is ready and downloaded; else IncompleteReports is raised."""
+def require_complete(reports: DataFrame) -> DataFrame:
+    """The reports, if every one is ready and downloaded; else IncompleteReports is raised."""
     lacking = with_task_results(reports).where((F.col("outcome") != "ready") | F.col("content").isNull())
     count, example = lacking.agg(F.count("*"), F.min("report_id")).first()
     if count:
         raise IncompleteReports(f"{count} inventory reports were not downloaded, such as report {example}")
-    return report_items(reports)
+    return reports
+
+
+def complete_report_items(reports: DataFrame) -> DataFrame:
+    """`report_items`, but only of reports that pass `require_complete`."""
+    return report_items(require_complete(reports))

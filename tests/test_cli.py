@@ -9,7 +9,7 @@ from stallbook.schemas import LISTINGS, OFFERS, SYNC_RUNS
 from stallbook.streaming.kpis import LIVE_KPIS
 from stallbook.streaming.monitors import ERROR_RATES, RUN_STATES
 from stallbook.streaming.pending import PENDING_ACTIONS
-from tests.support import put, values
+from tests.support import put, reports, values
 
 EXPORT = "Item ID,SKU,Title,Price,Status\n1,A,Lamp,5,sold\n2,B,Kite,,active\n,C,Mug,2,active\n,C,Mug,2,active\n"
 REPORT = "Item ID\tSKU\tTitle\tPrice\tStatus\n1\tA\tLamp\t$5.00\tActive\n9\tZ\tGone\t1\tActive\n"
@@ -92,9 +92,9 @@ def test_a_missing_item_source_is_empty_unless_that_would_delete_everything(run,
 
 
 def test_push_mirror_and_view(run, lamp, landed, tmp_path):
-    reports = landed(REPORT)
-    assert "deleted=1 errors=0" in run("push", "--reports", reports, "--deletes", "--feed-folder", tmp_path / "feeds")
-    assert "changed=1" in run("mirror", "--reports", reports)
+    folder = landed(REPORT)
+    assert "deleted=1 errors=0" in run("push", "--reports", folder, "--deletes", "--feed-folder", tmp_path / "feeds")
+    assert "changed=1" in run("mirror", "--reports", folder)
     assert "|true " in run("verify-view", "--since", "2025-10-01")
 
 
@@ -140,3 +140,17 @@ def test_attach_compact_show_and_query(spark, run, small_data, tmp_path):
     run("show", "--table", "offers", "--output", tmp_path / "offers")
     assert main(["query", "dashboard_kpis", "--data", small_data, "--output", str(tmp_path / "kpis")]) == 0
     assert [spark.read.parquet(str(tmp_path / name)).count() for name in ("offers", "kpis")] == [count, 3]
+
+
+def test_a_query_runs_on_a_store_as_of_a_given_day(store, capsys):
+    put(store, LISTINGS, [{"id": 1, "status": "listed", "list_date": "2030-01-01"}])
+    assert main(["query", "stock_aging", "--data", store.root, "--day", "2030-03-01"]) == 0
+    assert "31-90" in capsys.readouterr().out
+    assert main(["query", "order_totals", "--data", store.root, "--day", "2030-03-01"]) == 2
+
+
+def test_a_push_can_refuse_incomplete_reports(spark, run, lamp, tmp_path):
+    reports(spark, REPORT, None).write.parquet(str(tmp_path / "reports"))
+    source = ("--reports", tmp_path / "reports", "--format", "parquet", "--require-complete")
+    assert "not downloaded" in run("push", *source, "--feed-folder", tmp_path / "feeds", status=2)
+    assert not (tmp_path / "feeds").exists()

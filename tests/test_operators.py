@@ -45,6 +45,11 @@ def test_salted_join_spreads_a_hot_key(skewed, as_if_large):
     assert largest_task_share(salted_join(skewed, totals, ["key"])) < 0.4
 
 
+def test_salted_join_spreads_exact_copies(spark, as_if_large):
+    copies = spark.range(1200, numPartitions=24).select(F.pmod("id", F.lit(1)).alias("key"))
+    assert largest_task_share(salted_join(copies, spark.range(5).toDF("key"), ["key"], "left_semi")) < 0.5
+
+
 def test_only_large_keys_are_hot(skewed):
     assert (len(hot_keys(skewed, ["key"])), len(hot_keys(skewed, ["key"], min_rows=100))) == (0, 2)
 

@@ -1,6 +1,8 @@
 """The table store: atomic commits, merges and ids."""
 
+from concurrent.futures import ThreadPoolExecutor
 from random import Random
+from threading import Barrier
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,6 +55,19 @@ def test_the_later_of_two_concurrent_writers_fails(spark, store):
     assert values(store.read(NOTES)) == [(1, "faster")]
 
 
+def test_writers_of_different_tables_lose_no_commit(spark, store, tmp_path):
+    def attach(name):
+        with store.transaction() as transaction:
+            transaction.attach(NOTES.named(name), str(tmp_path))
+            all_at_once.wait()
+
+    names, all_at_once = [f"table_{number}" for number in range(18)], Barrier(6, timeout=60)
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(attach, names))
+    assert store.version() == len(names)
+    assert all(store.snapshot().has(NOTES.named(name)) for name in names)
+
+
 def test_many_merges_behave_like_a_dict(spark, store, monkeypatch):
     monkeypatch.setattr(store_module, "MAX_CHANGE_FOLDERS", 3)
     random, expected = Random(5), {key: "start" for key in range(6)}
