@@ -41,7 +41,7 @@ _END_SECOND = 253_402_300_800
 
 def iso_date(text: Column | str) -> Column:
     """The day that is written exactly as `YYYY-MM-DD`, else null."""
-    return captured(text, f"({_ISO_DAY})").try_cast("date")
+    return F.when(matches(text, _ISO_DAY), F.try_to_date(text))
 
 
 def export_date(text: Column | str) -> Column:
@@ -88,7 +88,7 @@ def utc_day(instant: Column | str) -> Column:
 
 def utc_text(instant: Column | str) -> Column:
     """An instant as `YYYY-MM-DDTHH:MM:SS` in UTC."""
-    return F.translate(_utc_clock(instant).cast("string"), " ", "T")
+    return F.replace(_utc_clock(instant).cast("string"), F.lit(" "), F.lit("T"))
 
 
 def utc_stamp(instant: Column | str) -> Column:

@@ -105,7 +105,8 @@ def plan_import(snapshot: Snapshot, uploads: DataFrame, options: ImportOptions =
     )
     claims = checkpointed(_first_claims(records))
     stored = snapshot.read(options.table).where(not_null(*BUSINESS_KEY))
-    return ImportPlan(entries, records, claims, narrowed(stored, claims, BUSINESS_KEY))
+    contested = narrowed(stored, claims.where(not_null("market_item_id")), BUSINESS_KEY)
+    return ImportPlan(entries, records, claims, contested)
 
 
 def _first_claims(records: DataFrame) -> DataFrame:

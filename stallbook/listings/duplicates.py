@@ -5,11 +5,13 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.functions.conditions import not_null
 from stallbook.functions.status import has_status
 from stallbook.functions.text import is_blank, words
 from stallbook.operators.components import with_components
 from stallbook.operators.similarity import similar_sets
-from stallbook.operators.skew import hot_keys, salted_join
+from stallbook.operators.skew import lookup_join, salted_join
+from stallbook.schemas import BUSINESS_KEY
 from stallbook.session import checkpointed
 
 TITLE_SIMILARITY = Fraction(4, 5)
@@ -18,20 +20,27 @@ TITLE_SIMILARITY = Fraction(4, 5)
 def identity_groups(listings: DataFrame) -> DataFrame:
     """Each listing's group of listings that are connected by chains of shared item numbers or SKUs.
 
-    An identifier stands for the lowest id that carries it, so a SKU on a third of all listings is a single
-    node, and only listings whose two identifiers stand for different ids make an edge.
+    A shared identifier stands for the lowest id that carries it, so a SKU on a third of all listings is a
+    single node, and only listings that share both of their identifiers make an edge.
     """
-    members = listings.select("id", "market_item_id", "sku")
-    for name in ("market_item_id", "sku"):
-        firsts = listings.where(~is_blank(name)).groupBy(name).agg(F.min("id").alias(f"first_by_{name}"))
-        members = salted_join(members, firsts, [name], "left", hot_keys(listings, [name])).drop(name)
-    by_item, by_sku = F.col("first_by_market_item_id"), F.col("first_by_sku")
-    members = checkpointed(members.select("id", F.coalesce(by_sku, by_item, "id").alias("node"), by_item))
-
-    edges = members.select("node", by_item).where(F.col("node") != by_item)
-    labelled = checkpointed(with_components(members.select("id", "node"), edges).select("id", "component"))
+    members = listings.select("id", *BUSINESS_KEY)
+    for name in BUSINESS_KEY:
+        members = checkpointed(lookup_join(members, _shared(listings, name), [name], "left").drop(name))
+    ends = [f"first_by_{name}" for name in BUSINESS_KEY]
+    nodes = members.select("id", F.coalesce(*ends).alias("node"))
+    edges = members.select(ends).where(not_null(*ends))
+
+    labelled = checkpointed(with_components(nodes.where(not_null("node")), edges).select("id", "component"))
     groups = labelled.groupBy("component").agg(F.min("id").alias("group_id"), F.count("*").alias("group_size"))
-    return salted_join(labelled, groups, ["component"]).select("id", "group_id", "group_size")
+    linked = salted_join(labelled, groups, ["component"]).select("id", "group_id", "group_size")
+    return linked.union(nodes.where(F.isnull("node")).select("id", "id", F.lit(1)))
+
+
+def _shared(listings: DataFrame, identifier: str) -> DataFrame:
+    """The values of an identifier that several listings carry, each with the lowest of their ids."""
+    holders = listings.where(~is_blank(identifier)).groupBy(identifier)
+    counted = holders.agg(F.min("id").alias(f"first_by_{identifier}"), F.count("*").alias("holders"))
+    return checkpointed(counted.where(F.col("holders") > 1).drop("holders"))
 
 
 def near_duplicates(listings: DataFrame, threshold: Fraction = TITLE_SIMILARITY) -> DataFrame:
@@ -46,7 +55,7 @@ def near_duplicates(listings: DataFrame, threshold: Fraction = TITLE_SIMILARITY)
     leaders = checkpointed(titles.groupBy("members").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     repeated = leaders.where(F.col("copies") > 1).select("members", F.col("id").alias("id_a"))
     copies = (
-        salted_join(titles, repeated, ["members"])
+        lookup_join(titles, repeated, ["members"])
         .where(F.col("id") != F.col("id_a"))
         .select("id_a", F.col("id").alias("id_b"), F.lit(1.0).alias("similarity"))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.status import has_status, shows_no_sale
 from stallbook.functions.text import is_blank
 from stallbook.functions.times import run_time_text
+from stallbook.operators.skew import lookup_join
 from stallbook.schemas import BUSINESS_KEY, LISTINGS
 from stallbook.session import checkpointed
 from stallbook.sources.store import Store, Written, gathered
@@ -34,14 +35,16 @@ def repair_statuses(store: Store, run_time: datetime | None = None) -> Written:
 def remove_duplicates(store: Store) -> DedupeResult:
     """Keep the lowest id per item number and SKU. Here, unlike in an import, null equals null.
 
-    Only the keys and ids are shuffled, never whole listings.
+    Only keys and ids are shuffled, never whole listings, and only once as long as few keys repeat.
     """
     with store.transaction() as transaction:
-        listings = transaction.require(LISTINGS)
-        groups = listings.groupBy(*BUSINESS_KEY).agg(F.min("id").alias("id"), (F.count("*") - 1).alias("removed"))
-        kept = checkpointed(groups.select("id", "removed"))
-        deleted = transaction.delete(LISTINGS, listings.select("id").join(kept, "id", "left_anti"))
-    return DedupeResult(kept.where(F.col("removed") > 0), deleted.count, kept.count())
+        # Inside a struct, null joins null.
+        keyed = transaction.require(LISTINGS).select("id", F.struct(*BUSINESS_KEY).alias("key"))
+        groups = keyed.groupBy("key").agg(F.min("id").alias("kept"), (F.count("*") - 1).alias("removed"))
+        repeated = checkpointed(groups.where(F.col("removed") > 0))
+        copies = lookup_join(keyed, repeated.drop("removed"), ["key"]).where(F.col("id") != F.col("kept"))
+        removed = transaction.delete(LISTINGS, copies).count
+    return DedupeResult(repeated.select(F.col("kept").alias("id"), "removed"), removed, keyed.count() - removed)
 
 
 def delete_ids(store: Store, ids: DataFrame) -> int:

@@ -35,7 +35,7 @@ def _one_per_key(
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure whether flat rows are small enough to copy to every executor.
+    """Measure whether rows are small enough to copy to every executor.
 
     Spark's own estimate of a derived table is often far too high, and adaptive execution learns the true
     size only after it has shuffled the other side.

@@ -2,8 +2,9 @@
 
 Two small similar sets become equal once each drops a member or two. They meet on the hash of that common
 subset and on how many each dropped, so every meeting is a true pair, however common their members are.
-Large sets have too many such subsets. They meet on their rarest members instead (prefix filtering: Xiao,
-Wang, Lin and Yu, "Efficient similarity joins for near duplicate detection", 2008).
+Large sets have too many such subsets. They meet on pairs of their rarest members instead, which stay
+selective even in a small vocabulary (the 2-prefix scheme of Wang, Li and Feng, "Can we beat the prefix
+filtering?", 2012).
 """
 
 import math
@@ -27,8 +28,8 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     `sets` has an `id` and `members`, an array without repeats; no two sets are equal and none is empty. It
     is read several times, so it should be cheap to read.
     """
-    if not 0 < threshold < 1:
-        raise ValueError("The threshold must lie between 0 and 1")
+    if not Fraction(1, 4) < threshold < 1:
+        raise ValueError("The threshold must lie between 1/4 and 1, so that large similar sets share two members")
     large_from = math.ceil((_MAX_DROPPED + 1) / (1 - threshold))
     size = F.size("members")
     small = _subset_meetings(sets.where(size < large_from), threshold)
@@ -92,19 +93,18 @@ def _prefix_meetings(sets: DataFrame, threshold: Fraction, large_from: int) -> D
     counted = salted_join(members, members.groupBy("member").count(), ["member"])
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "member")))
     ranked = counted.groupBy("id", "size").agg(rarest_first.alias("ranked"))
-    ranked = ranked.select("id", "size", F.posexplode("ranked").alias("rarer", "entry"))
-    # If this is the rarest member that two sets share, they share at most `rest`.
-    size, rest = F.col("size"), F.col("size") - F.col("rarer")
+    # If `first` and `second` are the two rarest members that two sets share, they share at most `rest`.
+    size, rest = F.col("size"), F.col("size") - F.col("rarer") + 1
     prefixes = checkpointed(
-        ranked.where((F.col("entry.count") > 1) & _reaches(rest, size, threshold)).select(
-            "entry.member", "id", "size", rest.alias("rest")
-        )
+        ranked.select("*", F.posexplode("ranked").alias("rarer", "second"))
+        .where(_reaches(rest, size, threshold))
+        .withColumn("first", F.explode(F.slice("ranked", 1, F.col("rarer"))))
+        .where(F.col("first.count") > 1)
+        .select(F.xxhash64("first.member", "second.member").alias("pair"), "id", "size", rest.alias("rest"))
     )
     # The smaller set must share more of its members, so a shorter prefix serves on its side.
     smaller = prefixes.where(_reaches(F.col("rest"), size, 2 * threshold / (1 + threshold)))
-    met = _meet(
-        prefixes.where(size >= large_from), smaller.toDF("member", "other", "other_size", "other_rest"), ["member"]
-    )
+    met = _meet(prefixes.where(size >= large_from), smaller.toDF("pair", "other", "other_size", "other_rest"), ["pair"])
     at_best = F.least("rest", "other_rest")
     can_reach = _reaches(at_best, size + F.col("other_size") - at_best, threshold)
     return met.where((size >= F.col("other_size")) & can_reach).select("id", "other")

@@ -7,6 +7,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.operators.keyed import fits_broadcast
+
 # A key with fewer rows than this is no burden for one task.
 HOT_KEY_ROWS = 10_000
 # Any key beyond the largest thousand holds less than a thousandth of the rows, and is handled unsplit.
@@ -52,3 +54,10 @@ def salted_join(
     salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), parts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """A broadcast join if `lookup` is measured to fit, else `salted_join`. Both inputs should be cheap to read."""
+    if fits_broadcast(lookup):
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)
