@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from stallbook.cli import imports, listings, sync, tables, watch
 from stallbook.session import build_session
+from stallbook.sources.store import ConcurrentWriteError
 
 _LOG_LEVELS = (logging.WARNING, logging.INFO, logging.DEBUG)
 
@@ -32,3 +33,6 @@ def main(arguments: Sequence[str] | None = None) -> int:
     except (FileNotFoundError, ValueError) as error:
         print(f"stallbook: {error}", file=sys.stderr)
         return 2
+    except ConcurrentWriteError as error:
+        print(f"stallbook: {error}; nothing was committed", file=sys.stderr)
+        return 1

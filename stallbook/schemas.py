@@ -37,6 +37,7 @@ class Table:
 
     @property
     def columns(self) -> list[str]:
+        """The column names, in table order."""
         return self.schema.fieldNames()
 
     @property

@@ -1,10 +1,13 @@
 """The command line, from files in a folder to tables, artifacts and exit statuses. All input is made up."""
 
 import json
+import re
+from pathlib import Path
 
 import pytest
 
-from stallbook.cli import main
+from stallbook.cli import build_parser, main
+from stallbook.cli.tables import named_queries
 from stallbook.schemas import LISTINGS, OFFERS, SYNC_RUNS
 from stallbook.streaming.kpis import LIVE_KPIS
 from stallbook.streaming.monitors import ERROR_RATES, RUN_STATES
@@ -154,3 +157,12 @@ def test_a_push_can_refuse_incomplete_reports(spark, run, lamp, tmp_path):
     source = ("--reports", tmp_path / "reports", "--format", "parquet", "--require-complete")
     assert "not downloaded" in run("push", *source, "--feed-folder", tmp_path / "feeds", status=2)
     assert not (tmp_path / "feeds").exists()
+
+
+def test_every_command_and_query_is_documented():
+    root = Path(__file__).parents[1]
+    commands = re.findall(r"^    ([a-z-]+)", build_parser().format_help(), re.MULTILINE)
+    assert "import" in commands
+    for document, names in {"README.md": commands, "docs/queries.md": named_queries()}.items():
+        text = (root / document).read_text(encoding="utf-8")
+        assert [name for name in names if f"`{name}`" not in text] == []

@@ -81,6 +81,7 @@ def test_iso_date_accepts_exactly_the_real_days(check):
 
 def test_export_date_never_shifts_the_day(check):
     forms = ["2025-10-02", "2025-10-02T23:59:59.5-07:00", " 10/2/2025 11:30 PM", "Oct 2, 2025", "OCT-02-25 0:01:00 PDT"]
+    forms.append("2025-10-02 23:00 America/Los_Angeles")
     readable = dict.fromkeys(forms, date(2025, 10, 2)) | {"Feb-29-96": date(2096, 2, 29)}
     check(times.export_date, readable, ["Feb-29-25", "13/1/2025", "Foo 2, 2025", "10/2/25", "2025-10-02x", "--", ""])
 
