@@ -7,6 +7,7 @@ component analysis", 2020). Here a node sees not just its neighbours but all tha
 connect it to, which saves most of the passes.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,8 +31,12 @@ def with_components(rows: DataFrame, edges: DataFrame) -> DataFrame:
     """
     edges = _simplified(edges.toDF("a", "b"))
     renamings = []
-    while not edges.isEmpty():
-        renamings.append(checkpointed(_lowest_visible(edges)))
+    while count := edges.count():
+        # The fuller a task's chunks, the further its nodes see. The last edges fit one chunk, which settles them.
+        tasks = math.ceil(count / EDGES_PER_CHUNK)
+        renamings.append(checkpointed(_lowest_visible(edges.coalesce(tasks))))
+        if tasks == 1:
+            break
         hubs = hot_keys(edges.select(F.explode(F.array("a", "b")).alias("node")), ["node"])
         for end in ("a", "b"):
             edges = _renamed(edges, end, renamings[-1], hot=hubs)

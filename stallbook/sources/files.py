@@ -56,6 +56,11 @@ class Files:
         finally:
             stream.close()
 
+    def remove_tree(self, folder: str) -> None:
+        """Remove a folder with all that it holds. Only for scratch folders that the caller has just made."""
+        system, location = self._locate(folder)
+        system.delete(location, True)
+
     def publish(self, draft: str, path: str) -> None:
         """Give a finished file or folder its final name in one step. The name must be free."""
         system, location = self._locate(path)
