@@ -2,6 +2,7 @@
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 # Odd multipliers with well-spread bits, from the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -51,3 +52,24 @@ def over_runs(reduction: np.ufunc, values: np.ndarray, heads: np.ndarray) -> np.
 def lists_by_owner(values: np.ndarray | pa.Array, owners: np.ndarray, count: int) -> pa.ListArray:
     """`count` lists, each with the values that name it as their owner. `owners` must be sorted."""
     return pa.ListArray.from_arrays(np.searchsorted(owners, np.arange(count + 1)).astype(np.int32), values)
+
+
+def codes(values: np.ndarray) -> np.ndarray:
+    """Number the different values, or the different rows of a matrix of bytes, by their first appearance."""
+    if values.ndim == 2:
+        content = pa.py_buffer(np.ascontiguousarray(values).reshape(-1))
+        values = pa.Array.from_buffers(pa.binary(values.shape[1]), len(values), [None, content])
+    return pc.dictionary_encode(values).indices.to_numpy().astype(np.int64)
+
+
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """A stable argsort for keys below 2**31, several times faster than the general one."""
+    return np.sort(keys.astype(np.int64) << 32 | np.arange(len(keys))) & 0xFFFFFFFF
+
+
+def records_of(dtype: np.dtype, count: int, **fields) -> np.ndarray:
+    """A structured array. Fields that are not given are zero."""
+    records = np.zeros(count, dtype)
+    for name, values in fields.items():
+        records[name] = values
+    return records

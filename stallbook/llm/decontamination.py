@@ -19,15 +19,14 @@ from pyspark.sql import functions as F
 from stallbook.llm.arrays import lists_by_owner
 from stallbook.llm.corpus import ids_and_texts, lower_ascii, matching, text_digest, text_or_empty
 from stallbook.llm.lookups import KeyFilter
-from stallbook.llm.words import Words, chunks
+from stallbook.llm.words import ASCII_PUNCTUATION, Words, chunks
 from stallbook.operators.keyed import broadcast_if_small, first_per_key
 from stallbook.sources.staging import staged
 
 WINDOW_WORDS = 10
 SHINGLE_WORDS = 3
 
-# The same rule twice: every ASCII character but letters and digits ends a word.
-_SEPARATORS = bytes(code for code in range(128) if not chr(code).isalnum())
+# What `ASCII_PUNCTUATION` leaves of a text in lower case.
 _LOWER_CASE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
 _SIGHTING = "struct<key bigint, position bigint, first bigint, context string>"
@@ -86,7 +85,7 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 def _shingles(windows: DataFrame) -> DataFrame:
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            words = Words.of(chunk["text"], _SEPARATORS)
+            words = Words.of(chunk["text"], ASCII_PUNCTUATION)
             for width in range(1, SHINGLE_WORDS + 1):
                 keys, owners = words.shingles(width)
                 own = np.flatnonzero(np.minimum(words.counts[owners], SHINGLE_WORDS) == width)
@@ -99,7 +98,7 @@ def _shingles(windows: DataFrame) -> DataFrame:
 def _corpus_counts(docs: DataFrame, wanted: KeyFilter, widths: list[int]) -> DataFrame:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            words = Words.of(chunk["text"], _SEPARATORS)
+            words = Words.of(chunk["text"], ASCII_PUNCTUATION)
             for width in widths:
                 keys, _ = words.shingles(width)
                 keys, counts = np.unique(keys[wanted.passing(keys)], return_counts=True)
@@ -129,7 +128,7 @@ def _sightings(docs: DataFrame, prefixes: KeyFilter, widths: list[int], window_w
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in chunks(batches):
-            words = Words.of(chunk["text"], _SEPARATORS)
+            words = Words.of(chunk["text"], ASCII_PUNCTUATION)
             known = {name: chunk[name] for name in ("doc_id", "digest")}
             yield pa.record_batch(known | {"n_words": words.counts, "sightings": in_chunk(words)})
 

@@ -1,13 +1,45 @@
 """Each operator with its production parameters on the whole of its table, reduced to a report per row."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.llm import secrets
+from stallbook.llm import personal_data, secrets
 from stallbook.llm.corpus import read_table, trusted_ids
 from stallbook.llm.decontamination import find_contamination
+from stallbook.llm.jaccard import group_similar
+from stallbook.llm.packing import pack_pieces
+from stallbook.llm.perplexity import classify_by_perplexity
 from stallbook.llm.quality import judge_quality
+from stallbook.llm.scoring import score_documents, train_language_model
 from stallbook.llm.spans import span_report
+from stallbook.llm.substrings import remove_repeats
+from stallbook.llm.tokens import tokenize_into_pieces
+from stallbook.llm.urls import ALLOW, BLOCK, judge_urls, rule_table
+
+SEQUENCE_TOKENS = 1024
+END_OF_DOCUMENT = 2
+TOKENIZER_FILE = "byte_bpe_50k.json"
+
+URL_RULES = (
+    (ALLOW, "com/"),
+    (BLOCK, "example.com/en/"),
+    (ALLOW, "www.example.com/en/"),
+    (BLOCK, "net/es/"),
+    (BLOCK, "net/fr/"),
+)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how much of it earlier documents have too, and a digest of the rest."""
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
 
 
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -15,6 +47,49 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return span_report(secrets.find_secrets(read_table(spark, data_dir, "documents")), list(secrets.PATTERNS))
 
 
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its number of shingles and the least id in its group of copies and near copies."""
+    return group_similar(read_table(spark, data_dir, "documents")).select("doc_id", "n_shingles", "component_id")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its log probability under a model of the corpus. A seventh of the ids is held out from training.
+
+    A row without an id is not held out.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
+    model = train_language_model(docs.where(~held_out))
+    train_tokens = F.lit(model.tokens).cast("bigint").alias("train_tokens")
+    scores = score_documents(docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per piece of a document, a checksum of its token ids and its place in the training sequences."""
+    return packing_report(read_table(spark, data_dir, "documents"))
+
+
+def packing_report(docs: DataFrame, with_ids: bool = False, tokenizer_dir: str | None = None) -> DataFrame:
+    """`packed_sequences` of any documents, on request with the ids. The folder defaults to `$TOKENIZER_DIR`."""
+    tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    pieces = tokenize_into_pieces(docs, tokenizer_file, SEQUENCE_TOKENS, END_OF_DOCUMENT)
+    described, ids = ["doc_id", "piece", "start", "length", "ids_crc32"], ["ids"] * with_ids
+    packed = pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).select(*described, *ids), SEQUENCE_TOKENS)
+    return packed.select(*described, "sequence_id", "offset", *ids)
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per page, the rule that fits its URL and the verdict of that rule or else of the link graph."""
+    return judge_urls(read_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
+
+
+def perplexity_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its perplexity under a model of the documents labelled good, and whether it stays."""
+    trusted = trusted_ids(read_table(spark, data_dir, "labels"))
+    return classify_by_perplexity(read_table(spark, data_dir, "documents"), trusted)
+
+
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, counts that expose junk, its likeness to the documents labelled good, and whether it stays."""
     return judge_quality(read_table(spark, data_dir, "documents"), trusted_ids(read_table(spark, data_dir, "labels")))
@@ -32,3 +107,10 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(items, 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def personal_data_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its e-mail and IP addresses, card and phone numbers, and what a tagger trained on them adds."""
+    docs = read_table(spark, data_dir, "documents")
+    found = personal_data.find_personal_data(docs, personal_data.train_tagger(docs))
+    return span_report(found, personal_data.PATTERN_KINDS)

@@ -7,20 +7,17 @@ stratum gets the lowest cut-off above which at most a given share is estimated n
 have little power, as on short tokens, that cut-off rises or the stratum is left alone. A second scan marks the spans.
 """
 
-import re
 from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from stallbook.llm.corpus import ids_and_texts, text_or_empty
+from stallbook.llm.corpus import ids_and_texts
 from stallbook.llm.randomness import infer_encoding, p_values
-from stallbook.llm.spans import SPANS, Span, decoded, masked, span_lists
+from stallbook.llm.spans import Span, mask_spans, matches, with_spans
 from stallbook.llm.words import chunks
 
 # Per kind: its pattern, the group that holds the secret, and the fewest characters that group must have.
@@ -56,27 +53,13 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_
     """
     docs = ids_and_texts(docs)
     cutoffs = _cutoffs(docs, false_discovery_rate)
-
-    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            yield pa.record_batch({"doc_id": chunk["doc_id"], "spans": span_lists(_spans(chunk["text"], cutoffs))})
-
-    return docs.mapInArrow(scan, f"doc_id bigint, spans {SPANS}")
+    return with_spans(docs, lambda texts: _spans(texts, cutoffs))
 
 
 def mask_secrets(docs: DataFrame, false_discovery_rate: float = FALSE_DISCOVERY_RATE, mask: str = MASK) -> DataFrame:
     """`docs` with `mask` in place of all that `find_secrets` marks. Null texts and other columns stay as they are."""
     cutoffs = _cutoffs(ids_and_texts(docs), false_discovery_rate)
-
-    @F.arrow_udf("string")
-    def without_secrets(texts: pa.Array) -> pa.Array:
-        parts = [pa.array([], pa.string())]
-        for chunk in chunks([pa.record_batch({"text": texts})]):
-            found = zip(decoded(chunk["text"]), _spans(chunk["text"], cutoffs))
-            parts.append(pa.array([masked(text, spans, mask) for text, spans in found], pa.string()))
-        return pa.concat_arrays(parts)
-
-    return docs.withColumn("text", F.when(F.col("text").isNotNull(), without_secrets(text_or_empty())))
+    return mask_spans(docs, lambda texts: _spans(texts, cutoffs), mask)
 
 
 def _cutoffs(docs: DataFrame, rate: float) -> dict[Stratum, int]:
@@ -106,7 +89,7 @@ def _lowest_cutoff(histogram: np.ndarray, rate: float) -> int:
 def _spans(texts: pa.Array, cutoffs: dict[Stratum, int]) -> list[list[Span]]:
     found = [[] for _ in range(len(texts))]
     for kind, (pattern, group, fewest) in PATTERNS.items():
-        for row, match in _matches(texts, pattern):
+        for row, match in matches(texts, pattern):
             if len(match[group]) >= fewest:
                 found[row].append(Span(kind, *match.span()))
     for token in _tested_tokens(texts):
@@ -125,7 +108,7 @@ def _without_repeats(spans: Sequence[Span]) -> Iterator[Span]:
 
 def _tested_tokens(texts: pa.Array) -> Iterator[_Tested]:
     by_encoding = defaultdict(list)
-    for row, match in _matches(texts, _TOKEN):
+    for row, match in matches(texts, _TOKEN):
         if encoding := infer_encoding(match[0]):
             by_encoding[encoding].append((row, match))
     for encoding, tokens in by_encoding.items():
@@ -133,11 +116,3 @@ def _tested_tokens(texts: pa.Array) -> Iterator[_Tested]:
         for (row, match), count in zip(tokens, reached.tolist()):
             band = (len(match[0]) ** 2).bit_length()
             yield _Tested(row, Span(RANDOM, *match.span(), by_pattern=False), (encoding, band), count)
-
-
-def _matches(texts: pa.Array, pattern: str) -> Iterator[tuple[int, re.Match]]:
-    """Arrow's automaton finds the few texts with a match; Python then gives its place in code points."""
-    rows = pc.indices_nonzero(pc.match_substring_regex(texts, pattern))
-    for row, text in zip(rows.to_pylist(), decoded(texts.take(rows))):
-        for match in re.finditer(pattern, text, re.ASCII):
-            yield row, match

@@ -1,12 +1,17 @@
 """Stretches of a text that a scan has marked, and what can be done with them."""
 
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.llm.corpus import text_or_empty
+from stallbook.llm.words import chunks, decoded
+
 SPANS = "array<struct<kind string, start bigint, end bigint, by_pattern boolean>>"
 
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "by_pattern": pa.bool_()})
@@ -21,14 +26,43 @@ class Span(NamedTuple):
     by_pattern: bool = True
 
 
-def span_lists(spans: Sequence[Sequence[Span]]) -> pa.ListArray:
-    """The spans of some texts as a column of type `SPANS`."""
-    return pa.array(spans, pa.list_(_SPAN))
+# Gives the spans of each of some texts, none of which is null.
+Scan = Callable[[pa.Array], Sequence[Sequence[Span]]]
+
+
+def matches(texts: pa.Array, pattern: str, skipped: str | None = None) -> Iterator[tuple[int, re.Match]]:
+    """The leftmost matches in each text, with its number. After a failure, a run of `skipped` is not tried again.
+
+    Arrow's automaton finds the few texts with a match; Python then gives its place in code points.
+    """
+    rows = pc.indices_nonzero(pc.match_substring_regex(texts, pattern))
+    scanner = re.compile(f"{pattern}|(?P<skipped>{skipped})" if skipped else pattern, re.ASCII)
+    for row, text in zip(rows.to_pylist(), decoded(texts.take(rows))):
+        yield from ((row, match) for match in scanner.finditer(text) if match.lastgroup != "skipped")
+
+
+def with_spans(docs: DataFrame, scan: Scan) -> DataFrame:
+    """The `doc_id` and the `spans` of each row."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            yield pa.record_batch({"doc_id": chunk["doc_id"], "spans": pa.array(scan(chunk["text"]), pa.list_(_SPAN))})
+
+    return docs.mapInArrow(find, f"doc_id bigint, spans {SPANS}")
+
+
+def mask_spans(docs: DataFrame, scan: Scan, mask: str) -> DataFrame:
+    """`docs` with `mask` in place of the spans in their texts."""
 
+    @F.arrow_udf("string")
+    def rewrite(texts: pa.Array) -> pa.Array:
+        parts = [pa.array([], pa.string())]
+        for chunk in chunks([pa.record_batch({"text": texts})]):
+            found = zip(decoded(chunk["text"]), scan(chunk["text"]))
+            parts.append(pa.array([masked(text, spans, mask) for text, spans in found], pa.string()))
+        return pa.concat_arrays(parts)
 
-def decoded(texts: pa.Array) -> list[str]:
-    """Texts without nulls as Python strings. Like Spark, this reads bytes that are not UTF-8 as U+FFFD."""
-    return [text.decode(errors="replace") for text in texts.cast(pa.large_binary()).to_pylist()]
+    return docs.withColumn("text", F.when(F.col("text").isNotNull(), rewrite(text_or_empty())))
 
 
 def masked(text: str, spans: Iterable[Span], mask: str) -> str:

@@ -11,6 +11,8 @@ import pyarrow.compute as pc
 from stallbook.llm.arrays import GOLDEN, mix, offsets_of, owners_of, ranges, run_heads
 
 WHITE_SPACE = b" \t\n\v\f\r"
+# All of ASCII but letters and digits.
+ASCII_PUNCTUATION = bytes(code for code in range(128) if not chr(code).isalnum())
 # Tasks work through their texts in chunks of about this size. A longer text is never cut.
 CHUNK_BYTES = 1 << 20
 # Stand-ins for the hash of a word before the start and after the end of a text.
@@ -36,6 +38,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def decoded(texts: pa.Array) -> list[str]:
+    """Texts without nulls as Python strings. Like Spark, this reads bytes that are not UTF-8 as U+FFFD."""
+    return [text.decode(errors="replace") for text in texts.cast(pa.binary()).to_numpy(zero_copy_only=False)]
+
+
 def loads(data: np.ndarray, width: int) -> np.ndarray:
     """A view that reads `width` bytes as one integer at every position."""
     return np.ndarray(max(len(data) - width + 1, 0), f"<u{width}", data, strides=(1,))
@@ -65,7 +72,7 @@ class Words:
         folded = raw.tobytes().translate(bytes.maketrans(separators + upper, b" " * len(separators) + lower)) + b" " * 8
         data = np.frombuffer(folded, np.uint8)
         starts, ends = np.flatnonzero(np.diff(data != ord(" "), prepend=False)).reshape(-1, 2).T.copy()
-        hashes = _hashes(data, starts, ends - starts)
+        hashes = hash_words(data, starts, ends - starts)
         return cls(raw, text_starts, folded, starts, ends, hashes, np.searchsorted(starts, text_starts))
 
     @property
@@ -101,7 +108,8 @@ def gram_hashes(tokens: np.ndarray, width: int) -> np.ndarray:
     return mix(total)
 
 
-def _hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+def hash_words(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each of some stretches of `data`, which must go on for seven bytes after the last."""
     eights = loads(data, 8)
     hashes = mix(eights[starts] & _FIRST_BYTES[np.minimum(lengths, 8)]) + lengths.view(np.uint64)
     long = np.flatnonzero(lengths > 8)
