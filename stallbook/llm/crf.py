@@ -8,8 +8,10 @@ import numpy as np
 SWEEPS = 5
 
 _FORBIDDEN = np.float32(-1e4)
-_PRIOR_PRECISION = 0.2
-_LEARNING_RATE = 0.6
+_PRIOR_PRECISION = 1.0
+_LEARNING_RATE = 0.8
+# AdaGrad would move a feature of one example as fast as one of many. This head start slows the former.
+_FIRST_SQUARES = 25.0
 
 
 @dataclass(frozen=True)
@@ -34,20 +36,23 @@ class Crf:
         """The probability of each label at each node, given that nodes take only labels `allowed[label, node]`."""
         return _normalised(self._propagate(graph, allowed)[0])
 
-    def fitted(self, graph: Graph, allowed: np.ndarray, steps: int) -> "Crf":
+    def fitted(self, graph: Graph, allowed: np.ndarray, steps: int, fixed: Sequence[int] = (0,)) -> "Crf":
         """Raise the probability of the `allowed` labellings by AdaGrad, with these weights as a Gaussian prior.
 
         A node with several allowed labels is partly annotated: it says nothing about the choice between them.
+        Weights that concern only `fixed` labels stay as they are.
         """
         priors = self.node_weights, self.edge_weights
         model = Crf(*(prior.copy() for prior in priors))
-        squares = [np.ones_like(prior) for prior in priors]
+        squares = [np.full_like(prior, _FIRST_SQUARES) for prior in priors]
+        learned = ~np.isin(np.arange(len(allowed)), fixed)[:, None]
+        free = learned, learned | learned.T
         for _ in range(steps):
             observed, expected = model._counts(graph, allowed), model._counts(graph, np.ones_like(allowed))
             for index, weights in enumerate((model.node_weights, model.edge_weights)):
                 gradient = observed[index] - expected[index] - _PRIOR_PRECISION * (weights - priors[index])
                 squares[index] += gradient**2
-                weights += _LEARNING_RATE * gradient / np.sqrt(squares[index])
+                weights += _LEARNING_RATE * free[index] * gradient / np.sqrt(squares[index])
         return model
 
     def _propagate(self, graph: Graph, allowed: np.ndarray) -> tuple[np.ndarray, list[np.ndarray]]:
@@ -70,7 +75,7 @@ class Crf:
         return beliefs, messages
 
     def _counts(self, graph: Graph, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """How often each free weight is expected to apply."""
+        """How often each weight is expected to apply."""
         beliefs, messages = self._propagate(graph, allowed)
         on_nodes, on_edges = np.zeros_like(self.node_weights), np.zeros_like(self.edge_weights)
         for counts, probabilities in zip(on_nodes[1:], _normalised(beliefs)[1:]):
@@ -79,7 +84,6 @@ class Crf:
         for kind, (ends, sent, weights) in enumerate(zip(graph.edges, messages, np.exp(self.edge_weights))):
             first, second = (_normalised(beliefs.take(ends[end], axis=1) - sent[end]) for end in (0, 1))
             on_edges[kind] = weights * (first / (first * (weights @ second)).sum(axis=0) @ second.T)
-        on_edges[:, 0, 0] = 0
         return on_nodes, on_edges
 
 

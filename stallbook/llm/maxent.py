@@ -58,6 +58,14 @@ class MaxEnt:
     classes: Classes
     weights: np.ndarray
 
+    def copy(self) -> "MaxEnt":
+        """A task's own copy. Rows are read at random, so each is made to fill exactly one cache line."""
+        space = np.empty(self.weights.size + BRANCHES, np.float32)
+        skipped = -space.ctypes.data % _ROW.itemsize // space.itemsize
+        weights = space[skipped : skipped + self.weights.size].reshape(self.weights.shape)
+        weights[:] = self.weights
+        return MaxEnt(self.classes, weights)
+
     def log_probabilities(self, words: Words) -> np.ndarray:
         """For each word and each end of a text, the natural log of its probability per unit of its slot's mass."""
         parts = [np.empty(0)]
@@ -80,7 +88,7 @@ class MaxEnt:
             errors.reshape(-1)[taken] -= totals
             for feature, weights in zip(rows, current):
                 seen[feature] = times = seen.take(feature) + 1
-                weights -= np.einsum("ij,i->ij", errors, 1 / (precision(times.astype(np.float32)) * totals))
+                weights -= np.einsum("ij,i->ij", errors, 1 / (precision(times) * totals))
                 whole_rows.put(feature, weights.view(_ROW))
 
     def _softmax(self, slots: np.ndarray, weights: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -36,8 +36,8 @@ _SPACED, _JOINED, _ANCHORED, _REPEATED = _EDGE_KINDS = range(4)
 _PLAIN_FEATURES = len(_SHAPES) * (len(_CUES) + 1)
 _HASH_BITS = 16
 _CUED_TOKENS = 4
-# Shorter tokens are alike by chance too often to be given skip edges.
-_MIN_SKIP_LETTERS, _MIN_SKIP_DIGITS = 3, 6
+# Per shape: shorter tokens are alike by chance too often to be given skip edges.
+_MIN_SKIP_BYTES = np.array([4, 3, 3, 6, 4])
 
 _JOINERS = np.isin(np.arange(256), list(b" .-()@_'+/"))
 _STOPS = np.isin(np.arange(256), list(b".!?\r\n"))
@@ -151,8 +151,7 @@ class _Nodes:
         before = np.roll(form, 1) * self.follows
         after = np.roll(form * self.follows, -1)
         layout = form << 32 | self.gap_last.astype(np.int64) << 16 | self.raw[self.ends].astype(np.int64) << 8
-        values = [self.word(0), self.word(1) + form.view(np.uint64), layout | (before > 0) << 1 | (after > 0)]
-        values.append(layout | before << 40 | after << 48)
+        values = [self.word(0), self.word(1) + form.view(np.uint64), layout, layout | before << 40 | after << 48]
         hashed = [mix(mix(value.view(np.uint64)) + np.uint64(number)) for number, value in enumerate(values)]
         rows = _PLAIN_FEATURES + (np.stack(hashed) >> 64 - _HASH_BITS).view(np.int64)
         return np.vstack([cues * len(_SHAPES) + self.shapes, rows])
@@ -168,7 +167,7 @@ class _Nodes:
         nodes = np.arange(len(labels))
         last_at_sign = np.maximum.accumulate(np.where(self.gap_last == ord("@"), nodes, -1))
         in_domain = last_at_sign >= np.maximum.accumulate(nodes * (~self.follows | (self.gap_last == ord(" "))))
-        long_enough = self.lengths >= np.where(self.shapes == _DIGITS, _MIN_SKIP_DIGITS, _MIN_SKIP_LETTERS)
+        long_enough = self.lengths >= _MIN_SKIP_BYTES[self.shapes]
         nodes = np.flatnonzero(long_enough & ~in_domain & (self.announces == 0))
 
         folded = np.frombuffer(self.words.folded, np.uint8)

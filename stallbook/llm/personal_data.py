@@ -18,7 +18,7 @@ from stallbook.llm.mentions import LABELS, NAME, OTHER, Mentions, prior_weights
 from stallbook.llm.spans import Span, mask_spans, matches, with_spans
 
 PATTERN_KINDS = ("email", "ip", "card", "phone")
-MIN_CONFIDENCE = 0.9
+MIN_CONFIDENCE = 0.5
 MASK = "[PERSONAL]"
 
 _LOCAL_PART = "[A-Za-z0-9._%+-]+"
@@ -52,7 +52,7 @@ def train_tagger(
     allowed = mentions.known_labels == np.arange(len(LABELS))[:, None]
     if not annotated:
         allowed[NAME] = allowed[OTHER] & mentions.capitalised
-    return prior_weights().fitted(mentions.graph, allowed, steps)
+    return prior_weights().fitted(mentions.graph, allowed, steps, [OTHER] if annotated else [OTHER, NAME])
 
 
 def find_personal_data(docs: DataFrame, tagger: Crf, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:

@@ -66,10 +66,11 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     maxent = model.maxent
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        in_task = maxent.copy()
         for chunk in chunks(batches):
             words = Words.of(chunk["text"])
             owners = owners_of(words.counts + 1)
-            log_slots = np.bincount(owners, maxent.log_probabilities(words)) / math.log(10)
+            log_slots = np.bincount(owners, in_task.log_probabilities(words)) / math.log(10)
             own = {"doc_id": chunk["doc_id"], "n_tokens": words.counts + 1, "log_slots": log_slots}
             yield pa.record_batch(own | sums.begin(words.padded(0, 1)[0], owners, len(chunk)))
 
@@ -106,15 +107,15 @@ def _after_epoch(model: MaxEnt, texts: DataFrame) -> MaxEnt:
     columns = [f"branch_{branch}" for branch in range(BRANCHES)]
 
     def updates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = MaxEnt(model.classes, model.weights.copy())
-        seen = np.zeros(len(own.weights), np.int64)
+        own = model.copy()
+        seen = np.zeros(len(own.weights), np.float32)
         for chunk in chunks(batches):
             own.learn(Words.of(chunk["text"]), seen)
         rows = np.flatnonzero(seen)
-        evidence = (own.weights[rows] - model.weights[rows]).T * precision(seen[rows]).astype(np.float32)
+        evidence = (own.weights[rows] - model.weights[rows]).T * precision(seen[rows])
         yield pa.record_batch([rows, seen[rows], *evidence], ["row", "seen", *columns])
 
-    schema = ", ".join(["row bigint, seen bigint", *(f"{name} float" for name in columns)])
+    schema = ", ".join(["row bigint, seen float", *(f"{name} float" for name in columns)])
     summed = texts.mapInArrow(updates, schema).groupBy("row").sum("seen", *columns).toArrow()
     rows, seen, *evidence = (column.to_numpy() for column in summed.columns)
     weights = model.weights.copy()
