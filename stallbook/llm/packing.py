@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from stallbook.llm.arrays import offsets_of
 from stallbook.llm.corpus import whole_row
 from stallbook.llm.patterns import plan_sequences
+from stallbook.operators.keyed import broadcast_if_small
 from stallbook.operators.ordering import number_rows
-from stallbook.sources.staging import temporary_tables
+from stallbook.sources.staging import staged
 
 
 def pack_pieces(pieces: DataFrame, max_tokens: int) -> DataFrame:
@@ -23,15 +24,14 @@ def pack_pieces(pieces: DataFrame, max_tokens: int) -> DataFrame:
     any named like the two new ones are replaced. Pieces of equal length take their places by id and number, nulls
     first, and repeated ones get a place each. No pieces make no sequences.
     """
-    with temporary_tables(pieces.sparkSession) as stage:
-        rows = stage(pieces.select("length", "doc_id", "piece", whole_row(pieces)))
-        histogram = np.zeros(max_tokens + 1, np.int64)
-        fitting = F.when(F.col("length").between(1, max_tokens), F.col("length"))
-        for length, count in rows.groupBy(fitting).count().collect():
-            if length is None:
-                raise ValueError(f"Every piece must have from 1 to {max_tokens} tokens")
-            histogram[length] = count
-        numbered = number_rows(rows, ["length", "doc_id", "piece"], "number", after=-1)
+    named = pieces.select("length", "doc_id", "piece", F.monotonically_increasing_id().alias("name"), whole_row(pieces))
+    rows = staged(named)
+    histogram = np.zeros(max_tokens + 1, np.int64)
+    for length, count in rows.groupBy(F.when(F.col("length").between(1, max_tokens), F.col("length"))).count().collect():
+        if length is None:
+            raise ValueError(f"Every piece must have from 1 to {max_tokens} tokens")
+        histogram[length] = count
+    numbered = number_rows(rows.drop("row"), ["length", "doc_id", "piece", "name"], "number", after=-1)
     runs = pieces.sparkSession.sparkContext.broadcast(_runs(histogram))
 
     @F.arrow_udf("sequence_id bigint, offset bigint")
@@ -43,7 +43,7 @@ def pack_pieces(pieces: DataFrame, max_tokens: int) -> DataFrame:
         columns = {"sequence_id": first_sequences[run] + sequence, "offset": offsets[run] + before * lengths[run]}
         return pa.record_batch(columns).to_struct_array()
 
-    placed = numbered.withColumn("place", place("number"))
+    placed = rows.join(broadcast_if_small(numbered.select("name", "number")), "name").withColumn("place", place("number"))
     row = F.col("row").withField("sequence_id", F.col("place.sequence_id")).withField("offset", F.col("place.offset"))
     return placed.select(row.alias("row")).select("row.*")
 

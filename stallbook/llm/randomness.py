@@ -46,7 +46,7 @@ def p_values(tokens: Sequence[str], encoding: str) -> np.ndarray:
     tests = [
         _chi_squared(symbols, np.full(len(alphabet), 1 / len(alphabet)), owners, lengths),
         _chi_squared(classes, class_shares, owners, lengths),
-        _runs(classes, class_shares, owners, lengths),
+        _runs(classes, owners, lengths),
         _serial_correlation(symbols, len(alphabet), owners, lengths),
     ]
     half = -np.log(np.maximum(tests, 1e-100)).sum(axis=0)
@@ -63,12 +63,13 @@ def _chi_squared(cells: np.ndarray, shares: np.ndarray, owners: np.ndarray, leng
     return _upper_tail((np.cbrt(statistic / freedom) - 1 + variance) / math.sqrt(variance))
 
 
-def _runs(classes: np.ndarray, shares: np.ndarray, owners: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Whether runs of digits, small letters and capitals end as often as chance has it."""
-    same, thrice = (shares**2).sum(), (shares**3).sum()
-    changes = _over_neighbours(classes[1:] != classes[:-1], owners)
-    variance = (lengths - 1) * same * (1 - same) + 2 * (lengths - 2) * (thrice - same**2)
-    return 2 * _upper_tail(np.abs(changes - (lengths - 1) * (1 - same)) / np.sqrt(variance))
+def _runs(classes: np.ndarray, owners: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Whether a token's digits, small letters and capitals form as many runs as if shuffled (Wald-Wolfowitz)."""
+    counts = np.bincount(owners * len(_CLASSES) + classes, minlength=len(lengths) * len(_CLASSES))
+    n, squares, cubes = ((counts.reshape(len(lengths), -1) ** float(power)).sum(axis=1) for power in (1, 2, 3))
+    excess = _over_neighbours(classes[1:] != classes[:-1], owners) - n + squares / n
+    variance = (squares * (squares + n * (n + 1)) - 2 * n * cubes - n**3) / (n**2 * (n - 1))
+    return 2 * _upper_tail(np.abs(excess) / np.sqrt(np.maximum(variance, 1e-9)))
 
 
 def _serial_correlation(symbols: np.ndarray, size: int, owners: np.ndarray, lengths: np.ndarray) -> np.ndarray:
