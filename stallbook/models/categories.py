@@ -14,8 +14,6 @@ from stallbook.operators.keyed import fits_broadcast
 from stallbook.operators.skew import salted_join
 from stallbook.session import checkpointed
 
-# Words seen less often, such as model numbers, have no vote.
-_MIN_EXAMPLES = 2
 # Counter-examples that every word is charged with, so that a rare one has little say.
 _DOUBT = 3
 # Votes are whole numbers up to this, which makes their sums independent of the order of addition.
@@ -33,10 +31,7 @@ def word_votes(examples: DataFrame) -> DataFrame:
         .agg(
             F.max_by("known_category", F.struct("count", "known_category")).alias("category"),
             (sure * sure * _FULL_VOTE).cast("bigint").alias("weight"),
-            F.sum("count").alias("examples"),
         )
-        .where(F.col("examples") >= _MIN_EXAMPLES)
-        .drop("examples")
     )
 
 

@@ -1,6 +1,6 @@
 """What the models share: the held-out rows, and the listing's words and numbers as features."""
 
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,8 +10,8 @@ from stallbook.functions.text import folded, words
 # One example in this many is kept from training, and scored like any other row, to judge the model by.
 HOLD_OUT_EVERY = 5
 
-# The bound on a linear model's size, whatever the amount of data.
-MAX_TERMS = 2**18
+# Every term is hashed to one of this many weights, which bounds a linear model without leaving any term out.
+TERM_WEIGHTS = 2**18
 
 
 def is_held_out(is_example: Column) -> Column:
@@ -25,14 +25,11 @@ def log_size(number: str) -> Column:
 
 
 def terms() -> Column:
-    """The title's words, the category and the condition as one term each, and one term that all rows share.
-
-    The shared term keeps the vocabulary from being empty, however few the examples are.
-    """
+    """The title's words, and the category and the condition as one term each."""
     labels = [F.concat_ws("=", F.lit(name), F.coalesce(folded(name), F.lit(""))) for name in ("category", "condition")]
-    return F.concat(words("title"), F.array(*labels, F.lit("*")))
+    return F.concat(words("title"), F.array(*labels))
 
 
-def term_vectorizer(output: str, min_examples: int) -> CountVectorizer:
-    """Turns `terms` into a vector. Rarer terms, such as model numbers, would only be learned by heart."""
-    return CountVectorizer(inputCol="terms", outputCol=output, minDF=min_examples, vocabSize=MAX_TERMS)
+def term_hasher(output: str) -> HashingTF:
+    """Turns all `terms` into a vector. It needs no vocabulary, so nothing is gathered on the driver."""
+    return HashingTF(inputCol="terms", outputCol=output, numFeatures=TERM_WEIGHTS)

@@ -12,15 +12,16 @@ from pyspark.sql import functions as F
 from stallbook.functions.conditions import not_null
 from stallbook.functions.numbers import is_finite
 from stallbook.functions.status import has_status
-from stallbook.models.features import is_held_out, log_size, term_vectorizer, terms
+from stallbook.models.features import is_held_out, log_size, term_hasher, terms
 from stallbook.session import cached
 
 _SIGNALS = ("list_price", "bin_price", "views", "watchers", "bids", "quantity", "relist_count")
 
-# A sale is a noisier label than a price, so a term needs more examples before it says anything.
-_MIN_SALE_EXAMPLES = 50
-_MIN_PRICE_EXAMPLES = 3
-_TRAINING = {"regParam": 0.02, "maxIter": 20, "tol": 1e-4}
+# Every weight is pulled towards zero as if by so many examples, so a rare term has little say and a common one
+# much. A sale is a noisier label than a price, and needs the stronger pull.
+_SALE_DOUBT = 50.0
+_PRICE_DOUBT = 2.0
+_TRAINING = {"standardization": False, "maxIter": 30, "tol": 1e-4}
 
 # The estimate when there is no sale to learn from.
 _FALLBACK_PRICE = 1.0
@@ -41,9 +42,9 @@ def sale_probabilities(listings: DataFrame) -> DataFrame:
         count, sold = training.agg(F.count("*"), F.count_if("did_sell")).first()
         if 0 < sold < count:
             stages = [
-                term_vectorizer("term_vector", min(_MIN_SALE_EXAMPLES, count)),
+                term_hasher("term_vector"),
                 VectorAssembler(inputCols=[*_SIGNALS, "term_vector"], outputCol="features"),
-                LogisticRegression(**_TRAINING),
+                LogisticRegression(regParam=_SALE_DOUBT / count, **_TRAINING),
             ]
             rows = _with_score(rows, Pipeline(stages=stages).fit(training))
             probability = 1 / (1 + F.exp(-F.col("score")))
@@ -66,8 +67,8 @@ def price_estimates(listings: DataFrame) -> DataFrame:
         count, lowest, highest = training.agg(F.count("*"), F.min("label"), F.max("label")).first()
         if count and lowest < highest:
             stages = [
-                term_vectorizer("features", min(_MIN_PRICE_EXAMPLES, count)),
-                LinearRegression(solver="l-bfgs", **_TRAINING),
+                term_hasher("features"),
+                LinearRegression(solver="l-bfgs", regParam=_PRICE_DOUBT / count, **_TRAINING),
             ]
             rows = _with_score(rows, Pipeline(stages=stages).fit(training))
             logarithm = F.greatest(F.least("score", F.lit(highest)), F.lit(lowest))
