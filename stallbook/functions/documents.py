@@ -1,10 +1,15 @@
 """Strict reading of JSON documents."""
 
+import json
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from stallbook.functions.once import bind
 
+_SEAL = f"seal_{uuid.uuid4().hex}"
+
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -16,16 +21,19 @@ def json_object(text: Column | str, members: str) -> Column:
     """The declared `members` of a text that is one whole JSON object, else null.
 
     On its own, `from_json` returns what it could read of a cut-off text and ignores whatever follows
-    the first value. Read inside an envelope, either defect hides the envelope's closing member.
+    the first value. Here the text stands in a list between two seals that no text can guess. Either
+    defect, and any text that closes the list itself, keeps a seal from its place.
     """
+    seal = json.dumps({_SEAL: True})
     envelope = F.from_json(
-        F.concat(F.lit('{"documents":['), text, F.lit('],"closed":true}')),
-        f"documents array<struct<{members}>>, closed boolean, damage string",
+        F.concat(F.lit(f'{{"documents":[{seal},'), text, F.lit(f",{seal}]}}")),
+        f"documents array<struct<{members}, {_SEAL} boolean>>, damage string",
         _STRICT,
     )
     return bind(envelope, _only_document)
 
 
 def _only_document(envelope: Column) -> Column:
-    is_whole = envelope["closed"] & envelope["damage"].isNull() & (F.size(envelope["documents"]) == 1)
-    return F.when(is_whole, F.get(envelope["documents"], 0))
+    documents = envelope["documents"]
+    is_sealed = (F.size(documents) == 3) & F.get(documents, 0)[_SEAL] & F.get(documents, 2)[_SEAL]
+    return F.when(is_sealed & envelope["damage"].isNull(), F.get(documents, 1).dropFields(_SEAL))

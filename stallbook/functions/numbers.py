@@ -42,6 +42,22 @@ def whole_number(text: Column | str, otherwise: Column | None = None) -> Column:
     return F.coalesce(plain_integer(text), other_forms)
 
 
+def rounded_down(text: Column | str) -> Column:
+    """Read a strict number as the greatest 64-bit integer that does not exceed it, exactly at any length."""
+
+    def floor(number: Column) -> Column:
+        parts = r"\A[-+]?(\d*)\.?(\d*)(?:[eE](.+))?\z"
+        before, after, exponent = (F.regexp_extract(number, parts, group) for group in (1, 2, 3))
+        digits, size = F.concat(before, after), F.abs(number.try_cast("double"))
+        point = F.when(size < 0.5, 0).otherwise(F.length(before) + F.zeroifnull(exponent.try_cast("int")))
+        is_negative = number.startswith("-")
+        whole = F.concat(F.when(is_negative, "-0").otherwise("0"), F.rpad(digits, point, "0")).try_cast("bigint")
+        is_below = is_negative & F.substr(digits, point + 1).rlike("[1-9]")
+        return F.when(is_number(number) & (size < 1e19), F.try_subtract(whole, is_below.cast("bigint")))
+
+    return bind(trimmed(text), floor)
+
+
 def loose_number(text: Column | str) -> Column:
     """Read a price whatever surrounds it: `USD 1,204.00` gives 1204.0, the range `5.00-9.00` null."""
     undecorated = F.regexp_replace(text, r"[^0-9.+-]+", "")

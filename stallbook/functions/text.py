@@ -49,5 +49,6 @@ def first_filled(*texts: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The different runs of Unicode letters and digits in lower case; null gives no words."""
-    lowered = F.lower(F.coalesce(text, F.lit("")))
-    return F.array_distinct(F.regexp_extract_all(lowered, F.lit(r"[\p{L}\p{N}]+"), 0))
+    runs = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[\p{L}\p{Nd}]+"), 0)
+    # Lower-casing first would split a word at the combining dot that İ turns into.
+    return F.array_distinct(F.transform(runs, F.lower))

@@ -42,6 +42,7 @@ def upsert_responses(store: Store, responses: DataFrame) -> UpsertResult:
     with store.transaction() as transaction:
         replies = checkpointed(parse_replies(transaction.unseen(APPLIED_RESPONSES, responses)))
         seen = sightings_in(replies).select(*OFFERS.columns, F.struct(*SIGHTING_ORDER).alias("sighting"))
+        seen = checkpointed(seen)
         identified = seen.where(not_null("offer_id"))
         traced = transaction.read(TRACED_OFFERS).where(not_null("offer_id", "sighting"))
         stored = traced.select("offer_id", F.col("sighting").alias("stored"))

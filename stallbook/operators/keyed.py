@@ -40,7 +40,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     Spark's own estimate of a derived table is often far too high, and adaptive execution learns the true
     size only after it has shuffled the other side.
     """
-    return rows.agg(_total_bytes(rows)).first()[0] <= BROADCAST_BYTES
+    return rows.agg(total_bytes(rows.columns)).first()[0] <= BROADCAST_BYTES
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -56,13 +56,17 @@ def narrowed(table: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFra
     """
     wanted = batch.select(*keys)
     numbers = [name for name, kind in wanted.dtypes if kind == "bigint"]
-    size, *ranges = wanted.agg(_total_bytes(wanted), *[F.struct(F.min(name), F.max(name)) for name in numbers]).first()
+    size, *ranges = wanted.agg(total_bytes(keys), *[F.struct(F.min(name), F.max(name)) for name in numbers]).first()
     # Ids rise over time, so the range of a recent batch lets the scan skip the table's older files.
     for name, (lowest, highest) in zip(numbers, ranges):
         table = table.where(F.col(name).between(lowest, highest))
-    return table.join(F.broadcast(wanted), list(keys), "left_semi") if size <= BROADCAST_BYTES else table
+    # Only a large batch is worth the shuffle that tells whether it just repeats a few keys.
+    if size > BROADCAST_BYTES and not fits_broadcast(wanted := wanted.distinct()):
+        return table
+    return table.join(F.broadcast(wanted), list(keys), "left_semi")
 
 
-def _total_bytes(rows: DataFrame) -> Column:
-    text = F.concat_ws("", *[rows[name].cast("string") for name in rows.columns])
-    return F.zeroifnull(F.sum(F.octet_length(text) + _CELL_BYTES * len(rows.columns)))
+def total_bytes(columns: Sequence[str]) -> Column:
+    """An aggregate: about how much room these columns of all rows take in a broadcast."""
+    text = F.concat_ws("", *[F.col(name).cast("string") for name in columns])
+    return F.zeroifnull(F.sum(F.octet_length(text) + _CELL_BYTES * len(columns)))

@@ -28,10 +28,22 @@ def _sliced(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 def number_rows(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
     """Add the column `name`, which counts the rows by `order` from `after + 1`, without gaps."""
     sliced = _sliced(rows, order)
-    sizes = dict(sliced.groupBy("_slice").count().collect())
-    firsts = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=after + 1)
-    first_of_slice = F.get(F.lit(np.fromiter(firsts, np.int64)), F.col("_slice"))
-    return sliced.withColumn(name, first_of_slice + F.col("_place")).drop("_slice", "_place")
+    first = _total_before_slice(sliced, F.count("*"), after + 1)
+    return sliced.withColumn(name, first + F.col("_place")).drop("_slice", "_place")
+
+
+def number_ranges(rows: DataFrame, order: Sequence[str], size: Column, name: str, after: int = 0) -> DataFrame:
+    """Give each row, by `order`, the next `size` numbers from `after + 1`. The column `name` has the first of them."""
+    sliced = _sliced(rows, order)
+    in_slice = F.sum(size).over(Window.partitionBy("_slice").orderBy("_place")) - size
+    first = _total_before_slice(sliced, F.sum(size), after + 1)
+    return sliced.withColumn(name, first + in_slice).drop("_slice", "_place")
+
+
+def _total_before_slice(sliced: DataFrame, total: Column, start: int) -> Column:
+    totals = dict(sliced.groupBy("_slice").agg(total).collect())
+    before = accumulate((totals.get(index, 0) for index in range(max(totals, default=0))), initial=start)
+    return F.get(F.lit(np.fromiter(before, np.int64)), F.col("_slice"))
 
 
 @dataclass(frozen=True)

@@ -2,9 +2,10 @@
 
 Two small similar sets become equal once each drops a member or two. They meet on the hash of that common
 subset and on how many each dropped, so every meeting is a true pair, however common their members are.
-Large sets have too many such subsets. They meet on pairs of their rarest members instead, which stay
-selective even in a small vocabulary (the 2-prefix scheme of Wang, Li and Feng, "Can we beat the prefix
-filtering?", 2012).
+Large sets have too many such subsets. They are hashed into parts, so many that two similar sets differ by at
+most one member in some part (Arasu, Ganti and Kaushik, "Efficient exact set-similarity joins", 2006). That
+stays selective in a small vocabulary. They meet on such a part together with the rarest member that they
+share, which stays selective where most members are boilerplate.
 """
 
 import math
@@ -13,11 +14,14 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from stallbook.functions.once import with_columns_once
 from stallbook.operators.skew import hot_keys, salted_join
 from stallbook.session import checkpointed
 
 # Sets count as small as long as a similar set can lack at most this many of their members.
 _MAX_DROPPED = 2
+# Beyond this, numbers of parts are powers of two, so that a very large set is cut in only a few ways.
+_EXACT_PARTS = 8
 # In a many-to-many join the work grows with the product of both sides, so keys are split early.
 HOT_MEETING_ROWS = 1_000
 
@@ -33,7 +37,7 @@ def similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     large_from = math.ceil((_MAX_DROPPED + 1) / (1 - threshold))
     size = F.size("members")
     small = _subset_meetings(sets.where(size < large_from), threshold)
-    large = _prefix_meetings(sets.where(size >= math.ceil(threshold * large_from)), threshold, large_from)
+    large = _part_meetings(sets.where(size >= math.ceil(threshold * large_from)), threshold, large_from)
     ids = F.least("id", "other").alias("id_a"), F.greatest("id", "other").alias("id_b")
     candidates = checkpointed(small.union(large).where(F.col("id") != F.col("other")).select(*ids).distinct())
 
@@ -51,7 +55,7 @@ def _reaches(part: Column, whole: Column, share: Fraction) -> Column:
 
 
 def _meet(larger: DataFrame, smaller: DataFrame, keys: list[str]) -> DataFrame:
-    return salted_join(larger, smaller, keys, hot=hot_keys(larger, keys, HOT_MEETING_ROWS))
+    return salted_join(larger, smaller, keys, hot=hot_keys(larger, keys, HOT_MEETING_ROWS, power=2))
 
 
 def _subset_meetings(sets: DataFrame, threshold: Fraction) -> DataFrame:
@@ -88,23 +92,49 @@ def _xor(left: Column, right: Column) -> Column:
     return left.bitwiseXOR(right)
 
 
-def _prefix_meetings(sets: DataFrame, threshold: Fraction, large_from: int) -> DataFrame:
-    members = sets.select("id", F.size("members").alias("size"), F.explode("members").alias("member"))
+def _part_meetings(sets: DataFrame, threshold: Fraction, large_from: int) -> DataFrame:
+    members = sets.select("id", F.explode("members").alias("member")).withColumn("member", F.xxhash64("member"))
     counted = salted_join(members, members.groupBy("member").count(), ["member"])
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "member")))
-    ranked = counted.groupBy("id", "size").agg(rarest_first.alias("ranked"))
-    # If `first` and `second` are the two rarest members that two sets share, they share at most `rest`.
-    size, rest = F.col("size"), F.col("size") - F.col("rarer") + 1
-    prefixes = checkpointed(
-        ranked.select("*", F.posexplode("ranked").alias("rarer", "second"))
-        .where(_reaches(rest, size, threshold))
-        .withColumn("first", F.explode(F.slice("ranked", 1, F.col("rarer"))))
-        .where(F.col("first.count") > 1)
-        .select(F.xxhash64("first.member", "second.member").alias("pair"), "id", "size", rest.alias("rest"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "member")))["member"].alias("hashes")
+    # Each member flips one bit, so two sketches differ in no more bits than their sets do in members.
+    sketch = F.bit_xor(F.expr("shiftleft(1L, int(shiftrightunsigned(member, 58)))")).alias("sketch")
+    ranked = checkpointed(
+        counted.groupBy("id").agg(rarest_first, sketch, F.count("*").alias("size"), F.expr("count_if(count = 1) AS lone"))
     )
+    size, other_size = F.col("size"), F.col("other_size")
+
+    def parts_for(larger: Column) -> Column:
+        needed = F.floor(_most_differences(2 * larger, threshold) / 2) + 1
+        return F.when(needed <= _EXACT_PARTS, needed).otherwise(F.pow(2, F.ceil(F.log2(needed)))).cast("int")
+
+    larger = ranked.where(size >= large_from).withColumn("parts", parts_for(size))
+    partners = F.sequence(F.greatest(size, F.lit(large_from)), F.floor(size * threshold.denominator / threshold.numerator))
+    smaller = ranked.withColumn("parts", F.explode(F.array_distinct(F.transform(partners, parts_for))))
     # The smaller set must share more of its members, so a shorter prefix serves on its side.
-    smaller = prefixes.where(_reaches(F.col("rest"), size, 2 * threshold / (1 + threshold)))
-    met = _meet(prefixes.where(size >= large_from), smaller.toDF("pair", "other", "other_size", "other_rest"), ["pair"])
-    at_best = F.least("rest", "other_rest")
-    can_reach = _reaches(at_best, size + F.col("other_size") - at_best, threshold)
-    return met.where((size >= F.col("other_size")) & can_reach).select("id", "other")
+    smaller = _part_signatures(smaller, 2 * threshold / (1 + threshold), drops_in=1)
+    smaller = smaller.toDF("signature", "other", "other_size", "other_sketch")
+    met = _meet(_part_signatures(larger, threshold, drops_in=0), smaller, ["signature"])
+    differences = F.bit_count(_xor(F.col("sketch"), F.col("other_sketch")))
+    may_be_similar = (size >= other_size) & (differences <= _most_differences(size + other_size, threshold))
+    return met.where(may_be_similar).select("id", "other")
+
+
+def _most_differences(both_sizes: Column, threshold: Fraction) -> Column:
+    share = (1 - threshold) / (1 + threshold)
+    return F.floor(both_sizes * share.numerator / share.denominator)
+
+
+def _part_signatures(sets: DataFrame, shared: Fraction, drops_in: int) -> DataFrame:
+    """Each part, whole or less one member, with each member that could be the rarest shared one.
+
+    There are two ways to meet. A whole part is offered in both, and its subsets only in the way `drops_in`.
+    """
+    inside = F.filter("hashes", lambda member: F.pmod(member, "parts") == F.col("part"))
+    parts = sets.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    parts = with_columns_once(parts, {"inside": inside, "whole": F.aggregate(inside, F.lit(0).cast("bigint"), _xor)})
+    wholes = F.array(*[F.xxhash64("whole", F.lit(way)) for way in (0, 1)])
+    subsets = F.transform("inside", lambda dropped: F.xxhash64(_xor(F.col("whole"), dropped), F.lit(drops_in)))
+    size = F.col("size")
+    prefix = F.filter("hashes", lambda member, rarer: (rarer >= F.col("lone")) & _reaches(size - rarer, size, shared))
+    offers = parts.withColumn("rarest", F.explode(prefix)).withColumn("subset", F.explode(F.concat(wholes, subsets)))
+    return offers.select(F.xxhash64("parts", "part", "subset", "rarest").alias("signature"), "id", "size", "sketch")

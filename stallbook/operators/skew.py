@@ -1,9 +1,8 @@
 """Joins in which a few keys hold a large share of one side."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -11,8 +10,6 @@ from stallbook.operators.keyed import fits_broadcast
 
 # A key with fewer rows than this is no burden for one task.
 HOT_KEY_ROWS = 10_000
-# Any key beyond the largest thousand holds less than a thousandth of the rows, and is handled unsplit.
-MAX_HOT_KEYS = 1_000
 
 # Parts land on tasks by their hash, so it takes several per task to load the tasks evenly.
 _PARTS_PER_TASK = 16
@@ -21,16 +18,23 @@ _PARTS_PER_TASK = 16
 HotKeys = dict[int, int]
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None) -> HotKeys:
-    """Find the hot keys by an exact count, which shuffles only hashes. The larger a key, the more parts."""
+def hot_keys(rows: DataFrame, keys: Sequence[str], min_rows: int | None = None, power: int = 1) -> HotKeys:
+    """Find the hot keys by an exact count, which shuffles only hashes. The larger a key, the more parts.
+
+    A key's work is its rows to the given `power`: 2 in a many-to-many join. It is hot if it has `min_rows` and more
+    work than one part of a task's fair share. That alone bounds the list, by the number of all such parts.
+    """
     min_rows = min_rows or HOT_KEY_ROWS
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sizes = rows.groupBy(F.xxhash64(*keys).alias("hash")).count()
-    largest = sizes.where(F.col("count") >= min_rows).orderBy(F.desc("count"), "hash").take(MAX_HOT_KEYS)
-    return {key_hash: math.ceil(_PARTS_PER_TASK * min(tasks, count / min_rows)) for key_hash, count in largest}
+    large = rows.groupBy(F.xxhash64(*keys).alias("hash")).count().where(F.col("count") >= min_rows)
+    work, parts = F.pow("count", power), tasks * _PARTS_PER_TASK
+    # Usually there are so few large keys that all can be split, and their total is not needed.
+    if len(hot := large.orderBy("hash").take(parts + 1)) > parts:
+        hot = large.where(work * parts >= large.agg(F.sum(work)).scalar()).collect()
+    return {key: _PARTS_PER_TASK << math.ceil(math.log2(min(tasks, count / min_rows))) for key, count in hot}
 
 
-def is_hot(keys: Sequence[str], hot: HotKeys) -> Column:
+def is_hot(keys: Sequence[str], hot: Iterable[int]) -> Column:
     """Whether a row's key is among the hot ones."""
     return F.xxhash64(*keys).isin(*hot)
 
@@ -47,8 +51,8 @@ def salted_join(
     hot = hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.join(lookup, list(keys), how)
-    parts_by_hash = F.map_from_arrays(F.lit(np.fromiter(hot, np.int64)), F.lit(np.fromiter(hot.values(), np.int32)))
-    parts = F.when(is_hot(keys, hot), parts_by_hash[F.xxhash64(*keys)]).otherwise(1)
+    alike = {count: [key for key in hot if hot[key] == count] for count in sorted(set(hot.values()))}
+    parts = F.coalesce(*[F.when(is_hot(keys, hashes), count) for count, hashes in alike.items()], F.lit(1))
     # Nothing in the salt is random, so a retried task sends each row where it went before. The partition
     # number spreads even rows that are exact copies.
     salted = rows.withColumn("_salt", F.pmod(F.hash(F.spark_partition_id(), *rows.columns), parts))

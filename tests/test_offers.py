@@ -2,6 +2,9 @@
 
 import json
 
+from pyspark.sql import functions as F
+
+from stallbook.functions.documents import json_object
 from stallbook.offers.job import FAILED_RESPONSES, upsert_responses
 from stallbook.schemas import OFFER_RESPONSES, OFFERS
 from tests.support import at, frame, put, values
@@ -43,3 +46,10 @@ def test_a_member_given_twice_counts_with_its_last_value(spark, store):
     body = '{"offers": [{"offerId": "first", "offerId": "last"}, {"offerId": "other"}]}'
     upsert_responses(store, frame(spark, OFFER_RESPONSES, [reply(1, body=body)]))
     assert values(store.read(OFFERS), "offer_id") == ["last", "other"]
+
+
+def test_a_body_cannot_pass_for_an_object_by_closing_what_surrounds_it(spark):
+    # Deliberately invalid JSON, but for the last.
+    bodies = ['{"a": 1}],"x":[1', '1],"documents":[{"a": 1}', '{}],"documents":[{},{"a": 1}', '{"a": 1},{}]}', '{"a": 2}']
+    texts = spark.range(1).select(F.explode(F.lit(bodies)).alias("body"))
+    assert values(texts.select(json_object("body", "a int").alias("read")), "read") == [None] * 4 + [(2,)]

@@ -125,3 +125,20 @@ def test_similar_sets_finds_exactly_the_pairs_that_comparing_all_would(spark, as
     rows = frame(spark, table, [{"id": number, "members": list(members)} for number, members in numbered.items()])
     assert len(expected) > 50
     assert values(similarity.similar_sets(rows, threshold)) == expected
+
+
+def test_titles_from_one_template_make_few_candidates(spark):
+    members = "transform(sequence(1, 16), slot -> concat(slot, '-', pmod(xxhash64(id, slot), 5))) AS members"
+    candidates = similarity._part_meetings(spark.range(16_000).selectExpr("id", members), Fraction(4, 5), 15)
+    assert candidates.where("id != other").count() < 1_600
+
+
+def test_millions_of_rows_with_two_keys_still_narrow_a_table(spark):
+    batch = spark.range(4_000_000).select((F.col("id") % 2 * 999).alias("id"))
+    assert values(narrowed(spark.range(1_000), batch, ["id"]), "id") == [0, 999]
+
+
+def test_among_thousands_of_large_keys_those_that_would_unbalance_a_task_are_split(spark, as_if_large):
+    rows = spark.range(30_000).select("id", F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id") % 3_001).alias("key"))
+    assert len(hot_keys(rows, ["key"])) == 1
+    assert largest_task_share(salted_join(rows, rows.groupBy("key").count(), ["key"]).drop("count")) < 0.35
