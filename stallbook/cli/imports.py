@@ -4,14 +4,26 @@ from argparse import Namespace
 
 from pyspark.sql import SparkSession
 
-from stallbook.cli.options import FILE_FORMAT, INPUT, OUTPUT, STORE, Commands, deliver, option, read_uploads, switch
-from stallbook.imports import audits, orders
+from stallbook.cli.options import (
+    FILE_FORMAT,
+    INPUT,
+    OUTPUT,
+    ROW_FORMAT,
+    STORE,
+    Commands,
+    deliver,
+    option,
+    read_uploads,
+    switch,
+)
+from stallbook.imports import audits, orders, quarantine
 from stallbook.imports.job import ImportOptions, ImportResult, import_uploads
 from stallbook.imports.layout import STATUS_RULES
 from stallbook.imports.rows import Reading
 from stallbook.plans import backup
 from stallbook.plans.nightly import refresh
 from stallbook.schemas import LISTINGS
+from stallbook.sources.landing import read_rows
 from stallbook.sources.store import Store
 
 command = Commands()
@@ -45,6 +57,22 @@ def import_(spark: SparkSession, options: Namespace) -> None:
         deliver(audits.import_counts(uploads, result), options)
 
 
+@command(
+    STORE,
+    option("--corrections", "file or folder of rows with file_hash, row_no and all corrected cells"),
+    ROW_FORMAT,
+    switch("--round-down", "round down the counts that are still not whole"),
+    option("--table", "the table for which the records were meant", default=LISTINGS.name),
+    OUTPUT,
+)
+def release(spark: SparkSession, options: Namespace) -> None:
+    """Correct quarantined records and import them."""
+    corrections = options.corrections and read_rows(spark, options.corrections, quarantine.CORRECTIONS, options.format)
+    repair = quarantine.round_counts_down if options.round_down else None
+    store, table = Store(spark, options.store), LISTINGS.named(options.table)
+    deliver(quarantine.release_records(store, repair, corrections, table), options)
+
+
 @command(INPUT, FILE_FORMAT, STORE)
 def merge_orders(spark: SparkSession, options: Namespace) -> None:
     """Mark listed goods sold from order reports."""

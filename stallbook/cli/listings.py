@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from stallbook.cli.options import INPUT, OUTPUT, ROW_FORMAT, STORE, Commands, deliver, option, switch
 from stallbook.listings import edits, maintenance
 from stallbook.listings import search as searching
+from stallbook.listings.bulk import BULK_ACTIONS, BulkAction, apply_to_selection
 from stallbook.listings.effects import ACTIONS
 from stallbook.reports import dashboard
 from stallbook.schemas import LISTING_EDITS, LISTINGS
@@ -52,6 +53,24 @@ def delete(spark: SparkSession, options: Namespace) -> None:
     print(f"deleted={maintenance.delete_ids(Store(spark, options.store), ids)}")
 
 
+@command(
+    STORE,
+    option("--action", "what to do with the selection", choices=BULK_ACTIONS, required=True),
+    option("--set", "the action's values", nargs="+", default=(), metavar="FIELD=VALUE"),
+    *_FILTER,
+    option("--ids", "file or folder whose column id narrows the selection"),
+    ROW_FORMAT,
+    switch("--all", "select every listing; needed if there is neither a filter nor a list of ids"),
+)
+def bulk(spark: SparkSession, options: Namespace) -> None:
+    """Update the metrics of, mark sold, relist or delete all listings that pass a filter."""
+    if not (options.status or options.category or options.sku or options.ids or options.all):
+        raise ValueError("Give a filter, --ids or --all")
+    action = BulkAction(options.action, _filter(options), dict(setting.split("=", 1) for setting in options.set))
+    ids = options.ids and read_rows(spark, options.ids, LISTINGS, options.format)
+    print(f"selected={apply_to_selection(Store(spark, options.store), action, ids).count}")
+
+
 @command(STORE)
 def fix_statuses(spark: SparkSession, options: Namespace) -> None:
     """Put listings back to listed that show no sale."""

@@ -68,10 +68,11 @@ def read_uploads(spark: SparkSession, options: Namespace) -> DataFrame:
 
 
 def read_reports(spark: SparkSession, options: Namespace) -> DataFrame:
-    """The inventory reports at `--reports`, one row per file. Files that have landed count as complete."""
+    """The inventory reports at `--reports`, one row per file. A landed file is complete unless it is empty."""
     if options.format == "files":
-        return as_reports(read_files(spark, options.reports))
-    reports = read_rows(spark, options.reports, INVENTORY_REPORTS)
+        reports = as_reports(read_files(spark, options.reports))
+    else:
+        reports = read_rows(spark, options.reports, INVENTORY_REPORTS)
     return require_complete(reports) if options.require_complete else reports
 
 

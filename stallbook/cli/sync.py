@@ -23,10 +23,12 @@ from stallbook.offers.job import upsert_responses
 from stallbook.runs import log
 from stallbook.runs.rollups import publish_rollups
 from stallbook.schemas import LISTINGS, OFFER_RESPONSES, PUSH_RESULTS, RUN_EVENTS, SYNC_RUNS
+from stallbook.session import cached
 from stallbook.sources.landing import read_rows
 from stallbook.sources.store import Store
 from stallbook.sync import items, outbox, remote, view
 from stallbook.sync.adapters import Adapters
+from stallbook.sync.adoption import adopt_items
 from stallbook.sync.job import SyncOptions, run_sync
 from stallbook.sync.mirror import update_mirror
 from stallbook.sync.outcomes import action_counts
@@ -89,14 +91,14 @@ def sync(spark: SparkSession, options: Namespace) -> int:
 
 def _adapters(store: Store, options: Namespace) -> Adapters:
     def stored_listings() -> DataFrame:
-        return items.listing_items(store.snapshot().require(LISTINGS))
+        return items.listing_items(items.identified_listings(store.snapshot(), options.key_columns))
 
     def downloaded_reports() -> DataFrame:
         return remote.report_items(read_reports(store.spark, options))
 
     def item_list() -> DataFrame:
         _publish_view(store)
-        return items.load_items(store.spark, options.items_csv, options.items_table, required=options.deletes)
+        return items.load_items(store.spark, options.items_csv, options.items_table, options.deletes, options.key_columns)
 
     load_local = item_list if options.items_csv or options.items_table else stored_listings
     return Adapters(
@@ -118,9 +120,12 @@ def push(spark: SparkSession, options: Namespace) -> int:
     """Send a sync's changes to the marketplace, resuming an interrupted push."""
     if bool(options.send) == bool(options.feed_folder):
         raise ValueError("Give either --feed-folder or --send")
-    connector = outbox.call_connector(options.send) if options.send else outbox.feed_connector(options.feed_folder)
     store = Store(spark, options.store)
-    sides = store.snapshot().require(LISTINGS), read_reports(spark, options)
+    if options.send:
+        connector = outbox.call_connector(options.send, f"{store.root}/_push_journal")
+    else:
+        connector = outbox.feed_connector(options.feed_folder)
+    sides = items.identified_listings(store.snapshot()), read_reports(spark, options)
     pushed = outbox.push_changes(store, *sides, connector, options.deletes, options.wave_size)
     counts = pushed.agg(*action_counts()).first().asDict()
     print(*(f"{action}={count}" for action, count in counts.items()))
@@ -131,20 +136,36 @@ def push(spark: SparkSession, options: Namespace) -> int:
 def mirror(spark: SparkSession, options: Namespace) -> None:
     """Merge a sync's changes into the stored copy of the marketplace's inventory."""
     store = Store(spark, options.store)
-    changes = update_mirror(store, store.snapshot().require(LISTINGS), read_reports(spark, options))
+    changes = update_mirror(store, items.identified_listings(store.snapshot()), read_reports(spark, options))
     print(f"changed={changes.count}")
 
 
+@command(STORE, _REPORTS, FILE_FORMAT, _COMPLETE)
+def adopt(spark: SparkSession, options: Namespace) -> None:
+    """Give the items that only the marketplace knows a listing."""
+    result = adopt_items(Store(spark, options.store), read_reports(spark, options))
+    print(f"linked={result.linked.count} inserted={result.inserted.count} left_out={result.left_out}")
+
+
+@command(STORE)
+def create_view(spark: SparkSession, options: Namespace) -> None:
+    """Record in the store the view that gives each listing one change time."""
+    view.create_view(Store(spark, options.store))
+
+
 @command(
     STORE,
     option("--name", "table or view to check", default=view.SYNC_VIEW),
     option("--since", "first day that counts as recent", type=date.fromisoformat, required=True),
     OUTPUT,
 )
-def verify_view(spark: SparkSession, options: Namespace) -> None:
+def verify_view(spark: SparkSession, options: Namespace) -> int:
     """Check that a sync source exists and has usable change times."""
-    _publish_view(Store(spark, options.store))
-    deliver(view.profile_view(spark, options.since, options.name), options)
+    view.restore_view(Store(spark, options.store))
+    with cached(view.profile_view(spark, options.since, options.name)) as profile:
+        deliver(profile, options)
+        found = profile.first()
+    return int(not found.view_exists or found.with_updated_at == 0 < found.total_rows)
 
 
 @command(INPUT, ROW_FORMAT, STORE)

@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stallbook import schemas
 from stallbook.cli.options import INPUT, OUTPUT, STORE, Commands, deliver, option
-from stallbook.imports.job import REJECTED_RECORDS
-from stallbook.listings.edits import APPLIED_EDITS, REFUSED_EDITS
+from stallbook.imports.job import QUARANTINE
+from stallbook.listings.edits import APPLIED_EDITS, REFUSED_EDITS, UNEDITED_LISTINGS
 from stallbook.offers.job import APPLIED_RESPONSES, FAILED_RESPONSES, TRACED_OFFERS
 from stallbook.sources.store import Store
 from stallbook.streaming.kpis import LIVE_KPIS, LIVE_LISTINGS
-from stallbook.streaming.monitors import ERROR_RATES, RUN_STATES
+from stallbook.streaming.monitors import COUNTED_RESULTS, ERROR_RATES, RUN_STATES
 from stallbook.streaming.pending import PENDING_ACTIONS
 from stallbook.sync.mirror import MIRROR
 from stallbook.sync.outbox import LAST_PUSHES, OUTBOX
@@ -28,9 +28,10 @@ TABLES = {
         schemas.LISTINGS,
         schemas.IMPORT_LEDGER,
         schemas.SYNC_RUNS,
-        REJECTED_RECORDS,
+        QUARANTINE,
         APPLIED_EDITS,
         REFUSED_EDITS,
+        UNEDITED_LISTINGS,
         TRACED_OFFERS,
         APPLIED_RESPONSES,
         FAILED_RESPONSES,
@@ -41,6 +42,7 @@ TABLES = {
         LIVE_LISTINGS,
         PENDING_ACTIONS,
         ERROR_RATES,
+        COUNTED_RESULTS,
         RUN_STATES,
     )
 }

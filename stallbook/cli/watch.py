@@ -30,8 +30,12 @@ def _landed(spark: SparkSession, options: Namespace, table: Table) -> DataFrame:
 @command(*_STREAM, FILE_FORMAT)
 def watch_uploads(spark: SparkSession, options: Namespace) -> None:
     """Import each export as it lands."""
-    landed = _landed(spark, options, schemas.EXPORT_FILES)
-    ingest.watch_uploads(Store(spark, options.store), landed, options.every).awaitTermination()
+    store = Store(spark, options.store)
+    if options.format == "files":
+        job = ingest.watch_folder(store, options.input, options.every, files_per_batch=options.files_per_batch)
+    else:
+        job = ingest.watch_uploads(store, _landed(spark, options, schemas.EXPORT_FILES), options.every)
+    job.awaitTermination()
 
 
 @command(*_STREAM, ROW_FORMAT)
@@ -56,11 +60,11 @@ def watch_reports(spark: SparkSession, options: Namespace) -> None:
     pending.watch_reports(store, store.snapshot().require(LISTINGS), reports, options.every).awaitTermination()
 
 
-@command(*_STREAM, ROW_FORMAT, option("--max-delay", 'ignore results later than this, such as "7 days"'))
+@command(*_STREAM, ROW_FORMAT)
 def watch_error_rates(spark: SparkSession, options: Namespace) -> None:
     """Keep the share of failing marketplace calls per sliding hour."""
     store, results = Store(spark, options.store), _landed(spark, options, schemas.PUSH_RESULTS)
-    monitors.watch_error_rates(store, results, options.every, options.max_delay).awaitTermination()
+    monitors.watch_error_rates(store, results, options.every).awaitTermination()
 
 
 @command(*_STREAM, ROW_FORMAT)

@@ -2,8 +2,9 @@
 
 1. Files are hashed, and those that the ledger knows are left out before anything is parsed.
 2. The others are parsed and typed once. Each record gets its `position` in the order of the import.
-3. Keys and positions alone decide which records go in, and under which ids.
-4. The whole records join their ids, and are committed together with the quarantine and the ledger.
+3. Keys and positions alone decide which records go in. Ids are dealt to whole stretches of a file, so records
+   are never sorted.
+4. The whole records join their stretch, and are committed together with the quarantine and the ledger.
 """
 
 from dataclasses import dataclass
@@ -17,17 +18,43 @@ from stallbook.functions.conditions import not_null
 from stallbook.imports.ledger import new_entries, with_hash
 from stallbook.imports.rows import BY_ROUTE, FILE_ORDER, Reading, listing_rows, with_stored_sku
 from stallbook.operators.keyed import broadcast_if_small, narrowed
-from stallbook.operators.ordering import number_rows
-from stallbook.schemas import BUSINESS_KEY, IMPORT_LEDGER, LISTING_VALUES, LISTINGS, LONG, TEXT, Table, record
+from stallbook.operators.ordering import number_ranges, number_rows
+from stallbook.schemas import (
+    BOOLEAN,
+    BUSINESS_KEY,
+    IMPORT_LEDGER,
+    LISTING_VALUES,
+    LISTINGS,
+    LONG,
+    TEXT,
+    TIMESTAMP,
+    Table,
+    record,
+)
 from stallbook.session import checkpointed
-from stallbook.sources.store import Snapshot, Store, Written, gathered
+from stallbook.sources.staging import staged
+from stallbook.sources.store import Snapshot, Store, Transaction, Written, gathered
 
 REJECTED_RECORDS = Table(
     "rejected_records", record(file_id=LONG, row_no=LONG, file_name=TEXT, file_hash=TEXT, cells=ArrayType(TEXT))
 )
+# The same table with all that it takes to read a record again: its place in time, its file's layout, its options.
+QUARANTINE = Table(
+    REJECTED_RECORDS.name,
+    record(
+        **REJECTED_RECORDS.types(),
+        received_at=TIMESTAMP,
+        headers=ArrayType(TEXT),
+        route=TEXT,
+        status_rule=TEXT,
+        lenient_money=BOOLEAN,
+        target=TEXT,
+    ),
+)
 
 # A file is one cell of less than 2 GB, so it has fewer records than this.
 _POSITIONS_PER_FILE = 2**30
+_POSITIONS_PER_STRETCH = 2**10
 
 
 @dataclass(frozen=True)
@@ -72,9 +99,7 @@ class ImportPlan:
 
     def insertions(self) -> DataFrame:
         """The `position` and `file_id` of each record to insert: the claims that no stored listing blocks."""
-        keyed = not_null("market_item_id")
-        free = self.claims.where(keyed).join(self.stored_keys(), list(BUSINESS_KEY), "left_anti")
-        return free.unionByName(self.claims.where(~keyed)).select("position", "file_id")
+        return _unblocked(self.claims, self.stored)
 
 
 @dataclass(frozen=True)
@@ -90,23 +115,47 @@ class ImportResult:
 def plan_import(snapshot: Snapshot, uploads: DataFrame, options: ImportOptions = DEFAULT_IMPORT) -> ImportPlan:
     """Find the new files and parse only those, or all of them with `force`. No table is changed."""
     entries = new_entries(snapshot, uploads, options.run_time)
-    files = number_rows(uploads.select(*FILE_ORDER), FILE_ORDER, "file_no") if options.force else entries
-    to_read = with_hash(uploads.join(broadcast_if_small(files.select("file_id", "file_no")), "file_id"))
-    records = checkpointed(
-        with_stored_sku(listing_rows(to_read, options.reading)).select(
+    # Landed files were joined by path already, and need not move again.
+    key = "path" if "path" in uploads.columns else "file_id"
+    files = number_rows(uploads.drop("content", "file_hash"), FILE_ORDER, "file_no") if options.force else entries
+    to_read = with_hash(uploads.join(broadcast_if_small(files.select(key, "file_no")), key).drop("path"))
+    return plan_records(snapshot, entries, listing_rows(to_read, options.reading), options)
+
+
+def plan_records(
+    snapshot: Snapshot, entries: DataFrame, rows: DataFrame, options: ImportOptions = DEFAULT_IMPORT
+) -> ImportPlan:
+    """The plan for typed `rows` that carry their file's columns and `file_no`, and for their ledger `entries`."""
+    settings = F.lit(options.reading.lenient_money).alias("lenient_money"), F.lit(options.table.name).alias("target")
+    evidence = F.struct("file_name", "file_hash", "cells", "received_at", "headers", "route", "status_rule", *settings)
+    records = staged(
+        with_stored_sku(rows).select(
             (F.col("file_no") * _POSITIONS_PER_FILE + F.col("row_no")).alias("position"),
             "file_id",
             "row_no",
             F.col("id").alias("former_id"),
             *LISTING_VALUES,
             "rejected",
-            F.when(F.col("rejected"), F.struct("file_name", "file_hash", "cells")).alias("evidence"),
+            F.when(F.col("rejected"), evidence).alias("evidence"),
         )
     )
+    return ImportPlan(entries, records, *_claims_and_rivals(records, snapshot.read(options.table)))
+
+
+def free_claims(records: DataFrame, stored: DataFrame) -> DataFrame:
+    """The `position` and `file_id` of those records that the insertion rule lets into the `stored` listings."""
+    return _unblocked(*_claims_and_rivals(records, stored))
+
+
+def _claims_and_rivals(records: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     claims = checkpointed(_first_claims(records))
-    stored = snapshot.read(options.table).where(not_null(*BUSINESS_KEY))
-    contested = narrowed(stored, claims.where(not_null("market_item_id")), BUSINESS_KEY)
-    return ImportPlan(entries, records, claims, contested)
+    return claims, narrowed(stored.where(not_null(*BUSINESS_KEY)), claims.where(not_null("market_item_id")), BUSINESS_KEY)
+
+
+def _unblocked(claims: DataFrame, stored: DataFrame) -> DataFrame:
+    keyed = not_null("market_item_id")
+    free = claims.where(keyed).join(stored.select(*BUSINESS_KEY).distinct(), list(BUSINESS_KEY), "left_anti")
+    return free.unionByName(claims.where(~keyed)).select("position", "file_id")
 
 
 def _first_claims(records: DataFrame) -> DataFrame:
@@ -128,14 +177,21 @@ def import_uploads(store: Store, uploads: DataFrame, options: ImportOptions = DE
     key protects.
     """
     with store.transaction() as transaction:
-        plan = plan_import(transaction, uploads, options)
-        positions = plan.insertions().select("position")
-        ids = number_rows(positions, ["position"], "id", after=transaction.highest_id(options.table))
-        numbered = plan.records.join(broadcast_if_small(ids), "position")
-        new_listings = numbered.select("file_id", "row_no", "former_id", *LISTINGS.columns)
-        return ImportResult(
-            plan,
-            inserted=transaction.append(options.table, new_listings),
-            rejected=transaction.append(REJECTED_RECORDS, gathered(plan.rejected())),
-            new_files=transaction.append(IMPORT_LEDGER, plan.ledger_entries.select(IMPORT_LEDGER.columns)),
-        )
+        return commit_plan(transaction, plan_import(transaction, uploads, options), options.table)
+
+
+def commit_plan(transaction: Transaction, plan: ImportPlan, table: Table = LISTINGS) -> ImportResult:
+    """Write a plan's listings, quarantine and ledger entries."""
+    stretch = F.expr(f"position DIV {_POSITIONS_PER_STRETCH}").alias("stretch")
+    place = (F.col("position") % _POSITIONS_PER_STRETCH).cast("smallint")
+    stretches = plan.insertions().groupBy(stretch).agg(F.sort_array(F.collect_list(place)).alias("places"))
+    stretches = number_ranges(stretches, ["stretch"], F.size("places"), "first_id", after=transaction.highest_id(table))
+    placed = plan.records.select("*", stretch).join(broadcast_if_small(stretches), "stretch")
+    rank = F.array_position("places", place)
+    new_listings = placed.where(rank > 0).withColumn("id", F.col("first_id") + rank - 1)
+    return ImportResult(
+        plan,
+        inserted=transaction.append(table, new_listings.select("file_id", "row_no", "former_id", *LISTINGS.columns)),
+        rejected=transaction.append(QUARANTINE, gathered(plan.rejected())),
+        new_files=transaction.append(IMPORT_LEDGER, plan.ledger_entries.select(IMPORT_LEDGER.columns)),
+    )

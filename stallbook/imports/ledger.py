@@ -14,14 +14,14 @@ from stallbook.sources.store import Snapshot, Store
 
 
 def with_hash(uploads: DataFrame) -> DataFrame:
-    """Add `file_hash`, the MD5 of the file's bytes."""
-    return uploads.withColumn("file_hash", F.md5("content"))
+    """Add `file_hash`, the MD5 of the file's bytes, unless the uploads have it."""
+    return uploads if "file_hash" in uploads.columns else uploads.withColumn("file_hash", F.md5("content"))
 
 
 def new_entries(snapshot: Snapshot, uploads: DataFrame, run_time: datetime | None = None) -> DataFrame:
     """The ledger entry of each content that the ledger lacks.
 
-    `file_id` is that of the content's first upload, and `file_no` counts the entries in upload order.
+    The other columns are those of the content's first upload, and `file_no` counts the entries in upload order.
     """
     firsts = first_per_key(with_hash(uploads).drop("content"), ["file_hash"], FILE_ORDER)
     unknown = firsts.join(snapshot.read(IMPORT_LEDGER).select("file_hash"), "file_hash", "left_anti")
@@ -29,7 +29,6 @@ def new_entries(snapshot: Snapshot, uploads: DataFrame, run_time: datetime | Non
         number_rows(unknown, FILE_ORDER, "file_no")
         .withColumn("id", F.col("file_no") + snapshot.highest_id(IMPORT_LEDGER))
         .withColumn("imported_at", F.lit(run_time_text(run_time)))
-        .select(*IMPORT_LEDGER.columns, "file_id", "file_no")
     )
 
 

@@ -9,6 +9,7 @@ from stallbook.imports import audits, layout
 from stallbook.imports.job import REJECTED_RECORDS, ImportOptions, import_uploads, plan_import
 from stallbook.imports.ledger import record_uploads
 from stallbook.imports.orders import merge_orders
+from stallbook.imports.quarantine import Repair, release_records, round_counts_down
 from stallbook.imports.rows import AS_MARKETPLACE, listing_rows
 from stallbook.schemas import EXPORT_FILES, IMPORT_LEDGER, LISTING_VALUES, LISTINGS, SALE_FIELDS
 from stallbook.sources.datasets import load, working_store
@@ -103,6 +104,13 @@ def import_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(REJECTED_RECORDS)
 
 
+def release_quarantine(spark: SparkSession, data_dir: str, repair: Repair = round_counts_down) -> DataFrame:
+    """Import the new uploads, mend the bad counts of the records set aside, and return what became of each."""
+    store = working_store(spark, data_dir, LISTINGS, IMPORT_LEDGER)
+    import_uploads(store, load(spark, data_dir, EXPORT_FILES))
+    return release_records(store, repair)
+
+
 def merge_order_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mark listed goods sold from uploaded order reports, and return the sales that were recorded."""
     changed = merge_orders(working_store(spark, data_dir, LISTINGS), load(spark, data_dir, EXPORT_FILES))

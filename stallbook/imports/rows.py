@@ -77,8 +77,41 @@ def typed_records(uploads: DataFrame, reading: Reading = BY_ROUTE) -> DataFrame:
     Exports are cleaned: dates become ISO, statuses follow the file's rule and missing numbers become 0.
     Templates are taken as written. `id` is the id that a template carries, which an import never keeps.
     """
-    records = mapped_records(uploads, reading).withColumns(_typed_fields(reading.lenient_money))
-    return records.withColumns({"status": _status(), "rejected": _has_broken_count()})
+    return typed(mapped_records(uploads, reading), reading.lenient_money)
+
+
+def with_positions(records: DataFrame) -> DataFrame:
+    """Make records that carry their `headers`, `route`, `status_rule` and `cells` like `mapped_records`."""
+    return records.withColumn("positions", _positions(False))
+
+
+def as_template(records: DataFrame, headers: list[str]) -> DataFrame:
+    """Make records whose `cells` all stand under the same template `headers` like `mapped_records`."""
+    positions = [headers.index(name) + 1 if name in headers else None for name in _FIELDS]
+    constants = {"headers": headers, "positions": positions, "route": "template", "status_rule": "column"}
+    return records.withColumns({name: F.lit(value) for name, value in constants.items()})
+
+
+def typed(records: DataFrame, lenient_money: bool | Column = False) -> DataFrame:
+    """`typed_records` of records that are mapped already."""
+    fields = _typed_fields()
+    if lenient_money is not False:
+        for name in AMOUNTS:
+            decorated = F.when(F.lit(lenient_money) & ~is_number(field_cell(name)), loose_number(field_cell(name)))
+            fields = fields | {name: F.coalesce(decorated, fields[name])}
+    return records.withColumns(fields).withColumns({"status": _status(), "rejected": _has_broken_count()})
+
+
+def bad_count_positions() -> Column:
+    """The column numbers of the cells for which a mapped record is rejected."""
+    cells = {name: field_cell(name) for name in COUNTS}
+    return F.array(*[F.when(is_number(cell) & F.isnull(whole_number(cell)), _position(name)) for name, cell in cells.items()])
+
+
+def unmapped_values() -> dict[str, Column]:
+    """What a listing from the marketplace has for a field that is not given: 0 for the seller's own numbers, else null."""
+    zeros = {name: 0 for name in (*AMOUNTS, *COUNTS) if name not in EXPORT_HEADERS}
+    return {name: F.lit(zeros.get(name)).cast(kind) for name, kind in LISTINGS.types(*LISTING_VALUES).items()}
 
 
 def listing_rows(uploads: DataFrame, reading: Reading = BY_ROUTE) -> DataFrame:
@@ -110,17 +143,16 @@ def _position(name: str) -> Column:
 
 
 @cache
-def _typed_fields(lenient_money: bool) -> dict[str, Column]:
+def _typed_fields() -> dict[str, Column]:
     cells = {name: field_cell(name) for name in LISTINGS.columns}
-    typed = cells | {"id": plain_integer(cells["id"])}
+    fields = cells | {"id": plain_integer(cells["id"])}
     for name in AMOUNTS:
-        readers = (strict_number, loose_number) if lenient_money else (strict_number,)
-        typed[name] = F.coalesce(*[read(cells[name]) for read in readers], _default_number(name))
+        fields[name] = F.coalesce(strict_number(cells[name]), _default_number(name))
     for name in COUNTS:
-        typed[name] = whole_number(cells[name], otherwise=_default_number(name))
+        fields[name] = whole_number(cells[name], otherwise=_default_number(name))
     for name in DATES:
-        typed[name] = F.when(_is_export(), export_date(cells[name]).cast("string")).otherwise(cells[name])
-    return typed
+        fields[name] = F.when(_is_export(), export_date(cells[name]).cast("string")).otherwise(cells[name])
+    return fields
 
 
 def _default_number(name: str) -> Column:

@@ -1,5 +1,6 @@
 """Applying the edit log to the listings table: adds, forms, metrics, sales, relists and deletes."""
 
+import time
 from collections.abc import Collection
 from dataclasses import dataclass
 
@@ -9,16 +10,19 @@ from pyspark.sql import functions as F
 from stallbook.functions.conditions import not_null
 from stallbook.functions.times import utc_text
 from stallbook.listings.effects import ACTIONS, EDIT_ORDER, Effects, cleaned_form
-from stallbook.operators.keyed import narrowed
+from stallbook.operators.keyed import broadcast_if_small, narrowed
 from stallbook.operators.ordering import number_rows
-from stallbook.operators.skew import salted_join
+from stallbook.operators.skew import lookup_join, salted_join
 from stallbook.schemas import BUSINESS_KEY, LISTING_EDITS, LISTING_VALUES, LISTINGS, LONG, TEXT, Table, record
 from stallbook.session import checkpointed
 from stallbook.sources.store import Store, Transaction, Written
 
 # Every edit that was applied or refused: an audit trail, and the reason why a rerun applies none twice.
-APPLIED_EDITS = Table("applied_edits", LISTING_EDITS.schema, key=("edit_id",))
-REFUSED_EDITS = Table("refused_edits", record(id=LONG, market_item_id=TEXT, sku=TEXT, last_updated=TEXT))
+# Here and below, `run` is the moment at which the run began, in nanoseconds.
+APPLIED_EDITS = Table("applied_edits", record(**LISTING_EDITS.types(), run=LONG), key=("edit_id",))
+REFUSED_EDITS = Table("refused_edits", record(id=LONG, market_item_id=TEXT, sku=TEXT, last_updated=TEXT, run=LONG))
+# Each edited listing as it was before its first edit, from which a late edit is put in its place.
+UNEDITED_LISTINGS = Table("unedited_listings", record(**LISTINGS.types(), run=LONG), LISTINGS.key)
 # The listings with the edit that added each. It is null for other listings, and once a row is rewritten.
 TRACED_LISTINGS = Table(LISTINGS.name, record(**LISTINGS.types(), edit_id=LONG), LISTINGS.key)
 
@@ -70,19 +74,19 @@ def added_listings(edits: DataFrame, highest_id: int) -> DataFrame:
 def apply_edits(store: Store, log: DataFrame, actions: Collection[str] = ACTIONS) -> EditResult:
     """Apply the log's edits of these actions that were not applied before, in event order, in one commit.
 
-    Edits of unknown listings are ignored. An edit that arrives after a run is applied on top of that run.
-    Forms are never refused here; `apply_forms` guards the business key.
+    Edits of unknown listings are ignored. An edit that arrives after later ones takes its place before them, so the
+    listings do not depend on how the log is cut into runs. Forms are never refused here; `apply_forms` guards the
+    business key.
     """
     if unknown := set(actions) - set(ACTIONS):
         raise ValueError(f"Unknown edit actions: {sorted(unknown)}")
     changed = added = None
     with store.transaction() as transaction:
-        edits = _take_pending(transaction, log, actions)
+        run = _Run(transaction, log, actions)
         if set(actions) != {"add"}:
-            edited = edited_listings(transaction.read(LISTINGS), edits, actions)
-            changed = transaction.merge(LISTINGS, edited, deleted=F.col("is_deleted"))
+            changed = run.save(run.edited())
         if "add" in actions:
-            added = transaction.append(LISTINGS, added_listings(edits, transaction.highest_id(LISTINGS)))
+            added = transaction.append(LISTINGS, added_listings(run.edits, transaction.highest_id(LISTINGS)))
     return EditResult(changed, added)
 
 
@@ -92,16 +96,15 @@ def apply_forms(store: Store, log: DataFrame) -> EditResult:
     Of several forms that ask for the same free key, that of the lowest id gets it.
     """
     with store.transaction() as transaction:
-        listings = transaction.read(LISTINGS)
-        edits = _take_pending(transaction, log, ["edit"])
-        edited = checkpointed(edited_listings(listings, edits, ["edit"]))
-        refused = transaction.append(REFUSED_EDITS, _key_clashes(edited, listings))
-        changed = transaction.merge(LISTINGS, edited.join(refused.rows.select("id"), "id", "left_anti"))
+        run = _Run(transaction, log, ["edit"])
+        edited = checkpointed(run.edited())
+        refused = transaction.append(REFUSED_EDITS, _key_clashes(edited, run.listings).withColumns(run.mark))
+        changed = run.save(edited.join(refused.rows.select("id"), "id", "left_anti"))
     return EditResult(changed, refused=refused)
 
 
 def _key_clashes(edited: DataFrame, listings: DataFrame) -> DataFrame:
-    asked = edited.select(REFUSED_EDITS.columns).where(not_null(*BUSINESS_KEY))
+    asked = edited.select("id", *BUSINESS_KEY, "last_updated").where(not_null(*BUSINESS_KEY))
     holders = narrowed(listings.select("id", *BUSINESS_KEY), asked, BUSINESS_KEY)
     moving = asked.join(holders, ["id", *BUSINESS_KEY], "left_anti")
     first_claims = moving.groupBy(*BUSINESS_KEY).agg(F.min("id").alias("id"))
@@ -109,6 +112,54 @@ def _key_clashes(edited: DataFrame, listings: DataFrame) -> DataFrame:
     return moving.join(granted.select("id"), "id", "left_anti")
 
 
-def _take_pending(transaction: Transaction, log: DataFrame, actions: Collection[str]) -> DataFrame:
-    wanted = log.where(F.col("action").isin(*actions))
-    return transaction.append(APPLIED_EDITS, transaction.unseen(APPLIED_EDITS, wanted)).rows
+class _Run:
+    """The pending edits of one run, and what the store knows of the edits before them."""
+
+    def __init__(self, transaction: Transaction, log: DataFrame, actions: Collection[str]):
+        self._transaction, self._actions = transaction, actions
+        self._earlier, self._unedited = transaction.read(APPLIED_EDITS), transaction.read(UNEDITED_LISTINGS)
+        self.listings = transaction.read(LISTINGS)
+        self.mark = {"run": F.lit(time.time_ns())}
+        wanted = log.select(LISTING_EDITS.columns).where(F.col("action").isin(*actions))
+        pending = transaction.unseen(APPLIED_EDITS, wanted).withColumns(self.mark)
+        self.edits = transaction.append(APPLIED_EDITS, pending).rows
+
+    def edited(self) -> DataFrame:
+        """`edited_listings` for the pending edits, with those that came late in their right place."""
+        if not self._transaction.has(UNEDITED_LISTINGS) or (late := self._late_listings()).isEmpty():
+            return edited_listings(self.listings, self.edits, self._actions)
+        in_order = edited_listings(self.listings, lookup_join(self.edits, late, ["listing_id"], "left_anti"), self._actions)
+        return in_order.union(self._refolded(late))
+
+    def save(self, edited: DataFrame) -> Written:
+        """Merge edited listings, and keep the former state of those that had no edit before."""
+        changed = self._transaction.merge(LISTINGS, edited, deleted=F.col("is_deleted"))
+        first = changed.rows.where(~F.col("is_deleted")).select("id")
+        if self._transaction.has(UNEDITED_LISTINGS):
+            first = checkpointed(first.join(narrowed(self._unedited, first, ["id"]), "id", "left_anti"))
+        before = self.listings.join(broadcast_if_small(first), "id", "left_semi")
+        self._transaction.append(UNEDITED_LISTINGS, before.withColumns(self.mark))
+        return changed
+
+    def _late_listings(self) -> DataFrame:
+        position = F.struct(*EDIT_ORDER)
+        pending = self.edits.groupBy("listing_id").agg(F.min(position).alias("first"))
+        applied = narrowed(self._earlier, self.edits, ["listing_id"]).groupBy("listing_id").agg(F.max(position).alias("last"))
+        known = narrowed(self._unedited.selectExpr("id AS listing_id", "run AS since"), self.edits, ["listing_id"])
+        late = pending.join(applied, "listing_id").where(F.col("first") < F.col("last")).join(known, "listing_id")
+        return checkpointed(late.select("listing_id", "since"))
+
+    def _refolded(self, late: DataFrame) -> DataFrame:
+        """Fold the listings' histories with and without the pending edits, and apply the difference.
+
+        So columns that these edits do not affect keep what other jobs have written to them since.
+        """
+        history = lookup_join(self._earlier, late, ["listing_id"]).where("run >= since").drop("since")
+        refused = self._transaction.read(REFUSED_EDITS).selectExpr("id AS listing_id", "run")
+        history = checkpointed(history.join(refused, ["listing_id", "run"], "left_anti"))
+        whole = history.unionByName(lookup_join(self.edits, late, ["listing_id"], "left_semi"))
+        rows = narrowed(self.listings, late.selectExpr("listing_id AS id"), ["id"])
+        for name, edits in {"old": history, "new": whole}.items():
+            rows = rows.join(edited_listings(self._unedited, edits).select("id", F.struct("*").alias(name)), "id")
+        values = [f"if(old.{name} <=> new.{name}, {name}, new.{name}) AS {name}" for name in LISTING_VALUES]
+        return rows.selectExpr("id", *values, "new.is_deleted")

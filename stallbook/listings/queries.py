@@ -1,12 +1,15 @@
 """Edits, repairs and searches on a data folder. Jobs write to a working store, never to the folder."""
 
 import logging
+from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.listings import duplicates, history, quality
+from stallbook.listings.bulk import BulkAction, apply_to_selection
 from stallbook.listings.edits import TRACED_LISTINGS, apply_edits, apply_forms
 from stallbook.listings.maintenance import delete_ids, flagged, remove_duplicates, repair_statuses
 from stallbook.listings.search import ListingFilter, label, label_id, search
@@ -17,6 +20,16 @@ logger = logging.getLogger(__name__)
 
 RUN_TIME = datetime(2026, 1, 1, tzinfo=UTC)
 SAVED_SEARCH = ListingFilter(("listed", "draft"), category="DÉCOR|^tools|electronics", sku="^[a-d][0-9]-|lot")
+HOUSEKEEPING = (
+    BulkAction("relist", ListingFilter(("archived", "returned"), category="DÉCOR|^tools")),
+    BulkAction("metrics", ListingFilter(("listed", "draft")), {"views": 10, "watchers": 1, "market_fees": 1.25}),
+    BulkAction(
+        "sold",
+        ListingFilter(("listed",), category="home", sku="lot"),
+        {"sold_price": 9.5, "shipping_cost_buyer": 0, "buyer_username": "lot_buyer", "sold_date": "2025-12-31"},
+    ),
+    BulkAction("delete", ListingFilter(("draft", "archived"), sku="^misc")),
+)
 
 
 def _listings_after(spark: SparkSession, data_dir: str, action: str) -> DataFrame:
@@ -72,6 +85,20 @@ def replay_edits(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(TRACED_LISTINGS).select(stored_id, F.col("edit_id").alias("added_by"), *LISTINGS.columns)
 
 
+def bulk_actions_by_filter(
+    spark: SparkSession, data_dir: str, actions: Sequence[BulkAction] = HOUSEKEEPING, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Apply actions to whole selections in turn, and return the remaining listings with the `actions` that each got."""
+    store, selections = working_store(spark, data_dir, LISTINGS), []
+    for step, action in enumerate(actions):
+        selected = apply_to_selection(store, action, at=run_time)
+        logger.info("The action %s selected %d listings", action.name, selected.count)
+        selections.append(selected.rows.select("id", F.lit(step).alias("step"), F.lit(action.name).alias("name")))
+    names = F.sort_array(F.collect_list(F.struct("step", "name")))["name"]
+    applied = reduce(DataFrame.union, selections).groupBy("id").agg(names.alias("actions"))
+    return store.read(LISTINGS).join(applied, "id", "left").withColumn("actions", F.coalesce("actions", F.array()))
+
+
 def fix_statuses(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Repair statuses that no sale supports, and return all listings with `repaired`."""
     store = working_store(spark, data_dir, LISTINGS)

@@ -81,6 +81,30 @@ FROM listings l LEFT JOIN relists ON id = listing_id"""
 DELETE_LISTINGS = """
 SELECT * FROM listings WHERE NOT EXISTS (FROM listing_edits WHERE action = 'delete' AND listing_id = id)"""
 
+BULK_ACTIONS_BY_FILTER = f"""
+WITH relisted AS (
+    SELECT * REPLACE (if(relist, 'listed', status) AS status, if(relist, '2026-01-01', list_date) AS list_date,
+                      if(relist, coalesce(relist_count, 0) + 1, relist_count) AS relist_count)
+    FROM (SELECT *, status IN ('archived', 'returned') AND regexp_matches(category, 'DÉCOR|^tools', 'i') AS relist
+          FROM listings)
+), measured AS (
+    SELECT * REPLACE (if(metrics, coalesce(views, 0) + 10, views) AS views,
+                      if(metrics, coalesce(watchers, 0) + 1, watchers) AS watchers,
+                      if(metrics, 1.25, market_fees) AS market_fees,
+                      {each("if(metrics, coalesce(@, 0), @) AS @", ("bids", "shipping_cost_seller", "cost_of_goods"))})
+    FROM (SELECT *, status IN ('listed', 'draft') AS metrics FROM relisted)
+), marked AS (
+    SELECT * REPLACE (if(sold, 'sold', status) AS status, if(sold, 9.5, sold_price) AS sold_price,
+                      if(sold, 0, shipping_cost_buyer) AS shipping_cost_buyer, if(sold, NULL, order_id) AS order_id,
+                      if(sold, 'lot_buyer', buyer_username) AS buyer_username,
+                      if(sold, '2025-12-31', sold_date) AS sold_date)
+    FROM (SELECT *, status = 'listed' AND category ILIKE '%home%' AND sku ILIKE '%lot%' AS sold FROM measured)
+)
+SELECT * EXCLUDE (relist, metrics, sold)
+         REPLACE (if(relist OR metrics OR sold, '2026-01-01T00:00:00', last_updated) AS last_updated),
+       list_filter([{each("if(@, '@', NULL)", ("relist", "metrics", "sold"))}], lambda name: name NOTNULL) AS actions
+FROM marked WHERE (status IN ('draft', 'archived') AND sku ILIKE 'misc%') IS NOT TRUE"""
+
 FIX_STATUSES = f"""
 SELECT * REPLACE (if(repaired, 'listed', status) AS status,
                   if(repaired, '2026-01-01 00:00:00', last_updated) AS last_updated)
@@ -142,7 +166,8 @@ WITH checked AS (
 
 NEAR_DUPLICATE_TITLES = r"""
 WITH titles AS (
-    SELECT id, list_sort(list_distinct(regexp_extract_all(lower(title), '[\pL\pN]+'))) AS words,
+    SELECT id, list_sort(list_distinct(list_transform(
+               regexp_extract_all(title, '[\pL\p{Nd}]+'), lambda word: lower(word)))) AS words,
            min(id) OVER (PARTITION BY words) AS leader
     FROM listings WHERE status = 'listed' AND len(words) > 0
 ), leader_words AS (

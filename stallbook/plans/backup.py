@@ -1,7 +1,8 @@
 """Exporting the listings as CSV, and rebuilding a table from such an export.
 
-Each export is written to a new subfolder, and replaces the earlier one when the file `LATEST` is set to its
-name. Readers never see half an export, and the earlier files stay until their owner removes them.
+Each export is written to a new subfolder, and replaces the earlier one when a pointer with the next number appears
+in `LATEST`. A pointer appears whole and is never rewritten, so a stop at any moment leaves the earlier export
+current. The earlier files stay until their owner removes them.
 """
 
 import uuid
@@ -10,17 +11,21 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stallbook.imports.job import ImportResult, import_uploads
+from stallbook.imports.job import ImportResult, commit_plan, plan_records
+from stallbook.imports.layout import MISSING_TOKENS
+from stallbook.imports.ledger import new_entries
+from stallbook.imports.rows import as_template, typed
 from stallbook.listings.search import with_net_profit
-from stallbook.schemas import DOUBLE, LISTINGS, record
-from stallbook.sources.csv_files import read_csv, write_csv
+from stallbook.operators.keyed import broadcast_if_small
+from stallbook.schemas import DOUBLE, LISTINGS, TEXT, record
+from stallbook.sources.csv_files import read_csv, rows_per_file, write_csv
 from stallbook.sources.files import Files
-from stallbook.sources.landing import as_uploads, read_files
+from stallbook.sources.landing import as_uploads, read_visible_files
 from stallbook.sources.store import Store
 
 EXPORTED_LISTING = record(**LISTINGS.types(), net_profit=DOUBLE)
 
-_POINTER = "LATEST"
+_POINTERS = "LATEST"
 # Spark names a file by its task and by its number within the task.
 _PART_NUMBERS = r"part-(\d+)-.*-c(\d+)\.csv\z"
 
@@ -28,16 +33,20 @@ _PART_NUMBERS = r"part-(\d+)-.*-c(\d+)\.csv\z"
 def export_listings(listings: DataFrame, folder: str) -> str:
     """Write all listings with their net profit, highest id first across the files. Returns where they are."""
     name = f"listings-{datetime.now(UTC):%Y%m%d-%H%M%S}-{uuid.uuid4().hex[:8]}"
-    write_csv(with_net_profit(listings.select(LISTINGS.columns).orderBy(F.desc("id"))), f"{folder}/{name}")
-    Files(listings.sparkSession).write_text(f"{folder}/{_POINTER}", name)
+    listings, files = listings.select(LISTINGS.columns), Files(listings.sparkSession)
+    write_csv(with_net_profit(listings.orderBy(F.desc("id"))), f"{folder}/{name}", rows_per_file(listings))
+    files.publish_text(_pointer(folder, _last_pointer(files, folder) + 1), name)
     return f"{folder}/{name}"
 
 
 def latest_export(spark: SparkSession, folder: str) -> str:
-    """Where the files of the current export are."""
-    files, pointer = Files(spark), f"{folder}/{_POINTER}"
-    files.require(pointer)
-    return f"{folder}/{files.read_text(pointer)}"
+    """Where the files of the current export are. A missing, empty or dangling pointer raises FileNotFoundError."""
+    files = Files(spark)
+    number = _last_pointer(files, folder)
+    name = files.read_text(_pointer(folder, number)) if number else ""
+    if not name or not files.exists(f"{folder}/{name}"):
+        raise FileNotFoundError(f"{folder}/{_POINTERS} names no export")
+    return f"{folder}/{name}"
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,8 +57,34 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
 def restore_listings(store: Store, folder: str) -> ImportResult:
     """Import the current export's files as templates, in the order in which they were written.
 
-    The import's rules apply: ids are new, and of listings with one business key the highest former id stays.
+    The import's rules apply: ids are new, and of listings with one business key the highest former id stays. All
+    files share one header, so Spark's CSV reader streams their records, and no file is shuffled.
     """
+    path = latest_export(store.spark, folder)
     numbers = [F.regexp_extract("path", _PART_NUMBERS, group).try_cast("bigint") for group in (1, 2)]
-    files = read_files(store.spark, latest_export(store.spark, folder))
-    return import_uploads(store, as_uploads(files, rank=F.array(*numbers)))
+    uploads = as_uploads(read_visible_files(store.spark, path), rank=F.array(*numbers))
+    with store.transaction() as transaction:
+        entries = new_entries(transaction, uploads)
+        new_files = entries.select("file_name", "file_id", "file_no", "file_hash", "received_at")
+        records = _exported_records(store.spark, path).join(broadcast_if_small(new_files), "file_name")
+        return commit_plan(transaction, plan_records(transaction, entries, typed(records)))
+
+
+def _exported_records(spark: SparkSession, path: str) -> DataFrame:
+    """Each record's cells. `row_no` rises within a file, though it need not start at 1."""
+    headers = EXPORTED_LISTING.names
+    records = read_csv(spark, path, record(**dict.fromkeys(headers, TEXT))).select(
+        "_metadata.file_name",
+        (F.monotonically_increasing_id() % 2**33 + 1).alias("row_no"),
+        F.transform(F.array(*headers), lambda cell: F.when(~cell.isin(*MISSING_TOKENS), cell)).alias("cells"),
+    )
+    return as_template(records, headers)
+
+
+def _pointer(folder: str, number: int) -> str:
+    return f"{folder}/{_POINTERS}/{number:012d}"
+
+
+def _last_pointer(files: Files, folder: str) -> int:
+    names = (path.rpartition("/")[2] for path in files.children(f"{folder}/{_POINTERS}"))
+    return max((int(name) for name in names if name.isdigit()), default=0)

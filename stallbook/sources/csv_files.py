@@ -9,10 +9,14 @@ from stallbook.functions.text import WHITE_SPACE, blank_to_null, matches
 from stallbook.schemas import TEXT, record
 from stallbook.sources.delimited import Dialect, header_positions
 from stallbook.sources.frames import column_named
-from stallbook.sources.landing import read_files
+from stallbook.sources.landing import read_visible_files
+from stallbook.sources.overlooked import refuse_hidden_files
 
 # A file with quoted line breaks cannot be split, so it is kept to a size that suits one task.
 ROWS_PER_FILE = 50_000
+BYTES_PER_FILE = 256 * 1024 * 1024
+# A number as text, or the quotes around a text, with its delimiter.
+_CELL_BYTES = 32
 
 # By default Spark takes backslash and NUL as escapes and trims cells.
 _VERBATIM = {
@@ -25,16 +29,25 @@ _VERBATIM = {
 # Unless the line end is named, Spark rewrites the line breaks inside cells.
 _LINE_END = "\n"
 
-# A line that is one whole record with regular quoting. Spark would skip one that holds only white space.
-_REGULAR_CELL = r'(?:"[^"]*")++|[^",]*+'
+# A line that is one whole record with regular quoting. Spark would skip one that holds only white space, and
+# would end one at a lone carriage return.
+_REGULAR_CELL = r'(?:"[^"\r]*")++|[^",\r]*+'
 _REGULAR_LINE = rf"(?![\x00-\x20]++\z)(?:{_REGULAR_CELL})(?:,(?:{_REGULAR_CELL}))*+"
 
 _COMMAS = Dialect()
 
 
-def write_csv(rows: DataFrame, folder: str) -> None:
+def rows_per_file(rows: DataFrame) -> int:
+    """How many rows a file may have to stay within `BYTES_PER_FILE`, even if all are as long as the longest."""
+    text = F.concat_ws("", *[column_named(name) for name, kind in rows.dtypes if kind == "string"])
+    (longest,) = rows.agg(F.zeroifnull(F.max(F.octet_length(F.replace(text, F.lit('"'), F.lit('""')))))).first()
+    return max(1, min(ROWS_PER_FILE, BYTES_PER_FILE // (longest + _CELL_BYTES * len(rows.columns))))
+
+
+def write_csv(rows: DataFrame, folder: str, max_rows: int | None = None) -> None:
     """Write a new folder of UTF-8 files with headers. Null and empty text are both an empty cell."""
-    rows.write.options(**_VERBATIM, lineSep=_LINE_END, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(folder)
+    max_rows = max_rows or rows_per_file(rows)
+    rows.write.options(**_VERBATIM, lineSep=_LINE_END, emptyValue="", maxRecordsPerFile=max_rows).csv(folder)
 
 
 def read_csv(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
@@ -48,9 +61,12 @@ def read_text_cells(spark: SparkSession, path: str, order: str) -> DataFrame:
 
     The column `order` sorts the records by file name and then as they stand in the file. If every line is
     a regular record, Spark's reader splits the files, whatever their size. Otherwise, as with quoted line
-    breaks, each file (of up to 2 GB) is first cut into blocks of whole records.
+    breaks, each file (of up to 2 GB) is first cut into blocks of whole records. Either way, lines end only at LF
+    or CRLF. A part whose name hides it from Spark raises ValueError.
     """
-    lines = spark.read.text(path, recursiveFileLookup=True).toDF("content").where(F.col("content") != "")
+    refuse_hidden_files(spark, path)
+    lines = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    lines = lines.select(F.regexp_replace("value", r"\r\z", "").alias("content")).where(F.col("content") != "")
     if lines.where(~matches("content", _REGULAR_LINE)).isEmpty():
         headers = _first_headers(lines)
         if headers and all(headers) and len(set(map(_column_name, headers))) == len(headers):
@@ -66,7 +82,7 @@ def _read_by_lines(spark: SparkSession, path: str, headers: list[str], order: st
 
 
 def _read_by_blocks(spark: SparkSession, path: str, order: str) -> DataFrame:
-    texts = read_files(spark, path).select("path", F.col("content").cast("string").alias("content"))
+    texts = read_visible_files(spark, path).select("path", F.col("content").cast("string").alias("content"))
     names = list(dict.fromkeys(map(_column_name, _first_headers(texts))))
     positions = header_positions("headers", [[name] for name in names]) if names else F.lit(None)
     blocks = with_columns_once(_COMMAS.blocks(texts, "path"), {"positions": positions})

@@ -21,6 +21,12 @@ def load(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return spark.read.schema(table.schema).parquet(_path(data_dir, table))
 
 
+def stored_columns(spark: SparkSession, data_dir: str, table: Table) -> list[str]:
+    """The columns that a table's files really have. `load` fills the others with nulls."""
+    committed = Store(spark, data_dir).snapshot()
+    return committed.stored_columns(table) if committed.has(table) else spark.read.parquet(_path(data_dir, table)).columns
+
+
 def working_store(spark: SparkSession, data_dir: str, *tables: Table) -> Store:
     """A new store in the shared folder that starts from these tables, so that jobs leave the data as it is."""
     store = Store(spark, scratch_folder(spark, "store"))

@@ -1,6 +1,6 @@
 """Folders in which uploads and downloads land, read as one row per file.
 
-Spark passes over files that are empty or whose name begins with `_` or `.`, and takes up to 2 GB per file.
+A file that is read whole may have up to 2 GB. No reader here passes over a file in silence (see `overlooked`).
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,24 +12,44 @@ from stallbook.operators.keyed import broadcast_if_small
 from stallbook.operators.ordering import number_rows
 from stallbook.schemas import LONG, TEXT, TIMESTAMP, Table, record
 from stallbook.sources.files import Files
+from stallbook.sources.overlooked import overlooked_files, refuse_hidden_files
 
 _FILE = record(path=TEXT, modificationTime=TIMESTAMP, length=LONG, content=BinaryType())
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
-    """The file at `path`, or all files below it. A missing path raises FileNotFoundError."""
+    """The file at `path`, or all files below it, empty and hidden ones too. A missing path raises FileNotFoundError."""
+    return with_overlooked(read_visible_files(spark, path), path)
+
+
+def with_overlooked(files: DataFrame, path: str) -> DataFrame:
+    """Add the files at or below `path` that Spark's own listing leaves out."""
+    overlooked = overlooked_files(files.sparkSession, path)
+    return files if overlooked is None else files.union(overlooked)
+
+
+def read_visible_files(spark: SparkSession, path: str) -> DataFrame:
+    """`read_files` for a folder that Spark itself wrote, and that therefore hides nothing."""
     Files(spark).require(path)
     return spark.read.load(path, "binaryFile", _FILE, recursiveFileLookup=True)
 
 
 def watch_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """`read_files` as a stream of the files that land below a folder."""
+    """A stream of the files with content that land below a folder. Hidden ones that are there raise ValueError."""
+    files = watch_visible_files(spark, folder, files_per_batch)
+    refuse_hidden_files(spark, folder)
+    return files
+
+
+def watch_visible_files(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """`watch_files` for a job that completes its batches by `with_overlooked`."""
     return _watcher(spark, folder, files_per_batch).load(folder, "binaryFile", _FILE)
 
 
 def read_rows(spark: SparkSession, path: str, table: Table, file_format: str = "parquet") -> DataFrame:
-    """Rows of a table's declared schema from Parquet or JSON Lines files below `path`."""
+    """Rows of a table's declared schema from Parquet or JSON Lines files below `path`. Hidden ones raise ValueError."""
     Files(spark).require(path)
+    refuse_hidden_files(spark, path)
     return spark.read.load(path, file_format, table.schema, recursiveFileLookup=True, mode="FAILFAST")
 
 
@@ -41,7 +61,9 @@ def watch_rows(
     files_per_batch: int | None = None,
 ) -> DataFrame:
     """`read_rows` as a stream of the files that land below a folder."""
-    return _watcher(spark, folder, files_per_batch).load(folder, file_format, table.schema, mode="FAILFAST")
+    rows = _watcher(spark, folder, files_per_batch).load(folder, file_format, table.schema, mode="FAILFAST")
+    refuse_hidden_files(spark, folder)
+    return rows
 
 
 def _watcher(spark: SparkSession, folder: str, files_per_batch: int | None) -> DataStreamReader:
@@ -55,12 +77,15 @@ def _watcher(spark: SparkSession, folder: str, files_per_batch: int | None) -> D
 def as_uploads(files: DataFrame, rank: Column | None = None) -> DataFrame:
     """Landed files in the shape of `export_files`, ordered by time and then path, or else by `rank` alone.
 
-    Numbering the files reads only the folder listing, not their content.
+    Numbering the files reads only the folder listing, not their content. The hash is taken before the join, so a
+    reader that needs only hashes shuffles no content; and `path` stays, so a later join can reuse this one's shuffle.
     """
     listing = files.select("path", (F.col("modificationTime") if rank is None else rank).alias("rank"))
     ids = number_rows(listing, ["rank", "path"], "file_id").select("path", "file_id")
     received_at = F.col("modificationTime") if rank is None else F.timestamp_seconds(F.lit(0))
-    return files.join(broadcast_if_small(ids), "path").select(
+    return files.withColumn("file_hash", F.md5("content")).join(broadcast_if_small(ids), "path").select(
+        "path",
+        "file_hash",
         "file_id",
         F.substring_index("path", "/", -1).alias("file_name"),
         received_at.alias("received_at"),
@@ -69,11 +94,14 @@ def as_uploads(files: DataFrame, rank: Column | None = None) -> DataFrame:
 
 
 def as_reports(files: DataFrame) -> DataFrame:
-    """Landed report files, batch or stream, in the shape of `inventory_reports`: each a completed task."""
+    """Landed report files, batch or stream, in the shape of `inventory_reports`: each a completed task.
+
+    An empty file is a download that failed, and has no content.
+    """
     task = F.struct(F.lit("COMPLETED").alias("status"), F.col("path").alias("resultFileUrl"))
     return files.select(
         F.xxhash64("path").alias("report_id"),
         F.col("modificationTime").alias("fetched_at"),
         F.to_json(task).alias("task"),
-        F.col("content").cast("string").alias("content"),
+        F.when(F.col("length") > 0, F.col("content").cast("string")).alias("content"),
     )

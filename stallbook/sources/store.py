@@ -8,16 +8,18 @@ nothing:
     <store>/_commits/000000000007/tables.json    the folders that make up each table
 
 An update writes just the changed rows, which a read lays over the older ones with an anti join, so its
-cost follows the size of the change and not of the table. Nothing is ever deleted from disk.
+cost follows the size of the change and not of the table. Once the changed keys outgrow a broadcast, the
+update writes the table anew instead, so no read ever shuffles it. Nothing is ever deleted from disk.
+Commits name the store's own folders relative to its root, so a copy of a store stands on its own.
 """
 
 import json
 import logging
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from functools import reduce
 from typing import NamedTuple
 
@@ -25,7 +27,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from stallbook.operators.keyed import last_per_key, narrowed
+from stallbook.operators import keyed
+from stallbook.operators.keyed import last_per_key, narrowed, total_bytes
 from stallbook.schemas import BOOLEAN, INT, Table, record
 from stallbook.sources.buckets import read_buckets, write_buckets
 from stallbook.sources.files import Files
@@ -54,14 +57,19 @@ class _Folders:
 
     rows: folders of appended rows. If `buckets` is set, the first has that many buckets by the table's key.
     changes: folders of replaced and deleted rows, oldest first.
+    changed_bytes: the room that the keys of these changes take.
     highest_id: None for attached data that nobody has measured yet.
     """
 
     rows: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
     buckets: int | None = None
+    changed_bytes: int = 0
     highest_id: int | None = field(default=0, compare=False)
 
+    def with_paths(self, change: Callable[[str], str]) -> "_Folders":
+        return replace(self, rows=list(map(change, self.rows)), changes=list(map(change, self.changes)))
+
 
 class Snapshot:
     """All tables of a store as of one commit."""
@@ -79,8 +87,9 @@ class Snapshot:
         folders = self._tables.get(table.name, _Folders())
         parts = self._appended(table, folders)
         if folders.changes:
-            # The anti join is against plain files, so Spark broadcasts them by their size or splits hot keys.
             changed_keys = self._changes(table).select(*table.key)
+            if 0 < folders.changed_bytes <= keyed.BROADCAST_BYTES:
+                changed_keys = F.broadcast(changed_keys)
             untouched = [rows.join(changed_keys, list(table.key), "left_anti") for rows in parts]
             parts = [*untouched, self._last_changes(table).where(~F.col("_deleted"))]
         return reduce(DataFrame.union, [rows.selectExpr(table.columns) for rows in parts])
@@ -91,6 +100,11 @@ class Snapshot:
             raise FileNotFoundError(f"The store has no table {table.name}")
         return self.read(table)
 
+    def stored_columns(self, table: Table) -> list[str]:
+        """The columns that the table's oldest files really have. `read` fills those that attached data lacks with nulls."""
+        folders = self._tables.get(table.name, _Folders())
+        return self.spark.read.parquet(folders.rows[0]).columns if folders.rows else table.columns
+
     def unseen(self, table: Table, log: DataFrame) -> DataFrame:
         """Each entry of a log once, unless the table holds its key. Entries with equal keys are copies."""
         key = list(table.key)
@@ -161,13 +175,15 @@ class Transaction(Snapshot):
         folders = self._folders(table)
         if len(folders.changes) >= MAX_CHANGE_FOLDERS:
             folded = self._last_changes(table).withColumn("_change_no", F.lit(0))
-            folders.changes = []
+            folders.changes, folders.changed_bytes = [], 0
             self._write(table, folded, folders.changes)
         marks = {
             "_deleted": F.lit(False) if deleted is None else F.coalesce(deleted, F.lit(False)),
             "_change_no": F.lit(len(folders.changes)),
         }
         written = self._write(table, rows.withColumns(marks), folders.changes)
+        if folders.changed_bytes > keyed.BROADCAST_BYTES and not folders.buckets:
+            self.replace(table, self.read(table))
         return Written(written.rows.drop(*marks), written.count)
 
     def delete(self, table: Table, keys: DataFrame) -> Written:
@@ -200,13 +216,15 @@ class Transaction(Snapshot):
     def _write(self, table: Table, rows: DataFrame, listed_in: list[str], buckets: int | None = None) -> Written:
         path = f"{self._root}/{table.name}/{uuid.uuid4().hex}"
         tally, highest_id = Observation(), _highest_id() if table.has_ids else F.lit(0)
-        observed = rows.observe(tally, F.count("*").alias("rows"), highest_id.alias("highest_id"))
+        key_bytes = total_bytes(table.key) if listed_in is self._folders(table).changes else F.lit(0)
+        observed = rows.observe(tally, F.count("*").alias("rows"), highest_id.alias("highest_id"), key_bytes.alias("bytes"))
         if buckets:
             write_buckets(observed, path, table.key, buckets)
         else:
             observed.write.parquet(path)
         measured, folders = tally.get, self._folders(table)
         logger.info("Wrote %d rows for %s", measured["rows"], table.name)
+        folders.changed_bytes += measured["bytes"]
         if folders.highest_id is not None:
             folders.highest_id = max(folders.highest_id, measured["highest_id"])
         paths = [path] if measured["rows"] else []
@@ -270,7 +288,7 @@ class Store:
             latest = self._load(version)
             if clashes := [name for name in changed if latest.get(name) != before.get(name)]:
                 raise ConcurrentWriteError(f"Another job has changed {', '.join(clashes)} in {self.root}")
-            listed = {name: asdict(folders) for name, folders in (latest | changed).items()}
+            listed = {name: asdict(folders.with_paths(self._relative)) for name, folders in (latest | changed).items()}
             if self._files.claim(self._commit_path(version + 1), json.dumps(listed, indent=2, sort_keys=True)):
                 logger.info("Committed version %d of %s", version + 1, self.root)
                 return
@@ -280,7 +298,13 @@ class Store:
 
     def _load(self, version: int) -> dict[str, _Folders]:
         listed = json.loads(self._files.read_text(self._commit_path(version))) if version else {}
-        return {name: _Folders(**folders) for name, folders in listed.items()}
+        return {name: _Folders(**folders).with_paths(self._absolute) for name, folders in listed.items()}
+
+    def _relative(self, path: str) -> str:
+        return path.removeprefix(f"{self.root}/")
+
+    def _absolute(self, path: str) -> str:
+        return path if ":/" in path else f"{self.root}/{path}"
 
 
 def gathered(rows: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stallbook.imports.job import DEFAULT_IMPORT, ImportOptions, import_uploads
 from stallbook.offers.job import upsert_responses
-from stallbook.sources.landing import as_uploads
+from stallbook.sources.landing import as_uploads, watch_visible_files, with_overlooked
+from stallbook.sources.overlooked import overlooked_files
 from stallbook.sources.store import Store
 from stallbook.streaming.sink import start_job
 
@@ -17,13 +18,35 @@ def watch_uploads(
 
     Spark skips paths that it has seen; the ledger also skips renamed copies and a replayed batch.
     """
-    if options.force:
-        raise ValueError("A stream cannot force: a replayed batch would be imported twice")
 
     def import_batch(batch: DataFrame) -> None:
         import_uploads(store, batch if "file_id" in batch.columns else as_uploads(batch), options)
 
-    return start_job(landed, store, f"import_{options.table.name}", import_batch, every)
+    return start_job(landed, store, _job_name(options), import_batch, every)
+
+
+def watch_folder(
+    store: Store,
+    folder: str,
+    every: str | None = None,
+    options: ImportOptions = DEFAULT_IMPORT,
+    files_per_batch: int | None = None,
+) -> StreamingQuery:
+    """`watch_uploads` for all files below a folder. Empty and hidden ones go in at the start and with each batch."""
+    name, landed = _job_name(options), watch_visible_files(store.spark, folder, files_per_batch)
+    if (waiting := overlooked_files(store.spark, folder)) is not None:
+        import_uploads(store, as_uploads(waiting), options)
+
+    def import_batch(batch: DataFrame) -> None:
+        import_uploads(store, as_uploads(with_overlooked(batch, folder)), options)
+
+    return start_job(landed, store, name, import_batch, every, even_if_empty=True)
+
+
+def _job_name(options: ImportOptions) -> str:
+    if options.force:
+        raise ValueError("A stream cannot force: a replayed batch would be imported twice")
+    return f"import_{options.table.name}"
 
 
 def watch_offers(store: Store, responses: DataFrame, every: str | None = None) -> StreamingQuery:

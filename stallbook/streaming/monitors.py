@@ -6,8 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from stallbook.functions.times import seconds_between
 from stallbook.schemas import DOUBLE, LONG, TEXT, TIMESTAMP, Table, record
+from stallbook.session import checkpointed
 from stallbook.sources.store import Store
-from stallbook.streaming.sink import keep_table
+from stallbook.streaming.sink import keep_table, start_job
 
 WINDOW_LENGTH = "1 hour"
 WINDOW_STEP = "15 minutes"
@@ -17,6 +18,7 @@ ERROR_RATES = Table(
     record(window_start=TIMESTAMP, call_kind=TEXT, calls=LONG, failures=LONG, failure_rate=DOUBLE),
     key=("window_start", "call_kind"),
 )
+COUNTED_RESULTS = Table("counted_results", record(result_id=LONG), key=("result_id",))
 RUN_STATES = Table(
     "run_states",
     record(run_id=LONG, began_at=TIMESTAMP, ended_at=TIMESTAMP, state=TEXT, duration_sec=LONG),
@@ -24,24 +26,24 @@ RUN_STATES = Table(
 )
 
 
-def watch_error_rates(
-    store: Store, results: DataFrame, every: str | None = None, max_delay: str | None = None
-) -> StreamingQuery:
-    """Keep the share of failing calls per kind in sliding windows. A repeated result counts once.
+def watch_error_rates(store: Store, results: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep the share of failing calls per kind in sliding windows. A result counts once, however late or often it comes.
 
-    By default a result counts however late it is, so every id is remembered. A `max_delay` such as
-    "7 days" bounds that state, at the price of ignoring results that are later still.
+    The counted ids are a table and not stream state, so copies collapse in each task before any shuffle.
     """
+
+    def count_batch(batch: DataFrame) -> None:
+        with store.transaction() as transaction:
+            calls = transaction.append(COUNTED_RESULTS, transaction.unseen(COUNTED_RESULTS, batch)).rows
+            start = F.window("answered_at", WINDOW_LENGTH, WINDOW_STEP)["start"].alias("window_start")
+            added = checkpointed(calls.groupBy(start, "call_kind").agg(F.count("*"), F.count("error")))
+            key = list(ERROR_RATES.key)
+            stored = transaction.read(ERROR_RATES).join(added, key, "left_semi").drop("failure_rate")
+            totals = stored.union(added).groupBy(key).agg(*[F.sum(name).alias(name) for name in ("calls", "failures")])
+            transaction.merge(ERROR_RATES, totals.withColumn("failure_rate", F.col("failures") / F.col("calls")))
+
     calls = results.select("result_id", "answered_at", "call_kind", "error")
-    if max_delay:
-        calls = calls.withWatermark("answered_at", max_delay)
-    rates = (
-        calls.dropDuplicates(["result_id", "answered_at"])
-        .groupBy(F.window("answered_at", WINDOW_LENGTH, WINDOW_STEP), "call_kind")
-        .agg(F.count("*").alias("calls"), F.count("error").alias("failures"))
-        .withColumns({"window_start": F.col("window.start"), "failure_rate": F.col("failures") / F.col("calls")})
-    )
-    return keep_table(rates, store, ERROR_RATES, every)
+    return start_job(calls, store, COUNTED_RESULTS.name, count_batch, every)
 
 
 def watch_runs(store: Store, events: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -3,7 +3,7 @@
 After a stop Spark may deliver the last batch again. Every job here makes that harmless by what it writes
 (the ledger, the applied ids, or totals that replace the earlier ones), so each row takes effect once.
 
-By default no stream sets a watermark, because rows count however late they are. State therefore grows with
+No stream sets a watermark, because rows count however late they are. State therefore grows with
 the number of keys, and belongs in the RocksDB state store, which `build_session` selects.
 """
 
@@ -19,7 +19,12 @@ from stallbook.sources.store import Store
 
 
 def start_job(
-    stream: DataFrame, store: Store, name: str, apply: Callable[[DataFrame], object], every: str | None = None
+    stream: DataFrame,
+    store: Store,
+    name: str,
+    apply: Callable[[DataFrame], object],
+    every: str | None = None,
+    even_if_empty: bool = False,
 ) -> StreamingQuery:
     """Call `apply` with each batch of new or updated rows, resuming where the job of this name stopped.
 
@@ -28,7 +33,7 @@ def start_job(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(batch):
-            if batch.count():
+            if batch.count() or even_if_empty:
                 # The union moves the batch from the stream's session, which has adaptive execution off.
                 apply(no_rows(store.spark, batch.schema).union(batch))
 

@@ -53,6 +53,16 @@ def call_per_row(rows: DataFrame, call: Callable[[dict], object], keep: list[str
 
     An exception becomes that row's `error` and does not stop the others.
     """
+    kept = {name: rows.schema[name].dataType for name in keep}
+
+    def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (answers_to(batch, call, keep) for batch in batches)
+
+    return rows.mapInArrow(answer_all, record(**kept, reply=TEXT, error=TEXT))
+
+
+def answers_to(batch: pa.RecordBatch, call: Callable[[dict], object], keep: list[str]) -> pa.RecordBatch:
+    """`call_per_row` for one batch inside a task."""
 
     def answer(row: dict) -> tuple[str | None, str | None]:
         try:
@@ -63,15 +73,10 @@ def call_per_row(rows: DataFrame, call: Callable[[dict], object], keep: list[str
             return PLAIN_SUCCESS, None
         return (result if isinstance(result, str) and result in SUCCESSES else None), None
 
-    def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            answers = [answer(row) for row in _python_values(batch.to_struct_array())]
-            replies = pa.array([reply for reply, _ in answers], pa.string())
-            errors = pa.array([error for _, error in answers], pa.string())
-            yield batch.select(keep).append_column("reply", replies).append_column("error", errors)
-
-    kept = {name: rows.schema[name].dataType for name in keep}
-    return rows.mapInArrow(answer_all, record(**kept, reply=TEXT, error=TEXT))
+    answers = [answer(row) for row in _python_values(batch.to_struct_array())]
+    replies = pa.array([reply for reply, _ in answers], pa.string())
+    errors = pa.array([error for _, error in answers], pa.string())
+    return batch.select(keep).append_column("reply", replies).append_column("error", errors)
 
 
 def _python_values(column: pa.Array) -> list:

@@ -61,9 +61,18 @@ def rematch(listings: DataFrame, reports: DataFrame) -> DataFrame:
     They match if a spreadsheet gave the item number a final `.0`, or else by a SKU that no other key to add
     or delete has.
     """
-    pairs = pair_listings(listings, reports).where(F.col("local").isNull() | F.col("remote").isNull())
-    sku = F.coalesce("local.sku", "remote.sku")
-    lone = checkpointed(pairs.select("item_key", F.col("local.id").alias("listing_id"), sku.alias("sku")))
+    return rematch_lone(checkpointed(lone_items(pair_listings(listings, reports)).drop("remote")))
+
+
+def lone_items(pairs: DataFrame) -> DataFrame:
+    """The keys that only one side has: `item_key`, `sku`, and the `listing_id` or else the `remote` item."""
+    lone, sku = pairs.where(F.isnull("local") | F.isnull("remote")), F.coalesce("local.sku", "remote.sku")
+    return lone.select("item_key", F.col("local.id").alias("listing_id"), sku.alias("sku"), "remote")
+
+
+def rematch_lone(lone: DataFrame) -> DataFrame:
+    """`rematch` among `lone_items`, which should be cheap to read."""
+    lone = lone.select("item_key", "listing_id", "sku")
     added = lone.where(F.col("listing_id").isNotNull()).toDF("local_key", "listing_id", "local_sku")
     deleted = lone.where(F.col("listing_id").isNull()).drop("listing_id").toDF("remote_key", "remote_sku")
 

@@ -14,10 +14,11 @@ from pyspark.sql.types import NumericType, TimestampType
 from stallbook.functions.text import first_filled
 from stallbook.functions.times import epoch_time, item_time
 from stallbook.operators.ordering import number_rows
-from stallbook.schemas import ITEM_TIME_FIELDS, TEXT, TIMESTAMP, record
+from stallbook.schemas import ITEM_TIME_FIELDS, LISTINGS, TEXT, TIMESTAMP, record
 from stallbook.sources.csv_files import read_text_cells
 from stallbook.sources.files import Files
-from stallbook.sources.frames import no_rows
+from stallbook.sources.frames import column_named, no_rows
+from stallbook.sources.store import Snapshot
 from stallbook.sync.view import for_sync
 
 logger = logging.getLogger(__name__)
@@ -30,6 +31,8 @@ COMPARED_FIELDS = ("sku", "title", "status", "list_price")
 
 # What a tool that prints a missing value leaves in an identifier.
 _PRINTED_NULL = "None"
+# The mark of an `id` that is only a row number, because the source has no column to take one from.
+_ROW_NUMBERS = {"row_numbers": True}
 
 
 def present(items: DataFrame, names: Iterable[str]) -> list[str]:
@@ -38,6 +41,24 @@ def present(items: DataFrame, names: Iterable[str]) -> list[str]:
     return [name for name in dict.fromkeys(names) if name.lower() in columns]
 
 
+def require_key_column(columns: Iterable[str], key_columns: Sequence[str] = KEY_COLUMNS) -> None:
+    """Raise ValueError unless one of a source's columns identifies its items."""
+    if not {name.lower() for name in columns} & {name.lower() for name in key_columns}:
+        raise ValueError(f"No identifying column: expected one of {', '.join(key_columns)}")
+
+
+def own_columns(items: DataFrame) -> list[str]:
+    """The columns that come from the items' source."""
+    return [field.name for field in items.schema if field.metadata != _ROW_NUMBERS]
+
+
+def identified_listings(snapshot: Snapshot, key_columns: Sequence[str] = KEY_COLUMNS) -> DataFrame:
+    """A store's listings, for a job that would take those without a key for deleted."""
+    listings = snapshot.require(LISTINGS)
+    require_key_column(snapshot.stored_columns(LISTINGS), present(listings, key_columns) or key_columns)
+    return listings
+
+
 def _first_text(items: DataFrame, names: Iterable[str]) -> Column:
     return first_filled(*[F.col(name).cast("string") for name in present(items, names)])
 
@@ -83,15 +104,15 @@ def listing_items(listings: DataFrame) -> DataFrame:
     return for_sync(listings).withColumn("ordinal", F.col("id"))
 
 
-def table_items(table: DataFrame) -> DataFrame:
-    """Any table as an item set, cut down to the identifying, compared and time columns that it has.
+def table_items(table: DataFrame, key_columns: Sequence[str] = KEY_COLUMNS) -> DataFrame:
+    """Any table as an item set, cut down to its identifying, compared and time columns if it has any.
 
     Its rows count in the order of `line_no`, else of a numeric `id`, else as they are read.
     """
-    useful = present(table, (*KEY_COLUMNS, *COMPARED_FIELDS, *ITEM_TIME_FIELDS))
+    useful = present(table, map(str.lower, (*KEY_COLUMNS, *key_columns, *COMPARED_FIELDS, *ITEM_TIME_FIELDS)))
     numeric = {field.name.lower() for field in table.schema if isinstance(field.dataType, NumericType)}
     order = next((F.col(name) for name in ("line_no", "id") if name in numeric), F.monotonically_increasing_id())
-    return _identified(table.select(*useful, order.alias("_order")))
+    return _identified(table.select(*map(column_named, useful or table.columns), order.alias("_order")))
 
 
 def csv_items(spark: SparkSession, path: str) -> DataFrame:
@@ -105,13 +126,19 @@ def csv_items(spark: SparkSession, path: str) -> DataFrame:
 def _identified(rows: DataFrame) -> DataFrame:
     """`with_normal_ids` by `_order`. Numbering takes a sort, which is spared unless some row needs its number."""
     own_id = F.coalesce(*_own_ids(rows))
-    if rows.drop("_order").where(own_id.isNull()).isEmpty():
+    has_ids = present(rows, (*ID_COLUMNS, "sku"))
+    if has_ids and rows.drop("_order").where(own_id.isNull()).isEmpty():
         return rows.withColumns({"id": own_id, "ordinal": F.col("_order")}).drop("_order")
-    return with_normal_ids(rows, ["_order"]).drop("_order", "id_source")
+    numbered = with_normal_ids(rows, ["_order"]).drop("_order", "id_source")
+    return numbered if has_ids else numbered.withMetadata("id", _ROW_NUMBERS)
 
 
 def load_items(
-    spark: SparkSession, csv_path: str | None = None, table_name: str | None = None, required: bool = False
+    spark: SparkSession,
+    csv_path: str | None = None,
+    table_name: str | None = None,
+    required: bool = False,
+    key_columns: Sequence[str] = KEY_COLUMNS,
 ) -> DataFrame:
     """The items of the CSV if it exists, else those of the table or view if that exists, else none.
 
@@ -121,7 +148,7 @@ def load_items(
     if csv_path and Files(spark).exists(csv_path):
         return csv_items(spark, csv_path)
     if table_name and spark.catalog.tableExists(table_name):
-        return table_items(spark.table(table_name))
+        return table_items(spark.table(table_name), key_columns)
     problem = f"Found no item source: CSV {csv_path!r}, table {table_name!r}"
     if required:
         raise FileNotFoundError(problem)

@@ -14,7 +14,7 @@ from stallbook.session import checkpointed
 from stallbook.sources.frames import no_rows, one_row
 from stallbook.sync.adapters import Adapters, Loader, called_actions
 from stallbook.sync.artifacts import RunFolder, Summary
-from stallbook.sync.items import COMPARED_FIELDS, KEY_COLUMNS, present
+from stallbook.sync.items import COMPARED_FIELDS, KEY_COLUMNS, own_columns, present, require_key_column
 from stallbook.sync.outcomes import ACTION_ROW, action_columns
 from stallbook.sync.reconcile import index_items, pair_up, planned_actions
 
@@ -125,8 +125,9 @@ class _Sync:
             items = loader()
             if not isinstance(items, DataFrame):
                 raise TypeError(f"The loader returned {type(items).__name__}, not a DataFrame")
-            if not present(items, key_columns):
-                raise ValueError(f"No identifying column: expected one of {', '.join(key_columns)}")
+            # Row numbers match nothing on the marketplace, so they would have all of it deleted.
+            deletes = self._options.deletes and not self._options.dry_run
+            require_key_column(own_columns(items) if deletes else items.columns, key_columns)
             self._indexes[side] = index_items(items, self._needed_fields(items), since, key_columns)
 
     def _remote_items(self) -> DataFrame:

@@ -10,32 +10,34 @@ import math
 import uuid
 from collections.abc import Callable
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.schemas import BOOLEAN, LISTINGS, TEXT, Table, record
-from stallbook.session import checkpointed
+from stallbook.operators.ordering import number_rows
+from stallbook.schemas import BOOLEAN, LISTINGS, LONG, TEXT, Table, record
+from stallbook.session import checkpointed, shared_folder, ship_by_value
 from stallbook.sources.files import Files, draft_beside
+from stallbook.sources.overlooked import arrow_location
 from stallbook.sources.store import Store
-from stallbook.sync.adapters import call_per_row
+from stallbook.sync.adapters import answers_to
 from stallbook.sync.items import COMPARED_FIELDS
 from stallbook.sync.outcomes import PLAIN_SUCCESS, reply_outcome
 from stallbook.sync.reconcile import index_items, listing_index, pair_up, with_action
 from stallbook.sync.remote import report_items
 
+ship_by_value(__name__)
+
 WAVE_SIZE = 1_000_000
-# Beyond this, waves grow instead of multiplying.
-MAX_WAVES = 64
-
-REQUEST = record(
-    request_id=TEXT, item_key=TEXT, call_kind=TEXT, had_remote=BOOLEAN, **LISTINGS.types(*COMPARED_FIELDS)
-)
-OUTBOX = Table("push_outbox", record(wave=TEXT, change=TEXT, **{f.name: f.dataType for f in REQUEST}))
-LAST_PUSHES = Table(
-    "last_pushes",
-    record(item_key=TEXT, request_id=TEXT, action=TEXT, reason=TEXT, error=TEXT, wave=TEXT, change=TEXT),
-    key=("item_key",),
-)
+CHUNK_SIZE = 500
+
+_REQUESTED = {"request_id": TEXT, "item_key": TEXT, "call_kind": TEXT, "had_remote": BOOLEAN}
+_REQUESTED |= LISTINGS.types(*COMPARED_FIELDS)
+REQUEST = record(**_REQUESTED)
+# `report_id` is the latest report that had the key when the request was made; `push` names the run that made it.
+OUTBOX = Table("push_outbox", record(**_REQUESTED, report_id=LONG, push=TEXT, wave_no=LONG))
+LAST_PUSHES = Table("last_pushes", record(**OUTBOX.types(), action=TEXT, reason=TEXT, error=TEXT), key=("item_key",))
 
 # Takes a wave's requests and its name. Returns `request_id`, `reply` and `error` for each.
 Connector = Callable[[DataFrame, str], DataFrame]
@@ -55,9 +57,33 @@ def feed_connector(folder: str) -> Connector:
     return deliver
 
 
-def call_connector(send: Callable[[dict], object]) -> Connector:
-    """Call `send` with each request on the executors. It must pass `request_id` on as the idempotency key."""
-    return lambda requests, wave: call_per_row(requests, send, ["request_id"])
+def call_connector(send: Callable[[dict], object], journal: str | None = None, chunk_size: int = CHUNK_SIZE) -> Connector:
+    """Call `send` with each request on the executors. It should pass `request_id` on as the idempotency key.
+
+    The answers to every chunk of about `chunk_size` requests are saved in the folder `journal` as soon as they are
+    in. After a stop or a lost task, only unfinished chunks are sent again. Without a folder of its own the journal
+    lasts as long as the application.
+    """
+
+    def call(requests: DataFrame, wave: str) -> DataFrame:
+        spark = requests.sparkSession
+        folder = Files(spark).absolute(f"{journal or shared_folder(spark)}/{wave}")
+
+        def send_chunk(chunk: pa.Table) -> pa.Table:
+            system, location = arrow_location(folder)
+            saved, draft = f"{location}/{chunk['chunk'][0]}.parquet", f"{location}/_draft-{uuid.uuid4().hex}"
+            if not system.get_file_info(saved).is_file:
+                answers = [answers_to(batch, send, ["request_id"]) for batch in chunk.drop_columns("chunk").to_batches()]
+                system.create_dir(location)
+                pq.write_table(pa.Table.from_batches(answers), draft, filesystem=system)
+                system.move(draft, saved)
+            return pq.ParquetFile(saved, filesystem=system).read()
+
+        chunk_no = F.pmod(F.xxhash64("request_id"), F.lit(math.ceil(requests.count() / chunk_size) or 1))
+        chunks = requests.withColumn("chunk", chunk_no).repartition(spark.sparkContext.defaultParallelism, "chunk")
+        return chunks.groupBy("chunk").applyInArrow(send_chunk, "request_id string, reply string, error string")
+
+    return call
 
 
 def push_changes(
@@ -70,59 +96,63 @@ def push_changes(
 ) -> DataFrame:
     """Finish an interrupted push, then send what else the marketplace needs. Returns each key's last push.
 
-    A change that went through is not sent again until the listing changes or a newer report still differs.
-    One that failed is retried by the next run, under the same request id.
+    The marketplace is taken to hold what was last pushed for a key, until a newer report has that key. So a change
+    is sent once, and so is its reversal. One that failed is retried by the next run, under the same request id.
+    No wave has more than `wave_size` requests.
     """
+    if wave_size < 1:
+        raise ValueError("A wave must hold at least one request")
     _send_open_waves(store, connector)
     with store.transaction() as transaction:
-        requests = checkpointed(_requests(_changes(listings, reports, deletes), transaction.read(LAST_PUSHES)))
-        waves = min(MAX_WAVES, math.ceil(requests.count() / wave_size)) or 1
-        key_hash = F.xxhash64("item_key")
-        wave_no = F.pmod(key_hash, F.lit(waves))
-        # Each wave gets files of its own, so reading one skips the others.
-        by_wave = requests.repartitionByRange(wave_no, key_hash)
-        wave = F.concat_ws("-", F.lit(uuid.uuid4().hex), wave_no.cast("string"))
-        transaction.replace(OUTBOX, by_wave.withColumn("wave", wave))
+        requests = _requests(listings, reports, transaction.read(LAST_PUSHES), deletes)
+        # In this order each wave has files of its own, so reading one skips the others.
+        numbered = number_rows(checkpointed(requests), ["request_id"], "number", after=-1)
+        waves = {"push": F.lit(uuid.uuid4().hex), "wave_no": F.expr(f"number DIV {wave_size}")}
+        transaction.replace(OUTBOX, numbered.withColumns(waves).select(OUTBOX.columns))
     _send_open_waves(store, connector)
-    return store.read(LAST_PUSHES).drop("wave", "change")
+    return store.read(LAST_PUSHES).select("item_key", "request_id", "action", "reason", "error")
 
 
-def _changes(listings: DataFrame, reports: DataFrame, deletes: bool) -> DataFrame:
-    remote = report_items(reports).withColumn("report_id", F.col("ordinal.report_id"))
-    pairs = pair_up(listing_index(listings), index_items(remote, ["report_id", *COMPARED_FIELDS]), deletes)
-    wanted = [f"local.{name}" for name in COMPARED_FIELDS]
-    action = F.col("action")
-    return with_action(pairs).where(action != "skipped").select(
-        "item_key",
-        F.when(action == "deleted", "delete").otherwise("upsert").alias("call_kind"),
-        (action != "added").alias("had_remote"),
-        *wanted,
-        F.md5(F.to_json(F.struct("item_key", action, "remote.report_id", *wanted))).alias("change"),
-    )
+def _requests(listings: DataFrame, reports: DataFrame, last_pushes: DataFrame, deletes: bool) -> DataFrame:
+    reported = report_items(reports).withColumn("report_id", F.col("ordinal.report_id"))
+    pairs = pair_up(listing_index(listings), index_items(reported, ["report_id", *COMPARED_FIELDS]), deletes)
+    pushed = F.when(F.col("call_kind") == "upsert", F.struct("report_id", *COMPARED_FIELDS)).alias("item")
+    last = F.struct("request_id", "report_id", "had_remote", "action", pushed).alias("last")
+    pairs = pairs.join(last_pushes.select("item_key", last), "item_key", "full" if deletes else "left")
 
+    stands = F.col("last").isNotNull() & F.equal_null("last.report_id", "remote.report_id")
+    held = F.when(stands, F.col("last.item")).otherwise(F.col("remote"))
+    failed = stands & (F.col("last.action") == "errors")
+    compared = with_action(pairs.withColumns({"remote": held, "report_id": F.col("remote.report_id"), "failed": failed}))
 
-def _requests(changes: DataFrame, last_pushes: DataFrame) -> DataFrame:
-    last = last_pushes.select("item_key", F.struct("change", "request_id", "action").alias("last"))
-    is_repeat = F.equal_null("change", "last.change")
+    is_delete = F.col("local").isNull()
+    agrees = (F.col("action") == "skipped") | is_delete & F.col("remote").isNull()
+    wanted = [f"local.{name}" for name in COMPARED_FIELDS]
     # Chained to the key's previous request, an id is new even when a price goes back to an earlier value.
-    chained = F.coalesce(F.md5(F.concat("change", "last.request_id")), "change")
-    return (
-        changes.join(last, "item_key", "left")
-        .where(~is_repeat | (F.col("last.action") == "errors"))
-        .withColumn("request_id", F.when(is_repeat, F.col("last.request_id")).otherwise(chained))
-        .drop("last")
+    new_id = F.md5(F.to_json(F.struct("item_key", "action", "report_id", *wanted, "last.request_id")))
+    was_there = F.when(F.col("failed"), F.col("last.had_remote")).otherwise(F.col("remote").isNotNull())
+    return compared.where(~agrees | F.col("failed")).select(
+        F.when(agrees, F.col("last.request_id")).otherwise(new_id).alias("request_id"),
+        "item_key",
+        F.when(is_delete, "delete").otherwise("upsert").alias("call_kind"),
+        (is_delete | was_there).alias("had_remote"),
+        *wanted,
+        "report_id",
     )
 
 
 def _send_open_waves(store: Store, connector: Connector) -> None:
-    """Send each of the at most `MAX_WAVES` waves whose answers are not committed yet."""
+    """Send the waves after the last one whose answers are committed."""
     snapshot = store.snapshot()
     outbox = snapshot.read(OUTBOX)
-    answered = snapshot.read(LAST_PUSHES).select("wave").distinct()
-    for (wave,) in sorted(outbox.select("wave").distinct().join(answered, "wave", "left_anti").collect()):
-        requests = outbox.where(F.col("wave") == wave)
+    push, last_wave = outbox.agg(F.max("push"), F.max("wave_no")).first()
+    if push is None:
+        return
+    (next_wave,) = snapshot.read(LAST_PUSHES).where(F.col("push") == push).agg(F.max("wave_no") + 1).first()
+    for wave_no in range(next_wave or 0, last_wave + 1):
+        requests = outbox.where(F.col("wave_no") == wave_no)
         # Checkpointed at once, so that no later stage can make Spark repeat the calls.
-        answers = checkpointed(connector(requests.select(REQUEST.names), wave))
+        answers = checkpointed(connector(requests.select(REQUEST.names), f"{push}-{wave_no}"))
         results = requests.join(answers.withColumn("answered", F.lit(True)), "request_id", "left")
         error = F.when(F.col("answered"), F.col("error").cast("string")).otherwise("no answer")
         outcomes = results.withColumn("error", error).withColumns(reply_outcome())

@@ -1,33 +1,54 @@
 """Syncs and their audits on a data folder. Artifacts and tables go to the shared folder."""
 
+import logging
 from dataclasses import replace
-from datetime import date
+from datetime import UTC, date, datetime
 from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stallbook.functions.times import utc_midnight
-from stallbook.schemas import INVENTORY_REPORTS, LISTINGS, LOCAL_ITEMS
+from stallbook.schemas import INVENTORY_REPORTS, LISTINGS, LOCAL_ITEMS, Table
 from stallbook.session import checkpointed, scratch_folder
-from stallbook.sources.datasets import load, working_store
+from stallbook.sources.datasets import load, stored_columns, working_store
 from stallbook.sync import audits, preflight, remote, view
 from stallbook.sync.adapters import Adapters
+from stallbook.sync.adoption import adopt_items
 from stallbook.sync.artifacts import SUMMARY_ROW
-from stallbook.sync.items import ID_COLUMNS, change_time, item_key, listing_items, load_items, with_normal_ids
+from stallbook.sync.items import (
+    ID_COLUMNS,
+    KEY_COLUMNS,
+    change_time,
+    item_key,
+    listing_items,
+    load_items,
+    present,
+    require_key_column,
+    with_normal_ids,
+)
 from stallbook.sync.job import MODES, SyncOptions, run_sync
 from stallbook.sync.mirror import MIRROR, update_mirror
 from stallbook.sync.outbox import feed_connector, push_changes
 
+logger = logging.getLogger(__name__)
+
 SINCE = date(2025, 10, 1)
+RUN_TIME = datetime(2026, 1, 1, tzinfo=UTC)
 
 
 def _both_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return load(spark, data_dir, LISTINGS), load(spark, data_dir, INVENTORY_REPORTS)
+    return _identified(spark, data_dir, LISTINGS), load(spark, data_dir, INVENTORY_REPORTS)
+
+
+def _identified(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    rows = load(spark, data_dir, table)
+    require_key_column(stored_columns(spark, data_dir, table), present(rows, KEY_COLUMNS))
+    return rows
 
 
 def _stored_listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return listing_items(load(spark, data_dir, LISTINGS))
+    return listing_items(_identified(spark, data_dir, LISTINGS))
 
 
 def _downloaded_reports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +60,7 @@ def _complete_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _item_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load(spark, data_dir, LOCAL_ITEMS).withColumn("ordinal", F.col("line_no"))
+    return _identified(spark, data_dir, LOCAL_ITEMS).withColumn("ordinal", F.col("line_no"))
 
 
 def _sync(spark: SparkSession, data_dir: str, options: SyncOptions, load_remote=_downloaded_reports) -> DataFrame:
@@ -112,6 +133,14 @@ def sync_remote_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read(MIRROR)
 
 
+def adopt_remote_items(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Give the items that only the marketplace knows a listing, and return those, each with its `stored_id` if any."""
+    result = adopt_items(working_store(spark, data_dir, LISTINGS), load(spark, data_dir, INVENTORY_REPORTS), run_time)
+    logger.info("Linked %d items, inserted %d, left out %d", result.linked.count, result.inserted.count, result.left_out)
+    linked = result.linked.rows.select(F.col("id").alias("stored_id"), "*")
+    return linked.unionByName(result.inserted.rows, allowMissingColumns=True)
+
+
 def sync_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which fields differ for each item that a sync would update."""
     return audits.field_changes(*_both_sides(spark, data_dir))

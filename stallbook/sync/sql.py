@@ -181,3 +181,24 @@ LOCAL_ITEM_TIMES = f"""
 SELECT line_no, arg_min(time_field, preference) AS time_field, arg_min(instant, preference) AS changed_at,
        coalesce(arg_min(instant, preference) >= TIMESTAMP '2025-10-01', false) AS is_recent
 FROM local_items LEFT JOIN ({ITEM_TIME_READINGS}) USING (line_no) GROUP BY line_no"""
+
+_OWN_AMOUNTS = ("shipping_cost_seller", "market_fees", "tax_collected", "cost_of_goods")
+
+ADOPT_REMOTE_ITEMS = f"""
+WITH strays AS MATERIALIZED (
+    FROM ({REMOTE_LATEST})
+    WHERE market_item_id IS NOT NULL AND item_key NOT IN (SELECT item_key FROM ({_KEYED_LISTINGS}))
+), linked AS MATERIALIZED (
+    SELECT l.id AS stored_id, l.* REPLACE (remote_key AS market_item_id)
+    FROM ({SYNC_REMATCH}) JOIN listings l ON l.id = listing_id
+    WHERE remote_key IN (SELECT item_key FROM strays)
+      AND (matched_by = 'decimal_suffix' OR coalesce(l.market_item_id, '') = '')
+), adopted AS (
+    FROM linked
+    UNION ALL BY NAME
+    SELECT (SELECT greatest(max(id), 0) FROM listings) + row_number() OVER (ORDER BY item_key) AS id,
+           market_item_id, title, list_price, coalesce(sku, '') AS sku, {normalized_status("status")} AS status,
+           available_quantity AS quantity, {each("0::DOUBLE AS @", _OWN_AMOUNTS)}, 0::BIGINT AS relist_count
+    FROM strays WHERE item_key NOT IN (SELECT market_item_id FROM linked)
+)
+SELECT * REPLACE ('2026-01-01T00:00:00' AS last_updated) FROM adopted"""

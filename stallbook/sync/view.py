@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from stallbook.functions.text import first_filled, is_blank
 from stallbook.schemas import LISTINGS
+from stallbook.sources.files import Files
 from stallbook.sources.frames import no_rows
+from stallbook.sources.store import Store
 
 SYNC_VIEW = "listings_for_sync"
 SAMPLE_SIZE = 5
@@ -27,13 +29,35 @@ def publish_view(listings: DataFrame, name: str = SYNC_VIEW) -> DataFrame:
     return listings.sparkSession.table(name)
 
 
+def create_view(store: Store) -> None:
+    """Record the view in a store, so that `restore_view` finds it in any later session, and publish it."""
+    publish_view(store.snapshot().require(LISTINGS))
+    Files(store.spark).write_text(_record_of_view(store), SYNC_VIEW)
+
+
+def restore_view(store: Store) -> None:
+    """Make the session agree with a store: publish the view over its current listings if it has one, else drop it."""
+    if Files(store.spark).exists(_record_of_view(store)):
+        publish_view(store.read(LISTINGS))
+    else:
+        store.spark.catalog.dropTempView(SYNC_VIEW)
+
+
+def _record_of_view(store: Store) -> str:
+    return f"{store.root}/_views/{SYNC_VIEW}"
+
+
 def profile_view(spark: SparkSession, recent_from: date, name: str = SYNC_VIEW) -> DataFrame:
     """One row on a table or view: whether it exists, how many rows have a change time, and a few of them.
 
-    `recent` compares the text of `updated_at`, as a quick check does; it parses nothing.
+    `recent` compares the text of `updated_at`, as a quick check does; it parses nothing. A missing
+    column counts as all null.
     """
     exists = spark.catalog.tableExists(name)
-    rows = spark.table(name) if exists else for_sync(no_rows(spark, LISTINGS.schema))
+    expected = for_sync(no_rows(spark, LISTINGS.schema))
+    rows = spark.table(name) if exists else expected
+    lacking = [(column, kind) for column, kind in expected.dtypes if column not in map(str.lower, rows.columns)]
+    rows = rows.select("*", *[F.lit(None).cast(kind).alias(column) for column, kind in lacking])
     has_time = ~is_blank("updated_at")
     first_rows = rows.where(has_time).select("id", "sku", "updated_at").orderBy("id").limit(SAMPLE_SIZE)
     samples = first_rows.agg(F.sort_array(F.collect_list(F.struct("*"))))

@@ -2,12 +2,14 @@
 
 import json
 import re
+from hashlib import md5
 from pathlib import Path
 
 import pytest
 
 from stallbook.cli import build_parser, main
 from stallbook.cli.tables import named_queries
+from stallbook.imports.job import REJECTED_RECORDS
 from stallbook.schemas import LISTINGS, OFFERS, SYNC_RUNS
 from stallbook.streaming.kpis import LIVE_KPIS
 from stallbook.streaming.monitors import ERROR_RATES, RUN_STATES
@@ -94,11 +96,74 @@ def test_a_missing_item_source_is_empty_unless_that_would_delete_everything(run,
     assert "skipped=1 deleted=1 errors=0" in run(*missing, "--deletes", "--items-table", "listings_for_sync")
 
 
-def test_push_mirror_and_view(run, lamp, landed, tmp_path):
+def test_push_mirror_and_adopt(run, lamp, landed, tmp_path):
     folder = landed(REPORT)
     assert "deleted=1 errors=0" in run("push", "--reports", folder, "--deletes", "--feed-folder", tmp_path / "feeds")
     assert "changed=1" in run("mirror", "--reports", folder)
+    assert "linked=0 inserted=1 left_out=0" in run("adopt", "--reports", folder)
+    assert "linked=0 inserted=0" in run("adopt", "--reports", folder)
+
+
+def test_the_view_is_missing_until_it_is_created_and_then_outlives_the_session(spark, run, store):
+    put(store, LISTINGS, [{"id": 1, "list_date": "2025-10-02"}])
+    assert "|false " in run("verify-view", "--since", "2025-10-01", status=1)
+    run("create-view")
+    spark.catalog.dropTempView("listings_for_sync")
     assert "|true " in run("verify-view", "--since", "2025-10-01")
+    spark.range(3).toDF("other").createOrReplaceTempView("timeless")
+    assert re.search(r"true +\|3 +\|0 ", run("verify-view", "--since", "2025-10-01", "--name", "timeless", status=1))
+
+
+def test_empty_and_hidden_uploads_are_accounted_for(run, store, tmp_path):
+    folder = tmp_path / "my uploads"
+    files = {"a.csv": "Title\na", "_b.csv": "Title\nb", "e.csv": "", "x/.y/c%.csv": "Title\nc", "x/_SUCCESS": ""}
+    for name, content in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(content)
+    assert sorted(re.findall(r"\|(\S+\.csv)", run("import", "--input", folder, "--dry-run"))) == ["_b.csv", "a.csv", "c%.csv", "e.csv"]
+    assert "new_files=4 attempted=3 inserted=3" in run("import", "--input", folder)
+
+
+@pytest.mark.parametrize("source", ["csv", "table", "parquet"])
+def test_a_source_without_an_identifying_column_deletes_nothing(spark, run, landed, tmp_path, source):
+    titles = spark.range(1).selectExpr("'Lamp' AS title")
+    titles.createOrReplaceTempView("titles")
+    arguments = {"csv": ["--items-csv", landed("Item number,Title\n1,Lamp\n")], "table": ["--items-table", "titles"]}
+    if source == "parquet":
+        titles.write.parquet(str(tmp_path / "listings.parquet"))
+        run("attach", "--table", "listings", "--input", tmp_path / "listings.parquet")
+        assert values(named_queries()["sync_load_guard"](spark, str(tmp_path)), "id") == ["__local__"]
+    printed = run("sync", "--reports", landed(REPORT), "--deletes", *arguments.get(source, []), status=1)
+    assert "added=0 updated=0 skipped=0 deleted=0 errors=1" in printed
+
+
+def test_an_empty_report_is_incomplete(run, lamp, landed):
+    assert "added=0 updated=0 skipped=0 deleted=0 errors=1" in run("sync", "--reports", landed(""), "--require-complete", status=1)
+
+
+def test_a_table_keeps_its_own_key_columns(spark, run):
+    spark.range(4).selectExpr("id % 2 AS Barcode", "'Lamp' AS title").createOrReplaceTempView("coded")
+    assert "skipped=2" in run("sync", "--dry-run", "--items-table", "coded", "--key-columns", "barcode")
+
+
+def test_bulk_actions(run, landed, store):
+    put(store, LISTINGS, [{"id": number, "sku": sku, "status": "listed"} for number, sku in enumerate(["a1", "a2", "b"])])
+    for bad in (["--sku", "("], ["--all", "--set", "views=1"], ["--all", "--set", "sold_price=x"], []):
+        run("bulk", "--action", "sold", *bad, status=2)
+    chosen = ["--sku", "^A", "--ids", landed({"id": 1}), "--format", "json"]
+    assert "selected=1" in run("bulk", "--action", "sold", "--set", "sold_price=9.5", *chosen)
+    assert "selected=2" in run("bulk", "--action", "delete", "--status", "listed")
+    assert values(store.read(LISTINGS), "id", "status", "sold_price") == [(1, "sold", 9.5)] and store.version() == 3
+
+
+def test_quarantined_records_are_corrected_and_released_once(run, landed, store):
+    export = "Title,Bids,Price\nhalf,1.5,$3\nendless,inf,\nmended,inf,\n"
+    run("import", "--input", landed(export), "--lenient-money")
+    correction = {"file_hash": md5(export.encode()).hexdigest(), "row_no": 3, "cells": ["mended", "7", None]}
+    for _ in range(2):
+        run("release", "--round-down", "--corrections", landed(correction), "--format", "json")
+    assert values(store.read(LISTINGS), "id", "title", "bids", "list_price") == [(1, "half", 1, 3.0), (2, "mended", 7, 0.0)]
+    assert values(store.read(REJECTED_RECORDS), "row_no") == [2]
 
 
 @pytest.mark.parametrize(

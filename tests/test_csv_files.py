@@ -68,3 +68,9 @@ def test_a_part_with_its_columns_in_another_order_is_never_read_by_position(spar
     (tmp_path / "2.csv").write_text("b,a\n4,3\n")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         in_file_order(spark, tmp_path)
+
+
+@pytest.mark.parametrize("last_title", ["c", '"c\nd"'])
+def test_a_lone_carriage_return_ends_no_line_whatever_else_the_file_holds(spark, tmp_path, last_title):
+    (tmp_path / "items.csv").write_text(f"id,title\n1,a\rb\n2,{last_title}\n", newline="")
+    assert in_file_order(spark, tmp_path) == [("1", "a\rb"), ("2", last_title.strip('"'))]

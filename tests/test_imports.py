@@ -4,8 +4,11 @@ import hashlib
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
+from stallbook.functions.numbers import rounded_down
 from stallbook.imports.job import REJECTED_RECORDS, ImportOptions, import_uploads
+from stallbook.imports.layout import header_mapping, text_records
 from stallbook.imports.ledger import record_uploads
 from stallbook.imports.orders import merge_orders
 from stallbook.imports.rows import Reading, listing_rows
@@ -107,3 +110,46 @@ def test_orders_mark_listed_goods_sold_once(spark, store):
         (2, "draft", None, None, None),
     ]
     assert merge_orders(store, orders).count == 0
+
+
+def test_every_known_header_and_missing_value_by_its_literal_spelling(spark):
+    # Written out, because the SQL of the other tests takes these words from the code under test.
+    headers = {
+        "market_item_id": "Item number|Item ID|ItemID",
+        "sku": "Custom label (SKU)|Custom label|SKU",
+        "title": "Title",
+        "condition": "Condition",
+        "notes": "Notes|Private notes",
+        "category": "Category|Category Name|Primary Category|Market category 1 name",
+        "status": "Status|Listing Status|Result",
+        "item_url": "Item URL|URL|View Item URL|Item URL link",
+        "list_date": "Start date|Start time|Creation Date",
+        "sold_date": "Sale Date|Paid On|Order Date|End Date|End time",
+        "list_price": "Current price|Start price|Price",
+        "bin_price": "Auction Buy It Now price|Buy It Now Price",
+        "sold_price": "Sold Price|Sold For|Total price|Price (total)",
+        "views": "Views|View Count",
+        "watchers": "Watchers",
+        "bids": "Bids",
+        "quantity": "Available quantity|Quantity|Quantity Available|Quantity Listed",
+        "sold_qty": "Sold quantity|Quantity Sold|Qty Sold",
+        "buyer_username": "Buyer User ID|Buyer Username|Buyer ID|Buyer",
+        "order_id": "Order ID|Sales Record Number|Sales Record #|Record number",
+        "shipping_cost_buyer": "Shipping And Handling|Shipping charged to buyer|"
+        "Postage and packaging - paid by buyer|Shipping paid by buyer",
+    }
+    # Each file has a header and, before it, all that are worse.
+    cases = [(field, names.split("|")[rank:][::-1]) for field, names in headers.items() for rank in range(names.count("|") + 1)]
+    mapping = header_mapping(uploads(spark, *(",".join(names) for _, names in cases)))
+    assert values(mapping, "file_id", "field", "position") == [(n, field, len(names)) for n, (field, names) in enumerate(cases, 1)]
+
+    missing = ",#N/A,#N/A N/A,#NA,NA,N/A,n/a,<NA>,NULL,null,None,NaN,nan,-NaN,-nan,1.#IND,-1.#IND,1.#QNAN,-1.#QNAN"
+    records = text_records(uploads(spark, f"{'h,' * 20}h\n{missing},Null,na"))
+    assert values(records, "cells") == [(None,) * 19 + ("Null", "na")]
+
+
+def test_rounding_down_is_exact(spark):
+    cases = {"1.5": 1, " -1.5": -2, "-2.0": -2, "-1e-30": -1, ".9999999999999999999999": 0, "12.34e1": 123, "5e2": 500}
+    cases |= {"9007199254740993.5": 9007199254740993, "9223372036854775808.5": None, "inf": None, "1e999": None, "x": None}
+    texts = spark.range(1).select(F.explode(F.lit(list(cases))).alias("text"))
+    assert dict(texts.select("text", rounded_down("text")).collect()) == cases

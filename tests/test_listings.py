@@ -2,12 +2,14 @@
 
 import pytest
 
+from stallbook.listings.duplicates import near_duplicates
 from stallbook.listings.edits import REFUSED_EDITS, apply_edits, apply_forms
 from stallbook.listings.maintenance import delete_ids, remove_duplicates, repair_statuses
 from stallbook.listings.search import ListingFilter, for_display, search
 from stallbook.schemas import LISTING_EDITS, LISTINGS
 from stallbook.sources.files import Files
-from tests.support import Stopped, at, frame, put, values
+from tests import by_hand
+from tests.support import Stopped, at, bag, frame, put, stored_rows, values
 
 
 def log(spark, *edits):
@@ -96,3 +98,28 @@ def test_an_invalid_pattern_is_rejected_before_any_job(shelf):
 
 def test_display_shows_nulls_as_empty_text(shelf):
     assert values(for_display(shelf.where("id = 3")), "id", "category", "views") == [("3", "", "")]
+
+
+def test_a_log_in_scrambled_deliveries_gives_the_table_of_one_run(spark, store, awkward_data):
+    listings = stored_rows(awkward_data, LISTINGS)
+    edits = [edit for edit in stored_rows(awkward_data, LISTING_EDITS) if edit["action"] != "add"]
+    put(store, LISTINGS, listings)
+    for start in range(3):
+        apply_edits(store, frame(spark, LISTING_EDITS, edits[start::3]))
+    assert bag(store.read(LISTINGS)) == bag(frame(spark, LISTINGS, by_hand.replay(listings, edits)))
+
+
+def test_a_late_edit_undoes_neither_a_repair_nor_a_refusal(spark, store):
+    put(store, LISTINGS, [{"id": n, "market_item_id": "7", "sku": sku, "status": "sold"} for n, sku in enumerate("AB", 1)])
+    edits = log(spark, VIEWED, VIEWED, {"action": "edit", "listing_id": 1, "form": {"sku": "B"}})
+    apply_edits(store, edits.where("edit_id = 2"))
+    apply_forms(store, edits)
+    repair_statuses(store)
+    apply_edits(store, edits)
+    assert values(store.read(LISTINGS).where("id = 1"), "sku", "status", "views") == [("A", "listed", 10)]
+
+
+def test_title_words_are_cut_before_they_are_lower_cased(spark):
+    titles = ["İznik blue tile", "İznik blue tile large", "½ İZNIK tile, blue"]
+    listings = frame(spark, LISTINGS, [{"id": n, "status": "listed", "title": title} for n, title in enumerate(titles)])
+    assert values(near_duplicates(listings)) == [(0, 2, 1.0)]

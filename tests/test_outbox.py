@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from stallbook.schemas import LISTINGS
-from stallbook.sync.outbox import REQUEST, call_connector, feed_connector, push_changes
+from stallbook.sync.outbox import OUTBOX, REQUEST, call_connector, feed_connector, push_changes
 from tests.support import Stopped, frame, reports, values
 
 
@@ -65,3 +65,53 @@ def test_failed_and_unanswered_requests_are_retried_under_their_ids(spark, store
     second = push_changes(store, *sides, call_connector(accept_retries))
     assert values(second, "action") == ["added"] * 3
     assert values(second, "request_id") == values(first, "request_id")
+
+
+def test_a_reversal_is_sent_without_a_new_report_and_a_newer_report_overrules_a_push(spark, store, tmp_path):
+    sent = []
+
+    def note(requests, wave):
+        sent.append(values(requests, "item_key", "call_kind", "had_remote", "list_price"))
+        return feed_connector(str(tmp_path))(requests, wave)
+
+    report = "Item ID,Price\n1,5\n2,7"
+    for prices in ([6], [5, 7, 8], [5, 7], [5, 7]):
+        push_changes(store, priced(spark, *prices), reports(spark, report), note, deletes=True)
+    push_changes(store, priced(spark, 5, 7), reports(spark, report, "Item ID,Price\n1,6"), note, deletes=True)
+    assert sent == [
+        [("1", "upsert", True, 6.0), ("2", "delete", True, None)],
+        [("1", "upsert", True, 5.0), ("2", "upsert", False, 7.0), ("3", "upsert", False, 8.0)],
+        [("3", "delete", True, None)],
+        [("1", "upsert", True, 5.0)],
+    ]
+
+
+def test_no_wave_is_larger_than_asked_however_many_there_are(spark, store):
+    def stop(requests, wave):
+        raise Stopped
+
+    with pytest.raises(Stopped):
+        push_changes(store, priced(spark, *range(201)), reports(spark), stop, wave_size=2)
+    assert values(store.read(OUTBOX).groupBy("wave_no").count(), "count") == [1] + [2] * 100
+
+
+def test_calls_stopped_midway_repeat_no_finished_chunk(spark, store, tmp_path):
+    calls, journal = tmp_path / "calls", tmp_path / "journal"
+
+    def send(request):
+        with calls.open("a") as file:
+            print(request["request_id"], file=file)
+        return True
+
+    def stop_after_a_chunk(request):
+        if any(journal.glob("*/*.parquet")):
+            raise SystemExit("stands for the loss of the job")
+        return True
+
+    sides = priced(spark, *range(400)), reports(spark)
+    with pytest.raises(Exception, match="loss of the job"):
+        push_changes(store, *sides, call_connector(stop_after_a_chunk, str(journal), chunk_size=2))
+    finished = set(values(spark.read.parquet(f"{journal}/*/*.parquet"), "request_id"))
+    pushed = push_changes(store, *sides, call_connector(send, str(journal), chunk_size=2))
+    assert finished and sorted([*finished, *calls.read_text().split()]) == values(pushed, "request_id")
+    assert values(pushed, "action") == ["added"] * 400

@@ -9,6 +9,7 @@ import pytest
 from stallbook.plans import backup, nightly
 from stallbook.schemas import IMPORT_LEDGER, LISTINGS
 from stallbook.sources import csv_files
+from stallbook.sources.files import Files
 from tests.support import Stopped, at, frame, put, uploads, values
 
 # Every short text of the characters that CSV readers and writers treat specially; made up for the test.
@@ -64,3 +65,25 @@ def test_the_nightly_refresh_can_restart_after_any_stage(spark, store, monkeypat
     nightly.refresh(store, files, at(0))
     assert values(store.read(LISTINGS), "id", "sku", "status") == [(1, "A", "listed"), (3, "B", "listed")]
     assert store.version() == 4
+
+
+def test_a_stop_at_the_pointer_leaves_the_earlier_export_and_a_bad_pointer_is_refused(spark, tmp_path, monkeypatch):
+    def stop(*arguments):
+        raise Stopped
+
+    backup.export_listings(frame(spark, LISTINGS, [{"id": 1}]), str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(Files, "publish", stop)
+        backup.export_listings(frame(spark, LISTINGS, [{"id": 2}]), str(tmp_path))
+    assert values(backup.read_export(spark, str(tmp_path)), "id") == [1]
+    for damaged in ("", "nowhere"):
+        Files(spark).write_text(f"{tmp_path}/LATEST/000000000001", damaged)
+        with pytest.raises(FileNotFoundError):
+            backup.read_export(spark, str(tmp_path))
+
+
+def test_long_notes_make_more_files_and_not_larger_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "BYTES_PER_FILE", 50_000)
+    listings = frame(spark, LISTINGS, [{"id": number, "notes": 'é"' * 3_000} for number in range(40)])
+    sizes = [path.stat().st_size for path in Path(backup.export_listings(listings, str(tmp_path))).glob("*.csv")]
+    assert max(sizes) <= 50_000 and sum(sizes) > 40 * 12_000

@@ -7,8 +7,11 @@ from itertools import combinations
 import pytest
 
 from stallbook.cli.tables import named_queries
+from stallbook.imports import sql as imports_sql
+from stallbook.imports.queries import release_quarantine
+from stallbook.imports.rows import COUNTS
 from stallbook.listings.queries import listing_identity_groups, replay_edits
-from stallbook.schemas import BUSINESS_KEY, LISTING_EDITS, LISTINGS
+from stallbook.schemas import BUSINESS_KEY, LISTING_EDITS, LISTING_VALUES, LISTINGS
 from stallbook.sync import sql as sync_sql
 from stallbook.sync.outcomes import ACTIONS
 from stallbook.sync.queries import push_remote_changes, sync_load_guard, sync_mode_summaries
@@ -71,3 +74,20 @@ def test_load_guard_syncs_only_if_every_report_is_there(spark, data_dir):
 def test_push_sends_exactly_the_changes_of_a_sync(spark, data_dir):
     changes = f"SELECT id AS item_key, action, reason, error FROM ({sync_sql.SYNC_LISTINGS}) WHERE action <> 'skipped'"
     assert_matches_sql(push_remote_changes(spark, data_dir).drop("request_id"), data_dir, changes)
+
+
+def test_released_records_are_the_rejected_ones_with_mended_counts(spark, data_dir):
+    fates = run_sql(data_dir, f"{imports_sql.RECORD_FATES} ORDER BY received_at, file_id, row_no").to_pylist()
+    stored = run_sql(data_dir, imports_sql.LISTINGS_AFTER_IMPORT).to_pylist()
+    taken, last_id = {(row["market_item_id"], row["sku"]) for row in stored}, max([0, *(row["id"] for row in stored)])
+    released = {(row["file_id"], row["row_no"]): row for row in release_quarantine(spark, data_dir).toArrow().to_pylist()}
+    for before in (row for row in fates if row["fate"] == "rejected"):
+        after, key = released.pop((before["file_id"], before["row_no"])), (before["market_item_id"], before["sku"])
+        changed = {name for name in LISTING_VALUES if before[name] != after[name]}
+        assert all(name in COUNTS and before[name] is None for name in changed)
+        if after["outcome"] != "rejected":
+            assert changed and after["outcome"] == ("ignored" if key[0] is not None and key in taken else "inserted")
+            taken.add(key)
+        last_id += after["outcome"] == "inserted"
+        assert after["id"] == (last_id if after["outcome"] == "inserted" else None)
+    assert not released

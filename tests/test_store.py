@@ -1,5 +1,6 @@
 """The table store: atomic commits, merges and ids."""
 
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from random import Random
 from threading import Barrier
@@ -7,11 +8,12 @@ from threading import Barrier
 import pytest
 from pyspark.sql import functions as F
 
+from stallbook.operators import keyed
 from stallbook.schemas import LONG, TEXT, Table, record
 from stallbook.sources import store as store_module
 from stallbook.sources.datasets import load, working_store
 from stallbook.sources.store import Store
-from tests.support import Stopped, frame, put, values
+from tests.support import Stopped, frame, plan_of, put, values
 
 NOTES = Table("notes", record(id=LONG, text=TEXT), key=("id",))
 OTHER = NOTES.named("other")
@@ -140,3 +142,20 @@ def test_unused_folders_are_those_of_replaced_data_and_stopped_jobs(spark, store
         transaction.append(NOTES, notes(spark, {4: "stopped"}))
         raise Stopped
     assert values(spark.read.parquet(*store.unused_folders()), "text") == ["replaced", "stopped"]
+
+
+def test_a_copied_store_reads_its_own_files(spark, store, tmp_path):
+    put(store, NOTES, [{"id": 1, "text": "old"}])
+    copy = Store(spark, str(shutil.copytree(tmp_path / "store", tmp_path / "copy")))
+    assert values(copy.read(NOTES)) == [(1, "old")] and copy.unused_folders() == []
+    assert all("/copy/" in path for path in copy.read(NOTES).inputFiles())
+
+
+def test_a_read_after_a_large_merge_is_a_plain_scan(spark, store, monkeypatch):
+    monkeypatch.setattr(keyed, "BROADCAST_BYTES", 100)
+    put(store, NOTES, [{"id": number, "text": "old"} for number in range(9)])
+    for numbers, is_joined in ([0, 1, 2, 3], True), ([4, 5, 6, 7], False):
+        with store.transaction() as transaction:
+            transaction.merge(NOTES, notes(spark, dict.fromkeys(numbers, "new")))
+        assert ("Join" in plan_of(store.read(NOTES))) == is_joined
+    assert values(store.read(NOTES), "text") == ["new"] * 8 + ["old"]

@@ -124,13 +124,19 @@ def test_error_rates_count_late_results_and_repeats_once(store, feed):
     assert [window[2:] for window in windows] == [(1, 0, 0.0), *[(2, 1, 0.5)] * 3, (1, 1, 1.0), *[(1, 0, 0.0)] * 4]
 
 
-def test_a_max_delay_ignores_only_results_that_are_later_still(store, feed):
-    def results(*minutes):
-        return [{"result_id": minute, "call_kind": "upsert", "answered_at": at(minute)} for minute in minutes]
-
-    job = partial(monitors.watch_error_rates, store, max_delay="1 day")
-    feed(job, schemas.PUSH_RESULTS, results(6_000), results(0, 5_000, 6_000))
-    assert values(store.read(monitors.ERROR_RATES), "calls") == [1] * 8
+def test_empty_and_hidden_files_are_imported_at_the_start_and_with_a_batch(spark, store, inbox):
+    (inbox / "_b.csv").write_text("Title\nhidden\n")
+    job = ingest.watch_folder(store, str(inbox), every="1 second")
+    (inbox / "e.csv").touch()
+    job.processAllAvailable()
+    job.stop()
+    (inbox / "a.csv").write_text("Title\nplain\n")
+    ingest.watch_folder(store, str(inbox)).awaitTermination()
+    assert values(store.read(IMPORT_LEDGER), "id", "file_name") == [(1, "_b.csv"), (2, "e.csv"), (3, "a.csv")]
+    assert values(store.read(LISTINGS), "title") == ["hidden", "plain"]
+    for reader in (watch_files, partial(watch_rows, table=LISTINGS)):
+        with pytest.raises(ValueError, match="_b.csv"):
+            reader(spark, str(inbox))
 
 
 def test_runs_are_paired_whichever_event_comes_first(store, feed):
