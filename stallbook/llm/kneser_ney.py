@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from stallbook.llm.arrays import owners_of, ranges
 from stallbook.llm.corpus import text_or_empty
-from stallbook.llm.lookups import WeightSums
+from stallbook.llm.lookups import WeightSums, finish_sums
 from stallbook.llm.words import Words, chunks, gram_hashes
 from stallbook.sources.staging import staged, temporary_tables
 
@@ -105,7 +105,7 @@ def with_perplexity(rows: DataFrame, model: KneserNey) -> DataFrame:
     packed = rows.select(F.struct(*others.names).alias("carried"), "text")
     begun = packed.mapInArrow(score, f"carried {others.simpleString()}, n_tokens bigint, {sums.schema}")
     perplexity = F.exp(-F.col("weight") / F.col("n_tokens") - model.token_weight)
-    return sums.finish(begun, model.grams).select("carried.*", "n_tokens", perplexity.alias("perplexity"))
+    return finish_sums(sums, begun, model.grams).select("carried.*", "n_tokens", perplexity.alias("perplexity"))
 
 
 def _grams(texts: DataFrame, order: int) -> DataFrame:

@@ -45,14 +45,14 @@ class KeyFilter:
 class WeightSums:
     """Sums, per document, the weights that a table gives to the document's keys.
 
-    Tasks call `begin` and put its columns in their rows; `finish` joins what they left open.
+    Tasks call `begin` and put its columns in their rows; `finish_sums` joins what they left open.
     """
 
     def __init__(self, table: DataFrame, weights: Sequence[str]):
         """`table` has a unique `key`, its positive `frequency` and the `weights`. It should be cheap to read."""
-        self._weights = list(weights)
-        self._frequent_from = frequency_cutoff(table, MAX_FREQUENT_KEYS)
-        frequent = table.where(F.col("frequency") >= self._frequent_from).select("key", *weights).toArrow()
+        self.weights = list(weights)
+        self.frequent_from = frequency_cutoff(table, MAX_FREQUENT_KEYS)
+        frequent = table.where(F.col("frequency") >= self.frequent_from).select("key", *weights).toArrow()
         keys, *values = (column.to_numpy() for column in frequent.columns)
         self._frequent = table.sparkSession.sparkContext.broadcast((pd.Index(keys), values))
         self._known = KeyFilter(table)
@@ -60,7 +60,7 @@ class WeightSums:
     @property
     def schema(self) -> str:
         """The columns of `begin`."""
-        return ", ".join([*(f"{name} double" for name in self._weights), "open_keys array<bigint>"])
+        return ", ".join([*(f"{name} double" for name in self.weights), "open_keys array<bigint>"])
 
     def begin(self, keys: np.ndarray, owners: np.ndarray, documents: int) -> dict[str, np.ndarray | pa.Array]:
         """Per document, the sums over its frequent keys, and a list of its other keys. `owners` must be sorted."""
@@ -70,18 +70,19 @@ class WeightSums:
         places = index.get_indexer(keys)
         found = places >= 0
         sums = [np.bincount(owners[found], column[places[found]], documents).astype(float) for column in values]
-        return dict(zip(self._weights, sums)) | {"open_keys": lists_by_owner(keys[~found], owners[~found], documents)}
-
-    def finish(self, begun: DataFrame, table: DataFrame) -> DataFrame:
-        """`begun` with complete sums. Its open keys meet the rest of `table` in a join that is sharded by key."""
-        rows = staged(begun.withColumn("row", F.monotonically_increasing_id()))
-        rare = table.where(F.col("frequency") < self._frequent_from)
-        met = rows.select("row", F.explode("open_keys").alias("key")).join(rare, "key")
-        # Decimal sums do not depend on the order of their terms, so equal texts get equal results.
-        sums = [F.sum(F.col(name).cast("decimal(18,12)")).cast("double").alias(name) for name in self._weights]
-        rest = met.groupBy("row").agg(F.struct(*sums).alias("rest"))
-        totals = {name: F.col(name) + F.zeroifnull(F.col("rest")[name]) for name in self._weights}
-        return rows.drop("open_keys").join(rest, "row", "left").withColumns(totals).drop("row", "rest")
+        return dict(zip(self.weights, sums)) | {"open_keys": lists_by_owner(keys[~found], owners[~found], documents)}
+
+
+def finish_sums(sums: WeightSums, begun: DataFrame, table: DataFrame) -> DataFrame:
+    """`begun` with complete sums. Its open keys meet the rest of `table` in a join that is sharded by key."""
+    rows = staged(begun.withColumn("row", F.monotonically_increasing_id()))
+    rare = table.where(F.col("frequency") < sums.frequent_from)
+    met = rows.select("row", F.explode("open_keys").alias("key")).join(rare, "key")
+    # Decimal sums do not depend on the order of their terms, so equal texts get equal results.
+    added = [F.sum(F.col(name).cast("decimal(18,12)")).cast("double").alias(name) for name in sums.weights]
+    rest = met.groupBy("row").agg(F.struct(*added).alias("rest"))
+    totals = {name: F.col(name) + F.zeroifnull(F.col("rest")[name]) for name in sums.weights}
+    return rows.drop("open_keys").join(rest, "row", "left").withColumns(totals).drop("row", "rest")
 
 
 def frequency_cutoff(table: DataFrame, max_keys: int) -> int:

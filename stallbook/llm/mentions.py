@@ -119,7 +119,8 @@ class _Nodes:
         self.shapes = np.select(shaped, [_DIGITS, _MIXED, _OPENING_CAPITAL, _CAPITAL], _LOWER)
 
         self.announces, self.announced = self._cue_ending(0), self._cue_ending(1)
-        close = (np.diff(tokens, prepend=-2) == 1) & (self.gap <= 2) & _JOINERS[self.gap_first] & _JOINERS[self.gap_last]
+        is_joined = (self.gap <= 2) & _JOINERS[self.gap_first] & _JOINERS[self.gap_last]
+        close = (np.diff(tokens, prepend=-2) == 1) & is_joined
         after_initial = (np.roll(self.lengths, 1) == 1) & (np.roll(self.shapes, 1) == _CAPITAL) & (self.position > 0)
         self.follows = close & (~self.opens | after_initial) & (self.announced == 0) & (self.announces == 0)
 

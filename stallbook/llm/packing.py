@@ -27,7 +27,8 @@ def pack_pieces(pieces: DataFrame, max_tokens: int) -> DataFrame:
     named = pieces.select("length", "doc_id", "piece", F.monotonically_increasing_id().alias("name"), whole_row(pieces))
     rows = staged(named)
     histogram = np.zeros(max_tokens + 1, np.int64)
-    for length, count in rows.groupBy(F.when(F.col("length").between(1, max_tokens), F.col("length"))).count().collect():
+    fitting = F.when(F.col("length").between(1, max_tokens), F.col("length"))
+    for length, count in rows.groupBy(fitting).count().collect():
         if length is None:
             raise ValueError(f"Every piece must have from 1 to {max_tokens} tokens")
         histogram[length] = count
@@ -43,13 +44,14 @@ def pack_pieces(pieces: DataFrame, max_tokens: int) -> DataFrame:
         columns = {"sequence_id": first_sequences[run] + sequence, "offset": offsets[run] + before * lengths[run]}
         return pa.record_batch(columns).to_struct_array()
 
-    placed = rows.join(broadcast_if_small(numbered.select("name", "number")), "name").withColumn("place", place("number"))
+    numbers = broadcast_if_small(numbered.select("name", "number"))
+    placed = rows.join(numbers, "name").withColumn("place", place("number"))
     row = F.col("row").withField("sequence_id", F.col("place.sequence_id")).withField("offset", F.col("place.offset"))
     return placed.select(row.alias("row")).select("row.*")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per `sequence_id`: the `ids` of its pieces in a row, and the `doc_ids` and `offsets` that attention masks need."""
+    """Per `sequence_id`: the `ids` of its pieces in a row, and their `doc_ids` and `offsets` for attention masks."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return packed.groupBy("sequence_id").agg(parts.alias("parts")).select(
         "sequence_id",

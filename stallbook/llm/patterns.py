@@ -21,7 +21,7 @@ _MAX_NEWTON_STEPS = 50
 
 
 def plan_sequences(histogram: np.ndarray) -> Counter[Layout]:
-    """How many sequences to make of each layout. `histogram[n]` counts the pieces of length n, up to a full sequence."""
+    """How many sequences to make of each layout. `histogram[n]` counts the pieces of length n, up to the limit."""
     left, plan = histogram.tolist(), Counter()
     patterns = exact_patterns(histogram)
     repeats = (fit_repeats(patterns, histogram) * (1 + _RIDGE) + _RIDGE).astype(np.int64)

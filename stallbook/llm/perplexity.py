@@ -33,7 +33,9 @@ class PerplexityRules:
     min_reference_documents: int = 10
 
 
-def classify_by_perplexity(docs: DataFrame, trusted: DataFrame, rules: PerplexityRules = PerplexityRules()) -> DataFrame:
+def classify_by_perplexity(
+    docs: DataFrame, trusted: DataFrame, rules: PerplexityRules = PerplexityRules()
+) -> DataFrame:
     """Per row: `doc_id`, `lang`, `n_tokens`, `perplexity`, its language's `max_perplexity`, and `kept`.
 
     `trusted` lists `doc_id`s. A null `lang` is a language of its own. Documents that tie with the limit stay, and
@@ -43,7 +45,8 @@ def classify_by_perplexity(docs: DataFrame, trusted: DataFrame, rules: Perplexit
     docs = with_trust(ids_and_texts(docs, F.col("lang").cast("string").alias("lang")), trusted)
     held_out = F.pmod(F.xxhash64("text"), 2) == 1
     training = docs.where(F.col("trusted") & ~held_out).select("text")
-    model = train_kneser_ney(bounded_sample(training, rules.max_training_documents, rules.max_training_bytes), rules.order)
+    sample = bounded_sample(training, rules.max_training_documents, rules.max_training_bytes)
+    model = train_kneser_ney(sample, rules.order)
 
     marked = docs.select("doc_id", "lang", (F.col("trusted") & held_out).alias("reference"), "text")
     step = F.ceil(F.log("perplexity") * _STEPS_PER_NAT)

@@ -41,7 +41,8 @@ def train_tagger(
     No feature tells that a pattern matched, so the field has to learn the look and the company of such data.
     """
     texts = docs.select(text_or_empty().alias("text"), *["spans"] * annotated)
-    sample = bounded_sample(texts if annotated else texts.where(F.col("text").rlike("[0-9@]")), max_documents, max_bytes)
+    telling = texts if annotated else texts.where(F.col("text").rlike("[0-9@]"))
+    sample = bounded_sample(telling, max_documents, max_bytes)
     rows = sorted(sample.collect(), key=lambda row: row.text)
     texts = pa.array([row.text for row in rows], pa.string())
     if annotated:
@@ -85,7 +86,7 @@ def pattern_spans(texts: pa.Array) -> list[list[Span]]:
 def tag(texts: pa.Array, tagger: Crf, min_confidence: float = MIN_CONFIDENCE) -> list[list[Span]]:
     """Per text, the spans of the patterns and of the field."""
     found = pattern_spans(texts)
-    for row, span in list(_inferred(Mentions.of(texts, found), tagger, min_confidence)):
+    for row, span in _inferred(Mentions.of(texts, found), tagger, min_confidence):
         found[row].append(span)
     return [_in_order(spans) for spans in found]
 
@@ -95,7 +96,8 @@ def _inferred(mentions: Mentions, tagger: Crf, min_confidence: float) -> Iterato
     marginals = tagger.marginals(mentions.graph, free | (mentions.known_labels == np.arange(len(LABELS))[:, None]))
     labels = np.where(free & (marginals.max(axis=0) >= min_confidence), marginals.argmax(axis=0), OTHER)
     opens = ~mentions.follows | (labels != np.roll(labels, 1))
-    for first, last in zip(np.flatnonzero(opens & (labels != OTHER)), np.flatnonzero(np.roll(opens, -1) & (labels != OTHER))):
+    closes, personal = np.roll(opens, -1), labels != OTHER
+    for first, last in zip(np.flatnonzero(opens & personal), np.flatnonzero(closes & personal)):
         yield mentions.rows[first], Span(LABELS[labels[first]], mentions.starts[first], mentions.ends[last], False)
 
 

@@ -49,8 +49,9 @@ class Parsing:
 
     @property
     def entry(self) -> np.dtype:
-        """A phrase of the parse with its `text`: the phrase, padded in front, and as much as its windows see after it."""
-        return np.dtype([("text", "u1", self.stride + self.length - 1), ("shard", "u4"), ("block", "i8"), *PHRASE.descr])
+        """A phrase of the parse with its `text`: the phrase, padded in front, and what its windows see after it."""
+        width = self.stride + self.length - 1
+        return np.dtype([("text", "u1", width), ("shard", "u4"), ("block", "i8"), *PHRASE.descr])
 
     def phrases(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """The phrases, in which a window begins, of the texts at `offsets`. `doc` is the number of the text."""
@@ -84,10 +85,11 @@ class Parsing:
         width = self.entry["text"].shape[0]
         texts = sliding_window_view(np.pad(data, (self.stride, self.length)), width)[phrases["place"]]
         texts[:, : self.stride] *= np.arange(self.stride, 0, -1, dtype=np.uint8) <= phrases["far"][:, None]
-        return records_of(self.entry, len(phrases), text=texts, **fields, **{name: phrases[name] for name in PHRASE.names})
+        fields |= {name: phrases[name] for name in PHRASE.names}
+        return records_of(self.entry, len(phrases), text=texts, **fields)
 
     def collapse(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Of equal entries, keep the earliest document's. Later documents lose all windows; its own repeats are twins."""
+        """Of equal entries, keep the earliest document's. Later ones lose all windows; its own repeats are twins."""
         kinds = codes(np.column_stack([entries["text"], entries["near"], entries["far"]]))
         order = stable_order(kinds)
         docs = entries["doc"][order]
@@ -130,7 +132,7 @@ class Parsing:
         return _cuts(entries, nearest, farthest).compress(farthest > 0)
 
     def _parse_suffix_array(self, entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The entries sorted by the parse that follows them, and how many bytes of it each shares with the one before."""
+        """The entries sorted by the parse that follows them, and the bytes of it that each shares with the last."""
         following = np.ascontiguousarray(entries["text"][:, self.stride :])
         order = np.argsort(following.view(f"S{following.shape[1]}")[:, 0])
         following = following.take(order, axis=0)

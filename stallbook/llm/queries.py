@@ -61,8 +61,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2)
     model = train_language_model(docs.where(~held_out))
     train_tokens = F.lit(model.tokens).cast("bigint").alias("train_tokens")
-    scores = score_documents(docs, model)
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    scores = score_documents(docs, model).withColumn("held_out", held_out)
+    return scores.select("doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score")
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from stallbook.llm.arrays import owners_of
 from stallbook.llm.corpus import ids_and_texts, text_or_empty
-from stallbook.llm.lookups import WeightSums
+from stallbook.llm.lookups import WeightSums, finish_sums
 from stallbook.llm.maxent import BRANCHES, SLOTS, Classes, MaxEnt, precision
 from stallbook.llm.words import Words, chunks
 from stallbook.sources.staging import staged
@@ -75,7 +75,7 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pa.record_batch(own | sums.begin(words.padded(0, 1)[0], owners, len(chunk)))
 
     begun = ids_and_texts(docs).mapInArrow(score, f"doc_id bigint, n_tokens bigint, log_slots double, {sums.schema}")
-    return sums.finish(begun, vocabulary).select(
+    return finish_sums(sums, begun, vocabulary).select(
         "doc_id",
         "n_tokens",
         F.col("known").cast("bigint").alias("n_known"),

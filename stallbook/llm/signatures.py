@@ -76,6 +76,7 @@ class Similarity:
         subsets = mix((numbers << 8 | bands[set_of]).view(np.uint64))
         np.add.at(subsets, segment_of, hashes)
         whole = sets.take(set_of).append_column("segment", pa.array(numbers, pa.int32()))
-        for rows, sums, deletion in (whole, subsets, False), (whole.take(segment_of), subsets[segment_of] - hashes, True):
+        deletions = subsets[segment_of] - hashes
+        for rows, sums, deletion in (whole, subsets, False), (whole.take(segment_of), deletions, True):
             keyed = rows.append_column("key", pa.array(mix(sums).view(np.int64)))
             yield keyed.append_column("deletion", pa.array(np.full(len(sums), deletion)))

@@ -77,7 +77,8 @@ def _keeps_words_apart(definition: dict) -> bool:
         and splitter.get("type") == "ByteLevel"
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
-        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] or " " in token["content"] for token in added)
+        and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
+        and not any(" " in token["content"] for token in added)
         and len(_fragments(contents, True)[0]) == len(contents)
     )
 

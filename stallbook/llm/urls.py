@@ -79,9 +79,11 @@ def _with_rules(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     """Each host with the `rules` of all its domains, the strongest first."""
     domain = lower_ascii(F.col("host"))
     name = F.concat(domain, "path")
-    rule = F.struct(F.length(name).alias("size"), F.length(domain).alias("depth"), "verdict", name.alias("rule"), "path")
+    strength = F.length(name).alias("size"), F.length(domain).alias("depth"), "verdict"
+    rule = F.struct(*strength, name.alias("rule"), "path")
     deepest = rules.agg(F.max(_labels(domain))).first()[0] or 1
-    levels = hosts.withColumn("labels", F.explode(F.sequence(F.lit(1), F.least(_labels(F.col("host")), F.lit(deepest)))))
+    depth = F.least(_labels(F.col("host")), F.lit(deepest))
+    levels = hosts.withColumn("labels", F.explode(F.sequence(F.lit(1), depth)))
     domains = levels.selectExpr("host", "substring_index(host, '.', -labels) AS domain")
     met = lookup_join(domains, rules.select(domain.alias("domain"), rule.alias("rule")), ["domain"], "left")
     return met.groupBy("host").agg(F.sort_array(F.collect_set("rule"), asc=False).alias("rules"))

@@ -47,7 +47,8 @@ def test_hits_are_those_of_brute_force(spark, as_if_large, scalable_plans):
 
 
 def test_only_contaminated_rows_are_dropped(spark):
-    docs = documents(spark, [(1, "so what is x?"), (1, "clean"), (None, "What is X"), (None, "fine"), (2, None), (2, None)])
+    rows = [(1, "so what is x?"), (1, "clean"), (None, "What is X"), (None, "fine"), (2, None), (2, None)]
+    docs = documents(spark, rows)
     kept = drop_contaminated(docs, spark.createDataFrame([(1, "what is x")], ITEMS))
     assert kept.dtypes == docs.dtypes
     assert values(kept, "doc_id", "text") == [(None, "fine"), (1, "clean"), (2, None), (2, None)]

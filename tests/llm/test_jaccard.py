@@ -65,7 +65,8 @@ def test_groups_are_those_of_all_pairs(spark, scalable_plans):
 def test_no_link_is_lost(spark, as_if_large, similarity):
     texts = texts_near_the_threshold()
     found = similar_pairs(documents(spark, list(enumerate(texts))), similarity)
-    assert values(found, "doc_a", "doc_b") == links([shingles(text, similarity.width) for text in texts], similarity.percent)
+    sets = [shingles(text, similarity.width) for text in texts]
+    assert values(found, "doc_a", "doc_b") == links(sets, similarity.percent)
 
 
 def test_a_large_group_of_near_copies_takes_few_comparisons(spark, monkeypatch):

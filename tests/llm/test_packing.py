@@ -17,7 +17,7 @@ from stallbook.llm.tokens import tokenize_into_pieces
 from tests.llm.corpora import documents, odd_rows, prose
 from tests.support import bag
 
-AWKWARD_PARTS = [" ", "  ", "\n", "\t", "a", "It", "'s", "'", ".", ",", "1", "é", "\u00a0", "\u2003", "\x85", "\x1f", "—"]
+AWKWARD_PARTS = ["  ", "It", "'s", *" \n\ta'.,1é\u00a0\u2003\x85\x1f—"]
 
 
 def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
@@ -43,7 +43,8 @@ def pieces_by_hand(rows, name: str, limit: int) -> Counter:
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_pieces_are_those_of_tokenizing_whole_texts(spark, name):
     rows = sample_rows()
-    assert bag(tokenize_into_pieces(documents(spark, rows), tokenizer_file(name), 128, 2)) == pieces_by_hand(rows, name, 128)
+    pieces = tokenize_into_pieces(documents(spark, rows), tokenizer_file(name), 128, 2)
+    assert bag(pieces) == pieces_by_hand(rows, name, 128)
 
 
 def test_every_piece_can_be_read_back_from_its_sequence(spark, scalable_plans):
@@ -52,7 +53,8 @@ def test_every_piece_can_be_read_back_from_its_sequence(spark, scalable_plans):
     packed = pack_pieces(pieces.selectExpr("*", "'old' AS offset", "1 AS number", "2 AS row"), 128)
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(packed).collect()}
     read_back = Counter(
-        (*row[:4], sequences[row.sequence_id][4 * row.offset : 4 * (row.offset + row.length)]) for row in packed.collect()
+        (*row[:4], sequences[row.sequence_id][4 * row.offset : 4 * (row.offset + row.length)])
+        for row in packed.collect()
     )
     assert read_back == pieces_by_hand(rows, "byte_bpe_50k.json", 128)
     sizes = [len(ids) // 4 for ids in sequences.values()]

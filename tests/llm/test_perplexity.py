@@ -48,7 +48,8 @@ def test_perplexities_are_those_of_the_recursion(spark, monkeypatch, scalable_pl
     generator = random.Random(8)
     training = [(number, prose(generator, generator.randint(0, 150))) for number in range(80)] + odd_rows()[:8]
     rows = training[:10] + odd_rows()
-    model, textbook = train_kneser_ney(documents(spark, training), order), Textbook([text for _, text in training], order)
+    model = train_kneser_ney(documents(spark, training), order)
+    textbook = Textbook([text for _, text in training], order)
 
     def log_perplexity(text: str | None) -> float:
         grams = grams_of(text, order)
@@ -78,4 +79,5 @@ def test_junk_goes_and_each_language_has_its_own_limit(spark, scalable_plans):
 @pytest.mark.parametrize("rows", [[], [(1, "some words"), (2, None)]])
 def test_without_trusted_text_all_with_a_word_stay(spark, rows):
     found = classify_by_perplexity(documents(spark, rows), ids(spark, []))
-    assert sorted(found.select("doc_id", "perplexity", "kept").collect()) == [(id_, 1, bool(text)) for id_, text in rows]
+    wanted = [(doc_id, 1, bool(text)) for doc_id, text in rows]
+    assert sorted(found.select("doc_id", "perplexity", "kept").collect()) == wanted

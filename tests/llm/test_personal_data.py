@@ -44,7 +44,9 @@ def tagger(spark):
         ("9999 4111111111111111", []),
         ("+1 (202) 555-0100. +12345678", [("phone", 0, 17)]),
         ("+4222222222222", [("card", 1, 14), ("phone", 0, 14)]),
-        pytest.param("1" * 300_000 + " 1.2.3.4 a@b.c", [("email", 300_009, 300_014), ("ip", 300_001, 300_008)], id="long"),
+        pytest.param(
+            "1" * 300_000 + " 1.2.3.4 a@b.c", [("email", 300_009, 300_014), ("ip", 300_001, 300_008)], id="long"
+        ),
     ],
 )
 def test_patterns(text, spans):

@@ -34,7 +34,7 @@ def test_text_unlike_the_trusted_goes_and_the_rest_keeps_its_columns(spark):
     generator = random.Random(14)
     good = [(number, prose(generator, 400)) for number in range(400)]
     # Junk made up for the test.
-    junk = [(number, generator.choice(["$$$ ", " | "]).join(prose(generator, 400).split())) for number in range(400, 460)]
+    junk = [(number, ["$$$ ", " | "][number % 2].join(prose(generator, 400).split())) for number in range(400, 460)]
     docs = documents(spark, [*good, *junk, good[0], (None, prose(generator, 99)), (999, None)])
     kept = keep_good_documents(docs, ids(spark, [*range(250), 1, None]))
     assert kept.dtypes == docs.dtypes and values(kept, "doc_id") == [None, 0, *range(400)]

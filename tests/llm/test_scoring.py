@@ -65,7 +65,8 @@ def test_the_next_slot_has_a_proper_distribution(training_rows, model):
     classes = model.maxent.classes
     slots, first = np.unique(classes.slots(words.padded(0, 1)[0][third]), return_index=True)
     assert len(slots) == SLOTS
-    assert np.exp(model.maxent.log_probabilities(words)[third[first]] + classes.log_masses).sum() == pytest.approx(1, 1e-4)
+    per_mass = model.maxent.log_probabilities(words)[third[first]]
+    assert np.exp(per_mass + classes.log_masses).sum() == pytest.approx(1, 1e-4)
 
 
 def test_no_documents(spark):

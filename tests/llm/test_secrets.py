@@ -44,7 +44,9 @@ def test_random_tokens_have_even_p_values(encoding, length):
     assert np.mean(found < 0.5) == pytest.approx(0.5, abs=0.06) and np.mean(found < 0.001) < 0.01
 
 
-@pytest.mark.parametrize("token", ["0123456789abcdef" * 2, "a1" * 16, "getUserAccountServiceManager", "src/main/java/resources/x"])
+@pytest.mark.parametrize(
+    "token", ["0123456789abcdef" * 2, "a1" * 16, "getUserAccountServiceManager", "src/main/java/resources/x"]
+)
 def test_orderly_tokens_fail_the_battery(token):
     assert p_values([token], infer_encoding(token))[0] < 0.001
 
@@ -52,7 +54,7 @@ def test_orderly_tokens_fail_the_battery(token):
 def test_keys_are_told_from_many_more_identifiers(spark):
     generator = random.Random(17)
     keys = [random_token(generator, generator.choice(["base62", "base64", "base32"]), 40) for _ in range(200)]
-    names = ["".join(part.title() for part in generator.sample(NAME_PARTS, generator.randint(4, 7))) for _ in range(3000)]
+    names = ["".join(map(str.title, generator.sample(NAME_PARTS, generator.randint(4, 7)))) for _ in range(3000)]
     rows = [(number, f"{token} {prose(generator, 5)}") for number, token in enumerate(keys + names)]
     flagged = set(values(find_secrets(documents(spark, rows)).where("size(spans) > 0"), "doc_id"))
     assert len(flagged & set(range(200))) >= 190 and len(flagged - set(range(200))) <= 0.05 * len(flagged)

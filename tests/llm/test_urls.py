@@ -29,7 +29,8 @@ def test_the_longest_fitting_rule_decides(spark, scalable_plans):
     rows = [(number, case[0], None) for number, case in enumerate(cases)] * 2 + [(None, None, "")]
     pages = spark.createDataFrame(rows, PAGES).selectExpr("*", "1 AS host", "2 AS verdict", "3 AS links")
     found = values(judge_urls(pages, rule_table(spark, URL_RULES)), "page_id", "host", "path", "rule", "verdict")
-    assert found == [(None, "", "", None, ALLOW), *sorted([(number, *case[1:]) for number, case in enumerate(cases)] * 2)]
+    wanted = [(number, *case[1:]) for number, case in enumerate(cases)]
+    assert found == [(None, "", "", None, ALLOW), *sorted(wanted * 2)]
 
 
 def test_hosts_that_link_to_blocked_ones_go_unless_trusted_ones_vouch_for_them(spark, as_if_large):
