@@ -98,7 +98,8 @@ def _adapters(store: Store, options: Namespace) -> Adapters:
 
     def item_list() -> DataFrame:
         _publish_view(store)
-        return items.load_items(store.spark, options.items_csv, options.items_table, options.deletes, options.key_columns)
+        sources = options.items_csv, options.items_table
+        return items.load_items(store.spark, *sources, required=options.deletes, key_columns=options.key_columns)
 
     load_local = item_list if options.items_csv or options.items_table else stored_listings
     return Adapters(

@@ -149,7 +149,8 @@ def free_claims(records: DataFrame, stored: DataFrame) -> DataFrame:
 
 def _claims_and_rivals(records: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
     claims = checkpointed(_first_claims(records))
-    return claims, narrowed(stored.where(not_null(*BUSINESS_KEY)), claims.where(not_null("market_item_id")), BUSINESS_KEY)
+    keyed = not_null(*BUSINESS_KEY)
+    return claims, narrowed(stored.where(keyed), claims.where(keyed), BUSINESS_KEY)
 
 
 def _unblocked(claims: DataFrame, stored: DataFrame) -> DataFrame:

@@ -39,7 +39,8 @@ def release_records(
         if repair:
             records = _repaired(records, repair)
         records = typed(number_rows(records, [*RECORD_ORDER, "file_hash"], "position"), F.col("lenient_money"))
-        records = checkpointed(with_stored_sku(records).select("position", *QUARANTINE.columns, *LISTING_VALUES, "rejected"))
+        needed = "position", *QUARANTINE.columns, *LISTING_VALUES, "rejected"
+        records = checkpointed(with_stored_sku(records).select(*needed))
 
         free = free_claims(records, transaction.read(table)).select("position")
         ids = number_rows(free, ["position"], "id", after=transaction.highest_id(table))

@@ -104,12 +104,12 @@ def typed(records: DataFrame, lenient_money: bool | Column = False) -> DataFrame
 
 def bad_count_positions() -> Column:
     """The column numbers of the cells for which a mapped record is rejected."""
-    cells = {name: field_cell(name) for name in COUNTS}
-    return F.array(*[F.when(is_number(cell) & F.isnull(whole_number(cell)), _position(name)) for name, cell in cells.items()])
+    is_bad = {name: is_number(field_cell(name)) & F.isnull(whole_number(field_cell(name))) for name in COUNTS}
+    return F.array(*[F.when(is_bad[name], _position(name)) for name in COUNTS])
 
 
 def unmapped_values() -> dict[str, Column]:
-    """What a listing from the marketplace has for a field that is not given: 0 for the seller's own numbers, else null."""
+    """The values of fields that the marketplace does not give: 0 for the seller's own numbers, else null."""
     zeros = {name: 0 for name in (*AMOUNTS, *COUNTS) if name not in EXPORT_HEADERS}
     return {name: F.lit(zeros.get(name)).cast(kind) for name, kind in LISTINGS.types(*LISTING_VALUES).items()}
 

@@ -49,8 +49,8 @@ def apply_to_selection(
     `ids` narrows the selection to those in its column `id`. A bad filter or value is refused before any write.
     """
     passes, effects = action.wanted.condition(store.spark), Effects([action.name])
-    at = at or datetime.now(UTC)
-    edit = one_row(store.spark, LISTING_EDITS.schema, edit_id=0, edited_at=at, action=action.name, **action.edit_parts())
+    at, parts = at or datetime.now(UTC), action.edit_parts()
+    edit = one_row(store.spark, LISTING_EDITS.schema, edit_id=0, edited_at=at, action=action.name, **parts)
     with store.transaction() as transaction:
         selected = transaction.require(LISTINGS).where(passes)
         if ids is not None:

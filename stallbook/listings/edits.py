@@ -128,8 +128,8 @@ class _Run:
         """`edited_listings` for the pending edits, with those that came late in their right place."""
         if not self._transaction.has(UNEDITED_LISTINGS) or (late := self._late_listings()).isEmpty():
             return edited_listings(self.listings, self.edits, self._actions)
-        in_order = edited_listings(self.listings, lookup_join(self.edits, late, ["listing_id"], "left_anti"), self._actions)
-        return in_order.union(self._refolded(late))
+        in_order = lookup_join(self.edits, late, ["listing_id"], "left_anti")
+        return edited_listings(self.listings, in_order, self._actions).union(self._refolded(late))
 
     def save(self, edited: DataFrame) -> Written:
         """Merge edited listings, and keep the former state of those that had no edit before."""
@@ -144,7 +144,8 @@ class _Run:
     def _late_listings(self) -> DataFrame:
         position = F.struct(*EDIT_ORDER)
         pending = self.edits.groupBy("listing_id").agg(F.min(position).alias("first"))
-        applied = narrowed(self._earlier, self.edits, ["listing_id"]).groupBy("listing_id").agg(F.max(position).alias("last"))
+        earlier = narrowed(self._earlier, self.edits, ["listing_id"])
+        applied = earlier.groupBy("listing_id").agg(F.max(position).alias("last"))
         known = narrowed(self._unedited.selectExpr("id AS listing_id", "run AS since"), self.edits, ["listing_id"])
         late = pending.join(applied, "listing_id").where(F.col("first") < F.col("last")).join(known, "listing_id")
         return checkpointed(late.select("listing_id", "since"))

@@ -98,9 +98,8 @@ def _part_meetings(sets: DataFrame, threshold: Fraction, large_from: int) -> Dat
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "member")))["member"].alias("hashes")
     # Each member flips one bit, so two sketches differ in no more bits than their sets do in members.
     sketch = F.bit_xor(F.expr("shiftleft(1L, int(shiftrightunsigned(member, 58)))")).alias("sketch")
-    ranked = checkpointed(
-        counted.groupBy("id").agg(rarest_first, sketch, F.count("*").alias("size"), F.expr("count_if(count = 1) AS lone"))
-    )
+    lone = F.count_if(F.col("count") == 1).alias("lone")
+    ranked = checkpointed(counted.groupBy("id").agg(rarest_first, sketch, F.count("*").alias("size"), lone))
     size, other_size = F.col("size"), F.col("other_size")
 
     def parts_for(larger: Column) -> Column:
@@ -108,7 +107,8 @@ def _part_meetings(sets: DataFrame, threshold: Fraction, large_from: int) -> Dat
         return F.when(needed <= _EXACT_PARTS, needed).otherwise(F.pow(2, F.ceil(F.log2(needed)))).cast("int")
 
     larger = ranked.where(size >= large_from).withColumn("parts", parts_for(size))
-    partners = F.sequence(F.greatest(size, F.lit(large_from)), F.floor(size * threshold.denominator / threshold.numerator))
+    largest_partner = F.floor(size * threshold.denominator / threshold.numerator)
+    partners = F.sequence(F.greatest(size, F.lit(large_from)), largest_partner)
     smaller = ranked.withColumn("parts", F.explode(F.array_distinct(F.transform(partners, parts_for))))
     # The smaller set must share more of its members, so a shorter prefix serves on its side.
     smaller = _part_signatures(smaller, 2 * threshold / (1 + threshold), drops_in=1)

@@ -24,7 +24,9 @@ def load(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 def stored_columns(spark: SparkSession, data_dir: str, table: Table) -> list[str]:
     """The columns that a table's files really have. `load` fills the others with nulls."""
     committed = Store(spark, data_dir).snapshot()
-    return committed.stored_columns(table) if committed.has(table) else spark.read.parquet(_path(data_dir, table)).columns
+    if committed.has(table):
+        return committed.stored_columns(table)
+    return spark.read.parquet(_path(data_dir, table)).columns
 
 
 def working_store(spark: SparkSession, data_dir: str, *tables: Table) -> Store:

@@ -33,7 +33,7 @@ def arrow_location(path: str) -> tuple[fs.FileSystem, str]:
 
 
 def overlooked_files(spark: SparkSession, path: str) -> DataFrame | None:
-    """The `path`, `modificationTime`, `length` and `content` of such files at or below `path`, or None if there is none.
+    """The `path`, `modificationTime`, `length` and `content` of such files at or below `path`; else None.
 
     Files and folders named like `MARKERS` are left out.
     """
@@ -67,18 +67,25 @@ def refuse_hidden_files(spark: SparkSession, path: str) -> None:
 
 
 def _list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for folder in (row for batch in batches for row in batch.to_pylist()):
-        system, location = arrow_location(folder["path"])
-        itself = system.get_file_info(location)
-        entries = []
-        for entry in [itself] if itself.is_file else system.get_file_info(fs.FileSelector(location)):
-            is_folder = entry.type == fs.FileType.Directory
-            is_hidden = folder["is_hidden"] or _hidden_from_spark(entry.base_name)
-            if not re.fullmatch(MARKERS, entry.base_name) and (is_folder or entry.is_file and (is_hidden or not entry.size)):
-                path = folder["path"] if itself.is_file else f"{folder['path']}/{entry.base_name}"
-                entries.append((path, (entry.mtime_ns or 0) // 10**6, entry.size or 0, is_folder, is_hidden))
-        if entries:
-            yield pa.record_batch(list(map(list, zip(*entries))), ["path", "modified", "length", "is_folder", "is_hidden"])
+    for batch in batches:
+        if entries := [entry for folder in batch.to_pylist() for entry in _entries(**folder)]:
+            yield pa.RecordBatch.from_pylist(entries)
+
+
+def _entries(path: str, is_hidden: bool) -> Iterator[dict]:
+    """The subfolders and the overlooked files of a folder, or a file itself if it is overlooked."""
+    system, location = arrow_location(path)
+    itself = system.get_file_info(location)
+    for entry in [itself] if itself.is_file else system.get_file_info(fs.FileSelector(location)):
+        is_folder, hides = entry.type == fs.FileType.Directory, is_hidden or _hidden_from_spark(entry.base_name)
+        if (is_folder or entry.is_file and (hides or not entry.size)) and not re.fullmatch(MARKERS, entry.base_name):
+            yield {
+                "path": path if itself.is_file else f"{path}/{entry.base_name}",
+                "modified": (entry.mtime_ns or 0) // 10**6,
+                "length": entry.size or 0,
+                "is_folder": is_folder,
+                "is_hidden": hides,
+            }
 
 
 def _hidden_from_spark(name: str) -> bool:

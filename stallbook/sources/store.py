@@ -101,7 +101,7 @@ class Snapshot:
         return self.read(table)
 
     def stored_columns(self, table: Table) -> list[str]:
-        """The columns that the table's oldest files really have. `read` fills those that attached data lacks with nulls."""
+        """The columns that the table's oldest files really have. `read` fills the others with nulls."""
         folders = self._tables.get(table.name, _Folders())
         return self.spark.read.parquet(folders.rows[0]).columns if folders.rows else table.columns
 
@@ -217,7 +217,8 @@ class Transaction(Snapshot):
         path = f"{self._root}/{table.name}/{uuid.uuid4().hex}"
         tally, highest_id = Observation(), _highest_id() if table.has_ids else F.lit(0)
         key_bytes = total_bytes(table.key) if listed_in is self._folders(table).changes else F.lit(0)
-        observed = rows.observe(tally, F.count("*").alias("rows"), highest_id.alias("highest_id"), key_bytes.alias("bytes"))
+        measures = F.count("*").alias("rows"), highest_id.alias("highest_id"), key_bytes.alias("bytes")
+        observed = rows.observe(tally, *measures)
         if buckets:
             write_buckets(observed, path, table.key, buckets)
         else:

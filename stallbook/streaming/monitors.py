@@ -27,7 +27,7 @@ RUN_STATES = Table(
 
 
 def watch_error_rates(store: Store, results: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep the share of failing calls per kind in sliding windows. A result counts once, however late or often it comes.
+    """Keep the share of failing calls per kind in sliding windows. A result counts once, however late it is.
 
     The counted ids are a table and not stream state, so copies collapse in each task before any shuffle.
     """

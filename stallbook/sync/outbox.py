@@ -57,7 +57,9 @@ def feed_connector(folder: str) -> Connector:
     return deliver
 
 
-def call_connector(send: Callable[[dict], object], journal: str | None = None, chunk_size: int = CHUNK_SIZE) -> Connector:
+def call_connector(
+    send: Callable[[dict], object], journal: str | None = None, chunk_size: int = CHUNK_SIZE
+) -> Connector:
     """Call `send` with each request on the executors. It should pass `request_id` on as the idempotency key.
 
     The answers to every chunk of about `chunk_size` requests are saved in the folder `journal` as soon as they are
@@ -73,7 +75,8 @@ def call_connector(send: Callable[[dict], object], journal: str | None = None, c
             system, location = arrow_location(folder)
             saved, draft = f"{location}/{chunk['chunk'][0]}.parquet", f"{location}/_draft-{uuid.uuid4().hex}"
             if not system.get_file_info(saved).is_file:
-                answers = [answers_to(batch, send, ["request_id"]) for batch in chunk.drop_columns("chunk").to_batches()]
+                batches = chunk.drop_columns("chunk").to_batches()
+                answers = [answers_to(batch, send, ["request_id"]) for batch in batches]
                 system.create_dir(location)
                 pq.write_table(pa.Table.from_batches(answers), draft, filesystem=system)
                 system.move(draft, saved)
@@ -123,7 +126,8 @@ def _requests(listings: DataFrame, reports: DataFrame, last_pushes: DataFrame, d
     stands = F.col("last").isNotNull() & F.equal_null("last.report_id", "remote.report_id")
     held = F.when(stands, F.col("last.item")).otherwise(F.col("remote"))
     failed = stands & (F.col("last.action") == "errors")
-    compared = with_action(pairs.withColumns({"remote": held, "report_id": F.col("remote.report_id"), "failed": failed}))
+    overlay = {"remote": held, "report_id": F.col("remote.report_id"), "failed": failed}
+    compared = with_action(pairs.withColumns(overlay))
 
     is_delete = F.col("local").isNull()
     agrees = (F.col("action") == "skipped") | is_delete & F.col("remote").isNull()

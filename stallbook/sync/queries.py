@@ -136,7 +136,7 @@ def sync_remote_mirror(spark: SparkSession, data_dir: str) -> DataFrame:
 def adopt_remote_items(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Give the items that only the marketplace knows a listing, and return those, each with its `stored_id` if any."""
     result = adopt_items(working_store(spark, data_dir, LISTINGS), load(spark, data_dir, INVENTORY_REPORTS), run_time)
-    logger.info("Linked %d items, inserted %d, left out %d", result.linked.count, result.inserted.count, result.left_out)
+    logger.info("Linked %d, inserted %d, left out %d", result.linked.count, result.inserted.count, result.left_out)
     linked = result.linked.rows.select(F.col("id").alias("stored_id"), "*")
     return linked.unionByName(result.inserted.rows, allowMissingColumns=True)
 

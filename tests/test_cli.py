@@ -120,7 +120,8 @@ def test_empty_and_hidden_uploads_are_accounted_for(run, store, tmp_path):
     for name, content in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
         (folder / name).write_text(content)
-    assert sorted(re.findall(r"\|(\S+\.csv)", run("import", "--input", folder, "--dry-run"))) == ["_b.csv", "a.csv", "c%.csv", "e.csv"]
+    printed = run("import", "--input", folder, "--dry-run")
+    assert sorted(re.findall(r"\|(\S+\.csv)", printed)) == ["_b.csv", "a.csv", "c%.csv", "e.csv"]
     assert "new_files=4 attempted=3 inserted=3" in run("import", "--input", folder)
 
 
@@ -138,7 +139,8 @@ def test_a_source_without_an_identifying_column_deletes_nothing(spark, run, land
 
 
 def test_an_empty_report_is_incomplete(run, lamp, landed):
-    assert "added=0 updated=0 skipped=0 deleted=0 errors=1" in run("sync", "--reports", landed(""), "--require-complete", status=1)
+    printed = run("sync", "--reports", landed(""), "--require-complete", status=1)
+    assert "added=0 updated=0 skipped=0 deleted=0 errors=1" in printed
 
 
 def test_a_table_keeps_its_own_key_columns(spark, run):
@@ -147,7 +149,7 @@ def test_a_table_keeps_its_own_key_columns(spark, run):
 
 
 def test_bulk_actions(run, landed, store):
-    put(store, LISTINGS, [{"id": number, "sku": sku, "status": "listed"} for number, sku in enumerate(["a1", "a2", "b"])])
+    put(store, LISTINGS, [{"id": n, "sku": sku, "status": "listed"} for n, sku in enumerate(["a1", "a2", "b"])])
     for bad in (["--sku", "("], ["--all", "--set", "views=1"], ["--all", "--set", "sold_price=x"], []):
         run("bulk", "--action", "sold", *bad, status=2)
     chosen = ["--sku", "^A", "--ids", landed({"id": 1}), "--format", "json"]
@@ -162,7 +164,8 @@ def test_quarantined_records_are_corrected_and_released_once(run, landed, store)
     correction = {"file_hash": md5(export.encode()).hexdigest(), "row_no": 3, "cells": ["mended", "7", None]}
     for _ in range(2):
         run("release", "--round-down", "--corrections", landed(correction), "--format", "json")
-    assert values(store.read(LISTINGS), "id", "title", "bids", "list_price") == [(1, "half", 1, 3.0), (2, "mended", 7, 0.0)]
+    released = values(store.read(LISTINGS), "id", "title", "bids", "list_price")
+    assert released == [(1, "half", 1, 3.0), (2, "mended", 7, 0.0)]
     assert values(store.read(REJECTED_RECORDS), "row_no") == [2]
 
 

@@ -139,9 +139,11 @@ def test_every_known_header_and_missing_value_by_its_literal_spelling(spark):
         "Postage and packaging - paid by buyer|Shipping paid by buyer",
     }
     # Each file has a header and, before it, all that are worse.
-    cases = [(field, names.split("|")[rank:][::-1]) for field, names in headers.items() for rank in range(names.count("|") + 1)]
+    headers = {field: names.split("|") for field, names in headers.items()}
+    cases = [(field, names[rank:][::-1]) for field, names in headers.items() for rank in range(len(names))]
     mapping = header_mapping(uploads(spark, *(",".join(names) for _, names in cases)))
-    assert values(mapping, "file_id", "field", "position") == [(n, field, len(names)) for n, (field, names) in enumerate(cases, 1)]
+    wanted = [(number, field, len(names)) for number, (field, names) in enumerate(cases, 1)]
+    assert values(mapping, "file_id", "field", "position") == wanted
 
     missing = ",#N/A,#N/A N/A,#NA,NA,N/A,n/a,<NA>,NULL,null,None,NaN,nan,-NaN,-nan,1.#IND,-1.#IND,1.#QNAN,-1.#QNAN"
     records = text_records(uploads(spark, f"{'h,' * 20}h\n{missing},Null,na"))
@@ -150,6 +152,7 @@ def test_every_known_header_and_missing_value_by_its_literal_spelling(spark):
 
 def test_rounding_down_is_exact(spark):
     cases = {"1.5": 1, " -1.5": -2, "-2.0": -2, "-1e-30": -1, ".9999999999999999999999": 0, "12.34e1": 123, "5e2": 500}
-    cases |= {"9007199254740993.5": 9007199254740993, "9223372036854775808.5": None, "inf": None, "1e999": None, "x": None}
+    cases |= {"9007199254740993.5": 9007199254740993, "9223372036854775808.5": None}
+    cases |= dict.fromkeys(["inf", "1e999", "x"])
     texts = spark.range(1).select(F.explode(F.lit(list(cases))).alias("text"))
     assert dict(texts.select("text", rounded_down("text")).collect()) == cases

@@ -110,7 +110,8 @@ def test_a_log_in_scrambled_deliveries_gives_the_table_of_one_run(spark, store,
 
 
 def test_a_late_edit_undoes_neither_a_repair_nor_a_refusal(spark, store):
-    put(store, LISTINGS, [{"id": n, "market_item_id": "7", "sku": sku, "status": "sold"} for n, sku in enumerate("AB", 1)])
+    shared = {"market_item_id": "7", "status": "sold"}
+    put(store, LISTINGS, [{"id": n, "sku": sku, **shared} for n, sku in enumerate("AB", 1)])
     edits = log(spark, VIEWED, VIEWED, {"action": "edit", "listing_id": 1, "form": {"sku": "B"}})
     apply_edits(store, edits.where("edit_id = 2"))
     apply_forms(store, edits)

@@ -50,6 +50,7 @@ def test_a_member_given_twice_counts_with_its_last_value(spark, store):
 
 def test_a_body_cannot_pass_for_an_object_by_closing_what_surrounds_it(spark):
     # Deliberately invalid JSON, but for the last.
-    bodies = ['{"a": 1}],"x":[1', '1],"documents":[{"a": 1}', '{}],"documents":[{},{"a": 1}', '{"a": 1},{}]}', '{"a": 2}']
+    bodies = ['{"a": 1}],"x":[1', '1],"documents":[{"a": 1}', '{}],"documents":[{},{"a": 1}', '{"a": 1},{}]}']
+    bodies.append('{"a": 2}')
     texts = spark.range(1).select(F.explode(F.lit(bodies)).alias("body"))
     assert values(texts.select(json_object("body", "a int").alias("read")), "read") == [None] * 4 + [(2,)]

@@ -139,6 +139,6 @@ def test_millions_of_rows_with_two_keys_still_narrow_a_table(spark):
 
 
 def test_among_thousands_of_large_keys_those_that_would_unbalance_a_task_are_split(spark, as_if_large):
-    rows = spark.range(30_000).select("id", F.when(F.col("id") % 2 == 0, -1).otherwise(F.col("id") % 3_001).alias("key"))
+    rows = spark.range(30_000).selectExpr("id", "if(id % 2 = 0, -1, id % 3001) AS key")
     assert len(hot_keys(rows, ["key"])) == 1
     assert largest_task_share(salted_join(rows, rows.groupBy("key").count(), ["key"]).drop("count")) < 0.35
