@@ -12,6 +12,7 @@ HOLD_OUT_EVERY = 5
 
 # Every term is hashed to one of this many weights, which bounds a linear model without leaving any term out.
 TERM_WEIGHTS = 2**18
+_STEPS_PER_LOG = 4
 
 
 def is_held_out(is_example: Column) -> Column:
@@ -30,6 +31,11 @@ def terms() -> Column:
     return F.concat(words("title"), F.array(*labels))
 
 
+def size_terms(number: str) -> Column:
+    """A number as one term, repeated in proportion to its `log_size`, so that one hashed vector holds all features."""
+    return F.array_repeat(F.lit(f"#{number}"), F.round(_STEPS_PER_LOG * log_size(number)).cast("int"))
+
+
 def term_hasher(output: str) -> HashingTF:
     """Turns all `terms` into a vector. It needs no vocabulary, so nothing is gathered on the driver."""
     return HashingTF(inputCol="terms", outputCol=output, numFeatures=TERM_WEIGHTS)

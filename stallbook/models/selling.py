@@ -4,7 +4,7 @@ import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import ElementwiseProduct, VectorAssembler
+from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from stallbook.functions.conditions import not_null
 from stallbook.functions.numbers import is_finite
 from stallbook.functions.status import has_status
-from stallbook.models.features import is_held_out, log_size, term_hasher, terms
+from stallbook.models.features import is_held_out, size_terms, term_hasher, terms
 from stallbook.session import cached
 
 _SIGNALS = ("list_price", "bin_price", "views", "watchers", "bids", "quantity", "relist_count")
@@ -34,18 +34,13 @@ def sale_probabilities(listings: DataFrame) -> DataFrame:
         "id",
         did_sell.alias("did_sell"),
         is_held_out(did_sell.isNotNull()).alias("held_out"),
-        terms().alias("terms"),
-        *[log_size(name).alias(name) for name in _SIGNALS],
+        F.concat(terms(), *map(size_terms, _SIGNALS)).alias("terms"),
     )
     examples = rows.where(~F.col("held_out")).withColumn("label", F.col("did_sell").cast("double"))
     with cached(examples.where(not_null("label"))) as training:
         count, sold = training.agg(F.count("*"), F.count_if("did_sell")).first()
         if 0 < sold < count:
-            stages = [
-                term_hasher("term_vector"),
-                VectorAssembler(inputCols=[*_SIGNALS, "term_vector"], outputCol="features"),
-                LogisticRegression(regParam=_SALE_DOUBT / count, **_TRAINING),
-            ]
+            stages = [term_hasher("features"), LogisticRegression(regParam=_SALE_DOUBT / count, **_TRAINING)]
             rows = _with_score(rows, Pipeline(stages=stages).fit(training))
             probability = 1 / (1 + F.exp(-F.col("score")))
         else:
