@@ -10,24 +10,26 @@ only the pivot of its list, and then only those members that the links found so
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from stallbook.llm.corpus import ids_and_texts, matching, text_digest
+from stallbook.llm.corpus import identity, ids_and_texts, matching, text_digest
 from stallbook.llm.lookups import KeyFilter
 from stallbook.llm.repeats import SHARD_PARCELS, repeated_keys, send_keys
-from stallbook.llm.signatures import SIGNATURES, Similarity
+from stallbook.llm.signatures import SIGNATURES, SKETCH_WORDS, Similarity, allocate
 from stallbook.llm.words import CHUNK_BYTES, chunks
 from stallbook.operators.components import with_components
 from stallbook.operators.keyed import broadcast_if_small
-from stallbook.operators.ordering import number_rows
 from stallbook.operators.skew import hot_keys, lookup_join, salted_join
+from stallbook.session import checkpointed
 from stallbook.sources.staging import Stage, staged, temporary_tables
 
+_SIGNATURES_AT_ONCE = 100_000
+_SKETCH = [f"sketch_{word}" for word in range(SKETCH_WORDS)]
+
 
 def group_similar(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Per row: `doc_id`, `n_shingles`, `component_id` (the least id that links reach), `digest` and `leads`.
@@ -44,16 +46,14 @@ def group_similar(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     texts = rows.where("size > 0").select("digest", itself.alias("leader"))
     with temporary_tables(docs.sparkSession) as stage:
         join = _Join.of(docs, rows, similarity, stage)
-        first_links = join.verified(join.probes.select("node", F.col("pivot").alias("other")))
-        links = first_links.union(join.verified(join.candidates_between(join.components(first_links))))
-        members = join.components(links).select("digest", "component")
-
-        firsts = texts.groupBy("digest").agg(F.min("leader").alias("leader"), F.count("*").alias("copies"))
-        firsts = stage(firsts.join(members, "digest", "left").where("copies > 1 OR component IS NOT NULL"))
-        linked = firsts.where("component IS NOT NULL")
-        leaders = stage(linked.groupBy("component").agg(F.min("leader").alias("leader")))
-        led = lookup_join(linked.drop("leader"), leaders, ["component"]).unionByName(firsts.where("component IS NULL"))
-        led = staged(led.select("digest", "leader"))
+        links = join.verified(join.probes.select("node", F.col("pivot").alias("other")))
+        members = join.components(links)
+        if not (more_links := join.verified(join.candidates_between(members))).isEmpty():
+            members = join.components(links.union(more_links))
+        leaders = members.groupBy("component").agg(F.min(itself).alias("leader"))
+        claims = texts.union(salted_join(members, leaders, ["component"]).select("digest", "leader"))
+        led = claims.groupBy("digest").agg(F.min("leader").alias("leader"), F.count("*").alias("claims"))
+        led = staged(led.where("claims > 1").drop("claims"))
     leader = F.coalesce("leader", itself)
     return lookup_join(rows, led, ["digest"], "left").select(
         "doc_id",
@@ -101,65 +101,67 @@ class _Join:
 
     @classmethod
     def of(cls, docs: DataFrame, rows: DataFrame, similarity: Similarity, stage: Stage) -> "_Join":
-        # The text that shares most lies in the middle of its group. It gets the lowest node, and so is the pivot.
-        hopeful = stage(_hopeful_texts(docs, rows, similarity)).withColumn("own", 1 - F.col("shared") / F.col("size"))
-        nodes = number_rows(hopeful, ["own", "digest"], "node").drop("own")
-        texts = matching(docs, hopeful, "left_semi").select(text_digest(), "text").dropDuplicates(["digest"])
-        sets = stage(texts.join(nodes, "digest"))
+        sets = stage(_with_texts(stage(_hopeful_texts(docs, rows, similarity)), docs, similarity))
         signatures = stage(_signatures(sets, similarity))
         index = signatures.where("home").select(_list(F.col("deletion")), "node")
-        lists = stage(index.groupBy("list").agg(F.count("*").alias("cost"), F.min("node").alias("pivot")))
-        return cls(similarity, stage, sets, index, stage(_allocated_probes(signatures, lists)))
+        return cls(similarity, stage, sets, index, stage(_allocated_probes(signatures, stage(_lists(signatures)))))
 
     def components(self, links: DataFrame) -> DataFrame:
         """The sets, without their texts, and the `component` that some links put each in."""
         nodes = self.sets.drop("text").withColumn("id", F.col("node"))
-        return self.stage(with_components(nodes, links.select("node", "other")).withColumnRenamed("id", "node"))
+        return checkpointed(with_components(nodes, links.select("node", "other")).withColumnRenamed("id", "node"))
 
     def candidates_between(self, components: DataFrame) -> DataFrame:
         """Each probing `node` with every `other` in its lists that is no larger and lies in another component.
 
-        A probe meets a list's components before their members, so pairs inside a component are never formed.
+        A probe meets a list's components before their members, so pairs inside a component are never formed. It
+        passes over a whole component if sizes, shared shingles or the bits common to its sketches rule out a link.
         Both inputs of these joins are plain tables, which lets adaptive execution split a hot list.
         """
-        known = broadcast_if_small(components.select("node", "component", "size", "shared"))
         entries = self.index.withColumn("probes", F.lit(False)).union(self.probes.select("list", "node", F.lit(True)))
-        entries = entries.join(known, "node")
+        labelled = entries.join(broadcast_if_small(components.select("node", "component")), "node")
         mixed = F.max("probes") & (F.min("component") < F.max("component"))
-        mixed_lists = self.stage(entries.groupBy("list").agg(mixed.alias("mixed")).where("mixed").select("list"))
-        entries = self.stage(lookup_join(entries, mixed_lists, ["list"]))
-
-        members = entries.where("NOT probes").select("list", "component", "node", "size", "shared")
-        members = members.toDF("list", "other_component", "other", "other_size", "other_shared")
-        at_best = F.min("other_size").alias("other_size"), F.max("other_shared").alias("other_shared")
-        groups = self.stage(members.groupBy("list", "other_component").agg(*at_best))
+        mixed_lists = checkpointed(labelled.groupBy("list").agg(mixed.alias("mixed")).where("mixed").select("list"))
+        described = broadcast_if_small(components.select("node", "component", "size", "shared", *_SKETCH))
+        entries = self.stage(lookup_join(entries, mixed_lists, ["list"])).join(described, "node")
+
+        members = entries.where("NOT probes").drop("probes")
+        members = members.select("list", *[F.col(name).alias(f"other_{name}") for name in described.columns])
+        best_case = [F.min("other_size").alias("other_size"), F.max("other_shared").alias("other_shared")]
+        for word in _SKETCH:
+            best_case += [F.bit_and(f"other_{word}").alias(f"all_{word}"), F.bit_or(f"other_{word}").alias(f"any_{word}")]
+        groups = checkpointed(members.groupBy("list", "other_component").agg(*best_case))
+
+        met = entries.where("probes").join(groups, "list").where("component != other_component")
+        met = met.where(self._may_link("{0} & ~any_{0} | ~{0} & all_{0}")).select(*entries.columns, "other_component")
+        pairs = met.join(members, ["list", "other_component"]).where(self._may_link("{0} ^ other_{0}"))
+        return pairs.where("other_size < size OR other_node < node").selectExpr("node", "other_node AS other")
+
+    def _may_link(self, differing_bits: str) -> Column:
+        """Whether a set may link to a no larger other, given SQL for the bits of one word that are sure to differ."""
+        differences = F.expr(" + ".join(f"bit_count({differing_bits.format(word)})" for word in _SKETCH))
         size, other_size = F.col("size"), F.col("other_size")
-        may_link = (other_size <= size) & self.similarity.reached(F.least("shared", "other_shared"), size, other_size)
-        met = entries.where("probes").join(groups, "list").where(may_link & F.expr("component != other_component"))
-        pairs = met.drop("other_size", "other_shared").join(members, ["list", "other_component"])
-        return pairs.where(may_link & F.expr("other_size < size OR other < node")).select("node", "other")
+        by_sharing = self.similarity.reached(F.least("shared", "other_shared"), size, other_size)
+        # At a given number of differences, a partner of the set's own size is the most similar.
+        return (other_size <= size) & by_sharing & self.similarity.reached(size - differences / 2, size, size)
 
     def verified(self, candidates: DataFrame) -> DataFrame:
         """The candidates (`node`, `other`) that are links, with their `similarity`."""
         similarity = self.similarity
 
         def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            exact_set = lru_cache(maxsize=4)(similarity.exact_set)
-            for batch in batches:
-                counts = np.empty((3, len(batch)), np.int64)
-                for row, texts in enumerate(zip(batch["node_text"], batch["other_text"])):
-                    one, other = (exact_set(text.as_py()) for text in texts)
-                    counts[:, row] = len(one & other), len(one), len(other)
-                shares = pa.array(counts[0] / (counts[1] + counts[2] - counts[0]))
-                pairs = batch.select(["node", "other"]).append_column("similarity", shares)
-                yield pairs.filter(similarity.reached(*counts))
+            for chunk in chunks(batches):
+                overlap, size, other_size = similarity.exact_overlaps(chunk["text"], chunk["other_text"])
+                shares = pa.array(overlap / (size + other_size - overlap))
+                pairs = chunk.select(["node", "other"]).append_column("similarity", shares)
+                yield pairs.filter(similarity.reached(overlap, size, other_size))
 
         ends = F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")
-        pairs = slim = self.stage(candidates.where("node != other").select(*ends).distinct())
-        for end in ("other", "node"):
-            texts = self.sets.select(F.col("node").alias(end), F.col("text").cast("binary").alias(f"{end}_text"))
-            pairs = salted_join(pairs, texts, [end], hot=hot_keys(slim, [end]))
-        return self.stage(pairs.mapInArrow(verify, "node bigint, other bigint, similarity double"))
+        pairs = self.stage(candidates.where("node != other").select(*ends).distinct())
+        hubs = hot_keys(pairs.select(F.explode(F.array("node", "other")).alias("node")), ["node"])
+        for end, text in ("other", "other_text"), ("node", "text"):
+            pairs = salted_join(pairs, self.sets.select("node", "text").toDF(end, text), [end], hot=hubs)
+        return checkpointed(pairs.mapInArrow(verify, "node bigint, other bigint, similarity double"))
 
 
 def _set_sizes(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -192,6 +194,24 @@ def _hopeful_texts(docs: DataFrame, rows: DataFrame, similarity: Similarity) ->
     return texts.where(similarity.reached(F.col("shared"), F.col("size"), F.col("shared")))
 
 
+def _with_texts(hopeful: DataFrame, docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """Add each one's `text`, its sketch and a unique `node`.
+
+    The text that shares most lies in the middle of its group. It gets the lowest node, and so becomes the pivot.
+    """
+
+    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            yield pa.record_batch([*chunk.columns, *similarity.sketches(chunk["text"])], chunk.column_names + _SKETCH)
+
+    wanted = broadcast_if_small(hopeful.select("*", identity(F.col("digest"))))
+    texts = docs.select(identity(text_digest()), "text").join(wanted, "identity").drop("identity")
+    texts = texts.mapInArrow(sketch, ", ".join([texts.schema.toDDL(), *(f"{word} bigint" for word in _SKETCH)]))
+    own_share = F.ceil(500 * (1 - F.col("shared") / F.col("size")))
+    node = F.shiftleft(own_share, 54) + F.monotonically_increasing_id()
+    return texts.dropDuplicates(["digest"]).withColumn("node", node)
+
+
 def _signatures(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """A deletion only ever meets a whole subset, so a Bloom filter of those drops most deletions before any shuffle."""
 
@@ -210,33 +230,28 @@ def _signatures(sets: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _allocated_probes(signatures: DataFrame, lists: DataFrame) -> DataFrame:
-    """The lists that each `node` must probe, with their `pivot`: all but those of its dearest steps.
+    """The lists that each `node` must probe, with their `pivot`. A list costs as much as it has members.
 
     The first step in a segment matches the subset with subsets. The second matches it with deletions, and its
-    deletions with subsets. A second step is priced together with the first, so that it is left out before it.
+    deletions with subsets.
     """
-    deletion, subset_list = F.col("deletion"), _list(F.lit(False))
-
-    def probe(target: Column, step: int) -> Column:
-        return F.struct(target, F.lit(step).alias("step"))
-
-    of_subset = F.array(probe(subset_list, 1), probe(_list(F.lit(True)), 2))
-    wanted = F.inline(F.when(deletion, F.array(probe(subset_list, 2))).otherwise(of_subset))
-    priced = signatures.select("node", "band", "spare", "segment", wanted).join(lists, "list")
-    priced = priced.where("cost > 1 OR pivot != node").repartition("node", "band")
-
-    # Leaving out a first step loses the second even where that is free, so an empty row stands in for it.
-    steps = F.when(F.col("step") == 1, F.expr("array(struct(step, cost), struct(2 AS step, 0L AS cost))"))
-    steps = F.inline(steps.otherwise(F.array(F.struct("step", "cost"))))
-    in_segment = Window.partitionBy("node", "band", "segment").orderBy("step")
-    dearest_first = Window.partitionBy("node", "band").orderBy(F.desc("price"), F.desc("step"), "segment")
-    return (
-        priced.select("node", "band", "spare", "segment", "list", "pivot", steps)
-        .withColumn("price", F.sum("cost").over(in_segment))
-        .withColumn("rank", F.dense_rank().over(dearest_first))
-        .where("rank > spare AND cost > 0")
-        .select("list", "node", "pivot")
-    )
+    with_subsets = F.struct(_list(F.lit(False)), F.expr("if(deletion, 2, 1) AS step"), "subsets.*")
+    with_deletions = F.when(~F.col("deletion"), F.struct(_list(F.lit(True)), F.lit(2).alias("step"), "deletions.*"))
+    probes = F.inline(F.array(with_subsets, with_deletions))
+    met = signatures.join(lists, "key").select("node", "band", "spare", "segment", probes)
+    batches = max(signatures.count() // _SIGNATURES_AT_ONCE, signatures.sparkSession.sparkContext.defaultParallelism)
+    met = met.where("cost > 1 OR pivot != node").withColumn("batch", F.pmod(F.xxhash64("node"), batches))
+    return met.groupBy("batch").applyInArrow(allocate, "list bigint, node bigint, pivot bigint")
+
+
+def _lists(signatures: DataFrame) -> DataFrame:
+    """Per `key`, the `cost` and the `pivot` of its list of `subsets` and of its list of `deletions`."""
+
+    def summary(is_member: Column) -> Column:
+        return F.struct(F.count_if(is_member).alias("cost"), F.min(F.when(is_member, F.col("node"))).alias("pivot"))
+
+    both = summary(~F.col("deletion")).alias("subsets"), summary(F.col("deletion")).alias("deletions")
+    return signatures.where("home").groupBy("key").agg(*both)
 
 
 def _list(of_deletions: Column) -> Column:

@@ -9,16 +9,18 @@ step more than the bound, in whichever segments are cheapest.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
-from stallbook.llm.arrays import mix, offsets_of, owners_of, ranges, run_heads
-from stallbook.llm.words import Words
+from stallbook.llm.arrays import codes, mix, offsets_of, owners_of, ranges, run_heads
+from stallbook.llm.words import END, Words
 
 # `home`: the band is the set's own, so the signature is indexed. `spare`: the steps that the set may leave out.
 SIGNATURES = "node bigint, band int, spare int, home boolean, segment int, key bigint, deletion boolean"
+SKETCH_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -36,10 +38,19 @@ class Similarity:
         """Whether so much overlap links sets of these sizes. Takes numbers or columns."""
         return 100 * overlap >= self.percent * (size + other_size - overlap)
 
-    def exact_set(self, text: bytes) -> set[tuple[bytes, ...]]:
-        """The shingles of a text that has words, unhashed."""
-        words = text.lower().split()
-        return set(zip(*(words[skipped:] for skipped in range(min(self.width, len(words))))))
+    def exact_overlaps(self, texts: pa.Array, others: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For pairs of texts, their shared shingles and the sizes of both sets, by their words and not by hashes."""
+        words = Words.of(pa.concat_arrays([texts, others]))
+        numbers = pa.array(words.folded.split(), pa.binary()).dictionary_encode().indices.to_numpy()
+        tokens, starts, owners = replace(words, hashes=END + 1 + numbers.astype(np.uint64)).windows(self.width, True)
+        shingles = codes(sliding_window_view(tokens.astype(np.uint32), self.width)[starts].view(np.uint8))
+
+        def distinct(groups: np.ndarray) -> np.ndarray:
+            members = np.sort(groups << 32 | shingles)
+            return np.bincount(members[run_heads(members)] >> 32)
+
+        sizes, other_sizes = distinct(owners).reshape(2, -1)
+        return sizes + other_sizes - distinct(owners % len(texts)), sizes, other_sizes
 
     def hashed_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The distinct shingle hashes of one text after the other, and the text of each."""
@@ -49,6 +60,17 @@ class Similarity:
         distinct = run_heads(hashes, owners)
         return hashes[distinct], owners[distinct]
 
+    def sketches(self, texts: pa.Array) -> np.ndarray:
+        """`SKETCH_WORDS` rows of bits, in which each shingle of a text flips one bit of that text's column.
+
+        Two sketches differ in no more bits than their sets differ in shingles.
+        """
+        hashes, owners = self.hashed_sets(texts)
+        sketches = np.zeros(SKETCH_WORDS * len(texts), np.uint64)
+        words = (hashes >> 6).view(np.int64) % SKETCH_WORDS
+        np.bitwise_xor.at(sketches, words * len(texts) + owners, np.uint64(1) << (hashes & 63))
+        return sketches.view(np.int64).reshape(SKETCH_WORDS, -1)
+
     def signatures(self, nodes: np.ndarray, texts: pa.Array) -> Iterator[pa.RecordBatch]:
         """The signatures of each set for its own band, and for the band below if a partner may lie there.
 
@@ -80,3 +102,23 @@ class Similarity:
         for rows, sums, deletion in (whole, subsets, False), (whole.take(segment_of), deletions, True):
             keyed = rows.append_column("key", pa.array(mix(sums).view(np.int64)))
             yield keyed.append_column("deletion", pa.array(np.full(len(sums), deletion)))
+
+
+def allocate(met: pa.Table) -> pa.Table:
+    """Of the lists that some sets' steps would meet, those that remain when each leaves out its dearest `spare` steps.
+
+    `met` has all rows of its sets that have a `cost`. A second step is priced together with the first, and loses
+    ties, so it is always left out before the step that it builds on.
+    """
+    node, band, spare, segment, step, cost = (
+        met[name].to_numpy() for name in ("node", "band", "spare", "segment", "step", "cost")
+    )
+    probers = codes(codes(node) << 8 | band)
+    segments = codes(probers << 32 | segment)
+    first_rows = np.flatnonzero(run_heads(np.maximum.accumulate(segments)))
+    rows = np.tile(first_rows, 2)
+    prices = np.concatenate([np.bincount(segments, cost), np.bincount(segments, cost * (step == 1))])
+    dearest_first = np.lexsort((-prices, probers[rows]))
+    taken = np.empty(len(rows), bool)
+    taken[dearest_first] = ranges(0, np.bincount(probers[rows])) >= spare[rows[dearest_first]]
+    return met.select(["list", "node", "pivot"]).filter(taken[segments + len(first_rows) * (step == 1)])

@@ -93,10 +93,15 @@ class Words:
 
         With `pad_short`, a text of fewer words, but not of none, is one shingle.
         """
+        tokens, starts, owners = self.windows(width, pad_short)
+        return gram_hashes(tokens, width)[width - 1 :][starts], owners
+
+    def windows(self, width: int, pad_short: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The tokens behind `shingles`, where in them each shingle starts, and its text."""
         missing = np.where(pad_short & (self.counts > 0), np.maximum(width - self.counts, 0), 0)
         tokens, offsets = self.padded(0, missing) if missing.any() else (self.hashes, self.offsets)
         counts = np.maximum(np.diff(offsets) - width + 1, 0)
-        return gram_hashes(tokens, width)[ranges(offsets[:-1] + width - 1, counts)], owners_of(counts)
+        return tokens, ranges(offsets[:-1], counts), owners_of(counts)
 
 
 def gram_hashes(tokens: np.ndarray, width: int) -> np.ndarray:
