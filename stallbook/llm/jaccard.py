@@ -4,8 +4,9 @@ Equal texts are one node. A text with too many shingles that no other text has c
 early. The others index their segment subsets and one-deletion neighbourhoods (see `signatures`), and each probes
 the lists that cost least. Candidates are verified on their words.
 
-A large group of near copies has a quadratic number of links, of which its class needs few. So a probe first meets
-only the pivot of its list, and then only those members that the links found so far leave in another group.
+A large group of near copies has a quadratic number of links, of which its class needs few. So a text first meets
+the best pivot of its lists, then their other pivots, then all their members, each time leaving out those that the
+links found so far have put in its own group.
 """
 
 from collections.abc import Iterator
@@ -46,10 +47,12 @@ def group_similar(docs: DataFrame, similarity: Similarity = Similarity()) -> Dat
     texts = rows.where("size > 0").select("digest", itself.alias("leader"))
     with temporary_tables(docs.sparkSession) as stage:
         join = _Join.of(docs, rows, similarity, stage)
-        links = join.verified(join.probes.select("node", F.col("pivot").alias("other")))
+        links = join.verified(join.probes.groupBy("node").agg(F.min("pivot").alias("other")))
         members = join.components(links)
-        if not (more_links := join.verified(join.candidates_between(members))).isEmpty():
-            members = join.components(links.union(more_links))
+        for candidates in (join.pivots_between, join.candidates_between):
+            if not (more_links := join.verified(candidates(members))).isEmpty():
+                links = links.union(more_links)
+                members = join.components(links)
         leaders = members.groupBy("component").agg(F.min(itself).alias("leader"))
         claims = texts.union(salted_join(members, leaders, ["component"]).select("digest", "leader"))
         led = claims.groupBy("digest").agg(F.min("leader").alias("leader"), F.count("*").alias("claims"))
@@ -111,12 +114,18 @@ class _Join:
         nodes = self.sets.drop("text").withColumn("id", F.col("node"))
         return checkpointed(with_components(nodes, links.select("node", "other")).withColumnRenamed("id", "node"))
 
+    def pivots_between(self, components: DataFrame) -> DataFrame:
+        """Each probing `node` with those pivots of its lists, as `other`, that lie in another component."""
+        known = broadcast_if_small(components.select("node", "component"))
+        met = self.probes.join(known, "node").join(known.toDF("pivot", "other_component"), "pivot")
+        return met.where("component != other_component").selectExpr("node", "pivot AS other")
+
     def candidates_between(self, components: DataFrame) -> DataFrame:
         """Each probing `node` with every `other` in its lists that is no larger and lies in another component.
 
         A probe meets a list's components before their members, so pairs inside a component are never formed. It
         passes over a whole component if sizes, shared shingles or the bits common to its sketches rule out a link.
-        Both inputs of these joins are plain tables, which lets adaptive execution split a hot list.
+        Neither input of these joins is an aggregate, which lets adaptive execution split a hot list.
         """
         entries = self.index.withColumn("probes", F.lit(False)).union(self.probes.select("list", "node", F.lit(True)))
         labelled = entries.join(broadcast_if_small(components.select("node", "component")), "node")
@@ -128,8 +137,8 @@ class _Join:
         members = entries.where("NOT probes").drop("probes")
         members = members.select("list", *[F.col(name).alias(f"other_{name}") for name in described.columns])
         best_case = [F.min("other_size").alias("other_size"), F.max("other_shared").alias("other_shared")]
-        for word in _SKETCH:
-            best_case += [F.bit_and(f"other_{word}").alias(f"all_{word}"), F.bit_or(f"other_{word}").alias(f"any_{word}")]
+        best_case += [F.bit_and(f"other_{word}").alias(f"all_{word}") for word in _SKETCH]
+        best_case += [F.bit_or(f"other_{word}").alias(f"any_{word}") for word in _SKETCH]
         groups = checkpointed(members.groupBy("list", "other_component").agg(*best_case))
 
         met = entries.where("probes").join(groups, "list").where("component != other_component")
