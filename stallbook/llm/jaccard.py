@@ -17,8 +17,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from stallbook.llm.arrays import records_of
 from stallbook.llm.corpus import identity, ids_and_texts, matching, text_digest
 from stallbook.llm.lookups import KeyFilter
+from stallbook.llm.parcels import PARCELS, pack, unpack
 from stallbook.llm.repeats import SHARD_PARCELS, repeated_keys, send_keys
 from stallbook.llm.signatures import SIGNATURES, SKETCH_WORDS, Similarity, allocate
 from stallbook.llm.words import CHUNK_BYTES, chunks
@@ -29,6 +31,7 @@ from stallbook.session import checkpointed
 from stallbook.sources.staging import Stage, staged, temporary_tables
 
 _SIGNATURES_AT_ONCE = 100_000
+_TALLY = np.dtype([("owner", "i8"), ("shared", "u4")])
 _SKETCH = [f"sketch_{word}" for word in range(SKETCH_WORDS)]
 
 
@@ -192,12 +195,17 @@ def _hopeful_texts(docs: DataFrame, rows: DataFrame, similarity: Similarity) ->
             hashes, owners = similarity.hashed_sets(chunk["text"])
             yield from send_keys(sieve, hashes, chunk["owner"].to_numpy()[owners])
 
-    def count(found: np.ndarray) -> pa.RecordBatch:
-        return pa.record_batch(list(np.unique(found["owner"], return_counts=True)), ["owner", "shared"])
+    def tally(found: np.ndarray) -> pa.RecordBatch:
+        owners, counts = np.unique(found["owner"], return_counts=True)
+        return pack(records_of(_TALLY, len(owners), owner=owners, shared=counts), owners % sieve.shards)
 
-    parcels = docs.select(_owner(), "text").mapInArrow(send, SHARD_PARCELS)
-    counts = sieve.verdicts(parcels, count, "owner bigint, shared bigint")
-    shared = counts.groupBy("owner").agg(F.sum("shared").alias("shared"))
+    def add_up(parcels: pa.Table) -> pa.Table:
+        tallies = unpack(parcels, _TALLY)
+        owners, owner_of = np.unique(tallies["owner"], return_inverse=True)
+        return pa.table({"owner": owners, "shared": np.bincount(owner_of, tallies["shared"]).astype(np.int64)})
+
+    sent = docs.select(_owner(), "text").mapInArrow(send, SHARD_PARCELS)
+    shared = sieve.verdicts(sent, tally, PARCELS).groupBy("target").applyInArrow(add_up, "owner bigint, shared bigint")
     texts = rows.groupBy("owner", "digest", "size").agg(F.min("doc_id").alias("doc_id")).join(shared, "owner")
     texts = texts.withColumn("shared", F.least("shared", "size")).drop("owner")
     return texts.where(similarity.reached(F.col("shared"), F.col("size"), F.col("shared")))
