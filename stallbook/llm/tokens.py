@@ -1,13 +1,20 @@
-"""Turning documents into pieces of token ids with a Hugging Face tokenizer file."""
+"""Turning documents into pieces of token ids with a Hugging Face tokenizer file.
+
+Any such file works. A plain byte-level one is applied to each different word only once, and through tiktoken, which
+gives the same ids several times faster.
+"""
 
 import json
-import os
+import re
 import string
-from collections.abc import Iterator
+from array import array
+from collections.abc import Callable, Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -19,7 +26,10 @@ PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 
 # Fragments that repeat within this much text are tokenized once.
 _SHARED_BYTES = 32 * CHUNK_BYTES
-_ENCODED_BYTES = 1 << 16
+# How byte-level tokenizers split a text before merging.
+_BYTE_LEVEL_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+Encoder = Callable[[str], list[int]]
 
 # What a byte says about its character. U+0085, U+00A0, U+1680, U+2000 to U+205F and U+3000 hold all white space
 # beyond ASCII, so only the bytes C2, E1, E2 and E3 can begin any.
@@ -40,32 +50,54 @@ def tokenize_into_pieces(docs: DataFrame, tokenizer_file: str, max_tokens: int,
     is one piece with just `end_id`. Repeated rows and rows without an id have pieces like any other.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    by_words = _keeps_words_apart(json.loads(definition))
-    shipped = docs.sparkSession.sparkContext.broadcast(definition)
+    parsed = json.loads(definition)
+    by_words = _keeps_words_apart(parsed)
+    ranks = by_words and _as_ranks(parsed)
+    build = partial(_rank_encoder, *ranks) if ranks else partial(_general_encoder, definition)
 
     def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = None
+        encode = None
         for batch in chunks(batches, _SHARED_BYTES):
-            tokenizer = tokenizer or _whole_text_tokenizer(shipped.value)
+            encode = encode or build()
             parts = list(chunks([batch]))
             fragments, firsts = zip(*(_fragments(part["text"], by_words) for part in parts))
             coded = pa.concat_arrays(fragments).dictionary_encode()
-            known = _encoded(tokenizer, coded.dictionary)
+            known, places = _encoded(encode, coded.dictionary)
             for part, own, start in zip(parts, firsts, offsets_of([len(found) for found in fragments])):
-                lists = known.take(coded.indices.slice(start, own[-1]))
-                offsets = lists.offsets.to_numpy()[own]
-                ids = np.insert(lists.values.to_numpy(), offsets[1:], end_id)
+                used = coded.indices.slice(start, own[-1]).to_numpy()
+                lengths = places[1:].take(used) - (starts := places.take(used))
+                offsets = offsets_of(lengths)[own]
+                ids = np.insert(known.take(ranges(starts, lengths)), offsets[1:], end_id)
                 yield _pieces(part["doc_id"], ids, np.diff(offsets) + 1, max_tokens)
 
     return ids_and_texts(docs).mapInArrow(tokenize, PIECES)
 
 
-def _whole_text_tokenizer(definition: str) -> Tokenizer:
+def _general_encoder(definition: str) -> Encoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return tokenizer
+    return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _rank_encoder(ranks: dict[bytes, int], added: dict[str, int]) -> Encoder:
+    encoding = tiktoken.Encoding("ranks", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens=added)
+    plain, has_added = encoding.encode_ordinary, re.compile("|".join(map(re.escape, added)) or "(?!)").search
+    return lambda text: encoding.encode(text, allowed_special="all") if has_added(text) else plain(text)
+
+
+def _as_ranks(definition: dict) -> tuple[dict[bytes, int], dict[str, int]] | None:
+    """A byte-level vocabulary and its added tokens in tiktoken's form, if its ids follow the order of its merges."""
+    vocabulary, merges = definition["model"]["vocab"], definition["model"].get("merges") or []
+    merged = [vocabulary.get("".join(merge).replace(" ", "")) for merge in merges]
+    added = {token["content"]: token["id"] for token in definition.get("added_tokens") or []}
+    if not merged or merged != list(range(256, len(vocabulary.keys() - added.keys()))):
+        return None
+    # Byte-level files write a visible Latin-1 byte as itself, and the other bytes in turn from U+0100.
+    hidden = [code for code in range(256) if code == ord(" ") or not chr(code).isprintable()]
+    to_bytes = dict(enumerate(hidden, 0x100))
+    tokens = vocabulary.keys() - added.keys()
+    return {token.translate(to_bytes).encode("latin-1"): vocabulary[token] for token in tokens}, added
 
 
 def _keeps_words_apart(definition: dict) -> bool:
@@ -101,13 +133,13 @@ def _fragments(texts: pa.Array, by_words: bool) -> tuple[pa.Array, np.ndarray]:
     return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers), np.searchsorted(bounds, offsets)
 
 
-def _encoded(tokenizer: Tokenizer, fragments: pa.Array) -> pa.LargeListArray:
-    kind = pa.large_list(pa.uint32())
-    parts = [pa.array([], kind)]
-    for part in chunks([pa.record_batch({"text": fragments})], _ENCODED_BYTES):
-        encodings = tokenizer.encode_batch_fast(decoded(part["text"]), add_special_tokens=False)
-        parts.append(pa.array([encoding.ids for encoding in encodings], kind))
-    return pa.concat_arrays(parts)
+def _encoded(encode: Encoder, fragments: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all fragments in a row, and the offsets of the fragments in them."""
+    ids, offsets = array("I"), array("q", [0])
+    for text in decoded(fragments):
+        ids.fromlist(encode(text))
+        offsets.append(len(ids))
+    return np.asarray(ids), np.asarray(offsets)
 
 
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, max_tokens: int) -> pa.RecordBatch:
