@@ -2,23 +2,23 @@
 
 The features of a position are the one and two words before it, and the second and third word before it on their
 own (skips). They are hashed into one table of weights (Mikolov et al., "Strategies for training large scale neural
-network language models", 2011). A word is predicted as a class, a subclass and a slot, each by a small softmax
+network language models", 2011). A word is predicted as a class, its subclasses and a slot, each by a small softmax
 (Goodman, "Classes for fast maximum entropy training", 2001). Frequent words have a slot of their own; the others
 share slots by hash, in proportion to their counts. With all weights zero, this is the unigram model.
 """
 
-from collections.abc import Iterable, Iterator
+import heapq
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 
-from stallbook.llm.arrays import mix, ranges
+from stallbook.llm.arrays import mix, offsets_of, ranges
 from stallbook.llm.words import Words, gram_hashes
 
 BRANCHES = 16
-LEVELS = 3
-SLOTS = BRANCHES**LEVELS
+SLOTS = BRANCHES**3
 # Each feature: how many words it has, and how far before the predicted word they end.
 FEATURES = ((1, 1), (2, 1), (1, 2), (1, 3))
 
@@ -26,23 +26,31 @@ FEATURES = ((1, 1), (2, 1), (1, 2), (1, 3))
 PRIOR_PRECISION = 10.0
 CURVATURE = 0.25
 
-_BATCH_TOKENS = 1024
+_BATCH_CHOICES = 2048
 _ROW = np.dtype((np.void, 4 * BRANCHES))
-_FIRST_NODES = np.array([(BRANCHES**level - 1) // (BRANCHES - 1) for level in range(LEVELS)])
+# Scoring reads rows at random, so it uses 16-bit weights in these units, which fit the processor's cache better.
+_UNITS_PER_NAT = 1024
 
 
 class Classes:
-    """The tree of classes over a vocabulary, with the unigram probability of each branch."""
+    """A Huffman tree of classes over the slots, so that the more frequent a word, the fewer choices lead to it."""
 
     def __init__(self, frequent: np.ndarray, masses: np.ndarray):
         """`frequent` has the hashes of the words that own the first slots; `masses`, the weight of every slot."""
         self.frequent = pd.Index(frequent)
         self.log_masses = np.log(masses)
-        below = BRANCHES ** np.arange(LEVELS - 1, -1, -1)
-        branches = np.vstack([masses.reshape(-1, BRANCHES, size).sum(axis=2) for size in below])
-        self.priors = np.log(branches / branches.sum(axis=1, keepdims=True)).astype(np.float32)
-        parents, self.turns = np.divmod(np.arange(SLOTS)[:, None] // below, BRANCHES)
-        self.nodes = _FIRST_NODES + parents
+        trees, paths, branches = sorted((mass, [slot]) for slot, mass in enumerate(masses)), [[] for _ in masses], []
+        while len(trees) > 1:
+            weights, members = zip(*(heapq.heappop(trees) for _ in range(BRANCHES)))
+            for turn, slots in enumerate(members):
+                for slot in slots:
+                    paths[slot].append(BRANCHES * len(branches) + turn)
+            branches.append(np.divide(weights, sum(weights)))
+            heapq.heappush(trees, (sum(weights), [slot for slots in members for slot in slots]))
+        self.priors = np.log(branches).astype(np.float32)
+        self.depths = np.array([len(path) for path in paths])
+        self.path_starts = offsets_of(self.depths)
+        self.nodes, self.turns = np.divmod(np.concatenate(paths), BRANCHES)
 
     def slots(self, tokens: np.ndarray) -> np.ndarray:
         """The slot of each word hash."""
@@ -59,7 +67,7 @@ class MaxEnt:
     weights: np.ndarray
 
     def copy(self) -> "MaxEnt":
-        """A task's own copy. Rows are read at random, so each is made to fill exactly one cache line."""
+        """A copy for a task to train. Rows are read at random, so each is made to fill exactly one cache line."""
         space = np.empty(self.weights.size + BRANCHES, np.float32)
         skipped = -space.ctypes.data % _ROW.itemsize // space.itemsize
         weights = space[skipped : skipped + self.weights.size].reshape(self.weights.shape)
@@ -68,12 +76,17 @@ class MaxEnt:
 
     def log_probabilities(self, words: Words) -> np.ndarray:
         """For each word and each end of a text, the natural log of its probability per unit of its slot's mass."""
-        parts = [np.empty(0)]
-        for slots, rows in self._batches(words):
-            odds, totals, taken = self._softmax(slots, (self.weights.take(feature, axis=0) for feature in rows))
-            branches = np.log(odds.take(taken) / totals, dtype=float)
-            parts.append(np.einsum("ij->i", branches.reshape(-1, LEVELS)) - self.classes.log_masses[slots])
-        return np.concatenate(parts)
+        slots, batches = self._choices(words)
+        limit = np.iinfo(np.int16).max // len(FEATURES)
+        rounded = (self.weights * _UNITS_PER_NAT).clip(-limit, limit).astype(np.int16)
+        chances = []
+        for nodes, turns, rows in batches:
+            logits = sum(rounded.take(feature, axis=0) for feature in rows).astype(np.float32)
+            logits *= 1 / _UNITS_PER_NAT
+            odds, totals, taken = self._softmax(nodes, turns, logits)
+            chances.append(odds.take(taken) / totals)
+        paths = offsets_of(self.classes.depths[slots])[:-1]
+        return np.add.reduceat(np.log(np.concatenate(chances)), paths) - self.classes.log_masses[slots]
 
     def learn(self, words: Words, seen: np.ndarray) -> None:
         """Take gradient steps on the log-likelihood of some texts. `seen` counts the updates of each row.
@@ -82,39 +95,41 @@ class MaxEnt:
         that repeats one word throughout cannot make a step too long.
         """
         whole_rows = self.weights.view(_ROW)[:, 0]
-        for slots, rows in self._batches(words):
+        for nodes, turns, rows in self._choices(words)[1]:
             current = [self.weights.take(feature, axis=0) for feature in rows]
-            errors, totals, taken = self._softmax(slots, current)
+            errors, totals, taken = self._softmax(nodes, turns, sum(current[1:], current[0]))
             errors.reshape(-1)[taken] -= totals
             for feature, weights in zip(rows, current):
                 seen[feature] = times = seen.take(feature) + 1
                 weights -= np.einsum("ij,i->ij", errors, 1 / (precision(times) * totals))
                 whole_rows.put(feature, weights.view(_ROW))
 
-    def _softmax(self, slots: np.ndarray, weights: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Per choice on the way to each slot: the odds of the branches, their sum, and where the right one is."""
-        logits = self.classes.priors.take(self.classes.nodes.take(slots, axis=0).reshape(-1), axis=0)
-        for feature in weights:
-            logits += feature
+    def _softmax(self, nodes: np.ndarray, turns: np.ndarray, logits: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Per choice, from its features' summed weights: the branches' odds, their sum, and where the right one is."""
+        logits += self.classes.priors.take(nodes, axis=0)
         odds = np.exp(logits, out=logits)
-        taken = BRANCHES * np.arange(len(odds)) + self.classes.turns.take(slots, axis=0).reshape(-1)
-        return odds, np.einsum("ij->i", odds), taken
+        return odds, np.einsum("ij->i", odds), np.arange(0, odds.size, BRANCHES) + turns
 
-    def _batches(self, words: Words) -> Iterator[tuple[np.ndarray, list[np.ndarray]]]:
-        """The slots of some tokens, and per feature the row of weights for each choice on the way to them."""
-        history = max(width + gap - 1 for width, gap in FEATURES)
+    def _choices(self, words: Words) -> tuple[np.ndarray, Iterator[tuple]]:
+        """The slot of each token, and batches of the choices that lead there: node, turn, and each feature's row."""
+        classes, history = self.classes, max(width + gap - 1 for width, gap in FEATURES)
         tokens, offsets = words.padded(history, 1)
         positions = ranges(offsets[:-1] + history, words.counts + 1)
+        slots = classes.slots(tokens[positions])
+        depths = classes.depths[slots]
+        steps, contexts = ranges(classes.path_starts[slots], depths), np.repeat(positions - history, depths)
         grams = {width: gram_hashes(tokens, width).view(np.int64) for width in {width for width, _ in FEATURES}}
-        shifts = [mix((self.classes.nodes << 8 | gap).view(np.uint64)).view(np.int64) for _, gap in FEATURES]
-        all_slots = self.classes.slots(tokens[positions])
-        for first in range(0, len(positions), _BATCH_TOKENS):
-            at, slots = positions[first : first + _BATCH_TOKENS], all_slots[first : first + _BATCH_TOKENS]
-            hashes = [
-                np.repeat(grams[width][at - gap], LEVELS) + shift.take(slots, axis=0).reshape(-1)
-                for (width, gap), shift in zip(FEATURES, shifts)
-            ]
-            yield slots, [feature & (len(self.weights) - 1) for feature in hashes]
+        features = [
+            (grams[width][history - gap :], mix((classes.nodes << 8 | gap).view(np.uint64)).view(np.int64))
+            for width, gap in FEATURES
+        ]
+
+        def batch(first: int) -> tuple:
+            step, at = steps[first : first + _BATCH_CHOICES], contexts[first : first + _BATCH_CHOICES]
+            rows = [(hashes.take(at) + shifts.take(step)) & (len(self.weights) - 1) for hashes, shifts in features]
+            return classes.nodes.take(step), classes.turns.take(step), rows
+
+        return slots, map(batch, range(0, len(steps), _BATCH_CHOICES))
 
 
 def precision(seen: np.ndarray) -> np.ndarray:
