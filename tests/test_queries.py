@@ -80,7 +80,8 @@ def test_released_records_are_the_rejected_ones_with_mended_counts(spark, data_d
     fates = run_sql(data_dir, f"{imports_sql.RECORD_FATES} ORDER BY received_at, file_id, row_no").to_pylist()
     stored = run_sql(data_dir, imports_sql.LISTINGS_AFTER_IMPORT).to_pylist()
     taken, last_id = {(row["market_item_id"], row["sku"]) for row in stored}, max([0, *(row["id"] for row in stored)])
-    released = {(row["file_id"], row["row_no"]): row for row in release_quarantine(spark, data_dir).toArrow().to_pylist()}
+    rows = release_quarantine(spark, data_dir).toArrow().to_pylist()
+    released = {(row["file_id"], row["row_no"]): row for row in rows}
     for before in (row for row in fates if row["fate"] == "rejected"):
         after, key = released.pop((before["file_id"], before["row_no"])), (before["market_item_id"], before["sku"])
         changed = {name for name in LISTING_VALUES if before[name] != after[name]}
