@@ -1,24 +1,25 @@
 """A maximum-entropy language model with hashed features and a class-factored softmax.
 
 The features of a position are the one and two words before it, and the second and third word before it on their
-own (skips). They are hashed into one table of weights (Mikolov et al., "Strategies for training large scale neural
+own (skips). They are hashed into tables of weights (Mikolov et al., "Strategies for training large scale neural
 network language models", 2011). A word is predicted as a class, its subclasses and a slot, each by a small softmax
-(Goodman, "Classes for fast maximum entropy training", 2001). Frequent words have a slot of their own; the others
-share slots by hash, in proportion to their counts. With all weights zero, this is the unigram model.
+(Goodman, "Classes for fast maximum entropy training", 2001). Frequent words have a slot of their own. Below every
+other slot, further softmaxes with the same features lead to a leaf for each of its words. With all weights zero, this
+is the unigram model.
 """
 
 import heapq
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
 
-from stallbook.llm.arrays import mix, offsets_of, ranges
+from stallbook.llm.arrays import mix, offsets_of, over_runs, owners_of, ranges, run_heads, stable_order
 from stallbook.llm.words import Words, gram_hashes
 
 BRANCHES = 16
-SLOTS = BRANCHES**3
+MIN_SLOTS = BRANCHES**3
 # Each feature: how many words it has, and how far before the predicted word they end.
 FEATURES = ((1, 1), (2, 1), (1, 2), (1, 3))
 
@@ -28,10 +29,77 @@ CURVATURE = 0.25
 
 _BATCH_CHOICES = 2048
 _ROW = np.dtype((np.void, 4 * BRANCHES))
-# Scoring reads rows at random, so it uses 16-bit weights in these units, which fit the processor's cache better.
+# Weights are stored, sent and read for scoring as 16-bit integers in these units.
 _UNITS_PER_NAT = 1024
 
 
+@dataclass(frozen=True)
+class Choices:
+    """Turns at the nodes of a tree, each with the token that it leads to, and `rows[feature]` in a table of weights."""
+
+    priors: np.ndarray
+    tokens: np.ndarray
+    nodes: np.ndarray
+    turns: np.ndarray
+    rows: np.ndarray
+
+    @classmethod
+    def of(cls, priors: np.ndarray, tokens: np.ndarray, edges: np.ndarray, hashes: np.ndarray, size: int) -> "Choices":
+        """An edge is `BRANCHES * node + turn`. The features' `hashes` go to a table of `size` rows, a power of two."""
+        nodes, turns = np.divmod(edges, BRANCHES)
+        rows = hashes.take(tokens, axis=1) + mix(nodes.view(np.uint64))
+        rows &= np.uint64(size - 1)
+        return cls(priors, tokens, nodes, turns, rows.view(np.int64))
+
+    def used_rows(self) -> np.ndarray:
+        """The different rows, in order."""
+        rows = np.sort(self.rows, axis=None)
+        return rows[run_heads(rows)]
+
+    def compacted(self) -> tuple[np.ndarray, "Choices"]:
+        """The `used_rows`, and the same choices for a table of just those."""
+        rows = self.rows.reshape(-1)
+        order = stable_order(rows) if rows.max() < 1 << 31 else np.argsort(rows)
+        ordered, places = rows.take(order), np.empty_like(rows)
+        heads = run_heads(ordered)
+        places[order] = np.cumsum(heads) - 1
+        return ordered[heads], replace(self, rows=places.reshape(self.rows.shape))
+
+    def log_gains(self, rounded: np.ndarray, tokens: int) -> np.ndarray:
+        """Per token, the natural log of the factor by which these weights raise its probability above the prior's."""
+        gains = np.empty(len(self.nodes))
+        for batch in self._batches():
+            logits = from_units(sum(rounded.take(feature, axis=0) for feature in self.rows[:, batch]))
+            odds, totals, taken = self._softmax(batch, logits)
+            gains[batch] = np.log(odds.take(taken) / totals)
+        return np.bincount(self.tokens, gains - self.priors[self.nodes, self.turns], tokens)
+
+    def learn(self, weights: np.ndarray, seen: np.ndarray) -> None:
+        """Take gradient steps on the log-likelihood. `seen` counts the updates of each row.
+
+        Where one batch updates a row twice, the later write wins, as in lock-free gradient descent. So even a text
+        that repeats one word throughout cannot make a step too long.
+        """
+        whole_rows = weights.view(_ROW)[:, 0]
+        for batch in self._batches():
+            current = [weights.take(feature, axis=0) for feature in self.rows[:, batch]]
+            errors, totals, taken = self._softmax(batch, sum(current[1:], current[0]))
+            errors.reshape(-1)[taken] -= totals
+            for feature, own in zip(self.rows[:, batch], current):
+                seen[feature] = times = seen.take(feature) + 1
+                own -= np.einsum("ij,i->ij", errors, 1 / (precision(times) * totals))
+                whole_rows.put(feature, own.view(_ROW))
+
+    def _batches(self) -> Iterator[slice]:
+        return (slice(first, first + _BATCH_CHOICES) for first in range(0, len(self.nodes), _BATCH_CHOICES))
+
+    def _softmax(self, batch: slice, logits: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Per choice, from its features' summed weights: the branches' odds, their sum, and where the right one is."""
+        logits += self.priors.take(self.nodes[batch], axis=0)
+        odds = np.exp(logits, out=logits)
+        return odds, np.einsum("ij->i", odds), np.arange(0, odds.size, BRANCHES) + self.turns[batch]
+
+
 class Classes:
     """A Huffman tree of classes over the slots, so that the more frequent a word, the fewer choices lead to it."""
 
@@ -50,86 +118,80 @@ class Classes:
         self.priors = np.log(branches).astype(np.float32)
         self.depths = np.array([len(path) for path in paths])
         self.path_starts = offsets_of(self.depths)
-        self.nodes, self.turns = np.divmod(np.concatenate(paths), BRANCHES)
+        self.edges = np.concatenate(paths)
 
     def slots(self, tokens: np.ndarray) -> np.ndarray:
         """The slot of each word hash."""
         keys = tokens.view(np.int64)
         own = self.frequent.get_indexer(keys)
-        return np.where(own >= 0, own, len(self.frequent) + keys % (SLOTS - len(self.frequent)))
-
-
-@dataclass(frozen=True)
-class MaxEnt:
-    """The classes, and `weights` with a power of two of rows, one column per branch."""
-
-    classes: Classes
-    weights: np.ndarray
-
-    def copy(self) -> "MaxEnt":
-        """A copy for a task to train. Rows are read at random, so each is made to fill exactly one cache line."""
-        space = np.empty(self.weights.size + BRANCHES, np.float32)
-        skipped = -space.ctypes.data % _ROW.itemsize // space.itemsize
-        weights = space[skipped : skipped + self.weights.size].reshape(self.weights.shape)
-        weights[:] = self.weights
-        return MaxEnt(self.classes, weights)
-
-    def log_probabilities(self, words: Words) -> np.ndarray:
-        """For each word and each end of a text, the natural log of its probability per unit of its slot's mass."""
-        slots, batches = self._choices(words)
-        limit = np.iinfo(np.int16).max // len(FEATURES)
-        rounded = (self.weights * _UNITS_PER_NAT).clip(-limit, limit).astype(np.int16)
-        chances = []
-        for nodes, turns, rows in batches:
-            logits = sum(rounded.take(feature, axis=0) for feature in rows).astype(np.float32)
-            logits *= 1 / _UNITS_PER_NAT
-            odds, totals, taken = self._softmax(nodes, turns, logits)
-            chances.append(odds.take(taken) / totals)
-        paths = offsets_of(self.classes.depths[slots])[:-1]
-        return np.add.reduceat(np.log(np.concatenate(chances)), paths) - self.classes.log_masses[slots]
-
-    def learn(self, words: Words, seen: np.ndarray) -> None:
-        """Take gradient steps on the log-likelihood of some texts. `seen` counts the updates of each row.
-
-        Where one batch updates a row twice, the later write wins, as in lock-free gradient descent. So even a text
-        that repeats one word throughout cannot make a step too long.
-        """
-        whole_rows = self.weights.view(_ROW)[:, 0]
-        for nodes, turns, rows in self._choices(words)[1]:
-            current = [self.weights.take(feature, axis=0) for feature in rows]
-            errors, totals, taken = self._softmax(nodes, turns, sum(current[1:], current[0]))
-            errors.reshape(-1)[taken] -= totals
-            for feature, weights in zip(rows, current):
-                seen[feature] = times = seen.take(feature) + 1
-                weights -= np.einsum("ij,i->ij", errors, 1 / (precision(times) * totals))
-                whole_rows.put(feature, weights.view(_ROW))
-
-    def _softmax(self, nodes: np.ndarray, turns: np.ndarray, logits: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Per choice, from its features' summed weights: the branches' odds, their sum, and where the right one is."""
-        logits += self.classes.priors.take(nodes, axis=0)
-        odds = np.exp(logits, out=logits)
-        return odds, np.einsum("ij->i", odds), np.arange(0, odds.size, BRANCHES) + turns
-
-    def _choices(self, words: Words) -> tuple[np.ndarray, Iterator[tuple]]:
-        """The slot of each token, and batches of the choices that lead there: node, turn, and each feature's row."""
-        classes, history = self.classes, max(width + gap - 1 for width, gap in FEATURES)
-        tokens, offsets = words.padded(history, 1)
-        positions = ranges(offsets[:-1] + history, words.counts + 1)
-        slots = classes.slots(tokens[positions])
-        depths = classes.depths[slots]
-        steps, contexts = ranges(classes.path_starts[slots], depths), np.repeat(positions - history, depths)
-        grams = {width: gram_hashes(tokens, width).view(np.int64) for width in {width for width, _ in FEATURES}}
-        features = [
-            (grams[width][history - gap :], mix((classes.nodes << 8 | gap).view(np.uint64)).view(np.int64))
-            for width, gap in FEATURES
-        ]
-
-        def batch(first: int) -> tuple:
-            step, at = steps[first : first + _BATCH_CHOICES], contexts[first : first + _BATCH_CHOICES]
-            rows = [(hashes.take(at) + shifts.take(step)) & (len(self.weights) - 1) for hashes, shifts in features]
-            return classes.nodes.take(step), classes.turns.take(step), rows
-
-        return slots, map(batch, range(0, len(steps), _BATCH_CHOICES))
+        return np.where(own >= 0, own, len(self.frequent) + keys % (len(self.depths) - len(self.frequent)))
+
+    def choices(self, tokens: np.ndarray, hashes: np.ndarray, size: int) -> Choices:
+        """The way from the root to the slot of each token."""
+        slots = self.slots(tokens)
+        edges = self.edges[ranges(self.path_starts[slots], self.depths[slots])]
+        return Choices.of(self.priors, owners_of(self.depths[slots]), edges, hashes, size)
+
+
+class Leaves:
+    """A tree below each of some shared slots, with a leaf for every word in it and one for unknown words."""
+
+    def __init__(self, classes: Classes, words: np.ndarray, counts: np.ndarray):
+        """`words` has the hashes of all training words of these slots, and `counts` how often each occurs."""
+        slots = classes.slots(words)
+        self.classes, self.words, self.slots = classes, pd.Index(words), pd.Index(np.unique(slots))
+        slots, masses = np.append(slots, self.slots), np.append(counts + 1, np.ones(len(self.slots)))
+        members = np.lexsort((-masses, slots))
+        # Per level from the leaves up: the edge that leads to each member, and the number of the first node above.
+        self.levels, priors, first = [], [], 0
+        while len(slots) > len(self.slots):
+            slots, masses, places = slots[members], masses[members], np.arange(len(slots))
+            turns = (places - over_runs(np.minimum, places, run_heads(slots))) % BRANCHES
+            nodes = np.cumsum(turns == 0) - 1
+            totals, edges = np.bincount(nodes, masses), np.empty_like(places)
+            edges[members] = BRANCHES * nodes + turns
+            self.levels.append((edges, first))
+            priors.append(np.full((len(totals), BRANCHES), -np.inf, np.float32))
+            priors[-1][nodes, turns] = np.log(masses / totals[nodes])
+            slots, masses, members, first = slots[turns == 0], totals, np.arange(len(totals)), first + len(totals)
+        self.priors = np.concatenate(priors)
+
+    def choices(self, tokens: np.ndarray, hashes: np.ndarray, size: int) -> Choices:
+        """The way from its slot to the leaf of each token. A slot without training words leaves no choice."""
+        slots, own = self.slots.get_indexer(self.classes.slots(tokens)), self.words.get_indexer(tokens)
+        placed, path = np.flatnonzero(slots >= 0), []
+        members = np.where(own >= 0, own, len(self.words) + slots)[placed]
+        for edges, first in self.levels:
+            path.append(edges[members] + BRANCHES * first)
+            members = edges[members] // BRANCHES
+        return Choices.of(self.priors, np.repeat(placed, len(path)), np.stack(path, 1).reshape(-1), hashes, size)
+
+
+def tokens_in_context(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of each word and each end of a text, and `hashes[feature]` of what comes before it."""
+    history = max(width + gap - 1 for width, gap in FEATURES)
+    tokens, offsets = words.padded(history, 1)
+    positions = ranges(offsets[:-1] + history, words.counts + 1)
+    grams = {width: gram_hashes(tokens, width) for width in {width for width, _ in FEATURES}}
+    hashes = [mix(grams[width][positions - gap] + np.uint64(gap)) for width, gap in FEATURES]
+    return tokens[positions], np.stack(hashes)
+
+
+def table_rows(choices: float, min_bits: int) -> int:
+    """A power of two of rows, so many that the updates of an average row weigh no more than its prior."""
+    return 1 << max(min_bits, int(choices * len(FEATURES) * CURVATURE / PRIOR_PRECISION).bit_length())
+
+
+def to_units(weights: np.ndarray) -> np.ndarray:
+    """Weights as flat 16-bit integers, which stay in range when those of all features are added."""
+    limit = np.iinfo(np.int16).max // len(FEATURES)
+    scaled = weights.reshape(-1) * np.float32(_UNITS_PER_NAT)
+    return np.rint(scaled, out=scaled).clip(-limit, limit, out=scaled).astype(np.int16)
+
+
+def from_units(rounded: np.ndarray) -> np.ndarray:
+    """The rows of weights that `to_units` rounded."""
+    return rounded.reshape(-1, BRANCHES) * np.float32(1 / _UNITS_PER_NAT)
 
 
 def precision(seen: np.ndarray) -> np.ndarray:

@@ -1,9 +1,14 @@
 """Training the maximum-entropy language model on a corpus, and scoring documents with it.
 
-The vocabulary is an exact table of any size, and is joined. The weights have a fixed size, and are broadcast. In an
-epoch every task takes gradient steps through its own documents, and Spark sums the tasks' updates, each weighted by
-how often the task saw the feature (McDonald et al., "Distributed training strategies for the structured
-perceptron", 2010). So evidence on rare features adds up, and estimates of frequent ones are averaged.
+The vocabulary and the weights grow with the corpus, and are sharded and joined. Only the tree of classes is broadcast.
+
+The weights of the classes are sharded by row. In an epoch every task takes gradient steps through its own documents,
+holding the rows of one block of text at a time. The shards sum the tasks' updates, each weighted by how often the task
+saw the feature (McDonald et al., "Distributed training strategies for the structured perceptron", 2010). So evidence
+on rare features adds up, and estimates of frequent ones are averaged.
+
+The weights below the shared slots are sharded by slot, and tokens travel there with the hashes of their features.
+Frequent words have slots of their own, so none of these shards is hot. They have the negative numbers as targets.
 """
 
 import math
@@ -13,20 +18,63 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from stallbook.llm.arrays import owners_of
+from stallbook.llm.arrays import owners_of, run_heads, stable_order
 from stallbook.llm.corpus import ids_and_texts, text_or_empty
 from stallbook.llm.lookups import WeightSums, finish_sums
-from stallbook.llm.maxent import BRANCHES, SLOTS, Classes, MaxEnt, precision
+from stallbook.llm.maxent import (
+    BRANCHES,
+    FEATURES,
+    MIN_SLOTS,
+    Classes,
+    Leaves,
+    from_units,
+    precision,
+    table_rows,
+    to_units,
+    tokens_in_context,
+)
+from stallbook.llm.messages import MESSAGES, OWN, Inbox, Inboxes, delivered, map_inboxes, message, part
 from stallbook.llm.words import Words, chunks
 from stallbook.sources.staging import staged
 
 HASH_BITS = 17
+BLOCK_BYTES = 2 << 20
+ROWS_PER_SHARD = 1 << 18
+TOKENS_PER_SHARD = 1 << 20
 
 _CHUNKS_PER_COUNT = 32
 
+Batches = Iterator[pa.RecordBatch]
+
+
+@dataclass(frozen=True)
+class Layout:
+    """The broadcast `classes`, the `rows` of their weights, the number of leaf shards, and a table's least size."""
+
+    classes: Broadcast
+    rows: int
+    rows_per_shard: int
+    leaf_shards: int
+    hash_bits: int
+
+    def by_row(self, rows: np.ndarray) -> Iterator[tuple[int, slice, np.ndarray]]:
+        """For sorted rows: each shard, which of them it holds, and their places in it."""
+        shards, places = np.divmod(rows, self.rows_per_shard)
+        return ((shard, run, places[run].astype(np.int32)) for shard, run in _runs(shards))
+
+    def to_leaves(self, source: int, tokens: np.ndarray, hashes: np.ndarray, **more: np.ndarray) -> Batches:
+        """Messages with the tokens of shared slots. No shard's table needs more than 32 bits of a hash."""
+        slots = self.classes.value.slots(tokens)
+        shared = np.flatnonzero(slots >= len(self.classes.value.frequent))
+        shared = shared[stable_order(slots[shared] % self.leaf_shards)]
+        for shard, run in _runs(slots[shared] % self.leaf_shards):
+            own = {name: array[shared[run]] for name, array in (more | {"tokens": tokens}).items()}
+            yield message(~shard, source, hashes=hashes[:, shared[run]].astype(np.uint32).reshape(-1), **own)
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -35,22 +83,32 @@ class LanguageModel:
     vocabulary: DataFrame
     tokens: int
     distinct: int
-    maxent: MaxEnt
+    layout: Layout
+    shards: DataFrame
 
 
 def train_language_model(docs: DataFrame, epochs: int = 1, hash_bits: int = HASH_BITS) -> LanguageModel:
     """Learn from every token of `docs`: their words, cut at ASCII white space with A-Z lower-cased, and one end each.
 
-    The table of weights has `2 ** hash_bits` rows of 64 bytes. Repeated rows count as often as they occur.
+    Each table of weights has at least `2 ** hash_bits` rows, and more as the counts demand. Repeated rows count as
+    often as they occur.
     """
     texts = docs.select(text_or_empty().alias("text"))
     counted = texts.mapInArrow(_count_tokens, "key bigint, frequency bigint")
     vocabulary = staged(counted.groupBy("key").agg(F.sum("frequency").alias("frequency")))
     tokens, distinct = vocabulary.agg(F.zeroifnull(F.sum("frequency")), F.count("*")).first()
-    model = MaxEnt(_classes(vocabulary), np.zeros((1 << hash_bits, BRANCHES), np.float32))
-    for _ in range(epochs):
-        model = _after_epoch(model, texts)
-    return LanguageModel(vocabulary, tokens, distinct, model)
+    leaf_shards = tokens // TOKENS_PER_SHARD + 1
+    classes = _classes(vocabulary, max(MIN_SLOTS, math.isqrt(distinct), 2 * leaf_shards))
+    rows = table_rows(np.exp(classes.log_masses) @ classes.depths, hash_bits)
+    shared = docs.sparkSession.sparkContext.broadcast(classes)
+    layout = Layout(shared, rows, min(rows, ROWS_PER_SHARD), leaf_shards, hash_bits)
+    blocks = _blocks(texts)
+    shards = blocks.limit(0)
+    for epoch in range(epochs):
+        informed = _with_answers(blocks, layout, shards, leaves=False) if epoch else blocks
+        updates = map_inboxes(informed, lambda inboxes: _updates(layout, inboxes))
+        shards = staged(map_inboxes(delivered(shards.union(updates)), lambda inboxes: _updated(layout, inboxes)))
+    return LanguageModel(vocabulary, tokens, distinct, layout, shards)
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -63,23 +121,26 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     weights = {"known": F.lit(1.0), "log_counts": F.log10(F.col("frequency") + 1)}
     vocabulary = model.vocabulary.withColumns(weights)
     sums = WeightSums(vocabulary, list(weights))
-    maxent = model.maxent
+    layout = model.layout
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
-            words = Words.of(chunk["text"])
-            owners = owners_of(words.counts + 1)
-            log_slots = np.bincount(owners, maxent.log_probabilities(words)) / math.log(10)
-            own = {"doc_id": chunk["doc_id"], "n_tokens": words.counts + 1, "log_slots": log_slots}
-            yield pa.record_batch(own | sums.begin(words.padded(0, 1)[0], owners, len(chunk)))
+    def score(inboxes: Inboxes) -> Batches:
+        for _, inbox in inboxes:
+            block, words, rounded, gains = _opened_block(inbox)
+            (tokens, hashes), owners = tokens_in_context(words), owners_of(words.counts + 1)
+            _, choices = layout.classes.value.choices(tokens, hashes, layout.rows).compacted()
+            gains += np.bincount(owners, choices.log_gains(rounded, len(tokens)))
+            own = {"doc_id": block["doc_id"].values, "n_tokens": words.counts + 1, "gain": gains / math.log(10)}
+            yield pa.record_batch(own | sums.begin(tokens, owners, len(gains)))
 
-    begun = ids_and_texts(docs).mapInArrow(score, f"doc_id bigint, n_tokens bigint, log_slots double, {sums.schema}")
+    informed = _with_answers(_blocks(ids_and_texts(docs)), layout, model.shards, leaves=True)
+    begun = map_inboxes(informed, score, f"doc_id bigint, n_tokens bigint, gain double, {sums.schema}")
+    log_mass = math.log10(np.exp(layout.classes.value.log_masses).sum())
     return finish_sums(sums, begun, vocabulary).select(
         "doc_id",
         "n_tokens",
         F.col("known").cast("bigint").alias("n_known"),
         (F.col("log_counts") - F.col("n_tokens") * math.log10(model.tokens + model.distinct + 1)).alias("base_score"),
-        (F.col("log_counts") + F.col("log_slots")).alias("score"),
+        (F.col("log_counts") - F.col("n_tokens") * log_mass + F.col("gain")).alias("score"),
     )
 
 
@@ -89,11 +150,13 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         yield pa.record_batch(list(np.unique(np.concatenate(parts), return_counts=True)), ["key", "frequency"])
 
 
-def _classes(vocabulary: DataFrame) -> Classes:
+def _classes(vocabulary: DataFrame, slots: int) -> Classes:
     """A word weighs its count plus one, and every shared slot has one more unit for unknown words."""
+    # Rounded up, so that every node of the tree has all its branches.
+    slots += (1 - slots) % (BRANCHES - 1)
     weighed = vocabulary.select("key", (F.col("frequency") + 1).alias("mass"))
-    frequent = weighed.orderBy(F.desc("mass"), "key").take(SLOTS // 2)
-    shared = np.ones(SLOTS - len(frequent))
+    frequent = weighed.orderBy(F.desc("mass"), "key").take(slots // 2)
+    shared = np.ones(slots - len(frequent))
     for slot, mass in weighed.groupBy(F.pmod("key", len(shared))).sum("mass").collect():
         shared[slot] += mass
     for key, mass in frequent:
@@ -102,21 +165,122 @@ def _classes(vocabulary: DataFrame) -> Classes:
     return Classes(keys, np.concatenate([masses, shared]))
 
 
-def _after_epoch(model: MaxEnt, texts: DataFrame) -> MaxEnt:
-    columns = [f"branch_{branch}" for branch in range(BRANCHES)]
-
-    def updates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = model.copy()
-        seen = np.zeros(len(own.weights), np.float32)
-        for chunk in chunks(batches):
-            own.learn(Words.of(chunk["text"]), seen)
-        rows = np.flatnonzero(seen)
-        evidence = (own.weights[rows] - model.weights[rows]).T * precision(seen[rows])
-        yield pa.record_batch([rows, seen[rows], *evidence], ["row", "seen", *columns])
-
-    schema = ", ".join(["row bigint, seen float", *(f"{name} float" for name in columns)])
-    summed = texts.mapInArrow(updates, schema).groupBy("row").sum("seen", *columns).toArrow()
-    rows, seen, *evidence = (column.to_numpy() for column in summed.columns)
-    weights = model.weights.copy()
-    weights[rows] += (evidence / precision(seen)).T
-    return MaxEnt(model.classes, weights)
+def _blocks(docs: DataFrame) -> DataFrame:
+    """The documents in blocks, each a message to a target of its own."""
+    size = BLOCK_BYTES
+
+    def cut(batches: Batches) -> Batches:
+        for chunk in chunks(batches, size):
+            yield message(0, OWN, **dict(zip(chunk.column_names, chunk.columns)))
+
+    return staged(docs.mapInArrow(cut, MESSAGES).withColumn("target", F.monotonically_increasing_id()))
+
+
+def _with_answers(blocks: DataFrame, layout: Layout, shards: DataFrame, leaves: bool) -> DataFrame:
+    """Each block, followed by the weights of the classes that it uses and, with `leaves`, its texts' gains there."""
+
+    def ask(inboxes: Inboxes) -> Batches:
+        for block, inbox in inboxes:
+            words = _opened_block(inbox)[1]
+            tokens, hashes = tokens_in_context(words)
+            used = layout.classes.value.choices(tokens, hashes, layout.rows).used_rows()
+            yield from (message(shard, block, places=places) for shard, _, places in layout.by_row(used))
+            if leaves:
+                yield from layout.to_leaves(block, tokens, hashes, owners=owners_of(words.counts + 1))
+
+    def answer(inboxes: Inboxes) -> Batches:
+        for shard, inbox in inboxes:
+            tree, rounded = None, np.zeros((layout.rows_per_shard, BRANCHES), np.int16)
+            for source, content in inbox:
+                if source == OWN:
+                    rounded = part(content, "weights").reshape(-1, BRANCHES)
+                    if shard < 0:
+                        tree = Leaves(layout.classes.value, part(content, "words"), part(content, "counts"))
+                elif shard >= 0:
+                    yield message(source, shard, weights=rounded.take(part(content, "places"), axis=0).reshape(-1))
+                elif tree:
+                    tokens, owners = part(content, "tokens"), part(content, "owners")
+                    gains = tree.choices(tokens, _hashes(content), len(rounded)).log_gains(rounded, len(tokens))
+                    firsts = np.flatnonzero(run_heads(owners))
+                    yield message(source, shard, owners=owners[firsts], gains=np.add.reduceat(gains, firsts))
+
+    answers = map_inboxes(delivered(shards.union(map_inboxes(blocks, ask))), answer)
+    return delivered(blocks.union(answers))
+
+
+def _opened_block(inbox: Inbox) -> tuple[pa.RecordBatch, Words, np.ndarray | None, np.ndarray]:
+    """A block, its words, the rows of weights that it was sent if any, and each text's gain at the leaves."""
+    _, block = next(inbox)
+    words = Words.of(block["text"].values)
+    weights, gains = [], np.zeros(len(words.counts))
+    for shard, content in inbox:
+        if shard < 0:
+            gains[part(content, "owners")] += part(content, "gains")
+        else:
+            weights.append(part(content, "weights").reshape(-1, BRANCHES))
+    return block, words, np.concatenate(weights) if weights else None, gains
+
+
+def _updates(layout: Layout, inboxes: Inboxes) -> Batches:
+    """Train on a task's blocks. A row stays in the task for as long as each next block uses it too."""
+    held, changes, times = np.empty(0, np.int64), np.empty((0, BRANCHES), np.float32), np.empty(0, np.float32)
+
+    def released(block: int, which: np.ndarray) -> Batches:
+        for shard, run, places in layout.by_row(held[which]):
+            yield message(shard, block, places=places, seen=times[which[run]], changes=to_units(changes[which[run]]))
+
+    block = 0
+    for block, inbox in inboxes:
+        _, words, rounded, _ = _opened_block(inbox)
+        tokens, hashes = tokens_in_context(words)
+        yield from layout.to_leaves(block, tokens, hashes)
+        used, choices = layout.classes.value.choices(tokens, hashes, layout.rows).compacted()
+        places = np.searchsorted(used, held)
+        stays = used.take(places, mode="clip") == held
+        yield from released(block, np.flatnonzero(~stays))
+        weights = np.zeros((len(used), BRANCHES), np.float32) if rounded is None else from_units(rounded)
+        seen = np.zeros(len(used), np.float32)
+        weights[places[stays]] += changes[stays]
+        seen[places[stays]] = times[stays]
+        choices.learn(weights, seen)
+        held, changes, times = used, weights if rounded is None else weights - from_units(rounded), seen
+    yield from released(block, np.arange(len(held)))
+
+
+def _updated(layout: Layout, inboxes: Inboxes) -> Batches:
+    for shard, inbox in inboxes:
+        yield message(shard, OWN, **(_trained_leaves if shard < 0 else _mixed_rows)(layout, inbox))
+
+
+def _mixed_rows(layout: Layout, inbox: Inbox) -> dict[str, np.ndarray]:
+    evidence = np.zeros((layout.rows_per_shard, BRANCHES), np.float32)
+    weights, seen = 0, np.zeros(len(evidence), np.float32)
+    for source, content in inbox:
+        if source == OWN:
+            weights = from_units(part(content, "weights"))
+        else:
+            places, times = part(content, "places"), part(content, "seen")
+            evidence[places] += from_units(part(content, "changes")) * precision(times)[:, None]
+            seen[places] += times
+    return {"weights": to_units(weights + evidence / precision(seen)[:, None])}
+
+
+def _trained_leaves(layout: Layout, inbox: Inbox) -> dict[str, np.ndarray]:
+    sent = dict(inbox)
+    before = sent.pop(OWN, None)
+    words, counts = np.unique(np.concatenate([part(own, "tokens") for own in sent.values()]), return_counts=True)
+    tree = Leaves(layout.classes.value, words, counts)
+    seen = np.zeros(table_rows(counts.sum() * len(tree.levels), layout.hash_bits), np.float32)
+    weights = np.zeros((len(seen), BRANCHES), np.float32) if before is None else from_units(part(before, "weights"))
+    for content in sent.values():
+        tree.choices(part(content, "tokens"), _hashes(content), len(seen)).learn(weights, seen)
+    return {"words": words, "counts": counts, "weights": to_units(weights)}
+
+
+def _hashes(content: pa.RecordBatch) -> np.ndarray:
+    return part(content, "hashes").reshape(len(FEATURES), -1)
+
+
+def _runs(values: np.ndarray) -> Iterator[tuple[int, slice]]:
+    starts = np.flatnonzero(run_heads(values))
+    return zip(values[starts], map(slice, starts, [*starts[1:], len(values)]))

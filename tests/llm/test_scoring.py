@@ -8,8 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from stallbook.llm import lookups
-from stallbook.llm.maxent import SLOTS
+from stallbook.llm import lookups, scoring
+from stallbook.llm.maxent import BRANCHES, MIN_SLOTS, Leaves, tokens_in_context
+from stallbook.llm.messages import part
 from stallbook.llm.scoring import score_documents, train_language_model
 from stallbook.llm.words import Words
 from tests.llm.corpora import documents, odd_rows, words_of
@@ -23,6 +24,10 @@ def chained(generator: random.Random, distance: int) -> str:
     return " ".join(f"w{distance}x{word}" for word in words)
 
 
+def contents(shards) -> list[pa.RecordBatch]:
+    return [pa.ipc.open_stream(row.payload).read_next_batch() for row in sorted(shards.collect())]
+
+
 @pytest.fixture(scope="module")
 def training_rows():
     generator = random.Random(6)
@@ -62,15 +67,43 @@ def test_the_next_slot_has_a_proper_distribution(training_rows, model):
     candidates = {word.decode() for _, text in training_rows for word in words_of(text)} | set(map(str, range(60_000)))
     words = Words.of(pa.array([f"w1x3 w1x22 {word}" for word in ["", *candidates]]))
     third = words.offsets[:-1] + np.arange(len(words.counts)) + 2
-    classes = model.maxent.classes
+    classes = model.layout.classes.value
     slots, first = np.unique(classes.slots(words.padded(0, 1)[0][third]), return_index=True)
-    assert len(slots) == SLOTS
-    per_mass = model.maxent.log_probabilities(words)[third[first]]
+    assert len(slots) == MIN_SLOTS
+    weights = np.concatenate([part(shard, "weights") for shard in contents(model.shards.where("target >= 0"))])
+    tokens, hashes = tokens_in_context(words)
+    gains = classes.choices(tokens, hashes, model.layout.rows).log_gains(weights.reshape(-1, BRANCHES), len(tokens))
+    per_mass = gains[third[first]] - np.logaddexp.reduce(classes.log_masses)
     assert np.exp(per_mass + classes.log_masses).sum() == pytest.approx(1, 1e-4)
 
 
+def test_the_words_of_a_slot_have_a_proper_distribution(model):
+    classes, generator = model.layout.classes.value, np.random.default_rng(3)
+    tokens = np.arange(301, dtype=np.uint64) * np.uint64(MIN_SLOTS - len(classes.frequent))
+    counts = np.append(generator.integers(1, 50, 300), 0)
+    weights = generator.integers(-999, 999, (64, BRANCHES), np.int16)
+    choices = Leaves(classes, tokens[:-1], counts[:-1]).choices(tokens, np.ones((4, 301), np.uint32), 64)
+    gains = choices.log_gains(weights, 301)
+    assert len(set(gains)) > 290 and np.average(np.exp(gains), weights=counts + 1) == pytest.approx(1, 1e-4)
+
+
+def test_context_tells_apart_rare_words_of_one_slot(spark, monkeypatch, scalable_plans):
+    for name, value in {"BLOCK_BYTES": 1 << 17, "ROWS_PER_SHARD": 1 << 14, "TOKENS_PER_SHARD": 1 << 16}.items():
+        monkeypatch.setattr(scoring, name, value)
+    text = " ".join(f"a{number} x b{number} x x x" for number in range(3000))
+    trained = train_language_model(documents(spark, list(enumerate([text] * 40))), hash_bits=10)
+    assert trained.layout.rows > 1 << 15 and trained.layout.leaf_shards > 1
+    slots = trained.layout.classes.value.slots(Words.of(pa.array([text])).hashes[2::6])
+    pairs = [np.flatnonzero(slots == slot)[:2] for slot, count in Counter(slots).items() if count > 1]
+    # Both texts have the same words and the same slots in the same order.
+    right = " ".join(f"a{one} x b{one} x x x a{other} x b{other} x x x" for one, other in pairs)
+    swapped = " ".join(f"a{one} x b{other} x x x a{other} x b{one} x x x" for one, other in pairs)
+    found = sorted(score_documents(documents(spark, [(1, right), (2, swapped)]), trained).collect())
+    assert len(pairs) > 100 and found[0].score > found[1].score + 0.2 * len(pairs)
+
+
 def test_no_documents(spark):
     untrained = train_language_model(documents(spark, []))
     assert score_documents(documents(spark, []), untrained).collect() == []
     (row,) = score_documents(documents(spark, [(1, "one word")]), untrained).collect()
-    assert tuple(row) == (1, 3, 0, 0, pytest.approx(-3 * math.log10(SLOTS)))
+    assert tuple(row) == (1, 3, 0, 0, pytest.approx(-3 * math.log10(MIN_SLOTS)))
