@@ -2,11 +2,12 @@
 
 The trusted texts fall into two halves by their hash. One trains a Kneser-Ney model. The other, which the model has
 not seen, shows what perplexities good text has in each language, and a quantile of those is that language's limit.
+The fewer of them a language has, the more its limit leans on a robust estimate from all languages and its own median.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.llm.corpus import bounded_sample, ids_and_texts, with_trust
@@ -16,21 +17,23 @@ from stallbook.sources.staging import staged
 
 # Quantiles are exact on a scale of this many steps per factor of e, which bounds the counts per language.
 _STEPS_PER_NAT = 200
+# An outlier has a modified z-score above 3.5 (Iglewicz and Hoaglin, 1993): so many median absolute deviations.
+_OUTLIER_DEVIATIONS = 3.5 / 0.6745
 
 
 @dataclass(frozen=True)
 class PerplexityRules:
     """The model learns from a sample of at most `max_training_documents` and `max_training_bytes` of trusted text.
 
-    A language's limit is the `quantile` of its held-out trusted documents, or of all its documents if it has fewer
-    than `min_reference_documents` of those.
+    A language's limit is the mean of the `quantile` of its held-out trusted documents, weighted by their number, and
+    a prior limit that weighs as much as `prior_documents` of them.
     """
 
     order: int = ORDER
     max_training_documents: int = 10_000
     max_training_bytes: int = 8 << 20
     quantile: float = 0.99
-    min_reference_documents: int = 10
+    prior_documents: int = 10
 
 
 def classify_by_perplexity(
@@ -48,7 +51,7 @@ def classify_by_perplexity(
     sample = bounded_sample(training, rules.max_training_documents, rules.max_training_bytes)
     model = train_kneser_ney(sample, rules.order)
 
-    marked = docs.select("doc_id", "lang", (F.col("trusted") & held_out).alias("reference"), "text")
+    marked = docs.select("doc_id", "lang", "trusted", held_out.alias("held_out"), "text")
     step = F.ceil(F.log("perplexity") * _STEPS_PER_NAT)
     scored = staged(with_perplexity(marked, model)).withColumns({"language": F.struct("lang"), "step": step})
     return lookup_join(scored, staged(_limits(scored, rules)), ["language"]).select(
@@ -62,10 +65,34 @@ def classify_by_perplexity(
 
 
 def _limits(scored: DataFrame, rules: PerplexityRules) -> DataFrame:
-    counts = scored.groupBy("language", "step").agg(F.count("*").alias("all"), F.count_if("reference").alias("good"))
-    language = Window.partitionBy("language")
-    has_reference = F.sum("good").over(language) >= rules.min_reference_documents
-    counts = counts.withColumn("counted", F.when(has_reference, F.col("good")).otherwise(F.col("all")))
-    share = F.sum("counted").over(language.orderBy("step")) / F.sum("counted").over(language)
-    reached = counts.withColumn("share", share).where(F.col("share") >= rules.quantile)
-    return reached.groupBy("language").agg(F.min("step").alias("limit"))
+    """Each language's `limit` in steps.
+
+    The prior is the middle one of three limits, as each can mislead alone: the quantile of all languages' trusted
+    documents; the language's trusted median plus the margin that trusted documents have above theirs; and the point
+    from which its unseen documents are outliers. Without trusted documents of its own, only the last says anything.
+    """
+    has_words = F.col("n_tokens") > 1
+    good, unseen = has_words & F.col("trusted") & F.col("held_out"), has_words & (~F.col("trusted") | F.col("held_out"))
+    counts = scored.groupBy("language", "step").agg(F.count_if(good).alias("good"), F.count_if(unseen).alias("unseen"))
+    language, step = Window.partitionBy("language"), F.col("step")
+    medians = {f"{name}_median": F.percentile(step, 0.5, F.col(name)).over(language) for name in ("good", "unseen")}
+    share = F.try_divide(F.sum("good").over(language.orderBy("step")), F.sum("good").over(language))
+    counts = staged(counts.withColumns(medians | {"share": share}))
+
+    def trusted_quantile(value: Column) -> Column:
+        return F.zeroifnull(F.percentile(value, rules.quantile, F.col("good")))
+
+    pooled, margin = map(F.lit, counts.agg(*map(trusted_quantile, [step, step - F.col("good_median")])).first())
+    deviation = F.percentile(F.abs(step - F.col("unseen_median")), 0.5, F.col("unseen"))
+    outlying = F.max("unseen_median") + F.greatest(margin, _OUTLIER_DEVIATIONS * deviation)
+    languages = counts.groupBy("language").agg(
+        F.sum("good").alias("documents"),
+        F.min(F.when(F.col("share") >= rules.quantile, step)).alias("own"),
+        (F.max("good_median") + margin).alias("usual"),
+        F.coalesce(outlying, F.max(step)).alias("outlying"),
+    )
+    prior = F.sort_array(F.array(pooled, F.coalesce("usual", "outlying"), "outlying"))[1]
+    weight = F.zeroifnull(F.try_divide("documents", F.col("documents") + rules.prior_documents))
+    # A mean of perplexities and not of their logs, which one near copy of a training text would drag far down.
+    mean = weight * F.exp(F.zeroifnull("own") / _STEPS_PER_NAT) + (1 - weight) * F.exp(prior / _STEPS_PER_NAT)
+    return languages.select("language", F.round(F.log(mean) * _STEPS_PER_NAT).alias("limit"))

@@ -76,6 +76,21 @@ def test_junk_goes_and_each_language_has_its_own_limit(spark, scalable_plans):
     assert not kept & {*range(400, 440), 9001, 9002, 9003}
 
 
+def test_junk_goes_however_few_trusted_documents_its_language_has(spark, scalable_plans):
+    generator = random.Random(10)
+    rows, trusted, junk = [(number, prose(generator, 150), "en") for number in range(300)], [*range(300)], set()
+    for first, vouched in (1000, 0), (2000, 4), (3000, 12):
+        rows += [(first + number, prose(generator, 150), f"l{first}") for number in range(30)]
+        # Junk made up for the test.
+        spoilt = {first + number: "### ".join(prose(generator, 150).split()) for number in range(30, 35)}
+        rows += [(doc_id, text, f"l{first}") for doc_id, text in spoilt.items()]
+        trusted += range(first, first + vouched)
+        junk |= set(spoilt)
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    kept = {row.doc_id for row in classify_by_perplexity(docs, ids(spark, trusted)).collect() if row.kept}
+    assert not kept & junk and sum(doc_id >= 1000 for doc_id in kept) >= 85
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "some words"), (2, None)]])
 def test_without_trusted_text_all_with_a_word_stay(spark, rows):
     found = classify_by_perplexity(documents(spark, rows), ids(spark, []))
