@@ -28,7 +28,6 @@ PRIOR_PRECISION = 10.0
 CURVATURE = 0.25
 
 _BATCH_CHOICES = 2048
-_ROW = np.dtype((np.void, 4 * BRANCHES))
 # Weights are stored, sent and read for scoring as 16-bit integers in these units.
 _UNITS_PER_NAT = 1024
 
@@ -77,18 +76,19 @@ class Choices:
     def learn(self, weights: np.ndarray, seen: np.ndarray) -> None:
         """Take gradient steps on the log-likelihood. `seen` counts the updates of each row.
 
-        Where one batch updates a row twice, the later write wins, as in lock-free gradient descent. So even a text
-        that repeats one word throughout cannot make a step too long.
+        A batch sums the gradients and the counts of each row. Repeats of a context move all its features at once, so
+        they shorten the step by that factor, and a text that repeats one word throughout cannot make it too long.
         """
-        whole_rows = weights.view(_ROW)[:, 0]
         for batch in self._batches():
-            current = [weights.take(feature, axis=0) for feature in self.rows[:, batch]]
-            errors, totals, taken = self._softmax(batch, sum(current[1:], current[0]))
+            rows = self.rows[:, batch]
+            errors, totals, taken = self._softmax(batch, sum(weights.take(feature, axis=0) for feature in rows))
             errors.reshape(-1)[taken] -= totals
-            for feature, own in zip(self.rows[:, batch], current):
-                seen[feature] = times = seen.take(feature) + 1
-                own -= np.einsum("ij,i->ij", errors, 1 / (precision(times) * totals))
-                whole_rows.put(feature, own.view(_ROW))
+            before = seen.take(rows)
+            np.add.at(seen, rows.reshape(-1), seen.dtype.type(1))
+            steps = 1 / (precision(before + 1 + len(FEATURES) * (seen.take(rows) - before - 1)) * totals)
+            for feature, step in zip(rows, steps):
+                cells = BRANCHES * feature[:, None] + np.arange(BRANCHES)
+                np.subtract.at(weights.reshape(-1), cells.reshape(-1), np.einsum("ij,i->ij", errors, step).reshape(-1))
 
     def _batches(self) -> Iterator[slice]:
         return (slice(first, first + _BATCH_CHOICES) for first in range(0, len(self.nodes), _BATCH_CHOICES))
@@ -196,4 +196,4 @@ def from_units(rounded: np.ndarray) -> np.ndarray:
 
 def precision(seen: np.ndarray) -> np.ndarray:
     """How firmly a row of weights is known after so many updates."""
-    return PRIOR_PRECISION + CURVATURE * seen
+    return PRIOR_PRECISION + CURVATURE * seen.astype(np.float32)

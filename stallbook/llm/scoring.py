@@ -223,7 +223,7 @@ def _opened_block(inbox: Inbox) -> tuple[pa.RecordBatch, Words, np.ndarray | Non
 
 def _updates(layout: Layout, inboxes: Inboxes) -> Batches:
     """Train on a task's blocks. A row stays in the task for as long as each next block uses it too."""
-    held, changes, times = np.empty(0, np.int64), np.empty((0, BRANCHES), np.float32), np.empty(0, np.float32)
+    held, changes, times = np.empty(0, np.int64), np.empty((0, BRANCHES), np.float32), np.empty(0, np.int64)
 
     def released(block: int, which: np.ndarray) -> Batches:
         for shard, run, places in layout.by_row(held[which]):
@@ -239,7 +239,7 @@ def _updates(layout: Layout, inboxes: Inboxes) -> Batches:
         stays = used.take(places, mode="clip") == held
         yield from released(block, np.flatnonzero(~stays))
         weights = np.zeros((len(used), BRANCHES), np.float32) if rounded is None else from_units(rounded)
-        seen = np.zeros(len(used), np.float32)
+        seen = np.zeros(len(used), np.int64)
         weights[places[stays]] += changes[stays]
         seen[places[stays]] = times[stays]
         choices.learn(weights, seen)
@@ -254,7 +254,7 @@ def _updated(layout: Layout, inboxes: Inboxes) -> Batches:
 
 def _mixed_rows(layout: Layout, inbox: Inbox) -> dict[str, np.ndarray]:
     evidence = np.zeros((layout.rows_per_shard, BRANCHES), np.float32)
-    weights, seen = 0, np.zeros(len(evidence), np.float32)
+    weights, seen = 0, np.zeros(len(evidence), np.int64)
     for source, content in inbox:
         if source == OWN:
             weights = from_units(part(content, "weights"))
@@ -270,7 +270,7 @@ def _trained_leaves(layout: Layout, inbox: Inbox) -> dict[str, np.ndarray]:
     before = sent.pop(OWN, None)
     words, counts = np.unique(np.concatenate([part(own, "tokens") for own in sent.values()]), return_counts=True)
     tree = Leaves(layout.classes.value, words, counts)
-    seen = np.zeros(table_rows(counts.sum() * len(tree.levels), layout.hash_bits), np.float32)
+    seen = np.zeros(table_rows(counts.sum() * len(tree.levels), layout.hash_bits), np.int64)
     weights = np.zeros((len(seen), BRANCHES), np.float32) if before is None else from_units(part(before, "weights"))
     for content in sent.values():
         tree.choices(part(content, "tokens"), _hashes(content), len(seen)).learn(weights, seen)

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from stallbook.llm import lookups, scoring
-from stallbook.llm.maxent import BRANCHES, MIN_SLOTS, Leaves, tokens_in_context
+from stallbook.llm.maxent import BRANCHES, MIN_SLOTS, Choices, Leaves, tokens_in_context
 from stallbook.llm.messages import part
 from stallbook.llm.scoring import score_documents, train_language_model
 from stallbook.llm.words import Words
@@ -102,6 +102,15 @@ def test_context_tells_apart_rare_words_of_one_slot(spark, monkeypatch, scalable
     assert len(pairs) > 100 and found[0].score > found[1].score + 0.2 * len(pairs)
 
 
+def test_every_example_of_a_batch_counts():
+    turns = np.array([1] * 30 + [2] * 10)
+    priors, hashes = np.zeros((1, BRANCHES), np.float32), np.arange(4, dtype=np.uint64)[:, None]
+    weights, seen = np.zeros((4, BRANCHES), np.float32), np.zeros(4, np.int64)
+    Choices.of(priors, np.zeros_like(turns), turns, hashes, 4).learn(weights, seen)
+    assert seen.tolist() == [40] * 4
+    assert all(1 > row[1] > row[2] > 0 > row[0] for row in weights)
+
+
 def test_no_documents(spark):
     untrained = train_language_model(documents(spark, []))
     assert score_documents(documents(spark, []), untrained).collect() == []
