@@ -2,7 +2,10 @@
 
 Trust flows from trusted seeds along links (Gyöngyi et al., "Combating web spam with TrustRank", 2004). Distrust flows
 from blocked seeds against links, to the hosts that point at them (Krishnan and Raj, "Web spam detection with
-anti-trust rank", 2006). Both walks advance in the same join, and each step passes on only what the last one added.
+anti-trust rank", 2006). All walks advance in the same join, and each step passes on only what the last one added.
+
+Both scores are split among those who receive them, so they fade as a link farm grows. Each therefore has an averaged
+twin, in which a host takes the mean of its neighbours: the chance that a random surfer from it first meets such a seed.
 """
 
 from functools import reduce
@@ -18,7 +21,7 @@ TOLERANCE = 1e-3
 
 
 def propagate(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
-    """The `trust` and `distrust` of every `host` that a seed reaches.
+    """The `trust` and `distrust` of every `host` that a seed reaches, and their twins `backing` and `exposure`.
 
     `edges` has distinct pairs of `source` and `target`, and `seeds` a `host` and whether it is `trusted` or blocked.
     A seed has 1 of its own, so scores do not shrink as the graph grows. Each host hands on `damping` of its score in
@@ -26,16 +29,27 @@ def propagate(edges: DataFrame, seeds: DataFrame, damping: float = DAMPING, tole
     """
     if not 0 <= damping < 1 or tolerance <= 0:
         raise ValueError("The walk only ends with a damping below 1 and a positive tolerance")
-    walker = ["trusted", "host"]
+    sender, walker = ["trusted", "host"], ["averaged", "trusted", "host"]
     with temporary_tables(edges.sparkSession) as stage:
         along = edges.select(F.lit(True).alias("trusted"), F.col("source").alias("host"), F.col("target").alias("next"))
         moves = along.union(edges.select(F.lit(False), "target", "source"))
+        moves = salted_join(moves, moves.groupBy(*sender).count(), sender, hot=hot_keys(moves, sender))
+        split = moves.select(F.lit(False).alias("averaged"), *sender, "next", "count")
+        # Turned round, a move has the count of its receiver.
+        moves = stage(split.union(moves.select(F.lit(True), ~F.col("trusted"), "next", "host", "count")))
         hubs = hot_keys(moves, walker)
-        moves = stage(salted_join(moves, moves.groupBy(*walker).count(), walker, hot=hubs))
-        gains = [stage(seeds.select(*walker, F.lit(1.0).alias("gain")))]
+        gains = [stage(seeds.selectExpr("explode(array(false, true)) AS averaged", *sender, "1D AS gain"))]
+        ends = gains[0].where("averaged").select("averaged", "host")
         while not gains[-1].where(F.col("gain") >= tolerance).isEmpty():
-            passed = salted_join(moves, gains[-1], walker, hot=hubs).groupBy("trusted", F.col("next").alias("host"))
-            gains.append(stage(passed.agg(F.sum(damping * F.col("gain") / F.col("count")).alias("gain"))))
-        scores = {"trust": F.col("trusted"), "distrust": ~F.col("trusted")}
+            passed = salted_join(moves, gains[-1], walker, hot=hubs).groupBy(*walker[:2], F.col("next").alias("host"))
+            gained = passed.agg(F.sum(damping * F.col("gain") / F.col("count")).alias("gain"))
+            gains.append(stage(gained.join(ends, ends.columns, "left_anti").select(*walker, "gain")))
+        trusted, averaged = F.col("trusted"), F.col("averaged")
+        scores = {
+            "trust": trusted & ~averaged,
+            "distrust": ~trusted & ~averaged,
+            "backing": trusted & averaged,
+            "exposure": ~trusted & averaged,
+        }
         sums = [F.round(F.sum(F.col("gain") * walk.cast("int")), 9).alias(name) for name, walk in scores.items()]
         return staged(reduce(DataFrame.union, gains).groupBy("host").agg(*sums))

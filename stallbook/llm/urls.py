@@ -42,7 +42,9 @@ def judge_urls(
 
     A rule (`verdict`, `host`, `path`) fits its host and all subdomains if the path starts with its own. The longest
     wins, then the one with the longer host, then a block. Without a rule, a page is blocked if its host's distrust
-    reaches `min_distrust` and exceeds its trust. There may be any number of rules; those with a null are ignored.
+    reaches `min_distrust` and exceeds its trust, or if its exposure, which does not depend on how many others link to
+    a blocked host, reaches `min_distrust` and exceeds both its trust and its backing (see `link_graph`). There may be
+    any number of rules; those with a null are ignored.
 
     A null URL, or one without `://`, has an empty host and path, takes no part in the graph and is allowed. Null
     `html` has no links. Repeated rows each get their result and add no weight to an edge.
@@ -62,9 +64,10 @@ def judge_urls(
 
     scores = propagate(edges, _seeds(placed, hosts), damping, tolerance)
     known = lookup_join(pages.drop("links"), staged(hosts.join(scores, "host", "left")), ["host"], "left")
-    known = known.fillna(0.0, ["trust", "distrust"]).withColumn("best", _best_rule(F.col("path")))
+    known = known.fillna(0.0, ["trust", "distrust", "backing", "exposure"]).withColumn("best", _best_rule(F.col("path")))
     distrusted = (F.col("distrust") >= min_distrust) & (F.col("distrust") > F.col("trust"))
-    verdict = F.coalesce("best.verdict", F.when(distrusted, BLOCK).otherwise(ALLOW))
+    exposed = (F.col("exposure") >= min_distrust) & (F.col("exposure") > F.greatest("trust", "backing"))
+    verdict = F.coalesce("best.verdict", F.when(distrusted | exposed, BLOCK).otherwise(ALLOW))
     return known.select("page_id", "host", "path", "best.rule", verdict.alias("verdict"), "trust", "distrust")
 
 

@@ -50,6 +50,14 @@ def test_hosts_that_link_to_blocked_ones_go_unless_trusted_ones_vouch_for_them(s
     assert values(found.where(f"verdict = '{BLOCK}'"), "host") == ["bad.test", "farm.test", "feeder.test"]
 
 
+def test_a_link_farm_goes_however_large_it_is(spark, scalable_plans):
+    farm = {f"farm{number}.test": ["bad.test"] for number in range(900)} | {"feeder.test": ["farm0.test"]}
+    links = farm | {"index.test": ["bad.test", *(f"site{number}.test" for number in range(20))]}
+    rows = [(1, f"https://{host}/", "".join(f'<a href="//{to}/">' for to in own)) for host, own in links.items()]
+    found = judge_urls(spark.createDataFrame(rows, PAGES), rule_table(spark, [(BLOCK, "bad.test/")]))
+    assert values(found.where(f"verdict = '{BLOCK}'"), "host") == sorted(farm)
+
+
 def test_scores_solve_the_pagerank_equations(spark, as_if_large, scalable_plans):
     generator = random.Random(12)
     edges = {(generator.randrange(20), generator.choice([0, generator.randrange(20)])) for _ in range(60)}
