@@ -2,9 +2,10 @@
 entities in information extraction", 2004).
 
 Its nodes are the tokens that could be personal data: those with a capital or a digit, beside an `@`, or inside a
-known span. Plain words are background, which cuts the chain at them. Chain edges join neighbours. Skip edges join
-similar tokens however far apart they are in a document: each to the next, and each to the first one that has
-evidence of its own. So the graph has loops, but only a few edges per node.
+known span, and their echoes: plain words that repeat a cued or known token of the same document. Other words are
+background, which cuts the chain at them. Chain edges join neighbours. Skip edges join similar tokens however far apart
+they are in a document: each to the next, and each to the first one that has evidence of its own. So the graph has
+loops, but only a few edges per node.
 """
 
 from collections.abc import Sequence
@@ -30,14 +31,14 @@ _CUES = {
     _CALL: "tel, phone, mobile, fax, telefon, téléphone, teléfono",
     _PAY: "visa, mastercard, credit card, card number",
 }
-_LOWER, _CAPITAL, _OPENING_CAPITAL, _DIGITS, _MIXED = _SHAPES = range(5)
+_LOWER, _CAPITAL, _OPENING_CAPITAL, _DIGITS, _MIXED, _ECHO = _SHAPES = range(6)
 _SPACED, _JOINED, _ANCHORED, _REPEATED = _EDGE_KINDS = range(4)
 
 _PLAIN_FEATURES = len(_SHAPES) * (len(_CUES) + 1)
 _HASH_BITS = 16
 _CUED_TOKENS = 4
 # Per shape: shorter tokens are alike by chance too often to be given skip edges.
-_MIN_SKIP_BYTES = np.array([4, 3, 3, 6, 4])
+_MIN_SKIP_BYTES = np.array([4, 3, 3, 6, 4, 3])
 
 _JOINERS = np.isin(np.arange(256), list(b" .-()@_'+/"))
 _STOPS = np.isin(np.arange(256), list(b".!?\r\n"))
@@ -55,7 +56,7 @@ class Mentions:
     starts: np.ndarray
     ends: np.ndarray
     known_labels: np.ndarray
-    capitalised: np.ndarray
+    may_be_name: np.ndarray
     follows: np.ndarray
 
     @classmethod
@@ -70,13 +71,20 @@ class Mentions:
         digit_owners = np.searchsorted(words.ends, np.flatnonzero(raw - ord("0") < 10), "right")
         digits = np.bincount(digit_owners, minlength=len(labels))
         at_sign = (raw[words.starts - 1] == ord("@")) | (raw[words.ends] == ord("@"))
-        tokens = np.flatnonzero(capitalised | at_sign | (digits > 0) | (labels > 0))
+        marked = capitalised | at_sign | (digits > 0) | (labels > 0)
 
-        nodes = _Nodes(words, raw, tokens, capitalised[tokens], digits[tokens])
+        def nodes_with(echoes: np.ndarray) -> _Nodes:
+            own = np.flatnonzero(marked | echoes)
+            return _Nodes(words, raw, own, capitalised[own], digits[own], echoes[own])
+
+        nodes = nodes_with(np.zeros_like(marked))
+        echoes = nodes.repeats_of_evidence(labels[nodes.tokens]) & ~marked
+        nodes = nodes_with(echoes) if echoes.any() else nodes
+        tokens = nodes.tokens
         cues = nodes.cues()
         graph = Graph(nodes.features(cues), [*nodes.chain_edges(), *nodes.skip_edges(cues, labels[tokens])])
         starts, ends = (_code_points(at, continuations) - text_starts[nodes.rows] for at in (nodes.starts, nodes.ends))
-        return cls(graph, nodes.rows, starts, ends, labels[tokens], capitalised[tokens], nodes.follows)
+        return cls(graph, nodes.rows, starts, ends, labels[tokens], (capitalised | echoes)[tokens], nodes.follows)
 
 
 def prior_weights() -> Crf:
@@ -88,7 +96,7 @@ def prior_weights() -> Crf:
     plain[OTHER] = 0
     plain[EMAIL, :, [_LOWER, _MIXED]] = -6
     plain[[EMAIL, IP, CARD, PHONE], :, _DIGITS] = -6
-    plain[NAME, :, _CAPITAL], plain[NAME, :, _OPENING_CAPITAL] = -4, -5
+    plain[NAME, :, [_CAPITAL, _ECHO]], plain[NAME, :, _OPENING_CAPITAL] = -4, -5
     plain[NAME, _TITLE : _ADDRESS + 1, _CAPITAL : _OPENING_CAPITAL + 1] = 10
     plain[PHONE, _CALL, _DIGITS] = plain[CARD, _PAY, _DIGITS] = 10
     node_weights = np.zeros((len(LABELS), _PLAIN_FEATURES + (1 << _HASH_BITS)), np.float32)
@@ -106,7 +114,15 @@ def prior_weights() -> Crf:
 class _Nodes:
     """The tokens that are nodes, with their shapes and surroundings."""
 
-    def __init__(self, words: Words, raw: np.ndarray, tokens: np.ndarray, capitalised: np.ndarray, digits: np.ndarray):
+    def __init__(
+        self,
+        words: Words,
+        raw: np.ndarray,
+        tokens: np.ndarray,
+        capitalised: np.ndarray,
+        digits: np.ndarray,
+        echoes: np.ndarray,
+    ):
         self.words, self.raw, self.tokens = words, raw, tokens
         self.starts, self.ends = words.starts[tokens], words.ends[tokens]
         self.lengths = self.ends - self.starts
@@ -115,8 +131,8 @@ class _Nodes:
         gap_starts = np.where(self.position > 0, words.ends[tokens - 1], self.starts - 1)
         self.gap, self.gap_first, self.gap_last = self.starts - gap_starts, raw[gap_starts], raw[self.starts - 1]
         self.opens = (self.position == 0) | _STOPS[self.gap_first] & (self.gap_last <= ord(" "))
-        shaped = [digits == self.lengths, digits > 0, capitalised & self.opens, capitalised]
-        self.shapes = np.select(shaped, [_DIGITS, _MIXED, _OPENING_CAPITAL, _CAPITAL], _LOWER)
+        shaped = [digits == self.lengths, digits > 0, capitalised & self.opens, capitalised, echoes]
+        self.shapes = np.select(shaped, [_DIGITS, _MIXED, _OPENING_CAPITAL, _CAPITAL, _ECHO], _LOWER)
 
         self.announces, self.announced = self._cue_ending(0), self._cue_ending(1)
         is_joined = (self.gap <= 2) & _JOINERS[self.gap_first] & _JOINERS[self.gap_last]
@@ -144,7 +160,7 @@ class _Nodes:
         direct = self.announced * ((~self.opens | after_title | (self.shapes == _DIGITS)) & (self.announces == 0))
         nodes = np.arange(len(direct))
         heads = np.maximum.accumulate(nodes * ~self.follows)
-        return direct[heads] * (nodes - heads < _CUED_TOKENS)
+        return direct[heads] * (nodes - heads < _CUED_TOKENS) * (self.shapes != _ECHO)
 
     def features(self, cues: np.ndarray) -> np.ndarray:
         """Per node: its shape under its cue, then hashes of its word, the word before, and its layout."""
@@ -165,15 +181,8 @@ class _Nodes:
 
     def skip_edges(self, cues: np.ndarray, labels: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
         """Edges between tokens of a text that are equal but for case and a final s: from their anchor, and in turn."""
-        nodes = np.arange(len(labels))
-        last_at_sign = np.maximum.accumulate(np.where(self.gap_last == ord("@"), nodes, -1))
-        in_domain = last_at_sign >= np.maximum.accumulate(nodes * (~self.follows | (self.gap_last == ord(" "))))
-        long_enough = self.lengths >= _MIN_SKIP_BYTES[self.shapes]
-        nodes = np.flatnonzero(long_enough & ~in_domain & (self.announces == 0))
-
-        folded = np.frombuffer(self.words.folded, np.uint8)
-        stems = hash_words(folded, self.starts[nodes], self.lengths[nodes] - (folded[self.ends[nodes] - 1] == ord("s")))
-        groups = codes(stems + mix(self.rows[nodes].view(np.uint64)))
+        nodes = np.flatnonzero(self._linkable())
+        groups = codes(_stems(self.words, self.tokens[nodes], self.rows[nodes]))
         order = stable_order(groups)
         nodes, heads = nodes[order], run_heads(groups[order])
         has_evidence = (cues[nodes] > 0) | (labels[nodes] > 0)
@@ -181,6 +190,29 @@ class _Nodes:
         anchored, later = ~has_evidence & (anchors < len(labels)), np.flatnonzero(~heads)
         return [(anchors[anchored], nodes[anchored]), (nodes[later - 1], nodes[later])]
 
+    def repeats_of_evidence(self, labels: np.ndarray) -> np.ndarray:
+        """Per word, node or not: whether it has the stem of a cued or labelled node of its text."""
+        anchors = np.flatnonzero(self._linkable() & ((self.cues() > 0) | (labels > 0)))
+        stems = pd.Index(_stems(self.words, self.tokens[anchors], self.rows[anchors])).unique()
+        rows = np.unique(self.rows[anchors])
+        counts = self.words.counts[rows]
+        tokens, repeats = ranges(self.words.offsets[rows], counts), np.zeros(len(self.words.starts), bool)
+        repeats[tokens] = stems.get_indexer(_stems(self.words, tokens, np.repeat(rows, counts))) >= 0
+        return repeats
+
+    def _linkable(self) -> np.ndarray:
+        """Whether each node may have skip edges: it is long enough, and neither a cue nor in an address's domain."""
+        nodes = np.arange(len(self.tokens))
+        last_at_sign = np.maximum.accumulate(np.where(self.gap_last == ord("@"), nodes, -1))
+        in_domain = last_at_sign >= np.maximum.accumulate(nodes * (~self.follows | (self.gap_last == ord(" "))))
+        return (self.lengths >= _MIN_SKIP_BYTES[self.shapes]) & ~in_domain & (self.announces == 0)
+
+
+def _stems(words: Words, tokens: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """A hash of each token's text number and of its letters in lower case, without a final s."""
+    folded, starts, ends = np.frombuffer(words.folded, np.uint8), words.starts[tokens], words.ends[tokens]
+    return hash_words(folded, starts, ends - starts - (folded[ends - 1] == ord("s"))) + mix(rows.view(np.uint64))
+
 
 def _code_points(places: np.ndarray, continuations: np.ndarray) -> np.ndarray:
     return places - np.searchsorted(continuations, places)

@@ -37,8 +37,8 @@ def train_tagger(
     """Fit the field on a sample of at most `max_documents` and `max_bytes`, starting from `prior_weights`.
 
     If the documents are `annotated`, their column `spans` (`kind`, `start`, `end`) has all their personal data.
-    Otherwise the patterns label those with a digit or an `@`, and whether a capitalised word is a name is left open.
-    No feature tells that a pattern matched, so the field has to learn the look and the company of such data.
+    Otherwise the patterns label those with a digit or an `@`, and whether a capitalised word or an echo is a name is
+    left open. No feature tells that a pattern matched, so the field has to learn the look and the company of such data.
     """
     texts = docs.select(text_or_empty().alias("text"), *["spans"] * annotated)
     telling = texts if annotated else texts.where(F.col("text").rlike("[0-9@]"))
@@ -52,7 +52,7 @@ def train_tagger(
     mentions = Mentions.of(texts, known)
     allowed = mentions.known_labels == np.arange(len(LABELS))[:, None]
     if not annotated:
-        allowed[NAME] = allowed[OTHER] & mentions.capitalised
+        allowed[NAME] = allowed[OTHER] & mentions.may_be_name
     return prior_weights().fitted(mentions.graph, allowed, steps, [OTHER] if annotated else [OTHER, NAME])
 
 

@@ -66,6 +66,13 @@ def test_an_address_gives_away_its_owner_but_only_in_its_own_document(tagger):
     assert [[span.kind for span in spans] for spans in tag(pa.array(texts), tagger)] == [["email", "name"], []]
 
 
+@pytest.mark.parametrize("evidence", ["Dr. Quibble", "jo.quibble@example.com"])
+def test_a_name_is_recognised_in_lower_case_too(tagger, evidence):
+    later = "and then quibble left with the quibbles"
+    assert added(f"write to {evidence} {later}", tagger)[-2:] == [("name", "quibble"), ("name", "quibbles")]
+    assert tag(pa.array([evidence, later]), tagger)[1] == []
+
+
 def test_the_field_learns_what_the_patterns_miss(tagger):
     generator = random.Random(20)
     numbers = [phone(generator) for _ in range(50)]
