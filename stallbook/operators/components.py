@@ -34,7 +34,12 @@ def with_components(rows: DataFrame, edges: DataFrame) -> DataFrame:
     while count := edges.count():
         # The fuller a task's chunks, the further its nodes see. The last edges fit one chunk, which settles them.
         tasks = math.ceil(count / EDGES_PER_CHUNK)
-        renamings.append(checkpointed(_lowest_visible(edges.coalesce(tasks))))
+        dealt = edges.coalesce(tasks)
+        if not renamings:
+            # All cores share the whole graph. Ranges keep a node's edges together, and still split those of a hub.
+            tasks = max(tasks, edges.sparkSession.sparkContext.defaultParallelism)
+            dealt = edges.repartitionByRange(tasks, "a", "b")
+        renamings.append(checkpointed(_lowest_visible(dealt)))
         if tasks == 1:
             break
         hubs = hot_keys(edges.select(F.explode(F.array("a", "b")).alias("node")), ["node"])

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from stallbook.operators import ordering, similarity
+from stallbook.operators import components, ordering, similarity
 from stallbook.operators.components import with_components
 from stallbook.operators.keyed import narrowed
 from stallbook.operators.medians import histogram_median, ranked_histogram
@@ -105,6 +105,20 @@ def test_components_of_a_long_chain_a_star_and_random_edges(spark, as_if_large):
     assert set(map(frozenset, values(found, "members"))) == connected_sets(range(-100, 700), edges)
 
 
+def test_no_task_gets_the_whole_graph(spark, monkeypatch):
+    largest, contract = [], components._lowest_visible
+
+    def measured(edges):
+        largest.append(max(values(edges.groupBy(F.spark_partition_id()).count(), "count")))
+        return contract(edges)
+
+    monkeypatch.setattr(components, "_lowest_visible", measured)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    stars = spark.range(2000).selectExpr("id AS node", "id % 10 AS hub")
+    assert len(set(values(with_components(stars, stars), "component"))) == 10
+    assert max(largest) < 1000
+
+
 @pytest.mark.parametrize("threshold", [Fraction(4, 5), Fraction(1, 2), Fraction(9, 10)], ids=str)
 def test_similar_sets_finds_exactly_the_pairs_that_comparing_all_would(spark, as_if_large, monkeypatch, threshold):
     monkeypatch.setattr(similarity, "HOT_MEETING_ROWS", 3)
