@@ -1,8 +1,12 @@
 """The maximum-entropy model: exact counts, proper probabilities, and a gain on held-out text."""
 
 import math
+import os
 import random
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor, wait
+from contextlib import suppress
+from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
@@ -10,9 +14,11 @@ import pytest
 
 from stallbook.llm import lookups, scoring
 from stallbook.llm.maxent import BRANCHES, MIN_SLOTS, Choices, Leaves, tokens_in_context
-from stallbook.llm.messages import part
+from stallbook.llm.messages import MESSAGES, message, part
 from stallbook.llm.scoring import score_documents, train_language_model
+from stallbook.llm.waves import Wave, in_waves
 from stallbook.llm.words import Words
+from stallbook.session import shared_folder
 from tests.llm.corpora import documents, odd_rows, words_of
 
 
@@ -28,6 +34,29 @@ def contents(shards) -> list[pa.RecordBatch]:
     return [pa.ipc.open_stream(row.payload).read_next_batch() for row in sorted(shards.collect())]
 
 
+def varied_rows(count: int, words: int) -> list[tuple[int, str]]:
+    """Texts of made-up words, a few of them frequent and most rare."""
+    ranks = np.random.default_rng(5).zipf(1.1, (count, words)) % 50_000
+    return [(number, " ".join(f"w{rank}" for rank in own)) for number, own in enumerate(ranks)]
+
+
+def scratch_files(spark) -> dict[str, int]:
+    """The size of every shuffle file and every file in the shared folder."""
+    local = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+    sizes = {}
+    for top in [urlparse(shared_folder(spark)).path, *local]:
+        for path in (os.path.join(folder, name) for folder, _, names in os.walk(top) for name in names):
+            with suppress(FileNotFoundError):
+                sizes[path] = os.path.getsize(path)
+    return sizes
+
+
+@pytest.fixture
+def two_cores(spark, monkeypatch):
+    """Waves are planned for two cores, whatever the machine has."""
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+
+
 @pytest.fixture(scope="module")
 def training_rows():
     generator = random.Random(6)
@@ -102,6 +131,54 @@ def test_context_tells_apart_rare_words_of_one_slot(spark, monkeypatch, scalable
     assert len(pairs) > 100 and found[0].score > found[1].score + 0.2 * len(pairs)
 
 
+def test_the_weights_that_blocks_use_never_lie_on_disk_all_at_once(spark, monkeypatch, two_cores):
+    monkeypatch.setattr(scoring, "BLOCK_BYTES", 1 << 18)
+    rows, earlier, taken = varied_rows(1500, 1000), scratch_files(spark), []
+    docs = documents(spark, rows)
+    with ThreadPoolExecutor(1) as pool:
+        scored = pool.submit(lambda: score_documents(docs, train_language_model(docs)).count())
+        while wait([scored], 0.1).not_done:
+            taken.append(sum(size for path, size in scratch_files(spark).items() if path not in earlier))
+    assert scored.result() == len(rows)
+    bytes_per_word = max(taken) / (1500 * 1000)
+    assert bytes_per_word < 80
+
+
+def test_waves_change_only_the_rounding(spark, monkeypatch, scalable_plans, two_cores):
+    for name, value in {"BLOCK_BYTES": 1 << 15, "ROWS_PER_SHARD": 1 << 14, "TOKENS_PER_SHARD": 1 << 14}.items():
+        monkeypatch.setattr(scoring, name, value)
+    docs = documents(spark, varied_rows(90, 400), partitions=2)
+    at_once = sorted(score_documents(docs, train_language_model(docs, epochs=2, hash_bits=15)).collect())
+    monkeypatch.setattr("stallbook.llm.waves.WAVE_BYTES_PER_CORE", 1)
+    stepwise = sorted(score_documents(docs, train_language_model(docs, epochs=2, hash_bits=15)).collect())
+    assert len(at_once) == 90 and [row[:4] for row in stepwise] == [row[:4] for row in at_once]
+    assert [row.score for row in stepwise] == pytest.approx([row.score for row in at_once], rel=1e-4)
+    assert not [path for path in scratch_files(spark) if "/messages-" in path]
+
+
+def test_a_partition_stays_in_one_lane(spark, monkeypatch, two_cores):
+    monkeypatch.setattr("stallbook.llm.waves.WAVE_BYTES_PER_CORE", 1)
+    blocks = spark.createDataFrame([(target, 0, b"text") for target in (0, 10, 11, 12, 13, 14)], MESSAGES)
+    wanted = [Wave([[0], [10]], [11]), Wave([[11, 12]], [13]), Wave([[13, 14]], [])]
+    assert in_waves(blocks, 3, split_partitions=False) == wanted
+
+
+def test_a_message_keeps_every_16_bit_integer():
+    values = np.arange(-(1 << 15), 1 << 15).astype(np.int16)
+    content = pa.ipc.open_stream(message(0, 0, weights=values)["payload"][0].as_py()).read_next_batch()
+    assert part(content, "weights").dtype == np.int16 and np.array_equal(part(content, "weights"), values)
+
+
+@pytest.mark.parametrize("bits", [4, 31, 32])
+def test_rows_are_compacted_in_a_table_of_any_size(bits):
+    hashes = np.random.default_rng(4).integers(1 << 64, size=(4, 50), dtype=np.uint64)
+    tokens = np.arange(100) % 50
+    choices = Choices.of(np.zeros((1, BRANCHES), np.float32), tokens, np.zeros_like(tokens), hashes, 1 << bits)
+    wanted = (hashes[:, tokens] % (1 << bits)).astype(np.int64)
+    used, compact = choices.compacted()
+    assert np.array_equal(used, np.unique(wanted)) and np.array_equal(used[compact.rows], wanted)
+
+
 def test_every_example_of_a_batch_counts():
     turns = np.array([1] * 30 + [2] * 10)
     priors, hashes = np.zeros((1, BRANCHES), np.float32), np.arange(4, dtype=np.uint64)[:, None]
