@@ -3,9 +3,11 @@
 import math
 import os
 import random
+import tracemalloc
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor, wait
 from contextlib import suppress
+from dataclasses import replace
 from urllib.parse import urlparse
 
 import numpy as np
@@ -13,8 +15,8 @@ import pyarrow as pa
 import pytest
 
 from stallbook.llm import lookups, scoring
-from stallbook.llm.maxent import BRANCHES, MIN_SLOTS, Choices, Leaves, tokens_in_context
-from stallbook.llm.messages import MESSAGES, message, part
+from stallbook.llm.maxent import BRANCHES, MIN_SLOTS, Choices, Leaves, precision, tokens_in_context
+from stallbook.llm.messages import MESSAGES, OWN, message, part
 from stallbook.llm.scoring import score_documents, train_language_model
 from stallbook.llm.waves import Wave, in_waves
 from stallbook.llm.words import Words
@@ -156,6 +158,38 @@ def test_waves_change_only_the_rounding(spark, monkeypatch, scalable_plans, two_
     assert not [path for path in scratch_files(spark) if "/messages-" in path]
 
 
+def test_scoring_keeps_only_a_share_of_the_texts_on_disk(spark, monkeypatch, scalable_plans, model, two_cores):
+    varied = varied_rows(200, 400)
+    rows = [*varied, *varied[:3], (None, varied[0][1]), (None, None), (None, None), (7, ""), (8, "w1x3 w1x22")]
+    docs, earlier, taken = documents(spark, rows), scratch_files(spark), []
+
+    def measured(blocks, *arguments, **options):
+        files = scratch_files(spark)
+        taken.append(sum(size for path, size in files.items() if "/messages-" in path and path not in earlier))
+        return in_waves(blocks, *arguments, **options)
+
+    monkeypatch.setattr(scoring, "in_waves", measured)
+    at_once = Counter(score_documents(docs, model).collect())
+    monkeypatch.setattr(scoring, "BLOCK_BYTES", 1 << 14)
+    assert at_once.total() == len(rows) and Counter(score_documents(docs, model).collect()) == at_once
+    whole, *shares = taken
+    assert 0 < max(shares) < whole / 2
+
+
+def test_a_training_task_holds_little_beside_the_rows_of_one_block(model):
+    layout = replace(model.layout, rows=1 << 25, rows_per_shard=1 << 18)
+    texts = [text for _, text in varied_rows(300, 1000)]
+    used = layout.classes.value.choices(*tokens_in_context(Words.of(pa.array(texts[::3]))), layout.rows).used_rows()
+    inboxes = [(block, iter([(OWN, pa.record_batch({"text": [texts[block::3]]}))])) for block in range(3)]
+    tracemalloc.start()
+    try:
+        sent = sum(map(len, scoring._updates(layout, set(), iter(inboxes))))
+        bytes_per_row = tracemalloc.get_traced_memory()[1] / len(used)
+    finally:
+        tracemalloc.stop()
+    assert sent == 3 * layout.row_shards and bytes_per_row < 115
+
+
 def test_a_partition_stays_in_one_lane(spark, monkeypatch, two_cores):
     monkeypatch.setattr("stallbook.llm.waves.WAVE_BYTES_PER_CORE", 1)
     blocks = spark.createDataFrame([(target, 0, b"text") for target in (0, 10, 11, 12, 13, 14)], MESSAGES)
@@ -169,6 +203,13 @@ def test_a_message_keeps_every_16_bit_integer():
     assert part(content, "weights").dtype == np.int16 and np.array_equal(part(content, "weights"), values)
 
 
+@pytest.mark.parametrize("length", range(6))
+def test_a_message_keeps_any_number_of_16_bit_integers(length):
+    values = np.array([-385, 640, 200, -200, 32767], np.int16)[:length]
+    content = pa.ipc.open_stream(message(0, 0, weights=values)["payload"][0].as_py()).read_next_batch()
+    assert np.array_equal(part(content, "weights"), values)
+
+
 @pytest.mark.parametrize("bits", [4, 31, 32])
 def test_rows_are_compacted_in_a_table_of_any_size(bits):
     hashes = np.random.default_rng(4).integers(1 << 64, size=(4, 50), dtype=np.uint64)
@@ -188,6 +229,19 @@ def test_every_example_of_a_batch_counts():
     assert all(1 > row[1] > row[2] > 0 > row[0] for row in weights)
 
 
+@pytest.mark.parametrize("size", [4, 256, 1 << 16])
+def test_single_and_repeated_rows_get_all_their_gradients(size):
+    generator = np.random.default_rng(8)
+    turns, hashes = generator.integers(BRANCHES, size=50), generator.integers(1 << 64, size=(4, 50), dtype=np.uint64)
+    choices = Choices.of(np.zeros((1, BRANCHES), np.float32), np.arange(50), turns, hashes, size)
+    weights = generator.normal(size=(size, BRANCHES)).astype(np.float32)
+    odds, counts = np.exp(weights[choices.rows].sum(axis=0)), np.bincount(choices.rows.reshape(-1), minlength=size)
+    errors, wanted = odds / odds.sum(axis=1, keepdims=True) - np.eye(BRANCHES)[turns], weights.astype(float)
+    np.subtract.at(wanted, choices.rows, errors / precision(4 * counts - 3)[choices.rows, None])
+    choices.learn(weights, np.zeros(size, np.int64))
+    assert np.allclose(weights, wanted, atol=1e-5)
+
+
 def test_no_documents(spark):
     untrained = train_language_model(documents(spark, []))
     assert score_documents(documents(spark, []), untrained).collect() == []
