@@ -14,7 +14,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from stallbook.llm import lookups, scoring
+from stallbook.llm import lookups, maxent, scoring
 from stallbook.llm.maxent import BRANCHES, MIN_SLOTS, Choices, Leaves, precision, tokens_in_context
 from stallbook.llm.messages import MESSAGES, OWN, message, part
 from stallbook.llm.scoring import score_documents, train_language_model
@@ -190,6 +190,66 @@ def test_a_training_task_holds_little_beside_the_rows_of_one_block(model):
     assert sent == 3 * layout.row_shards and bytes_per_row < 115
 
 
+def test_a_training_task_does_not_hold_rows_that_it_meets_once_at_full_precision(model):
+    layout = replace(model.layout, rows=1 << 25, rows_per_shard=1 << 18)
+    texts = [text for _, text in varied_rows(900, 1000)]
+    used = layout.classes.value.choices(*tokens_in_context(Words.of(pa.array(texts[::3]))), layout.rows).used_rows()
+    inboxes = [(block, iter([(OWN, pa.record_batch({"text": [texts[block::3]]}))])) for block in range(3)]
+    tracemalloc.start()
+    try:
+        sent = sum(map(len, scoring._updates(layout, {2}, iter(inboxes))))
+        bytes_per_row = tracemalloc.get_traced_memory()[1] / len(used)
+    finally:
+        tracemalloc.stop()
+    assert sent == 2 * layout.row_shards + 1 and bytes_per_row < 72
+
+
+@pytest.mark.parametrize("informed", [False, True])
+@pytest.mark.parametrize("bits", [4, 17, 40])
+def test_a_block_learns_the_same_as_a_full_table(bits, informed):
+    generator, count = np.random.default_rng(9), 20_000
+    turns, hashes = generator.integers(BRANCHES, size=count), generator.integers(1 << 63, size=(4, count))
+    priors = np.log(generator.dirichlet([0.3] * BRANCHES, 1)).astype(np.float32)
+    used, choices = Choices.of(priors, np.arange(count), turns, hashes, 1 << bits).compacted()
+    rounded = generator.integers(-999, 999, (len(used), BRANCHES), np.int16) * np.int16(informed)
+    rows, initial = np.arange(len(used)), maxent.from_units(rounded)
+    earlier = generator.normal(size=initial[::7].shape).astype(np.float32)
+    weights, seen = initial.copy(), np.where(rows % 7, 0, 5)
+    weights[::7] += earlier
+    block = maxent.BlockWeights(choices.met_again() | (seen > 0), rounded if informed else None)
+    block.resume(rows[::7], earlier, seen[::7])
+    block.learn(choices)
+    choices.learn(weights, seen)
+    changes, times = block.learnt(rows)
+    assert np.array_equal(maxent.to_units(changes), maxent.to_units(weights - initial)) and np.array_equal(times, seen)
+    assert np.array_equal(changes[::7], (weights - initial)[::7])
+
+
+def test_tasks_get_the_shards_of_a_model_a_few_at_a_time(spark, monkeypatch, two_cores):
+    docs, setting = documents(spark, varied_rows(200, 1000)), "spark.sql.execution.arrow.maxBytesPerBatch"
+    before, map_in_arrow = spark.conf.get(setting), type(docs).mapInArrow
+    crowded, full = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+    def counted(batch):
+        if "payload" in batch.schema.names:
+            crowded.add(batch.slice(0, len(batch) - 1).nbytes > 2 << 20)
+            full.add(batch.nbytes > 1 << 19)
+        return batch
+
+    def watched(rows, read, schema):
+        return map_in_arrow(rows, lambda batches: read(map(counted, batches)), schema)
+
+    monkeypatch.setattr(type(docs), "mapInArrow", watched)
+    assert score_documents(docs, train_language_model(docs, hash_bits=22)).count() == 200
+    assert full.value > 0 and crowded.value == 0 and spark.conf.get(setting) == before
+
+
+def test_the_sums_of_a_large_model_are_replaced_in_small_parts():
+    spans = scoring._sum_spans(shards=256, waves=16, cores=6)
+    assert [shard for span in spans for shard in span] == list(range(256))
+    assert all(6 <= len(span) <= 256 / 10 for span in spans)
+
+
 def test_a_partition_stays_in_one_lane(spark, monkeypatch, two_cores):
     monkeypatch.setattr("stallbook.llm.waves.WAVE_BYTES_PER_CORE", 1)
     blocks = spark.createDataFrame([(target, 0, b"text") for target in (0, 10, 11, 12, 13, 14)], MESSAGES)
