@@ -77,6 +77,7 @@ class ImportPlan:
     ledger_entries: one per new content, with its first file's `file_id`.
     records: the typed records of the files to read, rejected ones included.
     claims: the key and `position` of each key's first accepted record, and of all without an item number.
+        Those that a stored listing could block are `contested`.
     stored: the stored listings that the claims may collide with.
     """
 
@@ -139,7 +140,8 @@ def plan_records(
             F.when(F.col("rejected"), evidence).alias("evidence"),
         )
     )
-    return ImportPlan(entries, records, *_claims_and_rivals(records, snapshot.read(options.table)))
+    stored, is_new_table = snapshot.read(options.table), not snapshot.has(options.table)
+    return ImportPlan(entries, records, *_claims_and_rivals(records, stored, is_new_table))
 
 
 def free_claims(records: DataFrame, stored: DataFrame) -> DataFrame:
@@ -147,16 +149,22 @@ def free_claims(records: DataFrame, stored: DataFrame) -> DataFrame:
     return _unblocked(*_claims_and_rivals(records, stored))
 
 
-def _claims_and_rivals(records: DataFrame, stored: DataFrame) -> tuple[DataFrame, DataFrame]:
-    claims = checkpointed(_first_claims(records))
-    keyed = not_null(*BUSINESS_KEY)
-    return claims, narrowed(stored.where(keyed), claims.where(keyed), BUSINESS_KEY)
+def _claims_and_rivals(
+    records: DataFrame, stored: DataFrame, is_new_table: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    claims, keyed = _first_claims(records), not_null(*BUSINESS_KEY)
+    if is_new_table:
+        # With nothing to look up, the claims are read only once and need no checkpoint.
+        claims = claims.withColumn("contested", F.lit(False))
+    else:
+        claims = checkpointed(claims).withColumn("contested", keyed)
+    return claims, narrowed(stored.where(keyed), claims.where("contested"), BUSINESS_KEY)
 
 
 def _unblocked(claims: DataFrame, stored: DataFrame) -> DataFrame:
-    keyed = not_null("market_item_id")
-    free = claims.where(keyed).join(stored.select(*BUSINESS_KEY).distinct(), list(BUSINESS_KEY), "left_anti")
-    return free.unionByName(claims.where(~keyed)).select("position", "file_id")
+    contested = F.col("contested")
+    free = claims.where(contested).join(stored.select(*BUSINESS_KEY).distinct(), list(BUSINESS_KEY), "left_anti")
+    return free.unionByName(claims.where(~contested)).select("position", "file_id")
 
 
 def _first_claims(records: DataFrame) -> DataFrame:

@@ -1,16 +1,18 @@
 """The CSV export, the restore and the nightly refresh."""
 
 import csv
+import re
 from itertools import product
 from pathlib import Path
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from stallbook.plans import backup, nightly
 from stallbook.schemas import IMPORT_LEDGER, LISTINGS
 from stallbook.sources import csv_files
 from stallbook.sources.files import Files
-from tests.support import Stopped, at, frame, put, uploads, values
+from tests.support import Stopped, at, frame, plan_of, put, uploads, values
 
 # Every short text of the characters that CSV readers and writers treat specially; made up for the test.
 TRICKY = ["".join(text) for size in (1, 2, 3) for text in product('a ,"\\\r\n\0#', repeat=size)]
@@ -44,6 +46,38 @@ def test_order_holds_across_files_and_the_restore_follows_it(spark, store, tmp_p
     assert store.read(IMPORT_LEDGER).count() == len(list(Path(written).glob("*.csv"))) >= 10
 
 
+def test_a_restore_into_a_new_table_scans_the_keys_once(spark, store, tmp_path, as_if_large, monkeypatch):
+    plans = []
+
+    def recorded(action):
+        def run(rows):
+            plans.append(plan_of(rows))
+            return action(rows)
+
+        return run
+
+    listings = frame(spark, LISTINGS, [{"id": n, "market_item_id": str(n % 3)} for n in range(6)])
+    backup.export_listings(listings, str(tmp_path / "export"))
+    for name in ("checkpoint", "collect"):
+        monkeypatch.setattr(DataFrame, name, recorded(getattr(DataFrame, name)))
+    assert backup.restore_listings(store, str(tmp_path / "export")).inserted.count == 3
+    assert re.findall(r"(FileScan|Scan ExistingRDD).*market_item_id", "".join(plans)) == ["FileScan"]
+
+
+@pytest.mark.parametrize("is_taken", [False, True])
+def test_a_restore_keeps_rows_without_a_number_and_one_row_per_free_key(spark, store, tmp_path, is_taken):
+    rows = [(6, "1", "A"), (6, "1", "A"), (5, None, "A"), (5, None, "A"), (4, "2", None), (3, "2", "N/A")]
+    rows += [(2, "", None), (None, "3", "B")]
+    listings = frame(spark, LISTINGS, [dict(zip(("id", "market_item_id", "sku"), row)) for row in rows])
+    backup.export_listings(listings, str(tmp_path / "export"))
+    if is_taken:
+        put(store, LISTINGS, [{"id": 1, "market_item_id": "1", "sku": "A"}])
+    restored = backup.restore_listings(store, str(tmp_path / "export")).inserted.rows
+    free = [(2, 5, None, "A"), (3, 5, None, "A"), (4, 4, "2", ""), (5, 2, None, ""), (6, None, "3", "B")]
+    expected = free if is_taken else [(1, 6, "1", "A"), *free]
+    assert values(restored, "id", "former_id", "market_item_id", "sku") == expected
+
+
 def test_an_export_replaces_the_earlier_one_and_removes_nothing(spark, tmp_path):
     (tmp_path / "keep.txt").write_text("not ours")
     for listing_id in (1, 2):
