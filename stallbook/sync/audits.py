sync_rematch: pair the two sides with their SKUs alone

Symptom: The rematch shuffled more than twice its input, because titles, statuses and prices travelled with every key although it never looks at them.
Evidence: On 600,000 listings and 6,000 reports it wrote and read 109 MB of shuffle, of which the listings' index took 45 MB and the reports' index 24 MB.
Fix: pair_listings and listing_index take the fields to carry, and the rematch asks only for the SKU. Other callers get the compared fields as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 534 -> 470 s, shuffle 1.14 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.19 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 193 -> 126 MB; at 6 GB of input CPU 1316 -> 988 s, shuffle 6.90 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.15 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 478 -> 319 MB; with hot keys, at 1 GB of input CPU 522 -> 454 s, shuffle 1.14 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.19 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 193 -> 126 MB.

@@ -61,7 +61,7 @@ def rematch(listings: DataFrame, reports: DataFrame) -> DataFrame:
     They match if a spreadsheet gave the item number a final `.0`, or else by a SKU that no other key to add
     or delete has.
     """
-    return rematch_lone(checkpointed(lone_items(pair_listings(listings, reports)).drop("remote")))
+    return rematch_lone(checkpointed(lone_items(pair_listings(listings, reports, ["sku"])).drop("remote")))
 
 
 def lone_items(pairs: DataFrame) -> DataFrame:

@@ -51,14 +51,14 @@ def pair_up(local: DataFrame, remote: DataFrame, deletes: bool = True) -> DataFr
     return pairs.where(~F.col("recent").eqNullSafe(0)).drop("recent")
 
 
-def listing_index(listings: DataFrame) -> DataFrame:
-    """The listings' index, with the `id` and the compared fields of each key's newest listing."""
-    return index_items(listing_items(listings), ["id", *COMPARED_FIELDS])
+def listing_index(listings: DataFrame, fields: Sequence[str] = COMPARED_FIELDS) -> DataFrame:
+    """The listings' index, with the `id` and the `fields` of each key's newest listing."""
+    return index_items(listing_items(listings), ["id", *fields])
 
 
-def pair_listings(listings: DataFrame, reports: DataFrame) -> DataFrame:
-    """`pair_up` for the listings and the inventory reports."""
-    return pair_up(listing_index(listings), index_items(report_items(reports), COMPARED_FIELDS))
+def pair_listings(listings: DataFrame, reports: DataFrame, fields: Sequence[str] = COMPARED_FIELDS) -> DataFrame:
+    """`pair_up` for the listings and the inventory reports. All `fields` are shuffled, whether used later or not."""
+    return pair_up(listing_index(listings, fields), index_items(report_items(reports), fields))
 
 
 def compared_values(pairs: DataFrame, side: str) -> dict[str, Column]:

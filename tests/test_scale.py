@@ -9,6 +9,7 @@ from stallbook.reports import queries as reports
 from stallbook.schemas import INVENTORY_REPORTS, LISTINGS
 from stallbook.sources.datasets import load
 from stallbook.sources.store import Store
+from stallbook.sync import audits
 from stallbook.sync.reconcile import pair_listings, planned_actions
 from tests.support import bottlenecks, frame, plan_of, put, values
 
@@ -53,6 +54,13 @@ def test_a_sync_shuffles_each_side_by_key_once_and_leaves_long_texts_unread(spar
     ]
 
 
+def test_a_rematch_carries_only_keys_ids_and_skus(spark, small_data, monkeypatch):
+    monkeypatch.setattr(audits, "checkpointed", lambda rows: rows)
+    pairs = audits.rematch(load(spark, small_data, LISTINGS), load(spark, small_data, INVENTORY_REPORTS))
+    assert set().union(*scanned_columns(pairs)) == {"id", "market_item_id", "sku", "report_id", "fetched_at", "content"}
+    assert "list_price" not in plan_of(pairs)
+
+
 def test_a_table_with_few_changes_is_read_without_a_shuffle_and_filtered_at_the_scan(spark, store):
     put(store, LISTINGS, [{"id": 1, "status": "listed"}])
     with store.transaction() as transaction:

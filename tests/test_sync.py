@@ -203,3 +203,12 @@ def test_rematch_pairs_by_suffix_first_and_then_only_by_an_unshared_sku(spark):
         ("1.0", "1", 1, "decimal_suffix"),
         ("2", "20", 2, "sku"),
     ]
+
+
+def test_rematch_takes_each_keys_winning_sku_even_if_it_is_null(spark):
+    rows = [(1, "1", "A"), (2, "1", None), (3, None, "B"), (3, None, "B"), (4, "", "C"), (5, "7.0", None)]
+    listings = frame(spark, LISTINGS, [dict(zip(("id", "market_item_id", "sku"), row)) for row in rows])
+    remote = reports(spark, "Item ID,SKU,Title\n10,A,\n30,X,\n,C,\n7,,\n,,no key", None, "", "Item ID,SKU\n30,B\n30,B")
+    expected = [("3", "30", 3, "sku"), ("4", "C", 4, "sku"), ("7.0", "7", 5, "decimal_suffix")]
+    assert values(rematch(listings, remote)) == expected
+    assert values(rematch(listings, reports(spark))) == values(rematch(frame(spark, LISTINGS, []), remote)) == []
