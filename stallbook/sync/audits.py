sync_rematch: join only the keys that end in .0, and only once

Symptom: Every key to add was shuffled twice for the join on the decimal suffix, although only keys with that suffix can meet a partner there.
Evidence: On 600,000 listings and 6,000 reports the join ran once for each kind of pair and took 15 of the 67 MB shuffled; only 5,382 of the 375,472 keys to add had the suffix.
Fix: Keys without the suffix go straight to the grouping by SKU. A pair by suffix passes through that grouping as a group of its own, so the join has one reader, and unpaired keys with a blank SKU leave before it.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 534 -> 470 s, shuffle 1.14 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.19 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 193 -> 126 MB; at 6 GB of input CPU 1316 -> 988 s, shuffle 6.90 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.15 GB, longest task 23 -> 17 s, peak JVM execution memory of a task 478 -> 319 MB; with hot keys, at 1 GB of input CPU 522 -> 454 s, shuffle 1.14 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.19 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 193 -> 126 MB.

@@ -76,19 +76,23 @@ def rematch_lone(lone: DataFrame) -> DataFrame:
     added = lone.where(F.col("listing_id").isNotNull()).toDF("local_key", "listing_id", "local_sku")
     deleted = lone.where(F.col("listing_id").isNull()).drop("listing_id").toDF("remote_key", "remote_sku")
 
-    # A key to add is no remote key, so one without the suffix meets nothing here.
-    by_number = added.join(deleted, F.regexp_replace("local_key", r"\.0\z", "") == F.col("remote_key"), "full")
-    is_paired = F.col("local_key").isNotNull() & F.col("remote_key").isNotNull()
+    # A key to add is no remote key, so one without the suffix would meet nothing in the join.
+    has_suffix, number = F.col("local_key").endswith(".0"), F.regexp_replace("local_key", r"\.0\z", "")
+    by_number = added.where(has_suffix).join(deleted, number == F.col("remote_key"), "full")
+    candidates = by_number.unionByName(added.where(~has_suffix), allowMissingColumns=True)
+
+    # A pair by number is a group of its own, so that the join runs once for both kinds of pair.
+    is_paired = not_null("local_key", "remote_key")
+    group = F.when(is_paired, F.col("local_key")).otherwise(F.coalesce("local_sku", "remote_sku"))
     columns = ("local_key", "remote_key", "listing_id")
     one_each = (F.count("local_key") == 1) & (F.count("remote_key") == 1)
-    by_sku = (
-        by_number.where(~is_paired)
-        .groupBy(F.coalesce("local_sku", "remote_sku").alias("sku"))
+    return (
+        candidates.where(~is_blank(group))
+        .groupBy(group.alias("group"), is_paired.alias("by_number"))
         .agg(one_each.alias("one_each"), *[F.max(name).alias(name) for name in columns])
-        .where(F.col("one_each") & ~is_blank("sku"))
-        .select(*columns, F.lit("sku").alias("matched_by"))
+        .where("one_each")
+        .select(*columns, F.when(F.col("by_number"), "decimal_suffix").otherwise("sku").alias("matched_by"))
     )
-    return by_number.where(is_paired).select(*columns, F.lit("decimal_suffix").alias("matched_by")).union(by_sku)
 
 
 def estimate_size(listings: DataFrame, reports: DataFrame) -> DataFrame:

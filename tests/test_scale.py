@@ -61,6 +61,13 @@ def test_a_rematch_carries_only_keys_ids_and_skus(spark, small_data, monkeypatch
     assert "list_price" not in plan_of(pairs)
 
 
+def test_a_rematch_joins_once_and_only_keys_with_the_suffix(spark, as_if_large):
+    lone = spark.createDataFrame([("1.0", 1, "A"), ("1", None, "A")], "item_key string, listing_id long, sku string")
+    pairs = audits.rematch_lone(lone)
+    assert len(shuffle_keys(pairs)) == 3
+    assert re.search(r"Exchange hashpartitioning\(regexp_replace.*\n.*Project .*\n.*Filter .*EndsWith", plan_of(pairs))
+
+
 def test_a_table_with_few_changes_is_read_without_a_shuffle_and_filtered_at_the_scan(spark, store):
     put(store, LISTINGS, [{"id": 1, "status": "listed"}])
     with store.transaction() as transaction:

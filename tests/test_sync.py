@@ -205,6 +205,19 @@ def test_rematch_pairs_by_suffix_first_and_then_only_by_an_unshared_sku(spark):
     ]
 
 
+def test_rematch_tells_a_pair_by_suffix_from_a_sku_that_reads_the_same(spark):
+    local = {"1.0": "", "2": "1.0", "3": "1", "4.0.0": None, "5.0": "E", ".0": None}
+    listings = [{"id": n, "market_item_id": key, "sku": sku} for n, (key, sku) in enumerate(local.items(), 1)]
+    remote = reports(spark, "Item ID,SKU\n1,\n20,1.0\n30,1\n4,\n4.0,\n50,E")
+    assert values(rematch(frame(spark, LISTINGS, listings), remote)) == [
+        ("1.0", "1", 1, "decimal_suffix"),
+        ("2", "20", 2, "sku"),
+        ("3", "30", 3, "sku"),
+        ("4.0.0", "4.0", 4, "decimal_suffix"),
+        ("5.0", "50", 5, "sku"),
+    ]
+
+
 def test_rematch_takes_each_keys_winning_sku_even_if_it_is_null(spark):
     rows = [(1, "1", "A"), (2, "1", None), (3, None, "B"), (3, None, "B"), (4, "", "C"), (5, "7.0", None)]
     listings = frame(spark, LISTINGS, [dict(zip(("id", "market_item_id", "sku"), row)) for row in rows])
