sync_key_collisions: shuffle the listings once unless a key is hot

Symptom: Every listing was shuffled twice, by key and SKU and then by key, although only a hot key needs the first step.
Evidence: On 600,000 listings and 6,000 reports the query wrote and read 67 MB of shuffle; the listings' first shuffle (16 MB) merged so little that their second took 15 MB again.
Fix: A count per hash bucket finds the hot keys. Those and the remote keys keep both steps; all other listings are shuffled once by key, and keys with one row are dropped before SKUs are counted. Nothing is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 492 -> 393 s, shuffle 0.70 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.28 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 168 -> 101 MB; at 6 GB of input CPU 1197 -> 794 s, shuffle 4.25 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 1.15 -> 1.66 GB, longest task 22 -> 16 s, peak JVM execution memory of a task 638 -> 268 MB; with hot keys, at 1 GB of input CPU 544 -> 362 s, shuffle 0.70 -> 0.52 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.28 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 168 -> 101 MB.

@@ -39,6 +39,20 @@ def is_hot(keys: Sequence[str], hot: Iterable[int]) -> Column:
     return F.xxhash64(*keys).isin(*hot)
 
 
+def may_be_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a row's key is hot, or is one of the few others that share a hash bucket with a hot key.
+
+    This counts buckets and not keys, so unlike `hot_keys` it shuffles next to nothing. A bucket is hot if it has
+    `HOT_KEY_ROWS` and twice its share of all rows, so their list is bounded by the number of partitions.
+    """
+    buckets = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")) * _PARTS_PER_TASK
+    bucket = F.pmod(F.xxhash64(*keys), buckets)
+    counts = rows.groupBy(bucket.alias("bucket")).count()
+    share = counts.agg(F.sum("count") / buckets).scalar()
+    hot = counts.where(F.col("count") >= F.greatest(2 * share, F.lit(HOT_KEY_ROWS))).collect()
+    return bucket.isin([row["bucket"] for row in hot])
+
+
 def salted_join(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", hot: HotKeys | None = None
 ) -> DataFrame:

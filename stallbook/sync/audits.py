@@ -1,10 +1,11 @@
 """Looking into a sync before it runs: its size, its updates, and the keys that mislead it."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from stallbook.functions.conditions import any_of, not_null
 from stallbook.functions.text import is_blank
+from stallbook.operators.skew import may_be_hot
 from stallbook.session import checkpointed
 from stallbook.sync.items import COMPARED_FIELDS, item_key, listing_items
 from stallbook.sync.reconcile import compared_values, differences, pair_listings
@@ -39,20 +40,47 @@ def _keyed_sides(listings: DataFrame, reports: DataFrame) -> list[DataFrame]:
 
 
 def key_collisions(listings: DataFrame, reports: DataFrame) -> DataFrame:
-    """Keys that several rows of one side share. A sync keeps one of them, whose SKU is `kept_sku`."""
-    local, remote = (
-        items.where(not_null("item_key"))
-        .groupBy("side", "item_key", "sku")
+    """Keys that several rows of one side share. A sync keeps one of them, whose SKU is `kept_sku`.
+
+    Listings are shuffled once, unless their key is hot. All remote keys are treated like hot ones, because finding
+    those would mean parsing the reports twice.
+    """
+    local, remote = (items.where(not_null("item_key")) for items in _keyed_sides(listings, reports))
+    hot = may_be_hot(local, ["item_key"])
+    sides = {
+        "local": _counted_in_one_shuffle(local.where(~hot)).union(_counted_by_sku_first(local.where(hot))),
+        "remote": _counted_by_sku_first(remote),
+    }
+    local, remote = (keys.select(F.lit(side).alias("side"), "*") for side, keys in sides.items())
+    return local.union(remote).where(F.col("row_count") > 1)
+
+
+def _counted_in_one_shuffle(items: DataFrame) -> DataFrame:
+    """Each shared key's `row_count`, `distinct_skus` and `kept_sku`. All rows of a key meet in one task."""
+    # The distinct count reuses the window's shuffle and its order by SKU. On its own it would shuffle twice.
+    frame = (Window.unboundedPreceding, Window.unboundedFollowing)
+    whole_key = Window.partitionBy("item_key").orderBy("sku").rowsBetween(*frame)
+    shared = items.withColumn("is_shared", F.count("*").over(whole_key) > 1).where("is_shared")
+    has_empty_sku = F.bool_or(F.col("sku").eqNullSafe(""))
+    return shared.groupBy("item_key").agg(
+        F.count("*").alias("row_count"),
+        (F.count_distinct("sku") - has_empty_sku.cast("int")).alias("distinct_skus"),
+        F.max_by("sku", "ordinal").alias("kept_sku"),
+    )
+
+
+def _counted_by_sku_first(items: DataFrame) -> DataFrame:
+    """The same for every key, in two shuffles, the first of which spreads a key's SKUs over all tasks."""
+    return (
+        items.groupBy("item_key", "sku")
         .agg(F.count("*").alias("rows"), F.max("ordinal").alias("ordinal"))
-        .groupBy("side", "item_key")
+        .groupBy("item_key")
         .agg(
             F.sum("rows").alias("row_count"),
             F.count_if(~is_blank("sku")).alias("distinct_skus"),
             F.max_by("sku", "ordinal").alias("kept_sku"),
         )
-        for items in _keyed_sides(listings, reports)
     )
-    return local.union(remote).where(F.col("row_count") > 1)
 
 
 def rematch(listings: DataFrame, reports: DataFrame) -> DataFrame:

@@ -54,6 +54,18 @@ def test_a_sync_shuffles_each_side_by_key_once_and_leaves_long_texts_unread(spar
     ]
 
 
+def test_collisions_shuffle_listings_once_and_spread_only_a_hot_key_by_sku(spark, small_data, as_if_large):
+    def shuffles(numbers: list[str]) -> list[list[str]]:
+        rows = [{"id": n, "market_item_id": number, "sku": str(n)} for n, number in enumerate(numbers)]
+        plan = plan_of(audits.key_collisions(frame(spark, LISTINGS, rows), load(spark, small_data, INVENTORY_REPORTS)))
+        return [re.findall(r"(\w+)#", keys) for keys in re.findall("Exchange hashpartitioning(.*)", plan)]
+
+    by_sku_first = [["item_key"], ["item_key", "sku"]]
+    remote = [*by_sku_first, ["report_id", "block_no"]]
+    assert shuffles(["1", "1"]) == [["item_key"], *remote]
+    assert shuffles(["1", "1", *["N/A"] * 20]) == [["item_key"], *by_sku_first, *remote]
+
+
 def test_a_rematch_carries_only_keys_ids_and_skus(spark, small_data, monkeypatch):
     monkeypatch.setattr(audits, "checkpointed", lambda rows: rows)
     pairs = audits.rematch(load(spark, small_data, LISTINGS), load(spark, small_data, INVENTORY_REPORTS))

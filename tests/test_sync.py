@@ -9,9 +9,10 @@ from pathlib import Path
 
 import pytest
 
+from stallbook.operators import skew
 from stallbook.schemas import LISTINGS, LOCAL_ITEMS
 from stallbook.sync.adapters import Adapters
-from stallbook.sync.audits import rematch
+from stallbook.sync.audits import key_collisions, rematch
 from stallbook.sync.items import csv_items, listing_items, load_items
 from stallbook.sync.job import MODES, SyncOptions, run_sync
 from stallbook.sync.mirror import MIRROR, update_mirror
@@ -195,6 +196,25 @@ def test_after_its_merge_the_mirror_agrees_with_the_listings(spark, store, sync,
     assert values(run.actions, "action") == ["skipped"] * 3
 
 
+@pytest.mark.parametrize("hot_key_rows", [1, 5, 100])
+def test_collisions_count_repeats_but_no_blank_skus_whichever_keys_are_hot(spark, monkeypatch, hot_key_rows):
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", hot_key_rows)
+    rows = [(n, "10", sku) for n, sku in enumerate(["A", "a", "A", " ", "", None], 1)]
+    rows += [(7, "20", None), (8, "20", ""), (9, None, "B"), (9, None, "B"), (11, "", "C"), (12, "11", "D")]
+    rows += [(13, "30", "E"), (None, None, None), (None, "", ""), (None, "40", "F"), (None, "40", "G")]
+    listings = frame(spark, LISTINGS, [dict(zip(("id", "market_item_id", "sku"), row)) for row in rows])
+    remote = reports(spark, "Item ID,SKU,Title\n10,X,\n30,E,\n,S,\n,S,\n,,no key\n,,no key", None, "Item ID\n10")
+    assert values(key_collisions(listings, remote)) == [
+        ("local", "10", 6, 3, None),
+        ("local", "11", 2, 2, "D"),
+        ("local", "20", 2, 0, ""),
+        ("local", "40", 2, 2, None),
+        ("local", "9", 2, 1, "B"),
+        ("remote", "10", 2, 1, None),
+        ("remote", "S", 2, 1, "S"),
+    ]
+
+
 def test_rematch_pairs_by_suffix_first_and_then_only_by_an_unshared_sku(spark):
     local = {"1.0": "A", "2": "A", "3": "B", "4": "B", "5": "", "6.0": "C", "6": "D"}
     listings = [{"id": n, "market_item_id": key, "sku": sku} for n, (key, sku) in enumerate(local.items(), 1)]
